@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load is many short jobs, and a stream repeats them for each batch: keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the number of coins, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
