@@ -1,33 +1,60 @@
 """Exchange rates that the listings imply, from coins that are quoted in dollars and in another currency."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.numbers import midpoint
-from quotemart.operators.latest import COIN_DAY, last_per_key
+from quotemart.operators.joins import join_lookup
+from quotemart.operators.latest import COIN_DAY, first_per_key, last_per_key
 from quotemart.operators.ordering import number_rows
-from quotemart.sources.listings import ITEM_ORDER
+from quotemart.operators.skew import spread
+from quotemart.sources.listings import ITEM_ORDER, listing_items
 from quotemart.storage.scratch import materialize
 
-_BASE_CURRENCY = "usd"
-_CURRENCY_DAY = ["run_date", "vs_currency"]
+_DOLLAR = "usd"
+_CURRENCY_DAY = ("snapshot_date", "vs_currency")
+_AMOUNTS = ("price_usd", "market_cap_usd", "volume_24h_usd")
 
 
-def implied_rates(items: DataFrame) -> DataFrame:
+def implied_rates(payloads: DataFrame) -> DataFrame:
     """Per run date and currency: the exact median and the range of the coins' price over their dollar price."""
-    priced = items.where(F.col("coin_id").isNotNull() & (F.col("price_usd") > 0))
-    prices = materialize(last_per_key(priced, [*COIN_DAY, "vs_currency"], ITEM_ORDER, ["price_usd"]))
-    in_dollars = F.col("vs_currency") == _BASE_CURRENCY
-    dollar_prices = prices.where(in_dollars).select(*COIN_DAY, F.col("price_usd").alias("dollars"))
+    return _rates(_priced_quotes(payloads, ["price_usd"])).withColumnRenamed("snapshot_date", "run_date")
+
+
+def quotes_in_dollars(payloads: DataFrame) -> DataFrame:
+    """One quote in dollars per coin and run date, also where the coin's dollar page was lost.
+
+    Without a dollar price, the quote of the alphabetically first currency that has an implied rate that day
+    is converted. ``source_currency`` says which.
+    """
+    quotes = _priced_quotes(payloads, _AMOUNTS)
+    rates = materialize(_rates(quotes).select(*_CURRENCY_DAY, "units_per_usd"))
+    foreign = F.col("vs_currency") != _DOLLAR
+    rate = F.when(foreign, F.col("units_per_usd")).otherwise(1.0)
+    converted = (
+        join_lookup(quotes, rates, _CURRENCY_DAY, "left")
+        .where(rate > 0)
+        .withColumns({name: F.col(name) / rate for name in _AMOUNTS})
+    )
+    chosen = first_per_key(converted, COIN_DAY, [foreign, "vs_currency"], ["vs_currency", *_AMOUNTS])
+    return chosen.withColumnRenamed("vs_currency", "source_currency")
+
+
+def _priced_quotes(payloads: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Per coin, date and currency: the last item with a positive price, its amounts still in that currency."""
+    priced = listing_items(spread(payloads)).where(F.col("coin_id").isNotNull() & (F.col("price_usd") > 0))
+    return materialize(last_per_key(priced, ["coin_id", *_CURRENCY_DAY], ITEM_ORDER, amounts))
+
+
+def _rates(quotes: DataFrame) -> DataFrame:
+    in_dollars = F.col("vs_currency") == _DOLLAR
+    dollar_prices = quotes.where(in_dollars).select(*COIN_DAY, F.col("price_usd").alias("dollars"))
     ratios = (
-        prices.where(~in_dollars)
+        quotes.where(~in_dollars)
         .join(dollar_prices, list(COIN_DAY))
-        .select(
-            F.col("snapshot_date").alias("run_date"),
-            "vs_currency",
-            "coin_id",
-            (F.col("price_usd") / F.col("dollars")).alias("ratio"),
-        )
+        .select(*_CURRENCY_DAY, "coin_id", (F.col("price_usd") / F.col("dollars")).alias("ratio"))
     )
     middle = F.when(F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1, F.col("ratio"))
     return (

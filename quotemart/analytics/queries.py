@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.analytics import cohorts, comovement, fx, identity, indexes, indicators
 from quotemart.sources.inputs import read_input, read_inputs
-from quotemart.sources.listings import listing_items
 
 
 def price_fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +93,9 @@ def category_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implied_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily exchange rates against the dollar, as the listings imply them."""
-    return fx.implied_rates(listing_items(read_input(spark, data_dir, "market_payloads")))
+    return fx.implied_rates(read_input(spark, data_dir, "market_payloads"))
+
+
+def dollar_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's daily quote in dollars, converted from another currency where no dollar quote was landed."""
+    return fx.quotes_in_dollars(read_input(spark, data_dir, "market_payloads"))

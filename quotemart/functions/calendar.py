@@ -1,5 +1,8 @@
 """Calendar expressions. Weeks start on Sunday, and no result depends on the session's time zone."""
 
+import datetime
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,13 @@ CALENDAR_COLUMNS = ("year", "quarter", "month", "day", "day_of_week", "week", "i
 _SUNDAY, _SATURDAY = 1, 7
 
 
+def is_among(name: str, dates: Collection[datetime.date | None]) -> Column:
+    """Whether the column holds one of the dates, where None stands for null. It prunes partitions."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates if day is not None)
+    matches = F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+    return matches | F.col(name).isNull() if None in dates else matches
+
+
 def is_weekend(date: Column | str) -> Column:
     """True on Saturdays and Sundays."""
     return F.dayofweek(date).isin(_SUNDAY, _SATURDAY)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.operators.joins import join_calendar, join_lookup
-from quotemart.operators.ordering import number_rows
+from quotemart.operators.ordering import number_all
 from quotemart.operators.panels import calendar_aligned, map_assets, pack_on_calendar
 from quotemart.operators.series import daily_returns
 from quotemart.sources.profiles import asset_profiles
@@ -47,8 +47,8 @@ def infer_categories(fact: DataFrame, asset_dim: DataFrame, responses: DataFrame
 
 
 def _predict(assets: DataFrame, training: DataFrame) -> DataFrame:
-    numbered = number_rows(training.select("known_category").distinct(), [], ["known_category"])
-    labels = materialize(numbered.select("known_category", (F.col("position") - 1.0).alias("label")))
+    numbered = number_all(training.select("known_category").distinct(), ["known_category"])
+    labels = numbered.select("known_category", (F.col("position") - 1.0).alias("label"))
     first_two = [row.known_category for row in labels.take(2)]
     if len(first_two) < 2:
         return assets.withColumn("predicted_category", F.lit(next(iter(first_two), None)).cast("string"))

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemart.concurrency import concurrently
 from quotemart.functions.numbers import is_positive
 from quotemart.operators.series import ASSET_DAY
 from quotemart.storage.scratch import materialize
@@ -28,7 +29,11 @@ def delisting_scores(fact: DataFrame, scoring_dates: int = 3) -> DataFrame:
     last_date = fact.agg(F.max("snapshot_date")).first()[0] or date.max
     examples = materialize(_examples(fact, last_date))
     period = F.col("period")
-    scored = [_score(examples.where(period == back), examples.where(period > back)) for back in range(1, scoring_dates + 1)]
+    fits = [
+        functools.partial(_score, examples.where(period == back), examples.where(period > back))
+        for back in range(1, scoring_dates + 1)
+    ]
+    scored = concurrently(fact.sparkSession, *fits)
     scoring_date = F.date_sub(F.lit(last_date), period * _PERIOD_DAYS).alias("scoring_date")
     return functools.reduce(DataFrame.unionByName, scored).select(scoring_date, "asset_key", "vanished", "risk")
 

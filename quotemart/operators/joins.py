@@ -1,26 +1,28 @@
 """Joins of many rows to a lookup table, where one key may hold a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quotemart.storage.scratch import materialize
+from quotemart.operators.skew import hot_keys
 
+# The most that is broadcast, in bytes of uncompressed rows.
+_MAX_BROADCAST_BYTES = 64 * 1024**2
 _BYTES_PER_FIELD = 16
-_SALT, _SPLITS = "_salt", "_splits"
+_SALT = "_salt"
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join to a table of flat columns, such as a dimension, that grows with the data.
 
-    The lookup is measured first. Within the session's ``spark.sql.autoBroadcastJoinThreshold`` it is
-    broadcast and the rows are not shuffled; beyond it the join is salted. Either side may be read twice,
-    so ``materialize`` one that is costly to compute.
+    The lookup is measured first. If it is small it is broadcast and the rows are not shuffled. If it is not,
+    or the session has broadcasts turned off, the join is salted. Either side may be read twice, so
+    ``materialize`` one that is costly to compute.
     """
-    if _measured_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
+    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_broadcast and _measured_bytes(lookup) <= _MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, how)
 
@@ -32,13 +34,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     of hot keys are repeated. The salt includes the row's input partition, so identical rows are spread as
     well, and it holds nothing random, so a retried task sends each row to the same place.
     """
-    hot = F.broadcast(_hot_keys(rows, key))
-    splits = F.coalesce(F.col(_SPLITS), F.lit(1))
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted_rows = _join_null_safe(rows.withColumn(_SALT, spread), hot, key, "left")
-    salted_rows = salted_rows.withColumn(_SALT, F.pmod(_SALT, splits)).drop(_SPLITS)
-    salted_lookup = lookup.join(hot, list(key), "left")
-    salted_lookup = salted_lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), splits - 1))).drop(_SPLITS)
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    hot = hot_keys(rows, key_hash)
+    if not hot:
+        return rows.join(lookup.hint("merge"), list(key), how)
+    parts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    parts = F.when(key_hash.isin(list(hot)), parts_by_key[key_hash]).otherwise(1)
+    salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts))
+    salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted_rows.join(salted_lookup.hint("merge"), [*key, _SALT], how).drop(_SALT)
 
 
@@ -54,32 +57,11 @@ def known_values(table: DataFrame, column: str, flag: str) -> DataFrame:
 
 def without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. Nulls equal nulls."""
-    return _join_null_safe(rows, others.select(*key), key, "left_anti")
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    other = {name: f"_other_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(other[name])) for name in key]
-    return left.join(right.withColumnsRenamed(other), matches, how).drop(*other.values())
-
-
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with over a quarter of an even task's rows, hence fewer than four per shuffle partition."""
-    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_share = max(rows.count() / shares, 1)
-    counts = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_share).alias(_SPLITS))
-    return materialize(counts.where(F.col(_SPLITS) > 1))
+    other_keys = others.select(*key).toDF(*(f"_other_{name}" for name in key))
+    return rows.join(other_keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], "left_anti")
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    row_bytes: Column = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    row_count, *text_bytes = table.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
+    return row_count * len(table.columns) * _BYTES_PER_FIELD + sum(filter(None, text_bytes))

@@ -19,29 +19,28 @@ from quotemart.storage.scratch import materialize
 _SLICE, _SEQUENCE, _CARRY = "_slice", "_sequence", "_carry"
 
 
+def number_all(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``position``, counting all rows from 1 without gaps. Only the size of each slice is collected."""
+    sliced = _sorted_slices(rows, [], order)
+    shifts, rows_before = {}, 0
+    for part in sorted(_slice_sizes(sliced, []).collect()):
+        shifts[part[_SLICE]] = rows_before + 1 - part.start
+        rows_before += part.rows
+    shift_of_slice = F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
+    return sliced.select(*rows.columns, (F.col(_SEQUENCE) + shift_of_slice[F.col(_SLICE)]).alias("position"))
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``position``, counting each group's rows from 1 without gaps, and ``group_size``."""
-    sliced = materialize(
-        _range_slices(rows, group, order)
-        .sortWithinPartitions(*group, *order)
-        .withColumn(_SEQUENCE, F.monotonically_increasing_id())
-    )
+    sliced = _sorted_slices(rows, group, order)
     slices = Window.partitionBy(*group)
     rows_before = F.sum("rows").over(slices.orderBy(_SLICE)) - F.col("rows")
-    offsets = (
-        sliced.groupBy(*group, _SLICE)
-        .agg(F.count("*").alias("rows"), F.min(_SEQUENCE).alias("start"))
-        .select(
-            *group,
-            _SLICE,
-            (rows_before - F.col("start") + 1).alias(_CARRY),
-            F.sum("rows").over(slices).alias("group_size"),
-        )
+    shifts = _slice_sizes(sliced, group).select(
+        *group, _SLICE, (rows_before + 1 - F.col("start")).alias(_CARRY), F.sum("rows").over(slices).alias("group_size")
     )
-    # Without groups there is one offset per slice. With groups, Spark goes by the stored size.
-    offsets = materialize(offsets) if group else F.broadcast(offsets)
     position = (F.col(_SEQUENCE) + F.col(_CARRY)).alias("position")
-    return sliced.join(offsets, [*group, _SLICE]).select(*rows.columns, position, "group_size")
+    # Stored, the shifts have a known size, by which Spark decides whether to broadcast them.
+    return sliced.join(materialize(shifts), [*group, _SLICE]).select(*rows.columns, position, "group_size")
 
 
 def rank_descending(rows: DataFrame, group: Sequence[str], value: str, row_id: str) -> DataFrame:
@@ -93,6 +92,16 @@ def _range_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFr
     return rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
+def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Stored slices in which ``_SEQUENCE`` goes up by one from row to row."""
+    in_order = _range_slices(rows, group, order).sortWithinPartitions(*group, *order)
+    return materialize(in_order.withColumn(_SEQUENCE, F.monotonically_increasing_id()))
+
+
+def _slice_sizes(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
+    return sliced.groupBy(*group, _SLICE).agg(F.count("*").alias("rows"), F.min(_SEQUENCE).alias("start"))
+
+
 def _preceding(
     rows: DataFrame,
     group: Sequence[str],

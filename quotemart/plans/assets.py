@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from quotemart.functions.text import fold_label
 from quotemart.operators.joins import join_lookup
 from quotemart.operators.latest import QUOTE_ORDER, daily_quotes, last_per_key
-from quotemart.operators.ordering import number_rows
+from quotemart.operators.ordering import number_all
 from quotemart.plans.dimensions import add_members, greatest_key
 from quotemart.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, optional, required
 from quotemart.sources.profiles import current_profiles
@@ -47,9 +47,9 @@ def enrich_assets(responses: DataFrame, warehouse: Warehouse) -> None:
         "coin_id", F.array_join("categories", _CATEGORY_SEPARATOR).alias("category"), "launch_date"
     )
     assets = warehouse.asset_dim
-    with scratch_scope():
-        enriched = join_lookup(assets.read().drop("category", "launch_date"), materialize(details), ["coin_id"], "left")
-        assets.rewrite(enriched.fillna("", ["category"]))
+    with scratch_scope(), assets.rewriting() as stored:
+        enriched = join_lookup(stored.drop("category", "launch_date"), materialize(details), ["coin_id"], "left")
+        assets.overwrite(enriched.fillna("", ["category"]))
 
 
 def refresh_assets(stage: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -67,7 +67,7 @@ def refresh_assets(stage: DataFrame, warehouse: Warehouse) -> DataFrame:
     changes["action"] = F.when(F.col("new_name").isNull() | same, "unchanged").otherwise("updated")
     existing = join_lookup(stored, respelled, ["coin_id"], "left").withColumns(changes)
 
-    unseen = number_rows(current.join(stored, "coin_id", "left_anti"), [], ["coin_id"])
+    unseen = number_all(current.join(stored, "coin_id", "left_anti"), ["coin_id"])
     inserted = unseen.withColumns(
         {
             "asset_key": F.col("position") + greatest_key(stored, "asset_key"),
@@ -77,7 +77,8 @@ def refresh_assets(stage: DataFrame, warehouse: Warehouse) -> DataFrame:
         }
     )
     merged = materialize(existing.unionByName(inserted, allowMissingColumns=True).select(*stored.columns, "action"))
-    assets.rewrite(merged)
+    with assets.rewriting():
+        assets.overwrite(merged)
     return merged
 
 
@@ -102,7 +103,7 @@ def spelling_history(stage: DataFrame) -> DataFrame:
 def rebuild_asset_history(stage: DataFrame, warehouse: Warehouse) -> Table:
     """Store ``spelling_history`` anew, since one late quote can split a version far in the past."""
     table = warehouse.table(ASSET_HISTORY)
-    table.rewrite(spelling_history(stage))
+    table.overwrite(spelling_history(stage))
     return table
 
 
@@ -129,7 +130,7 @@ def rebuild_category_bridge(responses: DataFrame, warehouse: Warehouse) -> None:
         links = materialize(coin_categories(responses))
         add_members(links.select("category").distinct(), categories, "category", "category_key")
         keys = categories.read().select("category", "category_key")
-        warehouse.table(CATEGORY_BRIDGE).rewrite(join_lookup(links, keys, ["category"]))
+        warehouse.table(CATEGORY_BRIDGE).overwrite(join_lookup(links, keys, ["category"]))
 
 
 def read_category_bridge(warehouse: Warehouse) -> DataFrame:

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.concurrency import concurrently
 from quotemart.functions.numbers import is_finite
 from quotemart.operators.latest import keyed_quotes
-from quotemart.plans.dimensions import NewMembers, add_assets, add_dates
+from quotemart.plans.dimensions import NewMembers, add_assets_and_dates
 from quotemart.plans.facts import replace_facts
 from quotemart.plans.quarantine import set_aside_null_keys
 from quotemart.storage.scratch import materialize
@@ -25,10 +26,12 @@ def backfill(stage: DataFrame, warehouse: Warehouse, start: date | None = None,
         stage = stage.where(day.isNull() | (day >= start))
     if end is not None:
         stage = stage.where(day.isNull() | (day <= end))
-    set_aside_null_keys(stage, warehouse, "coin_id", "snapshot_date")
     quotes = keyed_quotes(stage)
-    new_assets = add_assets(quotes, warehouse)
-    add_dates(quotes, warehouse)
+    new_assets, _ = concurrently(
+        warehouse.spark,
+        lambda: add_assets_and_dates(quotes, warehouse),
+        lambda: set_aside_null_keys(stage, warehouse, "coin_id", "snapshot_date"),
+    )
     replace_facts(quotes, warehouse)
     return new_assets
 

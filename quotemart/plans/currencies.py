@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemart.concurrency import concurrently
 from quotemart.operators.joins import join_lookup
 from quotemart.operators.latest import COIN_DAY
-from quotemart.plans.dimensions import add_assets, add_dates, add_members, key_map
+from quotemart.operators.skew import spread
+from quotemart.plans.dimensions import add_assets_and_dates, add_members, key_map
 from quotemart.plans.facts import with_surrogate_keys
 from quotemart.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, optional, required
 from quotemart.sources.listings import latest_items, listing_items
@@ -32,15 +34,17 @@ _AMOUNTS = {"price_usd": "price", "market_cap_usd": "market_cap", "volume_24h_us
 
 def load_currency_facts(payloads: DataFrame, warehouse: Warehouse) -> None:
     """Store one fact per currency, coin and date. Pass all payloads of a run date: they replace its facts."""
-    items = listing_items(payloads).withColumn("currency", F.lower("vs_currency")).withColumnsRenamed(_AMOUNTS)
+    items = listing_items(spread(payloads)).withColumn("currency", F.lower("vs_currency")).withColumnsRenamed(_AMOUNTS)
     currency_dim = warehouse.table(CURRENCY_DIM)
     with scratch_scope():
         quotes = materialize(latest_items(items, ["symbol", "name", *_AMOUNTS.values()], ["currency", *COIN_DAY]))
-        add_assets(quotes, warehouse)
-        add_dates(quotes, warehouse)
-        add_members(quotes.select("currency").distinct(), currency_dim, "currency", "currency_key")
+        concurrently(
+            warehouse.spark,
+            lambda: add_assets_and_dates(quotes, warehouse),
+            lambda: add_members(quotes.select("currency").distinct(), currency_dim, "currency", "currency_key"),
+        )
         priced = join_lookup(quotes, key_map(currency_dim.read(), "currency", "currency_key"), ["currency"])
-        warehouse.table(CURRENCY_FACT).replace_partitions(with_surrogate_keys(priced, warehouse))
+        warehouse.table(CURRENCY_FACT).overwrite(with_surrogate_keys(priced, warehouse))
 
 
 def read_currency_facts(warehouse: Warehouse) -> DataFrame:

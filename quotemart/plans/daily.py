@@ -12,18 +12,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.concurrency import concurrently
+from quotemart.functions.calendar import is_among
 from quotemart.operators.latest import COIN_DAY
 from quotemart.operators.ordering import top_per_group
-from quotemart.plans.dimensions import add_assets, add_dates
+from quotemart.operators.skew import spread
+from quotemart.plans.dimensions import add_assets_and_dates
 from quotemart.plans.facts import FACT_REPORT_COLUMNS, with_surrogate_keys
 from quotemart.plans.quarantine import set_aside_listings
 from quotemart.schemas import MEASURES
-from quotemart.sources.listings import flatten_listings, latest_items, listing_items
-from quotemart.sources.snapshots import read_snapshots, write_snapshots
+from quotemart.sources.listings import DEFAULT_CURRENCY, flatten_listings, latest_items, listing_items
+from quotemart.sources.snapshots import WrittenSnapshots, read_snapshots, write_snapshots
 from quotemart.storage.scratch import materialize, scratch_scope
 from quotemart.storage.warehouse import Warehouse
 
-DEFAULT_CURRENCY = "usd"
 DEFAULT_TOP_N = 10
 
 _log = logging.getLogger(__name__)
@@ -31,22 +33,21 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyRun:
-    """A run's outcome: the ``rows_loaded`` per date, the dates without any item, and the facts written."""
+    """A run's outcome: the ``snapshots`` that it loaded, the dates without any item, and the facts written."""
 
-    rows_loaded: dict[date, int]
+    snapshots: WrittenSnapshots
     failed_dates: list[date]
     facts: DataFrame
 
 
 def fetch_snapshots(
     payloads: DataFrame, folder: str, top_n: int | None = DEFAULT_TOP_N, currency: str = DEFAULT_CURRENCY
-) -> int:
-    """Write each run date's ``top_n`` coins by market cap as a CSV snapshot, and return the number of rows."""
-    items = listing_items(payloads.where(F.col("vs_currency") == currency))
-    with scratch_scope():
-        rows_written = sum(_write_daily_snapshots(items, folder, top_n).values())
-    _log.info("%d snapshot rows are in %s", rows_written, folder)
-    return rows_written
+) -> WrittenSnapshots:
+    """Write each run date's ``top_n`` coins by market cap as a CSV snapshot, and report what was written."""
+    items = listing_items(spread(payloads.where(F.col("vs_currency") == currency)))
+    written = write_snapshots(_daily_snapshots(items, top_n), folder)
+    _log.info("%d snapshot rows are in %s", written.rows, folder)
+    return written
 
 
 def run_daily(
@@ -64,22 +65,24 @@ def run_daily(
     """
     if run_dates is None:
         run_dates = [row.run_date for row in payloads.select("run_date").distinct().collect()]
-    wanted = payloads.where(F.col("run_date").isin(list(run_dates)) & (F.col("vs_currency") == currency))
+    wanted = payloads.where(is_among("run_date", run_dates) & (F.col("vs_currency") == currency))
 
     with scratch_scope():
-        flattened = materialize(flatten_listings(wanted))
-        set_aside_listings(flattened, warehouse)
-        rows_loaded = _write_daily_snapshots(flattened, raw_folder, top_n)
-        quotes = stage_snapshots(raw_folder, warehouse, rows_loaded.keys())
-        add_assets(quotes, warehouse)
-        add_dates(quotes, warehouse)
+        flattened = materialize(flatten_listings(spread(wanted)))
+        snapshots, _ = concurrently(
+            warehouse.spark,
+            lambda: write_snapshots(_daily_snapshots(flattened, top_n), raw_folder),
+            lambda: set_aside_listings(flattened, warehouse),
+        )
+        quotes = stage_snapshots(raw_folder, warehouse, snapshots.dates)
+        add_assets_and_dates(quotes, warehouse)
     facts = with_surrogate_keys(quotes, warehouse).select(*FACT_REPORT_COLUMNS)
-    warehouse.fact.replace_partitions(facts)
+    warehouse.fact.overwrite(facts)
 
-    failed_dates = sorted(set(run_dates) - rows_loaded.keys())
+    failed_dates = sorted(set(run_dates) - set(snapshots.dates))
     for run_date in failed_dates:
         _log.warning("the run for %s failed: no usable %s item was landed", run_date, currency)
-    return DailyRun(rows_loaded, failed_dates, facts)
+    return DailyRun(snapshots, failed_dates, facts)
 
 
 def stage_snapshots(raw_folder: str, warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
@@ -89,15 +92,13 @@ def stage_snapshots(raw_folder: str, warehouse: Warehouse, dates: Collection[dat
     """
     quotes = read_snapshots(warehouse.spark, raw_folder, dates)
     stamps = {"row_id": F.xxhash64(*COIN_DAY), "fetched_at": F.current_timestamp()}
-    warehouse.stage.replace_partitions(quotes.withColumns(stamps))
+    warehouse.stage.overwrite(quotes.withColumns(stamps), shuffle=False)
     return warehouse.stage.read(dates)
 
 
-def _write_daily_snapshots(items: DataFrame, folder: str, top_n: int | None) -> dict[date, int]:
-    """Write one record per coin and date, and return how many each date got."""
+def _daily_snapshots(items: DataFrame, top_n: int | None) -> DataFrame:
+    """One quote per coin and date, for all coins or for the ``top_n`` largest."""
     quotes = latest_items(items, ["symbol", "name", *MEASURES])
-    if top_n is not None:
-        quotes = top_per_group(quotes, ["snapshot_date"], [F.desc_nulls_last("market_cap_usd"), "coin_id"], top_n)
-    quotes = materialize(quotes)
-    write_snapshots(quotes, folder)
-    return dict(sorted(quotes.groupBy("snapshot_date").count().collect()))
+    if top_n is None:
+        return quotes
+    return top_per_group(quotes, ["snapshot_date"], [F.desc_nulls_last("market_cap_usd"), "coin_id"], top_n)

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.concurrency import concurrently
 from quotemart.functions.calendar import CALENDAR_COLUMNS, calendar_attributes
 from quotemart.operators.latest import Order, first_per_key, nulls_last
-from quotemart.operators.ordering import number_rows
+from quotemart.operators.ordering import number_all
 from quotemart.operators.series import number_dates
 from quotemart.plans.quarantine import set_aside_null_keys
 from quotemart.storage.scratch import materialize
@@ -33,14 +34,30 @@ class NewMembers:
 
 def upsert_assets(stage: DataFrame, warehouse: Warehouse) -> NewMembers:
     """Add the stage's unseen coins to the asset dimension, and set its rows without a coin aside."""
-    set_aside_null_keys(stage, warehouse, "coin_id")
-    return add_assets(stage.where(F.col("coin_id").isNotNull()), warehouse)
+    added, _ = concurrently(
+        warehouse.spark,
+        lambda: add_assets(stage.where(F.col("coin_id").isNotNull()), warehouse),
+        lambda: set_aside_null_keys(stage, warehouse, "coin_id"),
+    )
+    return added
 
 
 def upsert_dates(stage: DataFrame, warehouse: Warehouse) -> NewMembers:
     """Add the stage's unseen dates to the date dimension, and set its rows without a date aside."""
-    set_aside_null_keys(stage, warehouse, "snapshot_date")
-    return add_dates(stage.where(F.col("snapshot_date").isNotNull()), warehouse)
+    added, _ = concurrently(
+        warehouse.spark,
+        lambda: add_dates(stage.where(F.col("snapshot_date").isNotNull()), warehouse),
+        lambda: set_aside_null_keys(stage, warehouse, "snapshot_date"),
+    )
+    return added
+
+
+def add_assets_and_dates(quotes: DataFrame, warehouse: Warehouse) -> NewMembers:
+    """Extend both dimensions by quotes that all have a coin and a date, and return the new assets."""
+    new_assets, _ = concurrently(
+        warehouse.spark, lambda: add_assets(quotes, warehouse), lambda: add_dates(quotes, warehouse)
+    )
+    return new_assets
 
 
 def add_assets(quotes: DataFrame, warehouse: Warehouse) -> NewMembers:
@@ -63,7 +80,7 @@ def add_dates(quotes: DataFrame, warehouse: Warehouse) -> NewMembers:
 def add_members(members: DataFrame, table: Table, natural_key: str, key: str, order: Order = ()) -> NewMembers:
     """Append those of the distinct ``members`` that the dimension lacks, keyed by ``order``, then by name."""
     unseen = members.join(table.read().select(natural_key), natural_key, "left_anti")
-    return _append_numbered(number_rows(unseen, [], [*order, natural_key]), table, key)
+    return _append_numbered(number_all(unseen, [*order, natural_key]), table, key)
 
 
 def greatest_key(dimension: DataFrame, key: str) -> int:
@@ -76,6 +93,11 @@ def key_map(dimension: DataFrame, natural_key: str, key: str) -> DataFrame:
     return dimension.groupBy(natural_key).agg(F.min(key).alias(key))
 
 
+def date_keys(warehouse: Warehouse) -> DataFrame:
+    """The ``key_map`` of the date dimension, by ``snapshot_date``."""
+    return key_map(warehouse.date_dim.read(), "date", "date_key").withColumnRenamed("date", "snapshot_date")
+
+
 def fill_calendar(stage: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Extend the date dimension to every day of the years that it and the stage span.
 
@@ -98,5 +120,6 @@ def fill_calendar(stage: DataFrame, warehouse: Warehouse) -> DataFrame:
 def _append_numbered(numbered: DataFrame, table: Table, key: str) -> NewMembers:
     last_key = greatest_key(table.read(), key)
     rows = numbered.withColumn(key, F.col("position") + last_key)
-    table.append(rows)
+    if not rows.isEmpty():
+        table.append(rows)
     return NewMembers(key, last_key, rows)

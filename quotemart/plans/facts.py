@@ -1,19 +1,23 @@
 """Loading the fact table: quotes trade their coin and date for the dimensions' surrogate keys."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.operators.joins import join_calendar, join_lookup
+from quotemart.functions.numbers import sum_if
+from quotemart.operators.joins import join_calendar, join_lookup, known_values
 from quotemart.operators.latest import COIN_DAY, daily_quotes
-from quotemart.plans.dimensions import key_map
+from quotemart.plans.dimensions import date_keys, key_map
 from quotemart.schemas import MEASURES
 from quotemart.storage.warehouse import Warehouse
 
 FACT_REPORT_COLUMNS = (*COIN_DAY, "asset_key", "date_key", *MEASURES)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FactLoad:
@@ -37,13 +41,16 @@ def load_fact_day(stage: DataFrame, warehouse: Warehouse, run_date: date) -> Fac
     days = warehouse.date_dim.read().select(F.col("date").alias("snapshot_date"), "date_key")
     days = days.where(F.col("snapshot_date") == run_date)
 
-    stage_rows = quotes.count()
-    known_coins = quotes.groupBy("coin_id").count().join(assets.select("coin_id").distinct(), "coin_id")
-    matched_rows = 0 if days.isEmpty() else known_coins.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    coins = quotes.groupBy("coin_id").count().join(known_values(assets, "coin_id", "known"), "coin_id", "left")
+    stage_rows, with_asset = (count or 0 for count in coins.agg(F.sum("count"), sum_if(F.col("known"), "count")).first())
+    matched_rows = 0 if days.isEmpty() else with_asset
     if matched_rows:
-        warehouse.fact.replace_partitions(join_lookup(join_lookup(quotes, assets, ["coin_id"]), days, ["snapshot_date"]))
+        dated = join_lookup(quotes, days, ["snapshot_date"])
+        warehouse.fact.overwrite(join_lookup(dated, assets, ["coin_id"]))
     else:
         warehouse.fact.clear_partitions([run_date])
+    if matched_rows < stage_rows:
+        _log.warning("%d of %d stage rows of %s found no dimension row", stage_rows - matched_rows, stage_rows, run_date)
     return FactLoad(run_date, stage_rows, stage_rows - matched_rows)
 
 
@@ -55,14 +62,13 @@ def latest_loadable_date(stage: DataFrame, date_dim: DataFrame) -> date | None:
 
 def replace_facts(stage: DataFrame, warehouse: Warehouse) -> None:
     """Replace the facts of each date in the stage by one row per coin, from the quote fetched last."""
-    warehouse.fact.replace_partitions(with_surrogate_keys(daily_quotes(stage, MEASURES), warehouse))
+    warehouse.fact.overwrite(with_surrogate_keys(daily_quotes(stage, MEASURES), warehouse))
 
 
 def with_surrogate_keys(quotes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add ``asset_key`` and ``date_key`` to quotes that are down to one per coin and date: no coin is hot."""
     assets = key_map(warehouse.asset_dim.read(), "coin_id", "asset_key")
-    dates = key_map(warehouse.date_dim.read(), "date", "date_key").withColumnRenamed("date", "snapshot_date")
-    return join_calendar(quotes.join(assets, "coin_id"), dates)
+    return join_calendar(quotes.join(assets, "coin_id"), date_keys(warehouse))
 
 
 def facts_by_coin(warehouse: Warehouse) -> DataFrame:

@@ -25,7 +25,8 @@ MERGE_PROGRESS = TableSpec("daily_quotes_progress", StructType(required(merged_t
 def merge_new_rows(stage: DataFrame, warehouse: Warehouse) -> Table:
     """Merge the stage rows loaded since the last call, one UTC month of ``loaded_at`` at a time.
 
-    Rows loaded at the very moment reached last time are merged again, in case more of them have come since.
+    Only the dates that a month's rows stand for are read and written. Rows loaded at the very moment reached
+    last time are merged again, in case more of them have come since.
     """
     quotes, progress = warehouse.table(DAILY_QUOTES), warehouse.table(MERGE_PROGRESS)
     loaded_at = F.col("loaded_at")
@@ -35,25 +36,27 @@ def merge_new_rows(stage: DataFrame, warehouse: Warehouse) -> Table:
         pending = pending.where(loaded_at >= F.timestamp_micros(F.lit(reached)))
 
     months = pending.groupBy(month_start(utc_date(loaded_at))).agg(
-        F.unix_micros(F.min(loaded_at)).alias("first"), F.unix_micros(F.max(loaded_at)).alias("last")
+        F.unix_micros(F.min(loaded_at)).alias("first"),
+        F.unix_micros(F.max(loaded_at)).alias("last"),
+        F.collect_set("snapshot_date").alias("dates"),
     )
     for month in sorted(months.collect()):
         first, last = F.timestamp_micros(F.lit(month.first)), F.timestamp_micros(F.lit(month.last))
-        merge_increment(pending.where(loaded_at.between(first, last)), quotes)
+        with quotes.rewriting(month.dates) as stored:
+            quotes.overwrite(merge_increment(stored, pending.where(loaded_at.between(first, last))))
         progress.append(warehouse.spark.range(1).select(last.alias("merged_through")))
     return quotes
 
 
-def merge_increment(increment: DataFrame, quotes: Table) -> None:
-    """Insert or replace each coin-day for which the increment has a later quote, however late it comes.
+def merge_increment(stored: DataFrame, increment: DataFrame) -> DataFrame:
+    """The stored quotes, with each coin-day inserted or replaced for which the increment has a later quote.
 
-    ``writes`` counts the increments that did so. Only the dates that the increment has are read and written.
+    ``writes`` counts the increments that did so. No quote comes too late.
     """
     columns = [*QUOTE_ORDER, *MEASURES]
     arriving = keyed_quotes(increment).select(*COIN_DAY, *columns, F.lit(0).alias("writes"))
-    stored = quotes.read(quotes.partitions_of(arriving))
     # A stored row has been written at least once, so it wins against its own redelivery.
-    winner = F.max_by(F.struct(*columns, "writes"), F.struct(*QUOTE_ORDER, "writes")).alias("winner")
+    winner = F.max(F.struct(*QUOTE_ORDER, "writes", *MEASURES)).alias("winner")
     merged = stored.unionByName(arriving).groupBy(*COIN_DAY).agg(winner, F.max("writes").alias("earlier_writes"))
     writes = F.col("earlier_writes") + (F.col("writes") == 0).cast("bigint")
-    quotes.rewrite(merged.select(*COIN_DAY, "earlier_writes", "winner.*").withColumn("writes", writes))
+    return merged.select(*COIN_DAY, "earlier_writes", "winner.*").withColumn("writes", writes).drop("earlier_writes")

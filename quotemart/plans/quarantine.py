@@ -1,5 +1,8 @@
 """Tables for input that a load cannot use. Nothing is dropped silently, and nothing is set aside twice."""
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,16 +25,16 @@ REJECTED_RECORDS = TableSpec(
 )
 
 
-def set_aside_quotes(stage: DataFrame, reason: Column, warehouse: Warehouse) -> None:
-    """Store the stage rows for which ``reason`` is not null."""
-    rejected = stage.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    warehouse.table(REJECTED_QUOTES).append_new(rejected, ["row_id", "reason"])
+def set_aside_quotes(rejected: DataFrame, reason: Column, warehouse: Warehouse) -> None:
+    """Store stage rows that a job cannot use, each with its ``reason``."""
+    warehouse.table(REJECTED_QUOTES).append_new(rejected.withColumn("reason", reason), ["row_id", "reason"])
 
 
 def set_aside_null_keys(stage: DataFrame, warehouse: Warehouse, *keys: str) -> None:
     """Store the stage rows that lack any of the key columns; the reason names the first one lacking."""
-    reasons = [F.when(F.col(key).isNull(), f"null_{key}") for key in keys]
-    set_aside_quotes(stage, F.coalesce(*reasons), warehouse)
+    lacks_key = functools.reduce(operator.or_, map(F.isnull, keys))
+    reasons = [F.when(F.isnull(key), f"null_{key}") for key in keys]
+    set_aside_quotes(stage.where(lacks_key), F.coalesce(*reasons), warehouse)
 
 
 def set_aside_listings(flattened: DataFrame, warehouse: Warehouse) -> None:

@@ -3,8 +3,6 @@
 The job reads the input tables in ``data_dir``, writes to a sandbox, and returns what it stored there.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,8 @@ from quotemart.plans.late_rows import merge_new_rows
 from quotemart.plans.quarantine import REJECTED_RECORDS, set_aside_records
 from quotemart.schemas import MEASURES, SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_FACT
 from quotemart.sources.inputs import read_input, read_inputs
+from quotemart.sources.lake import publish_uploads, read_as_uploads
+from quotemart.sources.listings import DEFAULT_CURRENCY
 from quotemart.sources.snapshots import read_snapshots
 from quotemart.sources.uploads import latest_uploads, parse_uploads
 from quotemart.storage.scratch import fresh_folder
@@ -23,7 +23,6 @@ from quotemart.storage.table import TableSpec
 from quotemart.storage.warehouse import STAGE, Warehouse
 
 _STAR = ("asset_dim", "date_dim", "snapshot_fact")
-_log = logging.getLogger(__name__)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +44,14 @@ def csv_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.read().select(*SNAPSHOT_COLUMNS)
 
 
+def lake_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the uploads to a lake, and load an empty stage from the files stored there; its rows."""
+    lake = fresh_folder(spark, "lake")
+    publish_uploads(read_input(spark, data_dir, "snapshot_files"), lake)
+    stage = staging.load_uploads(read_as_uploads(spark, lake), Warehouse.sandbox(spark))
+    return stage.read().select(*SNAPSHOT_COLUMNS)
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the uploaded files and records that cannot be loaded aside; each with its reason and text."""
     warehouse = Warehouse.sandbox(spark)
@@ -85,7 +92,7 @@ def fact_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _copy_of(spark, data_dir, *_STAR)
     run_date = facts.latest_loadable_date(stage, date_dim)
     if run_date is not None:
-        _log.info("%s", facts.load_fact_day(stage, warehouse, run_date))
+        facts.load_fact_day(stage, warehouse, run_date)
     loaded = warehouse.fact.read([] if run_date is None else [run_date])
     return loaded.select("date_key", "asset_key", *MEASURES, "snapshot_date")
 
@@ -132,7 +139,7 @@ def stage_add_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     history, payloads = read_inputs(spark, data_dir, "raw_stage", "market_payloads")
     stage = Warehouse.sandbox(spark).table(TableSpec(STAGE.name, SNAPSHOT, STAGE.partition_by, STAGE.sort_by))
     stage.append(history)
-    listings = payloads.where(F.col("vs_currency") == daily.DEFAULT_CURRENCY)
+    listings = payloads.where(F.col("vs_currency") == DEFAULT_CURRENCY)
     staging.load_with_metrics(listings, stage, ["high_24h", "low_24h", "circulating_supply"])
     return (
         stage.read()
@@ -163,6 +170,14 @@ def asset_key_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact.read().select(*SNAPSHOT_FACT.fieldNames())
 
 
+def date_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every fact the key of its own date; per date the stored key and rows, and how many were repaired."""
+    warehouse = _copy_of(spark, data_dir, "date_dim", "snapshot_fact")
+    repaired = repair.repair_date_keys(warehouse)
+    stored = warehouse.fact.read().groupBy("snapshot_date", "date_key").agg(F.count("*").alias("row_count"))
+    return stored.join(repaired, "snapshot_date", "left").fillna(0, ["repaired_rows"])
+
+
 def asset_metadata_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill categories and launch dates from the landed lookups; the asset dimension."""
     warehouse = _copy_of(spark, data_dir, "asset_dim")

@@ -1,15 +1,16 @@
 """Undoing the damage of appending re-runs and overlapping runs.
 
-Every change goes through ``Table.rewrite``, so a repair that stops halfway loses no date.
+Every change is made under ``Table.rewriting``, so a repair that stops halfway loses no date.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemart.operators.joins import join_lookup
+from quotemart.operators.joins import join_calendar, join_lookup
 from quotemart.operators.latest import first_per_key, last_per_key, nulls_last
 from quotemart.operators.series import ASSET_DAY
+from quotemart.plans.dimensions import add_dates, date_keys
 from quotemart.schemas import BIGINT, DATE, TIMESTAMP, required
 from quotemart.storage.scratch import materialize, scratch_scope
 from quotemart.storage.table import TableSpec
@@ -38,9 +39,9 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     fact = warehouse.fact
     counts = fact.read().groupBy(*ASSET_DAY).agg(F.count("*").alias("copies"))
     multiplied = materialize(counts.where(F.col("copies") > 1))
-    damaged = fact.read(fact.partitions_of(multiplied))
-    columns = [name for name in damaged.columns if name not in ASSET_DAY]
-    fact.rewrite(last_per_key(damaged, ASSET_DAY, [*_SURVIVOR_ORDER, F.bitwise_not("date_key")], columns))
+    with fact.rewriting(fact.partitions_of(multiplied)) as damaged:
+        columns = [name for name in damaged.columns if name not in ASSET_DAY]
+        fact.overwrite(last_per_key(damaged, ASSET_DAY, [*_SURVIVOR_ORDER, F.bitwise_not("date_key")], columns))
     return multiplied
 
 
@@ -61,7 +62,26 @@ def merge_asset_keys(warehouse: Warehouse) -> None:
         retired = materialize(moves.where(F.col("asset_key") != F.col("surviving_key")).drop("coin_id"))
         warehouse.table(RETIRED_KEYS).append_new(retired, ["asset_key", "surviving_key"])
 
-        moved = join_lookup(fact.read(), retired, ["asset_key"], "left")
-        moved = moved.withColumn("asset_key", F.coalesce("surviving_key", "asset_key")).drop("surviving_key")
-        fact.rewrite(moved.distinct())
-        assets.rewrite(survivors)
+        with fact.rewriting() as stored:
+            moved = join_lookup(stored, retired, ["asset_key"], "left")
+            moved = moved.withColumn("asset_key", F.coalesce("surviving_key", "asset_key")).drop("surviving_key")
+            fact.overwrite(moved.distinct())
+        with assets.rewriting():
+            assets.overwrite(survivors)
+
+
+def repair_date_keys(warehouse: Warehouse) -> DataFrame:
+    """Point every fact to the smallest key of its own snapshot date, adding dates that the dimension lacks.
+
+    Returns the dates that had dangling, second or other days' keys, with their ``repaired_rows``. Only these
+    are rewritten.
+    """
+    fact = warehouse.fact
+    used = materialize(fact.read().groupBy("snapshot_date", F.col("date_key").alias("used_key")).count())
+    add_dates(used, warehouse)
+    right_keys = date_keys(warehouse)
+    wrong = join_calendar(used, right_keys).where(F.col("used_key") != F.col("date_key"))
+    repaired = materialize(wrong.groupBy("snapshot_date").agg(F.sum("count").alias("repaired_rows")))
+    with fact.rewriting(fact.partitions_of(repaired)) as damaged:
+        fact.overwrite(join_calendar(damaged.drop("date_key"), right_keys), shuffle=False)
+    return repaired

@@ -9,10 +9,12 @@ import time
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemart.functions.calendar import is_among
 from quotemart.operators.latest import keyed_quotes
 from quotemart.plans.dimensions import add_assets, add_dates
 from quotemart.plans.facts import replace_facts
@@ -70,14 +72,13 @@ def _run_open_steps(
     stage: DataFrame, warehouse: Warehouse, run_dates: Collection[date], on_progress: ProgressListener
 ) -> None:
     record = warehouse.table(FINISHED_STEPS)
-    recorded = record.read().where(F.col("run_date").isin(list(run_dates)))
+    recorded = record.read().where(is_among("run_date", run_dates))
     finished = {(row.step, row.run_date) for row in recorded.select("step", "run_date").collect()}
     for step, load in _STEPS.items():
         open_dates = [run_date for run_date in run_dates if (step, run_date) not in finished]
         if not open_dates:
             continue
-        load(keyed_quotes(stage).where(F.col("snapshot_date").isin(open_dates)), warehouse)
+        load(keyed_quotes(stage).where(is_among("snapshot_date", open_dates)), warehouse)
         on_progress(step, "written")
-        entries = warehouse.spark.range(1).select(F.explode(F.lit(open_dates)).alias("run_date"))
-        record.append(entries.withColumn("step", F.lit(step)))
+        record.append(warehouse.spark.createDataFrame(pa.table({"run_date": open_dates})).withColumn("step", F.lit(step)))
         on_progress(step, "recorded")

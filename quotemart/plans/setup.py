@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemart.concurrency import concurrently
 from quotemart.storage.warehouse import ASSET_DIM, DATE_DIM, FACT, STAGE, Warehouse
 
 CORE_TABLES = {spec.name: spec for spec in (STAGE, ASSET_DIM, DATE_DIM, FACT)}
@@ -34,10 +35,13 @@ def set_up_warehouse(
 
 def import_rows(existing: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
     """Copy rows unchanged into the core tables of those names. A table that has rows is left as it is."""
-    for name, rows in existing.items():
+
+    def fill(name: str) -> None:
         table = warehouse.table(CORE_TABLES[name])
         if table.read().isEmpty():
-            table.append(rows)
+            table.append(existing[name])
+
+    concurrently(warehouse.spark, *(functools.partial(fill, name) for name in existing))
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

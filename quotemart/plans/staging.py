@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from quotemart.concurrency import concurrently
 from quotemart.operators.latest import last_per_key
 from quotemart.plans.quarantine import set_aside_records
 from quotemart.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, optional, required
@@ -28,25 +29,20 @@ def load_uploads(uploads: DataFrame, warehouse: Warehouse, table: str = STAGE.na
     call or others: the stage ends up with the records of each object's latest version, once. Every upload is
     logged with its dates before the stage is touched, so a later one knows which partitions to correct.
     """
-    stage = warehouse.table(dataclasses.replace(STAGE, name=table))
-    stage.add_columns(_UPLOAD_LINEAGE)
+    stage = stage_for_uploads(warehouse, table)
     log = warehouse.table(TableSpec(f"{table}_uploads", _UPLOAD_LOG))
-    loadable = F.col("reason").isNull()
-
     with scratch_scope():
         records = materialize(parse_uploads(latest_uploads(uploads)))
-        set_aside_records(records, warehouse)
-        dates = F.collect_set(F.when(loadable, F.col("snapshot_date"))).alias("dates")
-        log.append_new(records.groupBy("object_name", *UPLOAD_ORDER).agg(dates), ["upload_id"])
-
-        versions = log.read().join(records.select("object_name").distinct(), "object_name", "left_semi")
-        current = last_per_key(versions, ["object_name"], UPLOAD_ORDER, ["upload_id"])
-        replaced = materialize(versions.join(current, "upload_id", "left_anti").select("upload_id", "dates"))
-        _remove_uploads(replaced, stage)
-
-        stamps = {"row_id": F.xxhash64("upload_id", "record_number"), "fetched_at": F.col("uploaded_at")}
-        quotes = records.where(loadable).join(replaced, "upload_id", "left_anti").withColumns(stamps)
-        stage.append_new(quotes, ["upload_id", "record_number"])
+        concurrently(
+            warehouse.spark, lambda: _stage_records(records, stage, log), lambda: set_aside_records(records, warehouse)
+        )
+    return stage
+
+
+def stage_for_uploads(warehouse: Warehouse, table: str = STAGE.name) -> Table:
+    """The staging ``table``, widened where needed by the columns that name each row's upload."""
+    stage = warehouse.table(dataclasses.replace(STAGE, name=table))
+    stage.add_columns(_UPLOAD_LINEAGE)
     return stage
 
 
@@ -61,10 +57,26 @@ def load_with_metrics(payloads: DataFrame, stage: Table, metrics: Sequence[str])
     stage.append(items.withColumn("row_id", F.xxhash64("payload_id", "position")))
 
 
+def _stage_records(records: DataFrame, stage: Table, log: Table) -> None:
+    loadable = F.col("reason").isNull()
+    dates = F.collect_set(F.when(loadable, F.col("snapshot_date"))).alias("dates")
+    log.append_new(records.groupBy("object_name", *UPLOAD_ORDER).agg(dates), ["upload_id"])
+
+    versions = log.read().join(records.select("object_name").distinct(), "object_name", "left_semi")
+    current = last_per_key(versions, ["object_name"], UPLOAD_ORDER, ["upload_id"])
+    replaced = materialize(versions.join(current, "upload_id", "left_anti").select("upload_id", "dates"))
+    _remove_uploads(replaced, stage)
+
+    stamps = {"row_id": F.xxhash64("upload_id", "record_number"), "fetched_at": F.col("uploaded_at")}
+    quotes = records.where(loadable).join(replaced, "upload_id", "left_anti").withColumns(stamps)
+    stage.append_new(quotes, ["upload_id", "record_number"])
+
+
 def _remove_uploads(replaced: DataFrame, stage: Table) -> None:
     dates = stage.partitions_of(replaced.select(F.explode("dates").alias("snapshot_date")))
-    if dates:
-        kept = stage.read(dates).join(replaced, "upload_id", "left_anti")
-        emptied = set(dates) - set(stage.partitions_of(kept))
-        stage.rewrite(kept)
-        stage.clear_partitions(emptied)
+    if not dates:
+        return
+    with stage.rewriting(dates) as stored:
+        kept = stored.join(replaced, "upload_id", "left_anti")
+        stage.overwrite(kept)
+        stage.clear_partitions(set(dates) - set(stage.partitions_of(kept)))

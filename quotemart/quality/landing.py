@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.csv_text import csv_cells, csv_records
 from quotemart.functions.json_values import tag_strings, tagged_type, untag
 from quotemart.functions.text import parse_decimal, parse_integer, parse_iso_date
+from quotemart.operators.skew import spread
 from quotemart.sources.listings import distinct_payloads, parse_responses, succeeded, with_items
 from quotemart.storage.scratch import materialize
 
@@ -25,7 +26,7 @@ def fetch_outcomes(payloads: DataFrame) -> DataFrame:
     page = ("run_date", "vs_currency", "page")
     item_count = F.zeroifnull(F.array_size("items")).alias("item_count")
     # Redeliveries are dropped after parsing, so that no body is shuffled.
-    responses = parse_responses(payloads).select("payload_id", *page, "outcome", item_count).distinct()
+    responses = parse_responses(spread(payloads)).select("payload_id", *page, "outcome", item_count).distinct()
     pages = responses.groupBy(*page).agg(
         *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in _OUTCOME_COUNTS.items()),
         F.sum("item_count").alias("item_count"),
@@ -71,7 +72,8 @@ def detect_column_types(uploads: DataFrame) -> DataFrame:
     The first record is taken for the header whatever it holds; records of another width are ignored.
     """
     records = (
-        uploads.select("upload_id", csv_records("content").alias("records"))
+        spread(uploads)
+        .select("upload_id", csv_records("content").alias("records"))
         .withColumn("header", csv_cells(F.get("records", 0)))
         .select("upload_id", "header", F.posexplode_outer("records").alias("record_number", "text"))
         .withColumn("cells", csv_cells(F.col("text")))

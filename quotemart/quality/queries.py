@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemart.quality import landing, prices, stage, star
+from quotemart.quality import backlog, landing, prices, stage, star
 from quotemart.sources.inputs import read_input, read_inputs
 
 
@@ -74,3 +74,14 @@ def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices that are far out of line with the surrounding days."""
     return prices.outlying_prices(read_input(spark, data_dir, "snapshot_fact"))
+
+
+def hop_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each date has got on its way from the listings to the fact."""
+    hops = read_inputs(spark, data_dir, "market_payloads", "snapshot_files", "raw_stage", "snapshot_fact")
+    return backlog.rows_per_hop(*hops)
+
+
+def lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quoted coins whose profile is missing or outdated."""
+    return backlog.lookups_due(*read_inputs(spark, data_dir, "raw_stage", "coin_profiles"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemart.functions.calendar import CALENDAR_COLUMNS, calendar_attributes
+from quotemart.functions.calendar import CALENDAR_COLUMNS, calendar_attributes, is_among
 from quotemart.operators.joins import join_calendar, without
 from quotemart.operators.latest import first_per_key
 from quotemart.operators.ordering import top_per_group
@@ -56,10 +56,12 @@ def refresh_dashboard(
         changed = now.union(then) if full else without(now, then, now.columns).union(without(then, now, now.columns))
         dates = sorted({row.snapshot_date for row in changed.collect()})
         if dates:
-            outdated = F.col("snapshot_date").isin(dates)
+            outdated = is_among("snapshot_date", dates)
             fresh = dashboard_panels(fact.where(outdated), asset_dim, date_dim)
-            extract.rewrite(extract.read().where(~outdated).unionByName(fresh))
-            sources.rewrite(now)
+            with extract.rewriting() as stored:
+                extract.overwrite(stored.where(~outdated).unionByName(fresh))
+            with sources.rewriting():
+                sources.overwrite(now)
     return dates
 
 

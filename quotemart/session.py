@@ -7,35 +7,50 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+_COMMON_SETTINGS = {
+    "spark.app.name": "quotemart",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike the default type, this one has statistics, so a filter on a load time skips row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load is many short jobs, and a stream repeats them for each batch: keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_CLUSTER_SETTINGS = {
     # Streaming state grows with the number of coins, so it is kept on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # A local disk lists folders faster than a listing job starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Without its native library Hadoop starts a process for every local file, checksum files included.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+}
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for a job started by ``spark-submit``, which supplies the master and its resources."""
-    return SparkSession.builder.appName("quotemart").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return _session(_CLUSTER_SETTINGS | dict(settings or {}))
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, sized so that small inputs still use every core."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-        # A local disk lists folders faster than a listing job starts.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    }
-    return build_session({**local, **(settings or {})})
+    size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return _session(_LOCAL_SETTINGS | size | dict(settings or {}))
+
+
+def _session(settings: dict[str, str]) -> SparkSession:
+    return SparkSession.builder.config(map=_COMMON_SETTINGS | settings).getOrCreate()

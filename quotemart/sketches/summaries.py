@@ -11,7 +11,6 @@ from quotemart.functions.numbers import is_finite
 from quotemart.operators.joins import join_calendar
 from quotemart.operators.latest import keyed_quotes
 from quotemart.schemas import DATE, required
-from quotemart.storage.scratch import materialize, scratch_scope
 from quotemart.storage.table import Table, TableSpec
 from quotemart.storage.warehouse import Warehouse
 
@@ -21,8 +20,8 @@ COIN_SKETCHES = TableSpec("daily_coin_sketches", StructType(required(snapshot_da
 _LOG_REGISTERS = 14
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 10_000
-# A coin's count is off by well under a thousandth of the month's rows.
-_TRACKED_COINS = 10_000
+# With this many counters per coin that can be listed, a count is off by under a seventh of the share sought.
+_COUNTERS_PER_COIN = 10
 
 
 def store_coin_sketches(stage: DataFrame, warehouse: Warehouse) -> Table:
@@ -30,9 +29,9 @@ def store_coin_sketches(stage: DataFrame, warehouse: Warehouse) -> Table:
     table = warehouse.table(COIN_SKETCHES)
     # The sketch skips empty strings, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("coin_id"), _LOG_REGISTERS).alias("coins")
-    with scratch_scope():
-        sketches = materialize(keyed_quotes(stage).groupBy("snapshot_date").agg(sketch)).unionByName(table.read())
-        table.rewrite(sketches.groupBy("snapshot_date").agg(F.hll_union_agg("coins").alias("coins")))
+    with table.rewriting() as stored:
+        sketches = keyed_quotes(stage).groupBy("snapshot_date").agg(sketch).unionByName(stored)
+        table.overwrite(sketches.groupBy("snapshot_date").agg(F.hll_union_agg("coins").alias("coins")))
     return table
 
 
@@ -64,7 +63,8 @@ def change_quantiles(stage: DataFrame, percents: Sequence[int] = (1, 5, 50, 95,
 def flooding_coins(stage: DataFrame, share: float = 0.01) -> DataFrame:
     """Per month: every coin with at least ``share`` of the rows, and none with under half of that share."""
     most_listed = int(2 / share)
-    frequent = F.call_function("approx_top_k", F.col("coin_id"), F.lit(most_listed), F.lit(_TRACKED_COINS))
+    counters = _COUNTERS_PER_COIN * most_listed
+    frequent = F.call_function("approx_top_k", F.col("coin_id"), F.lit(most_listed), F.lit(counters))
     return (
         keyed_quotes(stage)
         .groupBy(month_start("snapshot_date").alias("month_start"))

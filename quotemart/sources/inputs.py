@@ -1,8 +1,9 @@
-"""The input tables, each stored as ``<folder>/<name>.parquet``."""
+"""The input tables, each stored as ``<folder>/<name>.parquet`` or, in a warehouse's folder, as ``<folder>/<name>``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemart import schemas
+from quotemart.storage.files import exists
 
 INPUT_SCHEMAS = {
     "market_payloads": schemas.MARKET_PAYLOADS,
@@ -17,7 +18,8 @@ INPUT_SCHEMAS = {
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table, a file or a folder of files, under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    table = f"{folder}/{name}"
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table if exists(spark, table) else f"{table}.parquet")
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

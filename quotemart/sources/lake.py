@@ -15,8 +15,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemart.operators.skew import spread
 from quotemart.sources.uploads import latest_uploads
-from quotemart.storage.files import qualify
+from quotemart.storage.files import make_folder, qualify
 from quotemart.storage.scratch import materialize
 
 # Names that can be paths as they are. Folders have no dot and files have one, so the two never collide.
@@ -32,6 +33,7 @@ def publish_uploads(uploads: DataFrame, lake: str) -> DataFrame:
     ``size_bytes`` and ``sha256`` of the file as read back. Content is not validated.
     """
     root = qualify(uploads.sparkSession, lake)
+    make_folder(uploads.sparkSession, root)
     data = F.col("content").cast("binary").alias("data")
     current = latest_uploads(uploads).select("object_name", "upload_id", "uploads", data)
 
@@ -45,7 +47,21 @@ def publish_uploads(uploads: DataFrame, lake: str) -> DataFrame:
             yield batch.join(pd.DataFrame(stored, columns=["size_bytes", "sha256"], index=batch.index))
 
     schema = "object_name string, upload_id bigint, uploads bigint, size_bytes bigint, sha256 string"
-    return materialize(current.mapInPandas(store, schema))
+    return materialize(spread(current).mapInPandas(store, schema))
+
+
+def read_as_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """A file, or all files under a folder or pattern, as rows of an upload log, ready to be loaded.
+
+    A file that has changed counts as a later upload of the same object. Spark passes over files of no bytes.
+    """
+    stored = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return stored.select(
+        F.xxhash64("path", "modificationTime", "length").alias("upload_id"),
+        F.col("path").alias("object_name"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.col("content").cast("string").alias("content"),
+    )
 
 
 def fetch_object(spark: SparkSession, lake: str, object_name: str) -> bytes:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.json_values import as_string, as_strings, is_absent, with_json
 from quotemart.functions.text import parse_iso_date
 from quotemart.operators.latest import last_per_key
+from quotemart.operators.skew import spread
 from quotemart.sources.listings import succeeded
 
 _PROFILE_SCHEMA = "struct<categories: variant, genesis_date: variant>"
@@ -20,7 +21,7 @@ def parse_profiles(responses: DataFrame) -> DataFrame:
     field is no list. ``main_category`` is its first entry. ``categories_valid`` is false if the field holds
     anything but a list of strings. ``launch_date`` is null unless a real date is given.
     """
-    parsed = with_json(responses.where(succeeded()), "profile", F.col("body"), _PROFILE_SCHEMA)
+    parsed = with_json(spread(responses.where(succeeded())), "profile", F.col("body"), _PROFILE_SCHEMA)
     listed = F.col("profile.categories")
     only_strings = F.coalesce(F.forall("categories", F.isnotnull), F.lit(False))
     return (

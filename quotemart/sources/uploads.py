@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.csv_text import csv_cells, csv_records
 from quotemart.functions.text import parse_decimal, parse_integer, parse_iso_date
 from quotemart.operators.joins import join_lookup
+from quotemart.operators.skew import spread
 from quotemart.schemas import BIGINT, DATE, DOUBLE, MEASURES, SNAPSHOT, SNAPSHOT_COLUMNS, STRING
 from quotemart.storage.scratch import materialize
 
@@ -52,7 +53,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     rejected_file = F.col("file_fault").isNotNull()
     texts = F.when(rejected_file, F.array("content")).otherwise(records)
     split = (
-        uploads.withColumn("records", csv_records("content"))
+        spread(uploads)
+        .withColumn("records", csv_records("content"))
         .withColumn("file_fault", file_fault)
         .select("object_name", "upload_id", "uploaded_at", "file_fault", F.posexplode(texts).alias("number", "text"))
         .where(rejected_file | (F.col("number") > 0))

@@ -4,9 +4,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def _resolve(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = getattr(spark._jvm, _HADOOP_PATH)(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
@@ -30,6 +32,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.listStatus(resolved))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and any above it that are missing."""
+    file_system, resolved = _resolve(spark, path)
+    file_system.mkdirs(resolved)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, resolved = _resolve(spark, path)

@@ -1,26 +1,28 @@
 """A Parquet table in Spark's catalog, with the ways of writing that make a job safe to run again."""
 
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from quotemart.functions.calendar import is_among
 from quotemart.operators.joins import without
 from quotemart.storage import files
 
 # Columns that take the time of the write when a write leaves them out.
 _LOAD_TIME_COLUMNS = ("insert_ts", "loaded_at")
-# Markers beside the copy that a rewrite works from: it is complete; a later run has finished applying it.
-_READY, _APPLIED = "_READY", "_APPLIED"
+# Markers in the backup that a rewrite works from: it is complete; a later run has put its rows back.
+_COMPLETE, _RESTORED = "_COMPLETE", "_RESTORED"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and layout. Each file is sorted by ``sort_by`` so that readers can skip."""
+    """A table's name, columns and layout. Partitions are dates; files are sorted so that readers can skip."""
 
     name: str
     schema: StructType
@@ -32,7 +34,7 @@ class Table:
     """One table of a ``Warehouse``. It may have one writer at a time.
 
     Every write matches columns by name, ignores those the table lacks, fills optional ones that are left
-    out, and fails without changing the table if a required one is null.
+    out, and fails if a required one is null.
     """
 
     def __init__(self, spark: SparkSession, database: str, folder: str, spec: TableSpec):
@@ -40,13 +42,14 @@ class Table:
         self.spec = spec
         self.name = f"`{database}`.`{spec.name}`"
         self.location = f"{folder}/{spec.name}"
-        self._rewrites = f"{folder}/{spec.name}.rewrites"
+        self._backups = f"{folder}/{spec.name}.backups"
+        self._is_rewriting = False
 
     def create_if_absent(self) -> None:
         """Register the table. Files that an earlier session left at its location become its rows."""
         if self.spark.catalog.tableExists(self.name):
             return
-        has_files = files.exists(self.spark, self.location)
+        has_folder = files.exists(self.spark, self.location)
         partition_by = self.spec.partition_by
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition_by})"
         self.spark.sql(
@@ -54,10 +57,10 @@ class Table:
             f"USING parquet {layout if partition_by else ''} LOCATION :location",
             {"location": self.location},
         )
-        if not has_files:
-            files.touch(self.spark, f"{self.location}/_CREATED")
-        elif partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+        if has_folder:
+            self._adopt_files()
+        else:
+            files.make_folder(self.spark, self.location)
 
     def add_columns(self, fields: Iterable[StructField]) -> None:
         """Add those of the fields that the table lacks. No file is touched; old rows read them as null."""
@@ -69,11 +72,7 @@ class Table:
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or only those of the listed partitions."""
         rows = self.spark.table(self.name)
-        if partitions is None:
-            return rows
-        column = F.col(self.spec.partition_by)
-        listed = column.isin([value for value in partitions if value is not None])
-        return rows.where(listed | column.isNull() if None in partitions else listed)
+        return rows if partitions is None else rows.where(is_among(self.spec.partition_by, partitions))
 
     def partitions_of(self, rows: DataFrame) -> list | None:
         """The partitions that the rows belong in, at most one per calendar day; None without partitions."""
@@ -83,17 +82,21 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
-        self._insert(self._conform(rows), overwrite=False)
+        self._laid_out(rows).write.insertInto(self.name)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet. Equal keys must belong in the same partition."""
         self.append(without(rows, self.read(self.partitions_of(rows)), key))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace each partition that has any of the rows, for rows that a later run can compute again."""
-        if self.spec.partition_by is None:
-            raise ValueError(f"{self.name} has no partitions; use rewrite")
-        self._insert(self._conform(rows), overwrite=True)
+    def overwrite(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Replace each partition that has any of the rows, or the whole table if it has no partitions.
+
+        Old files go before the new ones are in place, so use ``rewriting`` unless a later run can compute
+        the rows again. Rows that already lie together by partition need no ``shuffle``.
+        """
+        if self.spec.partition_by and not self._overwrites_by_partition():
+            raise RuntimeError(f"overwriting {self.name} needs spark.sql.sources.partitionOverwriteMode=dynamic")
+        self._laid_out(rows, shuffle).write.insertInto(self.name, overwrite=True)
 
     def clear_partitions(self, partitions: Iterable) -> None:
         """Empty the partitions, which replacing them by no rows would not do."""
@@ -105,57 +108,78 @@ class Table:
                 {"value": value},
             )
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the table, or each partition that has any of the rows, by rows that may come from itself.
+    @contextmanager
+    def rewriting(self, partitions: Collection | None = None) -> Iterator[DataFrame]:
+        """Back up the table, or the listed partitions, and yield the saved rows for the block to overwrite.
 
-        An overwrite removes old files before the new ones are in place. So the rows are first stored in
-        full beside the table, where ``finish_rewrite`` finds them if this call is cut short.
+        If the block fails, the saved rows are put back. If the application dies, ``restore`` does that later.
         """
-        copy = files.OwnedFolder(self.spark, self._rewrites, "copy")
-        self._conform(rows).write.parquet(copy.path)
-        files.touch(self.spark, f"{copy.path}/{_READY}")
-        self._overwrite_from(copy.path)
-        copy.remove(first=_READY)
+        stored = self.read(partitions)
+        if stored.isEmpty():
+            yield self.spark.range(0).select([F.lit(None).cast(kind).alias(name) for name, kind in stored.dtypes])
+            return
+        backup = files.OwnedFolder(self.spark, self._backups, "backup")
+        stored.write.parquet(backup.path)
+        files.touch(self.spark, f"{backup.path}/{_COMPLETE}")
+        saved = self._read_backup(backup.path)
+        self._is_rewriting = True
+        try:
+            yield saved
+        except Exception:
+            self.overwrite(saved)
+            backup.remove(first=_COMPLETE)
+            raise
+        else:
+            backup.remove(first=_COMPLETE)
+        finally:
+            self._is_rewriting = False
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows, dropping stored ones with the same key. Other partitions are left alone."""
-        kept = without(self.read(self.partitions_of(rows)), rows, key)
-        self.rewrite(kept.unionByName(self._conform(rows)))
-
-    def finish_rewrite(self) -> None:
-        """Complete a rewrite that was cut short. Its copy stays behind, marked as applied."""
-        for copy in files.children(self.spark, self._rewrites):
-            ready, applied = f"{copy}/{_READY}", f"{copy}/{_APPLIED}"
-            if files.exists(self.spark, ready) and not files.exists(self.spark, applied):
-                self._overwrite_from(copy)
-                files.touch(self.spark, applied)
+        with self.rewriting(self.partitions_of(rows)) as stored:
+            self.overwrite(without(stored, rows, key).unionByName(self._conform(rows)))
 
-    def _overwrite_from(self, copy: str) -> None:
-        self._insert(self.spark.read.schema(self.read().schema).parquet(copy), overwrite=True)
+    def restore(self) -> None:
+        """Undo a rewrite that was cut short. Its backup stays behind, marked as restored."""
+        if self._is_rewriting:
+            return
+        for backup in files.children(self.spark, self._backups):
+            complete, restored = f"{backup}/{_COMPLETE}", f"{backup}/{_RESTORED}"
+            if files.exists(self.spark, complete) and not files.exists(self.spark, restored):
+                self.overwrite(self._read_backup(backup))
+                files.touch(self.spark, restored)
+
+    def _read_backup(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.read().schema).parquet(folder)
+
+    def _adopt_files(self) -> None:
+        """Tell a catalog that has forgotten the table about its partitions and any columns added to it."""
+        if self.spec.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        if not self.read().isEmpty():
+            self.add_columns(self.spark.read.parquet(self.location, mergeSchema=True).schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the stored columns in stored order, since ``insertInto`` goes by position."""
         given = set(rows.columns)
         required = {field.name for field in self.spec.schema if not field.nullable}
 
-        def value_of(field: StructField) -> Column:
-            default = F.current_timestamp() if field.name in _LOAD_TIME_COLUMNS else F.lit(None)
-            value = (F.col(field.name) if field.name in given else default).cast(field.dataType.simpleString())
-            if field.name in required:
-                value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{field.name} must not be null"))
-            return value.alias(field.name)
+        def value_of(name: str, kind: str) -> str:
+            default = "current_timestamp()" if name in _LOAD_TIME_COLUMNS else "NULL"
+            value = f"CAST({f'`{name}`' if name in given else default} AS {kind})"
+            if name in required:
+                value = f"coalesce({value}, raise_error('{self.spec.name}.{name} must not be null'))"
+            return f"{value} AS `{name}`"
 
-        return rows.select([value_of(field) for field in self.read().schema])
+        return rows.selectExpr(*(value_of(name, kind) for name, kind in self.read().dtypes))
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        """Write evenly sized files: rebalancing splits a large partition and packs small ones together."""
+    def _laid_out(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
+        """The rows as evenly sized files: rebalancing splits a large partition and packs small ones together."""
         partition = [self.spec.partition_by] if self.spec.partition_by else []
-        if overwrite and partition and not self._overwrites_by_partition():
-            raise RuntimeError(f"overwriting {self.name} needs spark.sql.sources.partitionOverwriteMode=dynamic")
-        rows = rows.hint("rebalance", *partition)
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*partition, self.spec.sort_by)
-        rows.write.insertInto(self.name, overwrite=overwrite)
+        rows = self._conform(rows)
+        if shuffle:
+            rows = rows.hint("rebalance", *partition)
+        return rows.sortWithinPartitions(*partition, self.spec.sort_by) if self.spec.sort_by else rows
 
     def _overwrites_by_partition(self) -> bool:
         """False for a table made elsewhere that an overwrite would empty as a whole."""

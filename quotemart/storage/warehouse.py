@@ -21,6 +21,8 @@ class Warehouse:
 
     ``location`` is where a new database keeps its files, by default the catalog's warehouse folder. Giving
     the same location in a later session brings the tables back even if the catalog has forgotten them.
+
+    This class is for the job that writes a table. Other applications read it from the catalog or its folder.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -42,12 +44,12 @@ class Warehouse:
         return cls(spark, f"quotemart_{uuid.uuid4().hex}", fresh_folder(spark, "sandbox"))
 
     def table(self, spec: TableSpec) -> Table:
-        """The table, ready for a job: created if absent, and with any interrupted rewrite completed."""
+        """The table, ready for a job: created if absent, and with any interrupted rewrite undone."""
         if spec.name not in self._tables:
             table = Table(self.spark, self.database, self.location, spec)
             table.create_if_absent()
             self._tables[spec.name] = table
-        self._tables[spec.name].finish_rewrite()
+        self._tables[spec.name].restore()
         return self._tables[spec.name]
 
     @property

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemart.operators.skew import spread
 from quotemart.storage.scratch import fresh_folder, materialize, scratch_scope
 from quotemart.storage.warehouse import Warehouse
 
@@ -68,5 +69,5 @@ def replay(table: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[Data
     for after, until in zip([None, *cuts], [*cuts, None], strict=True):
         delivery = table if after is None else table.where(F.col(arrival) > after)
         delivery = delivery if until is None else delivery.where(F.col(arrival) <= until)
-        delivery.write.parquet(landing, mode="append")
+        spread(delivery).write.parquet(landing, mode="append")
         yield spark.readStream.schema(table.schema).parquet(landing)

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemart.concurrency import concurrently
 from quotemart.operators.latest import last_per_key
 from quotemart.operators.series import ASSET_DAY
-from quotemart.plans.daily import DEFAULT_CURRENCY
-from quotemart.plans.dimensions import add_assets, add_dates
+from quotemart.plans.dimensions import add_assets_and_dates
 from quotemart.plans.facts import with_surrogate_keys
 from quotemart.plans.quarantine import set_aside_listings
-from quotemart.plans.staging import load_uploads
+from quotemart.plans.staging import load_uploads, stage_for_uploads
 from quotemart.schemas import BIGINT, MEASURES, TIMESTAMP, optional
-from quotemart.sources.listings import ITEM_ORDER, flatten_listings, latest_items
-from quotemart.storage.scratch import materialize
+from quotemart.sources.listings import DEFAULT_CURRENCY, ITEM_ORDER, flatten_listings, has_coin, latest_items
 from quotemart.storage.warehouse import Warehouse
 from quotemart.streaming.batches import AVAILABLE_NOW, Trigger, start_sink
 
@@ -32,20 +31,24 @@ def start_star_load(
 
 def merge_listings(flattened: DataFrame, warehouse: Warehouse) -> None:
     """Merge one batch of ``flatten_listings`` into the star. A date keeps the coins of its earlier pages."""
-    set_aside_listings(flattened, warehouse)
-    quotes = materialize(latest_items(flattened, ["symbol", "name", *MEASURES, *ITEM_ORDER]))
-    add_assets(quotes, warehouse)
-    add_dates(quotes, warehouse)
-
     fact = warehouse.fact
-    stored = fact.read(fact.partitions_of(quotes))
+    items = flattened.where(has_coin())
+    dates, *_ = concurrently(
+        warehouse.spark,
+        lambda: fact.partitions_of(items),
+        lambda: add_assets_and_dates(items, warehouse),
+        lambda: set_aside_listings(flattened, warehouse),
+    )
+    quotes = latest_items(items, [*MEASURES, *ITEM_ORDER])
     arriving = with_surrogate_keys(quotes, warehouse).withColumn("insert_ts", F.current_timestamp())
-    columns = [name for name in stored.columns if name not in ASSET_DAY]
     # Of two copies of one item the stored one stays, with its insert time.
     order = [*ITEM_ORDER, -F.unix_micros("insert_ts")]
-    fact.rewrite(last_per_key(stored.unionByName(arriving, allowMissingColumns=True), ASSET_DAY, order, columns))
+    with fact.rewriting(dates) as stored:
+        columns = [name for name in stored.columns if name not in ASSET_DAY]
+        fact.overwrite(last_per_key(stored.unionByName(arriving, allowMissingColumns=True), ASSET_DAY, order, columns))
 
 
 def start_stage_load(uploads: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Keep the stage at the records of each object's latest upload, in whatever order the uploads arrive."""
+    stage_for_uploads(warehouse)
     return [start_sink(uploads, warehouse, "stage_load", load_uploads, trigger)]

@@ -147,20 +147,24 @@ def raise_alerts(arrivals: DataFrame, warehouse: Warehouse, low: float, high: fl
 
     The last accepted quote is the newest so far, and of equally new ones the first to arrive. That is a
     running maximum, so the busiest coin is spread over many tasks, which per-key state would not allow.
+    The stored quote goes before the whole batch, so a batch that comes again finds nothing new to accept.
     """
     accepted = warehouse.table(LAST_ACCEPTED)
-    timeline = accepted.read().unionByName(arrivals)
     newness = ["fetched_at", -F.unix_micros("loaded_at"), F.bitwise_not("row_id")]
-    compared = preceding_max(timeline, ["coin_id"], ["loaded_at", "row_id"], F.struct(*newness, "price_usd"), "last")
-    alerts = (
-        compared.where(F.col("fetched_at") > F.col("last.fetched_at"))
-        .withColumn("previous_price", F.col("last.price_usd"))
-        .withColumn("ratio", F.col("price_usd") / F.col("previous_price"))
-        .where(~F.col("ratio").between(low, high))
-        .withColumn("fetch_month", month_start(utc_date("fetched_at")))
-    )
-    warehouse.table(PRICE_ALERTS).append_new(materialize(alerts.drop("last")), ["row_id"])
-    accepted.rewrite(last_per_key(timeline, ["coin_id"], newness, ["fetched_at", "loaded_at", "row_id", "price_usd"]))
+    with accepted.rewriting() as stored:
+        timeline = stored.unionByName(arrivals.withColumn("in_batch", F.lit(True)), allowMissingColumns=True)
+        arrival = [F.asc_nulls_first("in_batch"), "loaded_at", "row_id"]
+        alerts = (
+            preceding_max(timeline, ["coin_id"], arrival, F.struct(*newness, "price_usd"), "last")
+            .where(F.col("fetched_at") > F.col("last.fetched_at"))
+            .withColumn("previous_price", F.col("last.price_usd"))
+            .withColumn("ratio", F.col("price_usd") / F.col("previous_price"))
+            .where(~F.col("ratio").between(low, high))
+            .withColumn("fetch_month", month_start(utc_date("fetched_at")))
+        )
+        warehouse.table(PRICE_ALERTS).append_new(materialize(alerts.drop("last")), ["row_id"])
+        columns = [name for name in stored.columns if name != "coin_id"]
+        accepted.overwrite(last_per_key(timeline, ["coin_id"], newness, columns))
 
 
 def _priced(quotes: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def match_retries(arrivals: DataFrame, warehouse: Warehouse) -> None:
     now = responses.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
     waiting = F.unix_micros("fetched_at") + _WAIT_MICROS >= now
     _record_outcomes(responses.where(F.col("succeeded") | ~waiting), warehouse)
-    recent.rewrite(responses.where(waiting))
+    with recent.rewriting():
+        recent.overwrite(responses.where(waiting))
 
 
 def settle_open_failures(warehouse: Warehouse) -> None:

@@ -8,7 +8,7 @@ import pytest
 from quotemart.session import local_session
 from quotemart.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import plans_of_large_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +16,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # The tests are many short jobs, which the optimising compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "3",
         # Far from UTC and off the full hour, so that any dependence on the time zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -37,6 +41,12 @@ def sample_dir(samples) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(samples) -> str:
+    """Sample tables with enough assets to measure a model's accuracy on."""
+    return str(samples / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
@@ -47,28 +57,18 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def warehouse(spark) -> Warehouse:
-    return Warehouse.sandbox(spark)
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def configure(spark):
-    """A function that changes a session setting until the test ends."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+def warehouse(spark) -> Warehouse:
+    return Warehouse.sandbox(spark)
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Make small tables take the paths of large ones: nothing fits a broadcast, and groups span partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", "5")
+def as_if_large(spark):
+    with plans_of_large_tables(spark):
+        yield

@@ -3,8 +3,11 @@
 import itertools
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from quotemart.operators import skew
 from quotemart.schemas import SNAPSHOT_COLUMNS
 from quotemart.sources.inputs import INPUT_SCHEMAS
 
@@ -124,7 +128,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [f"{data_dir}/{name}.parquet"])
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -134,16 +138,36 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns and the same bag of rows; doubles may differ by the order in which they were summed."""
-    assert actual.columns == expected.column_names
-    doubles_last = sorted(actual.columns, key=lambda name: dict(actual.dtypes)[name] == "double")
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    assert actual.column_names == expected.column_names
+    doubles_last = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())
     actual_rows, expected_rows = rows_of(actual, *doubles_last), rows_of(expected, *doubles_last)
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}"
     for got, wanted in zip(actual_rows, expected_rows, strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{doubles_last}: {got} is not {wanted}"
 
 
+@contextmanager
+def plans_of_large_tables(spark) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no lookup is broadcast, and keys are hot and span tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        with patch.multiple(skew, SAMPLE_SHARE=1.0, MIN_HOT_ROWS=10):
+            yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _as_body(body) -> str | None:
     return body if body is None or isinstance(body, str) else json.dumps(body)
 

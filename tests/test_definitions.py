@@ -1,35 +1,66 @@
-"""Every query that has a definition in SQL returns what that definition says."""
+"""Every query that has a definition in SQL returns what that definition says.
+
+A query on small tables mostly waits for its next short job, so each class runs its queries a few at a time.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from quotemart.catalog import all_queries
 from quotemart.definitions import definition_of
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plans_of_large_tables, run_sql
+
+QUERIES = all_queries()
+DEFINITIONS = {name: definition_of(query) for name, query in QUERIES.items() if definition_of(query)}
+
+
+def run_selected(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Start the queries of those tests of the requesting class that were selected to run."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
 
-DEFINED = [pytest.param(query, id=name) for name, query in all_queries().items() if definition_of(query)]
-UNDEFINED = [pytest.param(query, id=name) for name, query in all_queries().items() if not definition_of(query)]
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, sample_dir):
+        yield from run_selected(request, spark, sample_dir)
 
+    @pytest.mark.parametrize("name", DEFINITIONS)
+    def test_result_is_as_defined(self, results, sample_dir, name):
+        expected = run_sql(sample_dir, DEFINITIONS[name])
+        assert expected.num_rows > 0
+        assert_same_rows(results[name].result(), expected)
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_the_sample_tables(spark, sample_dir, query):
-    expected = run_sql(sample_dir, definition_of(query))
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, sample_dir), expected)
 
+class TestOnAwkwardTablesWithThePlansOfLargeOnes:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, awkward_dir):
+        with plans_of_large_tables(spark):
+            yield from run_selected(request, spark, awkward_dir)
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_awkward_tables_with_the_plans_of_large_ones(spark, awkward_dir, query):
-    expected = run_sql(awkward_dir, definition_of(query))
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_dir), expected)
+    @pytest.mark.parametrize("name", DEFINITIONS)
+    def test_result_is_as_defined(self, results, awkward_dir, name):
+        expected = run_sql(awkward_dir, DEFINITIONS[name])
+        assert expected.num_rows > 0
+        assert_same_rows(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_same_rows(query(spark, empty_dir), run_sql(empty_dir, definition_of(query)))
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, empty_dir):
+        yield from run_selected(request, spark, empty_dir)
 
+    @pytest.mark.parametrize("name", DEFINITIONS)
+    def test_result_is_as_defined(self, results, empty_dir, name):
+        assert_same_rows(results[name].result(), run_sql(empty_dir, DEFINITIONS[name]))
 
-@pytest.mark.parametrize("query", UNDEFINED)
-def test_other_queries_return_nothing_for_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
+    def test_other_queries_return_nothing(self, results, name):
+        assert results[name].result().num_rows == 0
