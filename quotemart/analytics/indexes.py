@@ -49,7 +49,8 @@ def chained_index(fact: DataFrame, size: int = 10) -> DataFrame:
     by_date = Window.orderBy("snapshot_date")
     priced = daily_series(fact, "price", "cap").dropna(subset=["price", "cap"])
     baskets = materialize(_largest(priced, size).select(*ASSET_DAY, F.col("price").alias("base_price"), "cap"))
-    market_days = baskets.select("snapshot_date").distinct().withColumn("base_date", F.lag("snapshot_date").over(by_date))
+    day_before = F.lag("snapshot_date").over(by_date)
+    market_days = baskets.select("snapshot_date").distinct().withColumn("base_date", day_before)
     held = market_days.join(baskets.withColumnRenamed("snapshot_date", "base_date"), "base_date", "left")
 
     members = F.broadcast(baskets.select("asset_key").distinct())

@@ -92,7 +92,8 @@ def worst_drawdowns(fact: DataFrame) -> DataFrame:
         .groupBy("asset_key", "ratio", "peak_date", "trough_date")
         .agg(F.min(F.when(recovered, F.col("snapshot_date"))).alias("recovery_date"))
     )
-    dates = (F.when(F.col("ratio") < 1, F.col(name)).alias(name) for name in ("peak_date", "trough_date", "recovery_date"))
+    fell = F.col("ratio") < 1
+    dates = (F.when(fell, F.col(name)).alias(name) for name in ("peak_date", "trough_date", "recovery_date"))
     return drawdowns.select("asset_key", (1 - F.col("ratio")).alias("max_drawdown"), *dates)
 
 

@@ -102,15 +102,14 @@ def _run_daily(spark: SparkSession, options: argparse.Namespace) -> bool:
     payloads = spark.read.schema(schemas.MARKET_PAYLOADS).parquet(options.payloads)
     warehouse = _open(spark, options)
     run = daily.run_daily(payloads, warehouse, options.raw_folder, options.run_dates, options.currency, options.top)
-    print(f"{run.snapshots.rows} facts loaded for {len(run.snapshots.dates)} dates, {len(run.failed_dates)} failed")
+    print(f"{len(run.loaded_dates)} dates loaded, {len(run.failed_dates)} failed")
     return bool(run.failed_dates)
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write each landed day's largest coins, by default ten, as a CSV snapshot."""
     payloads = spark.read.schema(schemas.MARKET_PAYLOADS).parquet(options.payloads)
-    written = daily.fetch_snapshots(payloads, options.raw_folder, options.top, options.currency)
-    print(f"{written.rows} rows written for {len(written.dates)} dates")
+    print(f"{daily.fetch_snapshots(payloads, options.raw_folder, options.top, options.currency)} rows written")
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,34 +1,33 @@
 """What the queries return, stated in plain DuckDB SQL.
 
-A query whose result can be stated exactly has a file of its name in the ``sql`` folder of its package. The
-statements favour the obvious over the fast, read the input tables as views, and are what the tests hold the
-Spark jobs to. ``${name}`` stands for a shared subquery from ``operators/sql`` or ``sources/sql``.
+Each statement is a file in the ``sql`` folder of the package that computes it. A query whose result can be
+stated exactly has a file of its own name. For an estimate or a model, a file states the exact part. The
+statements favour the obvious over the fast, read the input tables by name, and are what the tests hold the
+Spark jobs to. ``${name}`` in a statement stands for another one.
 """
 
+import functools
 from collections.abc import Callable
 from importlib.resources import files
 from string import Template
 
-_SHARED_PACKAGES = ("quotemart.operators", "quotemart.sources")
-
 
 def definition_of(query: Callable) -> str | None:
-    """The SQL statement of a query function; None for an estimate or a model, which have none."""
-    return _load(query.__name__, query.__module__.rpartition(".")[0])
+    """The statement of a query function; None if its result is not fixed exactly."""
+    return statement(query.__name__) if query.__name__ in _templates() else None
 
 
-def shared_subquery(name: str) -> str:
-    """A shared subquery, in parentheses."""
-    statement = _load(name, *_SHARED_PACKAGES)
-    if statement is None:
-        raise KeyError(f"there is no shared subquery {name!r}")
-    return f"(\n{statement})"
+def statement(name: str) -> str:
+    """The statement of that name, with the others that it uses filled in as subqueries."""
+    template = _templates()[name]
+    return template.safe_substitute({part: f"(\n{statement(part)})" for part in template.get_identifiers()})
 
 
-def _load(name: str, *packages: str) -> str | None:
-    for package in packages:
-        resource = files(package) / "sql" / f"{name}.sql"
-        if resource.is_file():
-            template = Template(resource.read_text(encoding="utf-8"))
-            return template.safe_substitute({part: shared_subquery(part) for part in template.get_identifiers()})
-    return None
+@functools.cache
+def _templates() -> dict[str, Template]:
+    folders = [package / "sql" for package in files(__package__).iterdir() if (package / "sql").is_dir()]
+    return {
+        file.name.removesuffix(".sql"): Template(file.read_text(encoding="utf-8"))
+        for folder in folders
+        for file in folder.iterdir()
+    }

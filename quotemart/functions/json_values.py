@@ -22,12 +22,12 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFram
     At the top level ``from_json`` takes an object for an array and ignores trailing text. It does neither
     inside an envelope. The one-element ``explode`` keeps later filters from repeating the parse.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"value {schema}, complete boolean, unparsed string", _STRICT)
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    parsed = F.from_json(envelope, f"values array<{schema}>, complete boolean, unparsed string", _STRICT)
     result = F.col(name)
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
-        name, F.when(result["complete"] & result["unparsed"].isNull(), result["value"])
-    )
+    is_whole = result["complete"] & result["unparsed"].isNull() & (F.size(result["values"]) == 1)
+    value = F.when(is_whole, F.get(result["values"], 0))
+    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(name, value)
 
 
 def as_string(value: Column) -> Column:

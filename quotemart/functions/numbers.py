@@ -1,6 +1,7 @@
 """Expressions on measures, which may be null, NaN, infinite, zero or negative."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def median_of_sorted(name: str) -> Column:
     return midpoint(F.get(name, F.shiftright(size - 1, 1)), F.get(name, F.shiftright(size, 1)))
 
 
+def weighted_sum(name: str, weights: Iterable[float]) -> Column:
+    """The sum of an array's elements, each times its weight: a fitted linear model as a plain expression."""
+    return sum((F.col(name)[place] * float(weight) for place, weight in enumerate(weights)), F.lit(0.0))
+
+
 def sum_if(condition: Column, weight: str) -> Column:
     """Aggregate: ``count_if`` for rows that were already counted into the column ``weight``."""
     return F.sum(F.when(condition, F.col(weight)).otherwise(0))

@@ -63,7 +63,8 @@ def _trading_features(fact: DataFrame) -> tuple[DataFrame, int]:
     packed, calendar = pack_on_calendar(returns, "log_return")
     daily_means = join_calendar(returns, calendar).groupBy("column").agg(F.avg("log_return")).collect()
     market = np.array([mean for _, mean in sorted(daily_means)])
-    features = map_assets(packed, functools.partial(_features, market=market), "asset_key bigint, features array<double>")
+    describe = functools.partial(_features, market=market)
+    features = map_assets(packed, describe, "asset_key bigint, features array<double>")
     return features, len(market) + len(_VOLATILITY_STEPS)
 
 

@@ -8,12 +8,12 @@ import functools
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.concurrency import concurrently
-from quotemart.functions.numbers import is_positive
+from quotemart.functions.numbers import is_positive, weighted_sum
 from quotemart.operators.series import ASSET_DAY
 from quotemart.storage.scratch import materialize
 
@@ -29,13 +29,12 @@ def delisting_scores(fact: DataFrame, scoring_dates: int = 3) -> DataFrame:
     last_date = fact.agg(F.max("snapshot_date")).first()[0] or date.max
     examples = materialize(_examples(fact, last_date))
     period = F.col("period")
-    fits = [
-        functools.partial(_score, examples.where(period == back), examples.where(period > back))
-        for back in range(1, scoring_dates + 1)
-    ]
-    scored = concurrently(fact.sparkSession, *fits)
+    periods = range(1, scoring_dates + 1)
+    fits = [functools.partial(_learn_risk, examples.where(period > back)) for back in periods]
+    risks = concurrently(fact.sparkSession, *fits)
+    risk = F.coalesce(*(F.when(period == back, risks[back - 1]) for back in periods)).alias("risk")
     scoring_date = F.date_sub(F.lit(last_date), period * _PERIOD_DAYS).alias("scoring_date")
-    return functools.reduce(DataFrame.unionByName, scored).select(scoring_date, "asset_key", "vanished", "risk")
+    return examples.where(period.isin(*periods)).select(scoring_date, "asset_key", "vanished", risk)
 
 
 def _examples(fact: DataFrame, last_date: date) -> DataFrame:
@@ -45,7 +44,9 @@ def _examples(fact: DataFrame, last_date: date) -> DataFrame:
         return F.avg(F.when(is_positive(name), F.log(name)))
 
     age = F.datediff(F.lit(last_date), "snapshot_date")
-    days = fact.groupBy(*ASSET_DAY).agg(mean_log("volume_24h_usd").alias("volume"), mean_log("market_cap_usd").alias("cap"))
+    days = fact.groupBy(*ASSET_DAY).agg(
+        mean_log("volume_24h_usd").alias("volume"), mean_log("market_cap_usd").alias("cap")
+    )
     days = days.withColumns({"period": F.floor(age / _PERIOD_DAYS).cast("int"), "age": age % _PERIOD_DAYS})
     recent = F.col("age") < 2 * _WEEK_DAYS
     periods = days.groupBy("asset_key", "period").agg(
@@ -75,13 +76,11 @@ def _examples(fact: DataFrame, last_date: date) -> DataFrame:
     ).where("listed")
 
 
-def _score(examples: DataFrame, training: DataFrame) -> DataFrame:
-    """Logistic regression; the smoothed base rate while the past does not yet show both outcomes."""
+def _learn_risk(training: DataFrame) -> Column:
+    """A logistic regression on ``features``; the smoothed base rate until the past shows both outcomes."""
     known, vanished = training.agg(F.count("*"), F.count_if("vanished")).first()
     if vanished in (0, known):
-        scored = examples.withColumn("risk", F.lit((vanished + 1) / (known + 2)))
-    else:
-        vectors = {"features": array_to_vector(F.col("features")), "label": F.col("vanished").cast("double")}
-        model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training.withColumns(vectors))
-        scored = model.transform(examples.withColumns(vectors)).withColumn("risk", vector_to_array("probability")[1])
-    return scored.select("period", "asset_key", "vanished", "risk")
+        return F.lit((vanished + 1) / (known + 2))
+    vectors = {"features": array_to_vector(F.col("features")), "label": F.col("vanished").cast("double")}
+    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training.withColumns(vectors))
+    return 1 / (1 + F.exp(-(weighted_sum("features", model.coefficients) + model.intercept)))

@@ -1,7 +1,5 @@
 """A next-day forecast of trading volume: one linear model, shared by all assets."""
 
-import functools
-import operator
 from datetime import timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.calendar import is_weekend
+from quotemart.functions.numbers import weighted_sum
 from quotemart.operators.series import ASSET_DAY, calendar_days, daily_series, last_date_with, previous_day
 from quotemart.storage.scratch import materialize
 
@@ -26,8 +25,8 @@ def forecast_volumes(fact: DataFrame, test_days: int = 28) -> DataFrame:
     examples = materialize(_examples(fact))
     last_date = fact.sparkSession.range(1).select(last_date_with(fact, "volume")).first()[0]
     is_test = F.col("snapshot_date") > last_date - timedelta(days=test_days) if last_date else F.lit(True)
-    change = _learn_change(examples.where(~is_test))
-    return examples.where(is_test).select(*ASSET_DAY, "actual", "previous", (F.col("previous") + change).alias("predicted"))
+    predicted = F.col("previous") + _learn_change(examples.where(~is_test))
+    return examples.where(is_test).select(*ASSET_DAY, "actual", "previous", predicted.alias("predicted"))
 
 
 def _examples(fact: DataFrame) -> DataFrame:
@@ -51,5 +50,4 @@ def _learn_change(training: DataFrame) -> Column:
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(
         training.select(label, array_to_vector(F.col("features")).alias("features"))
     )
-    terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
-    return functools.reduce(operator.add, terms, F.lit(model.intercept))
+    return weighted_sum("features", model.coefficients) + model.intercept

@@ -18,12 +18,12 @@ Order = Sequence[Column | str]
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
     """Per key, the ``columns`` of the row that is greatest by ``order``. Null is lowest and NaN highest."""
-    return _one_per_key(rows, key, order, columns, F.max_by)
+    return _one_per_key(rows, key, order, columns, F.max)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
     """Per key, the ``columns`` of the row that is least by ``order``. Null is lowest and NaN highest."""
-    return _one_per_key(rows, key, order, columns, F.min_by)
+    return _one_per_key(rows, key, order, columns, F.min)
 
 
 def nulls_last(*names: str) -> list[Column]:
@@ -42,7 +42,9 @@ def daily_quotes(stage: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Order, columns: Sequence[str], pick: Callable[..., Column]
+    rows: DataFrame, key: Sequence[str], order: Order, columns: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    chosen = pick(F.struct(*columns), F.struct(*order)).alias("_chosen")
-    return rows.groupBy(*key).agg(chosen).select(*key, "_chosen.*")
+    """Structs compare field by field, so the columns ride behind the order, and settle any tie it leaves."""
+    terms = [(F.col(term) if isinstance(term, str) else term).alias(f"_{place}") for place, term in enumerate(order)]
+    chosen = rows.groupBy(*key).agg(pick(F.struct(*terms, *columns)).alias("_chosen"))
+    return chosen.select(*key, *(f"_chosen.{name}" for name in columns))

@@ -67,7 +67,7 @@ def refresh_assets(stage: DataFrame, warehouse: Warehouse) -> DataFrame:
     changes["action"] = F.when(F.col("new_name").isNull() | same, "unchanged").otherwise("updated")
     existing = join_lookup(stored, respelled, ["coin_id"], "left").withColumns(changes)
 
-    unseen = number_all(current.join(stored, "coin_id", "left_anti"), ["coin_id"])
+    unseen = number_all(current.join(stored.select("coin_id").distinct(), "coin_id", "left_anti"), ["coin_id"])
     inserted = unseen.withColumns(
         {
             "asset_key": F.col("position") + greatest_key(stored, "asset_key"),

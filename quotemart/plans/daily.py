@@ -21,8 +21,8 @@ from quotemart.plans.dimensions import add_assets_and_dates
 from quotemart.plans.facts import FACT_REPORT_COLUMNS, with_surrogate_keys
 from quotemart.plans.quarantine import set_aside_listings
 from quotemart.schemas import MEASURES
-from quotemart.sources.listings import DEFAULT_CURRENCY, flatten_listings, latest_items, listing_items
-from quotemart.sources.snapshots import WrittenSnapshots, read_snapshots, write_snapshots
+from quotemart.sources.listings import DEFAULT_CURRENCY, flatten_listings, has_coin, latest_items, listing_items
+from quotemart.sources.snapshots import read_snapshots, write_snapshots
 from quotemart.storage.scratch import materialize, scratch_scope
 from quotemart.storage.warehouse import Warehouse
 
@@ -33,21 +33,24 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyRun:
-    """A run's outcome: the ``snapshots`` that it loaded, the dates without any item, and the facts written."""
+    """A run's outcome: the dates that it loaded, those without any usable item, and the facts written."""
 
-    snapshots: WrittenSnapshots
+    loaded_dates: list[date]
     failed_dates: list[date]
     facts: DataFrame
 
 
 def fetch_snapshots(
     payloads: DataFrame, folder: str, top_n: int | None = DEFAULT_TOP_N, currency: str = DEFAULT_CURRENCY
-) -> WrittenSnapshots:
-    """Write each run date's ``top_n`` coins by market cap as a CSV snapshot, and report what was written."""
+) -> int:
+    """Write each run date's ``top_n`` coins by market cap as a CSV snapshot, and return the number of rows."""
     items = listing_items(spread(payloads.where(F.col("vs_currency") == currency)))
-    written = write_snapshots(_daily_snapshots(items, top_n), folder)
-    _log.info("%d snapshot rows are in %s", written.rows, folder)
-    return written
+    with scratch_scope():
+        quotes = materialize(_daily_snapshots(items, top_n))
+        write_snapshots(quotes, folder)
+        rows_written = quotes.count()
+    _log.info("%d snapshot rows are in %s", rows_written, folder)
+    return rows_written
 
 
 def run_daily(
@@ -69,20 +72,21 @@ def run_daily(
 
     with scratch_scope():
         flattened = materialize(flatten_listings(spread(wanted)))
-        snapshots, _ = concurrently(
+        loaded_dates, *_ = concurrently(
             warehouse.spark,
+            lambda: sorted(warehouse.stage.partitions_of(flattened.where(has_coin()))),
             lambda: write_snapshots(_daily_snapshots(flattened, top_n), raw_folder),
             lambda: set_aside_listings(flattened, warehouse),
         )
-        quotes = stage_snapshots(raw_folder, warehouse, snapshots.dates)
+        quotes = stage_snapshots(raw_folder, warehouse, loaded_dates)
         add_assets_and_dates(quotes, warehouse)
     facts = with_surrogate_keys(quotes, warehouse).select(*FACT_REPORT_COLUMNS)
     warehouse.fact.overwrite(facts)
 
-    failed_dates = sorted(set(run_dates) - set(snapshots.dates))
+    failed_dates = sorted(set(run_dates) - set(loaded_dates))
     for run_date in failed_dates:
         _log.warning("the run for %s failed: no usable %s item was landed", run_date, currency)
-    return DailyRun(snapshots, failed_dates, facts)
+    return DailyRun(loaded_dates, failed_dates, facts)
 
 
 def stage_snapshots(raw_folder: str, warehouse: Warehouse, dates: Collection[date]) -> DataFrame:

@@ -79,7 +79,7 @@ def add_dates(quotes: DataFrame, warehouse: Warehouse) -> NewMembers:
 
 def add_members(members: DataFrame, table: Table, natural_key: str, key: str, order: Order = ()) -> NewMembers:
     """Append those of the distinct ``members`` that the dimension lacks, keyed by ``order``, then by name."""
-    unseen = members.join(table.read().select(natural_key), natural_key, "left_anti")
+    unseen = members.join(table.read().select(natural_key).distinct(), natural_key, "left_anti")
     return _append_numbered(number_all(unseen, [*order, natural_key]), table, key)
 
 

@@ -42,16 +42,19 @@ def load_fact_day(stage: DataFrame, warehouse: Warehouse, run_date: date) -> Fac
     days = days.where(F.col("snapshot_date") == run_date)
 
     coins = quotes.groupBy("coin_id").count().join(known_values(assets, "coin_id", "known"), "coin_id", "left")
-    stage_rows, with_asset = (count or 0 for count in coins.agg(F.sum("count"), sum_if(F.col("known"), "count")).first())
-    matched_rows = 0 if days.isEmpty() else with_asset
+    counts = coins.agg(F.sum("count"), sum_if(F.col("known"), "count")).first()
+    stage_rows, rows_with_asset = (count or 0 for count in counts)
+    matched_rows = 0 if days.isEmpty() else rows_with_asset
     if matched_rows:
         dated = join_lookup(quotes, days, ["snapshot_date"])
         warehouse.fact.overwrite(join_lookup(dated, assets, ["coin_id"]))
     else:
         warehouse.fact.clear_partitions([run_date])
-    if matched_rows < stage_rows:
-        _log.warning("%d of %d stage rows of %s found no dimension row", stage_rows - matched_rows, stage_rows, run_date)
-    return FactLoad(run_date, stage_rows, stage_rows - matched_rows)
+
+    unmatched_rows = stage_rows - matched_rows
+    if unmatched_rows:
+        _log.warning("%d of %d stage rows of %s found no dimension row", unmatched_rows, stage_rows, run_date)
+    return FactLoad(run_date, stage_rows, unmatched_rows)
 
 
 def latest_loadable_date(stage: DataFrame, date_dim: DataFrame) -> date | None:

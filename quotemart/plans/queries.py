@@ -137,10 +137,11 @@ def multi_currency_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_add_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen a nine-column stage by three metrics and load the listings; how well each date is filled."""
     history, payloads = read_inputs(spark, data_dir, "raw_stage", "market_payloads")
-    stage = Warehouse.sandbox(spark).table(TableSpec(STAGE.name, SNAPSHOT, STAGE.partition_by, STAGE.sort_by))
+    warehouse = Warehouse.sandbox(spark)
+    stage = warehouse.table(TableSpec(STAGE.name, SNAPSHOT, STAGE.partition_by, STAGE.sort_by))
     stage.append(history)
     listings = payloads.where(F.col("vs_currency") == DEFAULT_CURRENCY)
-    staging.load_with_metrics(listings, stage, ["high_24h", "low_24h", "circulating_supply"])
+    staging.load_with_metrics(listings, warehouse, ["high_24h", "low_24h", "circulating_supply"])
     return (
         stage.read()
         .where(F.col("snapshot_date").isNotNull())

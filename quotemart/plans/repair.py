@@ -11,7 +11,7 @@ from quotemart.operators.joins import join_calendar, join_lookup
 from quotemart.operators.latest import first_per_key, last_per_key, nulls_last
 from quotemart.operators.series import ASSET_DAY
 from quotemart.plans.dimensions import add_dates, date_keys
-from quotemart.schemas import BIGINT, DATE, TIMESTAMP, required
+from quotemart.schemas import BIGINT, TIMESTAMP, required
 from quotemart.storage.scratch import materialize, scratch_scope
 from quotemart.storage.table import TableSpec
 from quotemart.storage.warehouse import Warehouse

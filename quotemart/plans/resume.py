@@ -80,5 +80,6 @@ def _run_open_steps(
             continue
         load(keyed_quotes(stage).where(is_among("snapshot_date", open_dates)), warehouse)
         on_progress(step, "written")
-        record.append(warehouse.spark.createDataFrame(pa.table({"run_date": open_dates})).withColumn("step", F.lit(step)))
+        entries = warehouse.spark.createDataFrame(pa.table({"run_date": open_dates}))
+        record.append(entries.withColumn("step", F.lit(step)))
         on_progress(step, "recorded")

@@ -3,7 +3,8 @@ assets AS (
     SELECT coin_id, min(asset_key) AS asset_key FROM asset_dim GROUP BY coin_id
     UNION ALL
     SELECT coin_id,
-           (SELECT coalesce(max(asset_key), 0) FROM asset_dim) + row_number() OVER (ORDER BY min(snapshot_date), coin_id)
+           (SELECT coalesce(max(asset_key), 0) FROM asset_dim)
+           + row_number() OVER (ORDER BY min(snapshot_date), coin_id)
     FROM items ANTI JOIN asset_dim USING (coin_id)
     GROUP BY coin_id
 ),

@@ -20,6 +20,7 @@ from quotemart.storage.warehouse import STAGE, Warehouse
 # Where a stage row came from; with it a row is loaded only once, and can be taken back.
 _UPLOAD_LINEAGE = optional(object_name=STRING, upload_id=BIGINT, record_number=BIGINT)
 _UPLOAD_LOG = StructType(required(object_name=STRING, upload_id=BIGINT, uploaded_at=TIMESTAMP, dates=ArrayType(DATE)))
+_STAGED_PAYLOADS = TableSpec("staged_payloads", StructType(required(payload_id=BIGINT)))
 
 
 def load_uploads(uploads: DataFrame, warehouse: Warehouse, table: str = STAGE.name) -> Table:
@@ -46,15 +47,17 @@ def stage_for_uploads(warehouse: Warehouse, table: str = STAGE.name) -> Table:
     return stage
 
 
-def load_with_metrics(payloads: DataFrame, stage: Table, metrics: Sequence[str]) -> None:
+def load_with_metrics(payloads: DataFrame, warehouse: Warehouse, metrics: Sequence[str]) -> None:
     """Widen the stage by the numeric item fields ``metrics`` where needed, and append the payloads' items.
 
-    Old files stay as they are and read null in the new columns. This is a plain append: repeated coins and
-    items without id are kept, and a payload should be passed to one call only.
+    Old files stay as they are and read null in the new columns. Repeated coins and items without id are
+    kept. A payload that an earlier call has finished loading is skipped.
     """
+    stage, log = warehouse.stage, warehouse.table(_STAGED_PAYLOADS)
     stage.add_columns(optional(**dict.fromkeys(metrics, DOUBLE)))
-    items = listing_items(distinct_payloads(payloads), metrics)
-    stage.append(items.withColumn("row_id", F.xxhash64("payload_id", "position")))
+    unseen = distinct_payloads(payloads).join(log.read(), "payload_id", "left_anti")
+    stage.append(listing_items(unseen, metrics).withColumn("row_id", F.xxhash64("payload_id", "position")))
+    log.append(unseen)
 
 
 def _stage_records(records: DataFrame, stage: Table, log: Table) -> None:

@@ -1,6 +1,6 @@
 """Checks of what was landed, before any of it is loaded."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.csv_text import csv_cells, csv_records
@@ -43,19 +43,18 @@ def field_drift(payloads: DataFrame) -> DataFrame:
 
     The fields are not declared: they are all the names that any item of any date has.
     """
-    listings = with_items(distinct_payloads(payloads.where(succeeded())), tag_strings(F.col("body")), "map<string,string>")
-    # Each item also gets one entry without a name, so the same pass counts the items.
-    entries = F.array_append(_last_entries(F.col("item")), F.lit(None))
+    responses = distinct_payloads(payloads.where(succeeded()))
+    listings = with_items(responses, tag_strings(F.col("body")), "map<string,string>")
     counts = materialize(
-        listings.select("run_date", F.explode("items").alias("item"))
-        .select("run_date", F.explode(entries).alias("entry"))
-        .groupBy("run_date", untag(F.col("entry.key")).alias("field"), tagged_type(F.col("entry.value")).alias("json_type"))
-        .agg(F.count("*").alias("item_count"))
+        _item_fields(listings)
+        .groupBy("run_date", "field", "json_type")
+        .agg(F.count("*").alias("item_count"), F.count_if("ends_item").alias("items"))
     )
-    present = counts.where(F.col("field").isNotNull())
+    present = counts.where(F.col("field").isNotNull()).drop("items")
     # Every field is reported for every run date, of which there is at most one per calendar day.
-    daily_items = counts.where(F.col("field").isNull()).agg(F.collect_list(F.struct("run_date", "item_count")))
-    expected = present.select("field").distinct().withColumn("days", daily_items.scalar()).select("field", F.inline("days"))
+    daily_items = counts.groupBy("run_date").agg(F.sum("items").alias("item_count"))
+    days = daily_items.agg(F.collect_list(F.struct("run_date", "item_count"))).scalar()
+    expected = present.select("field").distinct().withColumn("days", days).select("field", F.inline("days"))
     missing = (
         expected.unionByName(present.select("field", "run_date", (-F.col("item_count")).alias("item_count")))
         .groupBy("run_date", "field")
@@ -81,17 +80,32 @@ def detect_column_types(uploads: DataFrame) -> DataFrame:
     named_cells = F.when(F.size("cells") == F.size("header"), F.arrays_zip("header", "cells"))
     cells = records.select("upload_id", "record_number", F.posexplode(named_cells).alias("place", "named"))
     cell = F.when((F.col("record_number") > 0) & (F.col("named.cells") != ""), F.col("named.cells"))
-    columns = cells.groupBy(
-        "upload_id", (F.col("place").cast("bigint") + 1).alias("position"), F.col("named.header").alias("column_name")
-    ).agg(F.count(cell).alias("filled_cells"), *(F.count(parse(cell)).alias(name) for name, parse in _CELL_TYPES.items()))
+    position = (F.col("place").cast("bigint") + 1).alias("position")
+    columns = cells.groupBy("upload_id", position, F.col("named.header").alias("column_name")).agg(
+        F.count(cell).alias("filled_cells"), *(F.count(parse(cell)).alias(name) for name, parse in _CELL_TYPES.items())
+    )
     filled = F.col("filled_cells")
     fitting = [F.when(F.col(name) == filled, name) for name in _CELL_TYPES]
     detected = F.coalesce(F.when(filled == 0, "empty"), *fitting, F.lit("string"))
     return columns.withColumn("detected_type", detected).drop(*_CELL_TYPES)
 
 
-def _last_entries(item: Column) -> Column:
-    """The entries of a parsed JSON object; of a name that it repeats, only the last."""
-    names, entries = F.reverse(F.map_keys(item)), F.reverse(F.map_entries(item))
-    last_only = F.filter(entries, lambda entry, place: F.array_position(names, entry["key"]) == place + 1)
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_only)
+def _item_fields(listings: DataFrame) -> DataFrame:
+    """One row per item and field, the last of a repeated name; ``ends_item`` marks one row of every item."""
+    names = F.col("names")
+    items = (
+        listings.select("run_date", F.explode("items").alias("item"))
+        .withColumn("names", F.map_keys("item"))
+        .withColumn("repeats", F.size(F.array_distinct(names)) < F.size(names))
+    )
+    later_names = F.slice(names, F.col("pos") + 2, F.size(names))
+    return (
+        items.select("run_date", names, "repeats", F.posexplode_outer("item"))
+        .where(~F.col("repeats") | ~F.array_contains(later_names, F.col("key")))
+        .select(
+            "run_date",
+            untag(F.col("key")).alias("field"),
+            tagged_type(F.col("value")).alias("json_type"),
+            (F.coalesce(F.col("pos") + 1, F.lit(0)) == F.size(names)).alias("ends_item"),
+        )
+    )

@@ -1,11 +1,11 @@
 """Checks of each asset's history: missing days, frozen feeds and prices far out of line."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.numbers import median_of_sorted
 from quotemart.operators.joins import join_calendar
-from quotemart.operators.series import ASSET_DAY, calendar_days, daily_series, history, number_dates, previous_day
+from quotemart.operators.series import ASSET_DAY, daily_series, history, number_dates, previous_day
 
 
 def history_gaps(fact: DataFrame) -> DataFrame:
@@ -46,13 +46,24 @@ def frozen_prices(fact: DataFrame, min_days: int = 5) -> DataFrame:
 
 def outlying_prices(fact: DataFrame, reach: int = 3, min_neighbours: int = 3, factor: float = 5.0) -> DataFrame:
     """The daily prices more than ``factor`` times above or below the median of the ``reach`` days around."""
-    before, after = (F.collect_list("price").over(calendar_days(*days)) for days in ((-reach, -1), (1, reach)))
-    ratio = F.col("ratio")
+    price = F.col("price")
+
+    def neighbour(rows_back: int) -> Column:
+        distance = F.abs(F.lag("day", rows_back).over(history()) - F.col("day"))
+        return F.when(distance <= reach, F.lag(price, rows_back).over(history()))
+
+    def out_of_line(low: Column, high: Column) -> Column:
+        return (price / low > factor) | (price / high < 1 / factor)
+
+    median = F.col("local_median")
     return (
         daily_series(fact, "price")
-        .withColumn("neighbours", F.sort_array(F.concat(before, after)))
+        .withColumn("neighbours", F.array(*(neighbour(step) for step in range(-reach, reach + 1) if step)))
+        # The median lies between the extremes, so they rule out nearly every day without a sort.
+        .where(out_of_line(F.array_min("neighbours"), F.array_max("neighbours")))
+        .withColumn("neighbours", F.sort_array(F.array_compact("neighbours")))
         .where(F.size("neighbours") >= min_neighbours)
-        .select(*ASSET_DAY, F.col("price").alias("price_usd"), median_of_sorted("neighbours").alias("local_median"))
-        .withColumn("ratio", F.col("price_usd") / F.col("local_median"))
-        .where((ratio > factor) | (ratio < 1 / factor))
+        .withColumn("local_median", median_of_sorted("neighbours"))
+        .where(out_of_line(median, median))
+        .select(*ASSET_DAY, price.alias("price_usd"), median, (price / median).alias("ratio"))
     )

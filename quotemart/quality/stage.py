@@ -81,15 +81,16 @@ def load_delays(stage: DataFrame) -> DataFrame:
 
 def measure_profile(stage: DataFrame) -> DataFrame:
     """Per date and measure: counts of null, non-finite, zero, negative and distinct values, and the range."""
-    dated = stage.where(F.col("snapshot_date").isNotNull())
+    measures = F.array(*(F.col(name).cast("double") for name in MEASURES))
+    # Measures go by number until the end, which keeps the key of the one large shuffle short.
     values = (
-        dated.select("snapshot_date", *(F.col(name).cast("double") for name in MEASURES))
-        .unpivot("snapshot_date", list(MEASURES), "measure", "value")
+        stage.where(F.col("snapshot_date").isNotNull())
+        .select("snapshot_date", F.posexplode(measures).alias("measure", "value"))
         .groupBy("snapshot_date", "measure", "value")
         .agg(F.count("*").alias("rows"))
     )
     finite = F.when(is_finite("value"), F.col("value"))
-    return values.groupBy("snapshot_date", "measure").agg(
+    profile = values.groupBy("snapshot_date", "measure").agg(
         F.sum("rows").alias("row_count"),
         sum_if(F.col("value").isNull(), "rows").alias("null_count"),
         sum_if(~is_finite("value"), "rows").alias("non_finite_count"),
@@ -99,3 +100,4 @@ def measure_profile(stage: DataFrame) -> DataFrame:
         F.min(finite).alias("min_value"),
         F.max(finite).alias("max_value"),
     )
+    return profile.withColumn("measure", F.lit(list(MEASURES))[F.col("measure")])

@@ -1,10 +1,9 @@
 """Daily CSV snapshots on disk: ``<folder>/date=YYYY-MM-DD/*.csv``, in UTF-8, each file with its header."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +15,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -24,27 +24,16 @@ _DIALECT = {
 _RECORDS_PER_FILE = 2_000_000
 
 
-@dataclass(frozen=True)
-class WrittenSnapshots:
-    """The ``dates`` whose snapshots were written, and how many ``rows`` they hold together."""
-
-    dates: list[date]
-    rows: int
-
-
-def write_snapshots(quotes: DataFrame, folder: str) -> WrittenSnapshots:
+def write_snapshots(quotes: DataFrame, folder: str) -> None:
     """Write the dated quotes, replacing the snapshots of their dates and no others. Null is an empty cell."""
     dated = quotes.where(F.col("snapshot_date").isNotNull())
-    written = Observation()
     (
         dated.select(*SNAPSHOT_COLUMNS, F.col("snapshot_date").alias("date"))
         .hint("rebalance", "date")
-        .observe(written, F.collect_set("date").alias("dates"), F.count("*").alias("rows"))
         .write.partitionBy("date")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_RECORDS_PER_FILE, emptyValue="", **_DIALECT)
         .csv(folder, mode="overwrite")
     )
-    return WrittenSnapshots(sorted(written.get["dates"]), written.get["rows"])
 
 
 def read_snapshots(spark: SparkSession, folder: str, dates: Collection[date] | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
     versions = uploads.groupBy("object_name").agg(current_id, F.count("*").alias("uploads"))
     reuploaded = materialize(versions.where(F.col("uploads") > 1))
     return (
-        join_lookup(uploads, reuploaded, ["object_name"], "left")
+        join_lookup(spread(uploads), reuploaded, ["object_name"], "left")
         .where(F.col("upload_id") == F.coalesce("current_id", "upload_id"))
         .select(*uploads.columns, F.coalesce("uploads", F.lit(1)).alias("uploads"))
     )
@@ -53,8 +53,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     rejected_file = F.col("file_fault").isNotNull()
     texts = F.when(rejected_file, F.array("content")).otherwise(records)
     split = (
-        spread(uploads)
-        .withColumn("records", csv_records("content"))
+        uploads.withColumn("records", csv_records("content"))
         .withColumn("file_fault", file_fault)
         .select("object_name", "upload_id", "uploaded_at", "file_fault", F.posexplode(texts).alias("number", "text"))
         .where(rejected_file | (F.col("number") > 0))

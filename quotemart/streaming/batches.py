@@ -64,7 +64,7 @@ def replay(table: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[Data
     spark = table.sparkSession
     landing = fresh_folder(spark, "landing")
     fractions = [delivery / deliveries for delivery in range(1, deliveries + 1)]
-    ends = table.agg(F.percentile_approx(F.unix_micros(arrival), fractions)).first()[0] or []
+    ends = table.agg(F.percentile_approx(F.unix_micros(arrival), fractions, accuracy=100)).first()[0] or []
     cuts = [F.timestamp_micros(F.lit(end)) for end in sorted(set(ends))[:-1]]
     for after, until in zip([None, *cuts], [*cuts, None], strict=True):
         delivery = table if after is None else table.where(F.col(arrival) > after)

@@ -48,7 +48,9 @@ def merge_listings(flattened: DataFrame, warehouse: Warehouse) -> None:
         fact.overwrite(last_per_key(stored.unionByName(arriving, allowMissingColumns=True), ASSET_DAY, order, columns))
 
 
-def start_stage_load(uploads: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
+def start_stage_load(
+    uploads: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
+) -> list[StreamingQuery]:
     """Keep the stage at the records of each object's latest upload, in whatever order the uploads arrive."""
     stage_for_uploads(warehouse)
     return [start_sink(uploads, warehouse, "stage_load", load_uploads, trigger)]

@@ -58,7 +58,9 @@ LAST_ACCEPTED = TableSpec(
 )
 
 
-def start_deduplication(quotes: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
+def start_deduplication(
+    quotes: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
+) -> list[StreamingQuery]:
     """Append each quote when it is first seen; its copies differ only in ``row_id`` and ``loaded_at``.
 
     Copies may be any time apart, so streaming state would have to hold every quote for ever. The output
@@ -72,7 +74,9 @@ def start_deduplication(quotes: DataFrame, warehouse: Warehouse, trigger: Trigge
     return [start_sink(quotes.select(*columns), warehouse, DISTINCT_QUOTES.name, append_unseen, trigger)]
 
 
-def start_latest_quotes(quotes: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
+def start_latest_quotes(
+    quotes: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
+) -> list[StreamingQuery]:
     """Keep each coin's newest quote, price range and quote count. A late quote never displaces a newer one."""
     current = (
         _priced(quotes)

@@ -59,7 +59,8 @@ def _stage(chance: random.Random) -> list[dict]:
             rows.append(quote(coin_id, dated, loaded_at=fetched_at + chance.choice(delays), **values))
     # A chain of ids in no particular order, each sharing one spelling with the next.
     for link, number in enumerate(chance.sample(range(12), 12)):
-        rows += [quote(f"moved-{number}", 1, name=f"Step {link}"), quote(f"moved-{number}", 2, name=f" STEP {link + 1}")]
+        coin_id = f"moved-{number}"
+        rows += [quote(coin_id, 1, name=f"Step {link}"), quote(coin_id, 2, name=f" STEP {link + 1}")]
     return rows + [quote("never-dated", None), quote(None, 40)]
 
 
@@ -165,7 +166,8 @@ def _lookups(chance: random.Random) -> list[dict]:
 
 def _uploads(chance: random.Random) -> list[dict]:
     texts = ["a", "a", " a ", "é", '"a,b"', '"say ""hi"""', '"two\r\n\r\nlines"', "", '""']
-    numbers = ["1", "2", "-2.5", "+.5", "3.", "1.2e-05", "", '""', '"4"'] * 5 + ["n/a", " 1", "NaN", "1d", '"1\n"', "1e"]
+    numbers = ["1", "2", "-2.5", "+.5", "3.", "1.2e-05", "", '""', '"4"'] * 5
+    numbers += ["n/a", " 1", "NaN", "1d", '"1\n"', "1e"]
     ranks = ["1", "+2", "007", ""] * 5 + ["1.0", "1e3", str(2**63)]
     dates = ["2024-01-01", "2024-01-02", '"2024-02-29"'] * 5 + ["", "2023-02-29", "2024-1-1", "2024-01", "2024-01-01 "]
     headers = [HEADER] * 8 + [HEADER.replace("name", '"name"'), HEADER.upper(), HEADER + ",", "\n" + HEADER, "a,,b"]

@@ -1,10 +1,11 @@
 """Builders of small input rows, and comparisons of results. All coins, names and prices are made up."""
 
+import io
 import itertools
 import json
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -149,6 +150,12 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{doubles_last}: {got} is not {wanted}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
 @contextmanager
 def plans_of_large_tables(spark) -> Iterator[None]:
     """Make small tables take the paths of large ones: no lookup is broadcast, and keys are hot and span tasks."""
