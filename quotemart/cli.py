@@ -40,7 +40,7 @@ _OPTIONS = {
     "start": {"type": date.fromisoformat, "help": "the first date, as YYYY-MM-DD"},
     "end": {"type": date.fromisoformat, "help": "the last date, as YYYY-MM-DD"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
-    "full": {"action": "store_true", "help": "extract all dates, as after a change to a dimension"},
+    "full": {"action": "store_true", "help": "extract unchanged dates too, as after a change to a dimension"},
     "data": {"required": True, "help": "a folder of input tables, or a warehouse's folder"},
     "out": {"help": "a new folder for the result as Parquet; without it the first rows are shown"},
 }
@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     add("enrich", _enrich, *warehouse, "profiles")
     add("check", _check, *warehouse)
     add("repair", _repair, *warehouse)
-    add("refresh-dashboard", _refresh_dashboard, *warehouse, "full")
+    add("refresh-dashboard", _refresh_dashboard, *warehouse, "start", "full")
     add("stream", _stream, *warehouse, "payloads", "currency", "every")
     add("query", _query, "data", "out").add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     return parser
@@ -184,7 +184,7 @@ def _refresh_dashboard(spark: SparkSession, options: argparse.Namespace) -> None
     """Bring the dashboard's extract level with the fact."""
     warehouse = _open(spark, options)
     star = (table.read() for table in (warehouse.fact, warehouse.asset_dim, warehouse.date_dim))
-    print(f"{len(refresh_dashboard(*star, warehouse, options.full))} dates refreshed")
+    print(f"{len(refresh_dashboard(*star, warehouse, options.start, options.full))} dates refreshed")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -5,27 +5,28 @@ day by expectation-maximisation (Rabiner, "A Tutorial on Hidden Markov Models",
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.functions.calendar import is_weekend
-from quotemart.operators.series import daily_series, with_log_return
+from quotemart.operators.series import calendar_days, daily_series, with_log_return
 
-_SIGNALS = ("mean_move", "market_return", "volume_surprise")
 _ITERATIONS = 50
+# The fit starts by calling those days turbulent around which the market moved most over this many days.
+_FIRST_GUESS_DAYS = 15
 # Transitions taken as seen beforehand: they keep a phase from flipping on a single odd day.
-_PRIOR_TRANSITIONS = np.array([[50.0, 1.0], [1.0, 50.0]])
+_PRIOR_TRANSITIONS = np.array([[200.0, 1.0], [1.0, 200.0]])
 _MIN_VARIANCE = 0.01
 
 
 def label_regimes(fact: DataFrame) -> DataFrame:
     """Each date with returns: the market's figures, the probability of ``turbulence``, and its ``regime``.
 
-    ``phase`` numbers the unbroken runs of one regime from 1.
+    ``phase`` numbers the unbroken runs of one regime from 1. Labels are given in hindsight, from all dates.
     """
     days = market_signals(fact).toArrow().sort_by("snapshot_date")
-    turbulence = _turbulence(np.column_stack([days[name].to_numpy() for name in _SIGNALS]))
+    turbulence = _turbulence(days.to_pandas())
     turbulent = turbulence > 0.5
     labelled = (
         days.append_column("turbulence", pa.array(turbulence))
@@ -36,42 +37,46 @@ def label_regimes(fact: DataFrame) -> DataFrame:
 
 
 def market_signals(fact: DataFrame) -> DataFrame:
-    """Per date: the assets' mean absolute and mean return, and their mean log volume above what is usual.
+    """Per date: the mean and the ``dispersion`` of the assets' returns, and their mean change in log volume.
 
-    Volume dips at weekends, so an asset's usual volume is taken for weekends and weekdays apart.
+    Volume dips at weekends and drifts with prices, so it is compared with the same day a week before.
     """
-    like_days = Window.partitionBy("asset_key", is_weekend("snapshot_date"))
+    week_before = F.first("volume").over(calendar_days(-7, -7))
     return (
         with_log_return(daily_series(fact, "price", "volume"))
-        .withColumn("surprise", F.log("volume") - F.avg(F.log("volume")).over(like_days))
+        .withColumn("volume_change", F.log("volume") - F.log(week_before))
         .groupBy("snapshot_date")
         .agg(
             F.count("log_return").alias("assets"),
-            F.avg(F.abs("log_return")).alias("mean_move"),
             F.avg("log_return").alias("market_return"),
-            F.zeroifnull(F.avg("surprise")).alias("volume_surprise"),
+            F.stddev_pop("log_return").alias("dispersion"),
+            F.zeroifnull(F.avg("volume_change")).alias("volume_change"),
         )
         .where(F.col("assets") > 0)
     )
 
 
-def _turbulence(signals: np.ndarray) -> np.ndarray:
-    """Each day's probability of the state with the greater moves; 0 if the moves never differ."""
-    if len(np.unique(signals[:, 0])) < 2:
-        return np.zeros(len(signals))
-    spread = signals.std(axis=0)
-    scores = (signals - signals.mean(axis=0)) / np.where(spread > 0, spread, 1)
-    states = np.column_stack([scores[:, 0] <= 0, scores[:, 0] > 0]).astype(float)
-    transitions = np.zeros((2, 2))
+def _turbulence(days: pd.DataFrame) -> np.ndarray:
+    """Each day's probability of the state in which the market swings more; 0 if its swings never differ."""
+    swings = days["market_return"].abs().rolling(_FIRST_GUESS_DAYS, min_periods=1, center=True).mean()
+    first_guess = swings > swings.median()
+    if not first_guess.any():
+        return np.zeros(len(days))
+    # A jump of one asset can throw these two far out, so they go by rank.
+    signals = days[["market_return"]].join(days[["dispersion", "volume_change"]].rank())
+    scores = ((signals - signals.mean()) / signals.std()).fillna(0).to_numpy()
+
+    states, transitions = np.column_stack([~first_guess, first_guess]).astype(float), np.zeros((2, 2))
     for _ in range(_ITERATIONS):
-        weights = (states + np.finfo(float).tiny) / (states + np.finfo(float).tiny).sum(axis=0)
+        weights = states + np.finfo(float).tiny
+        weights /= weights.sum(axis=0)
         means = weights.T @ scores
         variances = np.maximum(weights.T @ scores**2 - means**2, _MIN_VARIANCE)
         log_density = -0.5 * ((scores[:, None] - means) ** 2 / variances + np.log(variances)).sum(axis=2)
         counts = transitions + _PRIOR_TRANSITIONS
         likelihood = np.exp(log_density - log_density.max(axis=1, keepdims=True))
         states, transitions = _forward_backward(likelihood, counts / counts.sum(axis=1, keepdims=True))
-    return states[:, means[:, 0].argmax()]
+    return states[:, variances[:, 0].argmax()]
 
 
 def _forward_backward(likelihood: np.ndarray, switching: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

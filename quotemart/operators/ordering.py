@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotemart.operators.joins import join_lookup
 from quotemart.operators.latest import Order
+from quotemart.operators.skew import shuffle_partitions
 from quotemart.storage.scratch import materialize
 
 _SLICE, _SEQUENCE, _CARRY = "_slice", "_sequence", "_carry"
@@ -121,8 +122,10 @@ def _preceding(
         .withColumn(_CARRY, aggregate(F.col(_CARRY)).over(earlier_slices))
         .where(F.col(_CARRY).isNotNull())
     )
+    # Left to the window's own hashing, some tasks would get several slices and others none.
     return (
-        sliced.withColumn(name, aggregate(value).over(earlier_rows))
+        sliced.repartitionById(shuffle_partitions(rows), _SLICE)
+        .withColumn(name, aggregate(value).over(earlier_rows))
         .join(F.broadcast(carries), [*group, _SLICE], "left")
         .select(*rows.columns, combine(F.col(name), F.col(_CARRY)).alias(name))
     )

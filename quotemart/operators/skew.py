@@ -11,12 +11,17 @@ MIN_HOT_ROWS = 10_000
 _SHARES_PER_TASK = 4
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of the rows is planned with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, key: Column) -> dict[object, int]:
     """The busiest values of ``key``, each with the number of parts to split its rows into.
 
     At most four per shuffle partition are returned, so no other value can fill more than a quarter of a task.
     """
-    shares = _SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = _SHARES_PER_TASK * shuffle_partitions(rows)
     counts = rows.select(key.alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
     busiest = counts.where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_SHARE).orderBy(F.desc("count")).take(shares)
     total = sum(count for _, count in busiest)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemart.functions.calendar import CALENDAR_COLUMNS, calendar_attributes, is_among
-from quotemart.operators.joins import join_calendar, without
+from quotemart.operators.joins import join_calendar
 from quotemart.operators.latest import first_per_key
 from quotemart.operators.ordering import top_per_group
 from quotemart.operators.series import daily_series
@@ -42,26 +42,33 @@ _CHECKSUM_RANGE = 2**20
 
 
 def refresh_dashboard(
-    fact: DataFrame, asset_dim: DataFrame, date_dim: DataFrame, warehouse: Warehouse, full: bool = False
+    fact: DataFrame,
+    asset_dim: DataFrame,
+    date_dim: DataFrame,
+    warehouse: Warehouse,
+    since: date | None = None,
+    full: bool = False,
 ) -> list[date]:
     """Extract the dates whose facts were added, changed or removed since the last refresh, and return them.
 
-    Finding them reads two columns and shuffles a row per date. After changing a dimension, pass ``full``.
+    Finding them reads two columns of the fact, and with ``since`` only the partitions from that date on.
+    After changing a dimension, pass ``full`` to extract unchanged dates too.
     """
     extract, sources = warehouse.table(DASHBOARD), warehouse.table(EXTRACTED_DATES)
+    examined = F.lit(True) if since is None else F.col("snapshot_date") >= since
     checksum = F.sum(F.pmod(F.xxhash64("asset_key", "insert_ts"), _CHECKSUM_RANGE)).alias("checksum")
     with scratch_scope():
-        now = materialize(fact.groupBy("snapshot_date").agg(F.count("*").alias("fact_rows"), checksum))
-        then = sources.read()
-        changed = now.union(then) if full else without(now, then, now.columns).union(without(then, now, now.columns))
+        now = materialize(fact.where(examined).groupBy("snapshot_date").agg(F.count("*").alias("fact_rows"), checksum))
+        then = sources.read().where(examined)
+        changed = now.union(then) if full else now.exceptAll(then).union(then.exceptAll(now))
         dates = sorted({row.snapshot_date for row in changed.collect()})
-        if dates:
-            outdated = is_among("snapshot_date", dates)
-            fresh = dashboard_panels(fact.where(outdated), asset_dim, date_dim)
-            with extract.rewriting() as stored:
-                extract.overwrite(stored.where(~outdated).unionByName(fresh))
-            with sources.rewriting():
-                sources.overwrite(now)
+        if not dates:
+            return dates
+        outdated = is_among("snapshot_date", dates)
+        panels = dashboard_panels(fact.where(outdated), asset_dim, date_dim)
+        for table, fresh in ((extract, panels), (sources, now.where(outdated))):
+            with table.rewriting() as stored:
+                table.overwrite(stored.where(~outdated).unionByName(fresh))
     return dates
 
 

@@ -1,6 +1,6 @@
 """Landed market listings: each payload is one HTTP response whose body should be a JSON array of quotes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +42,9 @@ def with_items(payloads: DataFrame, body: Column, item_schema: str) -> DataFrame
     return parsed.withColumn("items", F.when(F.forall("items", F.isnotnull), F.col("items")))
 
 
-def parse_responses(payloads: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
-    """Add ``items`` under the declared item schema, widened by ``metrics``, and the fetch's ``outcome``."""
-    fields = dict.fromkeys([*(field for field, _ in _ITEM_FIELDS.values()), *metrics])
-    declared = ", ".join(f"`{field}`: variant" for field in fields)
+def parse_responses(payloads: DataFrame, fields: Iterable[str] = ("id",)) -> DataFrame:
+    """Add the fetch's ``outcome``, and its ``items`` with the declared ``fields``; all others are skipped."""
+    declared = ", ".join(f"`{field}`: variant" for field in dict.fromkeys(fields))
     outcome = (
         F.when(F.col("http_status").isNull(), "timeout")
         .when(~succeeded(), "http_error")
@@ -64,7 +63,8 @@ def flatten_listings(payloads: DataFrame, metrics: Sequence[str] = ()) -> DataFr
     further numeric item fields to keep. Rows for responses without items keep the ``body``.
     """
     item = F.col("item")
-    exploded = parse_responses(payloads, metrics).select(
+    fields = [field for field, _ in _ITEM_FIELDS.values()]
+    exploded = parse_responses(payloads, [*fields, *metrics]).select(
         "payload_id",
         "vs_currency",
         "fetched_at",

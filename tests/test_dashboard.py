@@ -25,6 +25,7 @@ def test_a_refresh_follows_added_reloaded_and_removed_dates(spark, warehouse):
     later = frame(spark, "snapshot_fact", [first[0], fact(1, 2, market_cap_usd=6.0, insert_ts=moment(9)), fact(2, 4)])
 
     assert refresh_dashboard(frame(spark, "snapshot_fact", first), *dimensions, warehouse) == [day(1), day(2), day(3)]
-    assert refresh_dashboard(later, *dimensions, warehouse) == [day(2), day(3), day(4)]
+    assert refresh_dashboard(later, *dimensions, warehouse, since=day(3)) == [day(3), day(4)]
+    assert refresh_dashboard(later, *dimensions, warehouse) == [day(2)]
     assert refresh_dashboard(later, *dimensions, warehouse) == []
     assert_same_rows(warehouse.table(DASHBOARD).read(), dashboard_panels(later, *dimensions).toArrow())

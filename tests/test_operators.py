@@ -107,6 +107,12 @@ def test_a_salted_join_splits_identical_rows_of_hot_keys(spark, flooded):
     assert rows_in_largest_task(joined) < MANY // 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_running_sum_over_one_group_uses_all_tasks_evenly(spark):
+    summed = preceding_sum(spark.range(MANY).withColumn("key", F.lit(1)), ["key"], ["id"], F.lit(1), "total")
+    assert rows_in_largest_task(summed.where(F.col("total") == F.col("id"))) == pytest.approx(MANY / 5, rel=0.3)
+
+
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, flooded):
     def lookup(text_bytes):
         return spark.range(1_000).select(F.col("id").alias("key"), F.rpad("id", text_bytes, "x").alias("label"))
