@@ -1,18 +1,15 @@
 """How assets move together: with the market, with its leaders, and along common factors."""
 
-from collections.abc import Iterator
+import functools
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.numbers import pearson, varies
 from quotemart.operators.joins import join_calendar
-from quotemart.operators.panels import asset_chunks, calendar_aligned, pack_on_calendar
+from quotemart.operators.panels import calendar_aligned, calendar_of, gram_matrix, pack_series
 from quotemart.operators.series import daily_returns, daily_series, with_log_return
 from quotemart.storage.scratch import materialize
 
@@ -63,37 +60,18 @@ def common_factors(fact: DataFrame, factors: int = 3) -> DataFrame:
     The cluster sums up the date-by-date Gram matrix. Its size does not depend on the number of assets, and
     only it is decomposed locally. A factor is signed so that its largest loading is positive.
     """
-    packed, calendar = pack_on_calendar(materialize(daily_returns(fact)), "log_return")
-    width = calendar.count()
-    gram = _gram_matrix(packed, width)
+    packed = materialize(pack_series(daily_returns(fact), "log_return"))
+    calendar = calendar_of(packed)
+    width = len(calendar)
+    gram = gram_matrix(packed, width, functools.partial(calendar_aligned, calendar=calendar))
     strengths, vectors = np.linalg.eigh(gram)
     noise = strengths.max(initial=0) * max(width, 100) * np.finfo(float).eps
     leading = np.flatnonzero(strengths > noise)[::-1][:factors]
     loadings = [vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors.T[leading]]
-    table = pa.table(
-        {
-            "factor": np.repeat(np.arange(1, len(leading) + 1), width),
-            "column": np.tile(np.arange(width), len(leading)),
-            "loading": np.ravel(loadings),
-            "explained_share": np.repeat(strengths[leading] / gram.trace(), width),
-        }
-    )
-    dated = fact.sparkSession.createDataFrame(table).join(calendar, "column")
-    return dated.select("factor", "snapshot_date", "loading", "explained_share")
-
-
-def _gram_matrix(packed: DataFrame, width: int) -> np.ndarray:
-    def partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partial = np.zeros((width, width))
-        for assets in asset_chunks(batches):
-            returns = np.nan_to_num(calendar_aligned(assets, width))
-            partial += returns.T @ returns
-        if partial.any():
-            yield pd.DataFrame({"row": np.arange(width), "products": list(partial)})
-
-    partials = packed.mapInPandas(partial_gram, "row bigint, products array<double>")
-    sums = partials.groupBy("row").agg(Summarizer.sum(array_to_vector(F.col("products"))))
-    gram = np.zeros((width, width))
-    for row, products in sums.collect():
-        gram[row] = products.toArray()
-    return gram
+    columns = {
+        "factor": np.repeat(np.arange(1, len(leading) + 1), width),
+        "snapshot_date": pa.array(np.tile(calendar, len(leading)), pa.date32()),
+        "loading": np.ravel(loadings),
+        "explained_share": np.repeat(strengths[leading] / gram.trace(), width),
+    }
+    return fact.sparkSession.createDataFrame(pa.table(columns))

@@ -116,7 +116,7 @@ def trend_indicators(fact: DataFrame) -> DataFrame:
 
     Each is a recursion over the asset's whole history, gaps ignored, and is run for many assets at once.
     """
-    packed = pack_series(daily_series(fact, "price"), "day", "price")
+    packed = pack_series(daily_series(fact, "price"), "price")
     schema = "asset_key bigint, day int, ema_12 double, ema_26 double, rsi_14 double"
     return map_assets(packed, _trend_indicators, schema).select(
         "asset_key", F.date_from_unix_date("day").alias("snapshot_date"), "ema_12", "ema_26", "rsi_14"

@@ -13,9 +13,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.operators.joins import join_calendar, join_lookup
+from quotemart.operators.joins import join_lookup
 from quotemart.operators.ordering import number_all
-from quotemart.operators.panels import calendar_aligned, map_assets, pack_on_calendar
+from quotemart.operators.panels import calendar_aligned, map_assets, pack_series
 from quotemart.operators.series import daily_returns
 from quotemart.sources.profiles import asset_profiles
 from quotemart.storage.scratch import materialize
@@ -59,18 +59,17 @@ def _predict(assets: DataFrame, training: DataFrame) -> DataFrame:
 
 def _trading_features(fact: DataFrame) -> tuple[DataFrame, int]:
     """The ``features`` of each asset that has a return, and how many they are."""
-    returns = materialize(daily_returns(fact))
-    packed, calendar = pack_on_calendar(returns, "log_return")
-    daily_means = join_calendar(returns, calendar).groupBy("column").agg(F.avg("log_return")).collect()
-    market = np.array([mean for _, mean in sorted(daily_means)])
-    describe = functools.partial(_features, market=market)
+    packed = materialize(pack_series(daily_returns(fact), "log_return"))
+    daily_means = packed.select(F.inline(F.arrays_zip("days", "values"))).groupBy("days").avg("values")
+    calendar, market = (column.to_numpy() for column in daily_means.toArrow().sort_by("days").columns)
+    describe = functools.partial(_features, calendar=calendar, market=market)
     features = map_assets(packed, describe, "asset_key bigint, features array<double>")
     return features, len(market) + len(_VOLATILITY_STEPS)
 
 
-def _features(assets: pd.DataFrame, market: np.ndarray) -> pd.DataFrame:
+def _features(assets: pd.DataFrame, calendar: np.ndarray, market: np.ndarray) -> pd.DataFrame:
     """The direction of each asset's residual returns, with outliers damped, and its level of volatility."""
-    observed = calendar_aligned(assets, len(market))
+    observed = calendar_aligned(assets, calendar)
     returns, exposure = np.nan_to_num(observed), np.where(np.isnan(observed), 0.0, market)
     beta = _ratio((returns * exposure).sum(axis=1), (exposure**2).sum(axis=1))
     residuals = returns - beta[:, None] * exposure

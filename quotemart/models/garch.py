@@ -22,7 +22,7 @@ def fit_volatility_models(fact: DataFrame, min_returns: int = 100) -> DataFrame:
 
     The likelihood can have several optima, so it is searched on a grid, for many assets and pairs at once.
     """
-    packed = pack_series(daily_returns(fact), "day", "log_return")
+    packed = pack_series(daily_returns(fact), "log_return")
     moves = (F.array_min("values") != 0) | (F.array_max("values") != 0)
     return map_assets(packed.where((F.size("values") >= min_returns) & moves).drop("days"), _fit, _SCHEMA)
 

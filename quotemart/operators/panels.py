@@ -8,42 +8,51 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.operators.joins import join_calendar
-from quotemart.operators.series import number_dates
-from quotemart.storage.scratch import materialize
-
 _ASSETS_PER_MATRIX = 512
 
 
-def pack_series(series: DataFrame, index: str, value: str) -> DataFrame:
-    """One row per asset, with the ``index`` of its days in the sorted array ``days`` and its ``values``."""
-    points = F.sort_array(F.collect_list(F.struct(index, value))).alias("points")
+def pack_series(series: DataFrame, value: str) -> DataFrame:
+    """One row per asset of a daily series, with the sorted array of its ``days`` and their ``values``."""
+    points = F.sort_array(F.collect_list(F.struct("day", value))).alias("points")
     packed = series.groupBy("asset_key").agg(points)
-    return packed.select("asset_key", F.col("points")[index].alias("days"), F.col("points")[value].alias("values"))
-
+    return packed.select("asset_key", F.col("points.day").alias("days"), F.col("points")[value].alias("values"))
 
-def pack_on_calendar(series: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
-    """``pack_series`` with days that are the ``column`` of a calendar shared by all assets, and that calendar.
 
-    The calendar numbers the series' dates from 0. The series is read twice.
-    """
-    calendar = materialize(number_dates(series, "column").withColumn("column", F.col("column") - 1))
-    return pack_series(join_calendar(series, calendar), "column", value), calendar
+def calendar_of(packed: DataFrame) -> np.ndarray:
+    """The days on which any of the packed assets has a value, in order."""
+    days = packed.select(F.explode("days").alias("day")).distinct()
+    return np.sort(days.toArrow()["day"].to_numpy())
 
 
 def map_assets(packed: DataFrame, compute: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``compute`` to packed assets, few enough at a time for their matrices to stay small."""
-    return packed.mapInPandas(lambda batches: map(compute, asset_chunks(batches)), schema)
+    return packed.mapInPandas(lambda batches: map(compute, _chunks(batches)), schema)
 
 
-def asset_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A task's packed assets in chunks of bounded size."""
-    for batch in batches:
-        for start in range(0, len(batch), _ASSETS_PER_MATRIX):
-            yield batch.iloc[start : start + _ASSETS_PER_MATRIX].reset_index(drop=True)
+def gram_matrix(packed: DataFrame, width: int, rows_of: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """``X.T @ X``, where ``rows_of`` gives each asset's row of ``width`` values in ``X``, and NaN counts as 0.
+
+    Each task sums up its own assets, and the tasks' sums are added row by row across the cluster.
+    """
+
+    def partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        partial = np.zeros((width, width))
+        for assets in _chunks(batches):
+            rows = np.nan_to_num(rows_of(assets))
+            partial += rows.T @ rows
+        if partial.any():
+            yield pd.DataFrame({"row": np.arange(width), "products": list(partial)})
+
+    partials = packed.mapInPandas(partial_gram, "row bigint, products array<double>")
+    gram = np.zeros((width, width))
+    for row, products in partials.groupBy("row").agg(Summarizer.sum(array_to_vector(F.col("products")))).collect():
+        gram[row] = products.toArray()
+    return gram
 
 
 def left_aligned(assets: pd.DataFrame) -> np.ndarray:
@@ -54,9 +63,16 @@ def left_aligned(assets: pd.DataFrame) -> np.ndarray:
     return matrix
 
 
-def calendar_aligned(assets: pd.DataFrame, width: int) -> np.ndarray:
-    """The assets' values in the columns of the shared calendar, NaN where an asset has none."""
-    rows = np.repeat(np.arange(len(assets)), assets["values"].map(len))
-    matrix = np.full((len(assets), width), np.nan)
-    matrix[rows, np.concatenate(assets["days"])] = np.concatenate(assets["values"])
+def calendar_aligned(assets: pd.DataFrame, calendar: np.ndarray, suffix: str = "") -> np.ndarray:
+    """The assets' values with a column per day of the calendar, NaN where an asset has none."""
+    days, values = assets[f"days{suffix}"], assets[f"values{suffix}"]
+    rows = np.repeat(np.arange(len(assets)), days.map(len))
+    matrix = np.full((len(assets), len(calendar)), np.nan)
+    matrix[rows, calendar.searchsorted(np.concatenate(days))] = np.concatenate(values)
     return matrix
+
+
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), _ASSETS_PER_MATRIX):
+            yield batch.iloc[start : start + _ASSETS_PER_MATRIX].reset_index(drop=True)

@@ -1,103 +1,119 @@
 """Finding the assets that move almost identically, without comparing all pairs.
 
 Two assets may share only a short part of their histories, so each history is cut into overlapping windows,
-and each window is hashed by the signs of random projections (Charikar, "Similarity Estimation Techniques
-from Rounding Algorithms", STOC 2002). Assets that meet in a bucket are screened with a few bit operations,
-and only those that pass have their correlation computed, exactly. The hash grows with the number of assets,
-so buckets stay small; one that does not is cut into tiles, and no member of it is left out.
+and each window is hashed by its direction. Assets that meet in a bucket are screened with a few bit
+operations, and only those that pass have their correlation computed, exactly. The hash grows with the number
+of assets, so buckets stay small; one that does not is cut into tiles, and no member of it is left out.
 """
 
 import functools
-import math
 import operator
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.functions.numbers import pearson
 from quotemart.operators.joins import join_lookup
-from quotemart.operators.panels import calendar_aligned, map_assets, pack_on_calendar
+from quotemart.operators.panels import calendar_aligned, calendar_of, gram_matrix, map_assets, pack_series
 from quotemart.operators.series import daily_returns
+from quotemart.sketches.hashing import draw_axes, hash_codes
 from quotemart.storage.scratch import materialize
 
+MIN_CORRELATION = 0.95
+MIN_SHARED_DAYS = 60
+
 # Sixty common days cover the greater part of at least two windows.
 _WINDOW_DAYS, _WINDOW_STEP = 48, 24
-# How often one hash bit agrees for a pair that is barely twins and has gaps, and how often such a pair
-# may then be missed in one window.
-_BIT_AGREEMENT, _WINDOW_MISS_RATE = 0.83, 0.1
-_BUCKET_SIZE, _MIN_BITS = 64, 6
+# The cosine within one window of a pair that is barely twins and has gaps, and how often it may be missed there.
+_WINDOW_COSINE, _WINDOW_MISS_RATE = 0.84, 0.15
+# Movements that many assets share are damped before hashing, but to no less than this part of their size.
+# Twins that make no other movement then still have about that cosine.
+_MIN_DAMPING = 0.5
 # The screen looks at this many 64-day words around the window. A move is clear beyond this many standard
 # deviations, and twins make clear moves in opposite directions on well under this share of days.
 _SCREEN_WORDS, _CLEAR_MOVE, _OPPOSITE_SHARE = 3, 0.3, 0.05
 
 _BUCKET = ["window", "band", "code"]
 _MOVES = [f"{direction}_{word}" for direction in ("up", "down") for word in range(_SCREEN_WORDS)]
-
-MIN_CORRELATION = 0.95
-MIN_SHARED_DAYS = 60
+_SIGNATURE_SCHEMA = ", ".join(f"{name} bigint" for name in ("asset_key", *_BUCKET, "first_day", "last_day", *_MOVES))
+_PAIR_SCHEMA = "asset_key_a bigint, asset_key_b bigint, shared_days bigint, correlation double"
 
 
 def twin_assets(fact: DataFrame, tile_size: int = 2_000, seed: int = 0) -> DataFrame:
     """The pairs whose returns correlate by ``MIN_CORRELATION`` over ``MIN_SHARED_DAYS`` or more common dates.
 
-    Every listed pair is such a pair, with exact figures. Of those at the very limit, about 2% are missed.
+    Every listed pair is such a pair, with exact figures. Of those at both limits, a few in a hundred are missed.
     """
-    returns = materialize(daily_returns(fact).drop("day"))
-    packed, calendar = pack_on_calendar(returns, "log_return")
     eligible = (F.size("values") >= MIN_SHARED_DAYS) & (F.array_min("values") < F.array_max("values"))
-    assets = materialize(packed.where(eligible))
-
-    planes = _draw_planes(assets.count(), seed)
-    schema = ", ".join(f"{name} bigint" for name in ("asset_key", *_BUCKET, "first_day", "last_day", *_MOVES))
-    signatures = map_assets(assets, functools.partial(_signatures, width=calendar.count(), planes=planes), schema)
-    candidates = materialize(_screened_pairs(materialize(signatures), tile_size))
-
-    def side(suffix: str) -> DataFrame:
-        return returns.withColumnsRenamed({"asset_key": f"asset_key_{suffix}", "log_return": f"return_{suffix}"})
-
-    return (
-        candidates.join(side("a"), "asset_key_a")
-        .join(side("b"), ["asset_key_b", "snapshot_date"])
-        .groupBy("asset_key_a", "asset_key_b")
-        .agg(F.count("*").alias("shared_days"), pearson("return_a", "return_b").alias("correlation"))
-        .where((F.col("shared_days") >= MIN_SHARED_DAYS) & (F.col("correlation") >= MIN_CORRELATION))
-    )
-
-
-def _draw_planes(assets: int, seed: int) -> np.ndarray:
-    """Random directions by day, band and bit: enough bits for small buckets, enough bands to meet in one."""
-    bits = max(_MIN_BITS, (assets // _BUCKET_SIZE).bit_length())
-    bands = math.ceil(math.log(_WINDOW_MISS_RATE) / math.log(1 - _BIT_AGREEMENT**bits))
-    return np.random.default_rng(seed).standard_normal((_WINDOW_DAYS, bands, bits))
-
-
-def _signatures(assets: pd.DataFrame, width: int, planes: np.ndarray) -> pd.DataFrame:
-    """One row per asset, window and band, with the hash code and the bit sets of clear moves for the screen."""
-    returns = calendar_aligned(assets, width)
-    scores = (returns - np.nanmean(returns, axis=1, keepdims=True)) / np.nanstd(returns, axis=1, keepdims=True)
-    margin = (64 * _SCREEN_WORDS - _WINDOW_DAYS) // 2
-    padded = np.pad(scores, ((0, 0), (margin, margin + _WINDOW_STEP)), constant_values=np.nan)
-    around = sliding_window_view(padded, 64 * _SCREEN_WORDS, axis=1)[:, ::_WINDOW_STEP]
-    inside = around[:, :, margin:-margin]
-
-    days = (~np.isnan(inside)).sum(axis=2)
-    asset, window = np.nonzero(3 * days >= days.max(axis=1, keepdims=True))
-    _, bands, bits = planes.shape
-    codes = (np.tensordot(np.nan_to_num(inside[asset, window]), planes, axes=1) > 0) @ (1 << np.arange(bits))
-    nearby = around[asset, window]
-    moves = np.packbits(np.hstack([nearby > _CLEAR_MOVE, nearby < -_CLEAR_MOVE]), axis=1).view(np.int64)
-    per_window = {
-        "asset_key": assets["asset_key"].to_numpy()[asset],
-        "window": window,
-        "first_day": assets["days"].str[0].to_numpy()[asset],
-        "last_day": assets["days"].str[-1].to_numpy()[asset],
-        **dict(zip(_MOVES, moves.T, strict=True)),
-    }
-    per_band = {"band": np.tile(np.arange(bands), len(asset)), "code": codes.ravel()}
-    return pd.DataFrame({name: np.repeat(values, bands) for name, values in per_window.items()} | per_band)
+    assets = materialize(pack_series(daily_returns(fact), "log_return").where(eligible))
+    calendar = calendar_of(assets)
+    gram = gram_matrix(assets, len(calendar), functools.partial(_standard_scores, calendar=calendar))
+    axes = draw_axes(_WINDOW_DAYS, assets.count(), _WINDOW_COSINE, _WINDOW_MISS_RATE, seed)
+
+    sign = functools.partial(_signatures, calendar=calendar, dampers=_dampers(gram), axes=axes)
+    pairs = materialize(_screened_pairs(materialize(map_assets(assets, sign, _SIGNATURE_SCHEMA)), tile_size))
+    for side in ("a", "b"):
+        pairs = pairs.join(assets.toDF(*(f"{name}_{side}" for name in assets.columns)), f"asset_key_{side}")
+    measured = map_assets(pairs, functools.partial(_correlations, calendar=calendar), _PAIR_SCHEMA)
+    return measured.where((F.col("shared_days") >= MIN_SHARED_DAYS) & (F.col("correlation") >= MIN_CORRELATION))
+
+
+def _standard_scores(assets: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
+    returns = calendar_aligned(assets, calendar)
+    return (returns - np.nanmean(returns, axis=1, keepdims=True)) / np.nanstd(returns, axis=1, keepdims=True)
+
+
+def _dampers(gram: np.ndarray) -> dict[int, np.ndarray]:
+    """By each window's start: a matrix that shrinks its common movements, lest a whole category share a bucket."""
+    last_start = len(gram) - _WINDOW_DAYS
+    dampers = {}
+    for start in (min(start, last_start) for start in range(0, last_start + _WINDOW_STEP, _WINDOW_STEP)):
+        days = slice(start, start + _WINDOW_DAYS)
+        strengths, movements = np.linalg.eigh(gram[days, days])
+        damping = np.clip(strengths / strengths.mean(), 1, _MIN_DAMPING**-2) ** -0.5
+        dampers[start] = movements * damping @ movements.T
+    return dampers
+
+
+def _signatures(
+    assets: pd.DataFrame, calendar: np.ndarray, dampers: dict[int, np.ndarray], axes: np.ndarray
+) -> pd.DataFrame:
+    """One row per asset, well-filled window and band, with the hash code and the bit sets for the screen."""
+    scores = _standard_scores(assets, calendar)
+    screen_days = 64 * _SCREEN_WORDS
+    padded = np.pad(scores, ((0,), ((screen_days - _WINDOW_DAYS) // 2,)))
+    filled = {start: np.isfinite(scores[:, start : start + _WINDOW_DAYS]).sum(axis=1) for start in dampers}
+    fullest = np.max(list(filled.values()), axis=0)
+    spans = assets[["asset_key"]].assign(first_day=assets["days"].str[0], last_day=assets["days"].str[-1])
+
+    def of_window(start: int) -> pd.DataFrame:
+        window = scores[:, start : start + _WINDOW_DAYS]
+        # Frozen prices say nothing about twins, and would all fall into one bucket.
+        moving = np.fmin.reduce(window, axis=1) < np.fmax.reduce(window, axis=1)
+        present = moving & (3 * filled[start] >= fullest)
+        codes = hash_codes(np.nan_to_num(window[present]) @ dampers[start], axes)
+        nearby = padded[present, start : start + screen_days]
+        moves = np.packbits(np.hstack([nearby > _CLEAR_MOVE, nearby < -_CLEAR_MOVE]), axis=1).view(np.int64)
+        members = spans[present].assign(window=start, **dict(zip(_MOVES, moves.T, strict=True)))
+        member, band = np.indices(codes.shape).reshape(2, -1)
+        return members.iloc[member].assign(band=band, code=codes.ravel())
+
+    return pd.concat(map(of_window, dampers), ignore_index=True)
+
+
+def _correlations(pairs: pd.DataFrame, calendar: np.ndarray) -> pd.DataFrame:
+    """Each pair's correlation over its common dates; null if either side is constant on them."""
+    returns = np.stack([calendar_aligned(pairs, calendar, suffix) for suffix in ("_a", "_b")])
+    shared = np.isfinite(returns).all(axis=0)
+    shared_days = shared.sum(axis=1)
+    # Measured from one of its own values, a constant side is exactly zero and so has no correlation.
+    origins = np.take_along_axis(returns, shared.argmax(axis=1)[None, :, None], axis=2)
+    offsets = np.where(shared, returns - origins, 0)
+    with np.errstate(invalid="ignore"):
+        a, b = np.where(shared, offsets - (offsets.sum(axis=2) / shared_days)[..., None], 0)
+        correlation = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+    return pairs[["asset_key_a", "asset_key_b"]].assign(shared_days=shared_days, correlation=correlation)
 
 
 def _screened_pairs(signatures: DataFrame, tile_size: int) -> DataFrame:

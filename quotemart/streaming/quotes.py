@@ -66,12 +66,16 @@ def start_deduplication(
     Copies may be any time apart, so streaming state would have to hold every quote for ever. The output
     table serves as that memory instead, and a batch reads only the dates that it has.
     """
-    columns = DISTINCT_QUOTES.schema.fieldNames()
+    arrivals = quotes.select(*DISTINCT_QUOTES.schema.fieldNames())
+    return [start_sink(arrivals, warehouse, DISTINCT_QUOTES.name, append_unseen_quotes, trigger)]
 
-    def append_unseen(batch: DataFrame, target: Warehouse) -> None:
-        target.table(DISTINCT_QUOTES).append_new(batch.distinct(), columns)
 
-    return [start_sink(quotes.select(*columns), warehouse, DISTINCT_QUOTES.name, append_unseen, trigger)]
+def append_unseen_quotes(arrivals: DataFrame, warehouse: Warehouse) -> None:
+    """Append one batch. A single shuffle removes both its own repeats and the quotes stored before."""
+    table = warehouse.table(DISTINCT_QUOTES)
+    stored = table.read(table.partitions_of(arrivals)).withColumn("seen", F.lit(True))
+    copies = arrivals.withColumn("seen", F.lit(False)).unionByName(stored)
+    table.append(copies.groupBy(*arrivals.columns).agg(F.max("seen").alias("seen")).where(~F.col("seen")))
 
 
 def start_latest_quotes(

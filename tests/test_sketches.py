@@ -65,18 +65,27 @@ def test_a_copy_that_shares_too_few_days_is_no_twin(spark, awkward_dir):
     assert rows_of(run_sql(awkward_dir, statement("exact_twin_pairs"))) == []
 
 
-def test_twins_at_the_limits_and_in_buckets_larger_than_a_tile(spark, tmp_path):
-    chance, rows = np.random.default_rng(4), []
+def history(asset_key: int, first_day: int, returns: np.ndarray) -> list[dict]:
+    prices = np.exp(0.03 * returns.cumsum())
+    return [fact(asset_key, first_day + age, price) for age, price in enumerate(prices.tolist())]
 
-    def add(asset_key, first_day, returns):
-        prices = np.exp(0.03 * returns.cumsum())
-        rows.extend(fact(asset_key, first_day + age, price) for age, price in enumerate(prices.tolist()))
 
+def test_twins_at_the_limits_and_in_buckets_larger_than_a_tile(spark, tmp_path):
+    chance, rows = np.random.default_rng(4), []
     for pair in range(100):
         returns, start = chance.standard_normal(200), int(chance.integers(0, 138))
-        add(2 * pair, 0, returns)
-        add(2 * pair + 1, start, returns[start : start + 62] + 0.29 * chance.standard_normal(62))
+        rows += history(2 * pair, 0, returns)
+        rows += history(2 * pair + 1, start, returns[start : start + 62] + 0.29 * chance.standard_normal(62))
     for copy in range(6):
-        add(1_000 + copy, 0, returns)
+        rows += history(1_000 + copy, 0, returns)
     data_dir = write_tables(tmp_path, snapshot_fact=rows)
     assert_most_twins_are_found(twins.twin_assets(read_input(spark, data_dir, "snapshot_fact"), tile_size=3), data_dir)
+
+
+def test_twins_that_are_a_third_of_the_market(spark, tmp_path):
+    chance, rows = np.random.default_rng(5), []
+    market = chance.standard_normal(100)
+    for key, own in enumerate(chance.standard_normal((90, 100))):
+        rows += history(key, 0, own if key % 3 else market + 0.21 * own)
+    data_dir = write_tables(tmp_path, snapshot_fact=rows)
+    assert_most_twins_are_found(queries.approx_twin_assets(spark, data_dir), data_dir)
