@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemart.functions.evaluation import once
 from quotemart.functions.numbers import median_of_sorted
 from quotemart.operators.panels import left_aligned, map_assets, pack_series
 from quotemart.operators.series import ASSET_DAY, calendar_days, daily_returns, daily_series, history
@@ -104,7 +105,7 @@ def unusual_volumes(fact: DataFrame, days: int = 30, min_days: int = 10, factor:
         daily_series(fact, "volume")
         .withColumn("earlier", F.collect_list(volume).over(calendar_days(-days, -1)))
         .where(F.size("earlier") >= min_days)
-        .withColumn("earlier", F.sort_array("earlier"))
+        .withColumn("earlier", once(F.sort_array("earlier")))
         .select(*ASSET_DAY, volume.alias("volume_24h_usd"), median_of_sorted("earlier").alias("baseline"))
         .withColumn("ratio", F.col("volume_24h_usd") / F.col("baseline"))
         .where(F.col("ratio") > factor)

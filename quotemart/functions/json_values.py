@@ -7,6 +7,8 @@ where a plain schema would turn the number 5 into the text "5" or give up the re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.functions.evaluation import once
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,14 +22,14 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFram
     """Add column ``name``: the text parsed as ``schema``, or null unless it is one whole value of that shape.
 
     At the top level ``from_json`` takes an object for an array and ignores trailing text. It does neither
-    inside an envelope. The one-element ``explode`` keeps later filters from repeating the parse.
+    inside an envelope.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
     parsed = F.from_json(envelope, f"values array<{schema}>, complete boolean, unparsed string", _STRICT)
     result = F.col(name)
     is_whole = result["complete"] & result["unparsed"].isNull() & (F.size(result["values"]) == 1)
     value = F.when(is_whole, F.get(result["values"], 0))
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(name, value)
+    return rows.withColumn(name, once(parsed)).withColumn(name, value)
 
 
 def as_string(value: Column) -> Column:

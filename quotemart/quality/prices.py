@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemart.functions.evaluation import once
 from quotemart.functions.numbers import median_of_sorted
 from quotemart.operators.joins import join_calendar
 from quotemart.operators.series import ASSET_DAY, daily_series, history, number_dates, previous_day
@@ -61,7 +62,7 @@ def outlying_prices(fact: DataFrame, reach: int = 3, min_neighbours: int = 3, fa
         .withColumn("neighbours", F.array(*(neighbour(step) for step in range(-reach, reach + 1) if step)))
         # The median lies between the extremes, so they rule out nearly every day without a sort.
         .where(out_of_line(F.array_min("neighbours"), F.array_max("neighbours")))
-        .withColumn("neighbours", F.sort_array(F.array_compact("neighbours")))
+        .withColumn("neighbours", once(F.sort_array(F.array_compact("neighbours"))))
         .where(F.size("neighbours") >= min_neighbours)
         .withColumn("local_median", median_of_sorted("neighbours"))
         .where(out_of_line(median, median))

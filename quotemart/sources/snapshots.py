@@ -5,10 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quotemart.functions.calendar import is_among
-from quotemart.schemas import DATE, SNAPSHOT, SNAPSHOT_COLUMNS, optional
+from quotemart.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
 
 # Quotes are doubled, and a fixed line end keeps the reader from changing line breaks inside cells.
 _DIALECT = {
@@ -37,15 +35,10 @@ def write_snapshots(quotes: DataFrame, folder: str) -> None:
 
 
 def read_snapshots(spark: SparkSession, folder: str, dates: Collection[date] | None = None) -> DataFrame:
-    """Read all snapshots, or those of the given dates. A wrong header or an unreadable record is an error.
+    """Read all snapshots, or those of the given dates. A missing one, a wrong header or a bad record is an error.
 
     Every value comes back as ``write_snapshots`` got it, except that empty text becomes null.
     """
-    quotes = (
-        spark.read.schema(StructType(SNAPSHOT.fields + optional(date=DATE)))
-        .options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
-        .csv(folder)
-    )
-    if dates is not None:
-        quotes = quotes.where(is_among("date", dates))
-    return quotes.select(*SNAPSHOT_COLUMNS)
+    paths = [folder] if dates is None else [f"{folder}/date={day.isoformat()}" for day in dates]
+    reader = spark.read.schema(SNAPSHOT).options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    return reader.csv(paths).select(*SNAPSHOT_COLUMNS)

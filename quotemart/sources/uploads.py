@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.csv_text import csv_cells, csv_records
+from quotemart.functions.evaluation import once
 from quotemart.functions.text import parse_decimal, parse_integer, parse_iso_date
 from quotemart.operators.joins import join_lookup
 from quotemart.operators.skew import spread
@@ -57,7 +58,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         .withColumn("file_fault", file_fault)
         .select("object_name", "upload_id", "uploaded_at", "file_fault", F.posexplode(texts).alias("number", "text"))
         .where(rejected_file | (F.col("number") > 0))
-        .withColumn("cells", F.when(~rejected_file, csv_cells(F.col("text"))))
+        .withColumn("cells", once(F.when(~rejected_file, csv_cells(F.col("text")))))
     )
     typed = split.withColumns({field.name: _CELL_PARSERS[field.dataType](_cell(field.name)) for field in SNAPSHOT})
     return typed.withColumn("reason", F.coalesce("file_fault", _record_fault())).select(

@@ -49,7 +49,8 @@ class Table:
         """Register the table. Files that an earlier session left at its location become its rows."""
         if self.spark.catalog.tableExists(self.name):
             return
-        has_folder = files.exists(self.spark, self.location)
+        had_folder = files.exists(self.spark, self.location)
+        files.make_folder(self.spark, self.location)
         partition_by = self.spec.partition_by
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition_by})"
         self.spark.sql(
@@ -57,10 +58,8 @@ class Table:
             f"USING parquet {layout if partition_by else ''} LOCATION :location",
             {"location": self.location},
         )
-        if has_folder:
+        if had_folder:
             self._adopt_files()
-        else:
-            files.make_folder(self.spark, self.location)
 
     def add_columns(self, fields: Iterable[StructField]) -> None:
         """Add those of the fields that the table lacks. No file is touched; old rows read them as null."""

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from quotemart.analytics.queries import moving_averages
+from quotemart.analytics.queries import moving_averages, volume_spikes
 from quotemart.reports.queries import star_read, top_n_by_cap
 from quotemart.sources.inputs import read_input
 from quotemart.sources.listings import has_coin, listing_items
-from quotemart.sources.uploads import latest_uploads
+from quotemart.sources.uploads import latest_uploads, parse_uploads
 from tests.support import day, fact, frame, plan_of
 
 
@@ -51,5 +51,11 @@ def test_a_listing_is_parsed_once_whatever_is_filtered_afterwards(spark, sample_
     assert "LessThan(http_status,400)" in plan
 
 
+def test_a_filter_repeats_neither_the_split_of_a_record_nor_the_sort_for_a_median(spark, sample_dir):
+    records = parse_uploads(read_input(spark, sample_dir, "snapshot_files"))
+    assert plan_of(records.where("reason IS NULL")).count("split(text") == 1
+    assert plan_of(volume_spikes(spark, sample_dir)).count("sort_array") == 1
+
+
 def test_choosing_the_latest_uploads_shuffles_no_content(spark, sample_dir):
     assert "hashpartitioning" not in plan_of(latest_uploads(read_input(spark, sample_dir, "snapshot_files")))
