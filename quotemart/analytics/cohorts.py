@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.calendar import month_start, months_apart
 from quotemart.functions.numbers import floor_divide
 from quotemart.operators.ordering import number_rows
-from quotemart.operators.series import daily_series, last_date_with
+from quotemart.operators.series import last_date_with, period_prices
 from quotemart.storage.scratch import materialize
 
 _QUINTILES = 5
@@ -39,9 +39,7 @@ def momentum_groups(fact: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("asset_key").orderBy("month")
     follows_on = months_apart(F.lag("month").over(by_month), "month") == 1
     formed = (
-        daily_series(fact, "price")
-        .groupBy("asset_key", month_start("snapshot_date").alias("month"))
-        .agg(F.max_by("price", "day").alias("close"))
+        period_prices(fact, month_start("snapshot_date").alias("month"))
         .withColumn("past_growth", F.when(follows_on, F.col("close") / F.lag("close").over(by_month)))
         .select(
             "asset_key",

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from quotemart.functions.numbers import is_positive
 
 ASSET_DAY = ("asset_key", "snapshot_date")
+# The measures of a series, and the fact columns that they come from.
+SOURCE_COLUMNS = {"price": "price_usd", "cap": "market_cap_usd", "volume": "volume_24h_usd"}
 
-_SOURCE_COLUMNS = {"price": "price_usd", "cap": "market_cap_usd", "volume": "volume_24h_usd"}
 # A daily log return beyond this is taken for a bad tick.
 _MAX_LOG_RETURN = 1.0
 
@@ -26,7 +27,7 @@ def daily_series(fact: DataFrame, *measures: str) -> DataFrame:
     Each measure is chosen by itself among the finite positive values: the one inserted last, and of those
     the greatest. ``day`` is the date as a number, for windows that count calendar days.
     """
-    sources = [_SOURCE_COLUMNS[measure] for measure in measures]
+    sources = [SOURCE_COLUMNS[measure] for measure in measures]
     has_any = functools.reduce(operator.or_, map(is_positive, sources))
     # Joins further on would add the null checks to some branches only, and so stop them sharing a shuffle.
     usable = fact.where(has_any & F.col("asset_key").isNotNull() & F.col("snapshot_date").isNotNull())
@@ -37,9 +38,22 @@ def daily_series(fact: DataFrame, *measures: str) -> DataFrame:
     return usable.groupBy(*ASSET_DAY).agg(*latest).withColumn("day", F.unix_date("snapshot_date"))
 
 
+def period_prices(fact: DataFrame, period: Column) -> DataFrame:
+    """Per asset and ``period``: the ``open`` and ``close`` of its daily prices.
+
+    They are those of ``daily_series``, but are picked straight from the fact rows, which saves a shuffle.
+    """
+    day = F.unix_date("snapshot_date")
+    ends = [
+        F.max(F.struct(first_by, "insert_ts", "price_usd"))["price_usd"].alias(name)
+        for name, first_by in (("open", -day), ("close", day))
+    ]
+    return fact.where(is_positive("price_usd")).groupBy("asset_key", period).agg(*ends)
+
+
 def last_date_with(fact: DataFrame, measure: str) -> Column:
     """Scalar subquery: the latest date on which any asset has the measure."""
-    return fact.where(is_positive(_SOURCE_COLUMNS[measure])).agg(F.max("snapshot_date")).scalar()
+    return fact.where(is_positive(SOURCE_COLUMNS[measure])).agg(F.max("snapshot_date")).scalar()
 
 
 def history() -> WindowSpec:

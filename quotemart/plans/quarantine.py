@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from quotemart.schemas import BIGINT, DATE, RAW_STAGE, SNAPSHOT_COLUMNS, STRING, optional, required
 from quotemart.sources.listings import has_coin
-from quotemart.storage.table import TableSpec
+from quotemart.storage.table import Table, TableSpec
 from quotemart.storage.warehouse import Warehouse
 
 REJECTED_QUOTES = TableSpec("rejected_quotes", StructType(RAW_STAGE.fields + required(reason=STRING)))
@@ -27,7 +27,7 @@ REJECTED_RECORDS = TableSpec(
 
 def set_aside_quotes(rejected: DataFrame, reason: Column, warehouse: Warehouse) -> None:
     """Store stage rows that a job cannot use, each with its ``reason``."""
-    warehouse.table(REJECTED_QUOTES).append_new(rejected.withColumn("reason", reason), ["row_id", "reason"])
+    _store(rejected.withColumn("reason", reason), warehouse.table(REJECTED_QUOTES), ["row_id", "reason"])
 
 
 def set_aside_null_keys(stage: DataFrame, warehouse: Warehouse, *keys: str) -> None:
@@ -47,10 +47,16 @@ def set_aside_listings(flattened: DataFrame, warehouse: Warehouse) -> None:
         F.when(is_item, "missing_id").otherwise(F.col("outcome")).alias("reason"),
         F.when(is_item, F.to_json(F.struct(*SNAPSHOT_COLUMNS))).otherwise(F.col("body")).alias("raw_text"),
     )
-    warehouse.table(REJECTED_LISTINGS).append_new(rejected.distinct(), ["payload_id", "position"])
+    _store(rejected.distinct(), warehouse.table(REJECTED_LISTINGS), ["payload_id", "position"])
 
 
 def set_aside_records(records: DataFrame, warehouse: Warehouse) -> None:
     """Store the rejected files and records of ``parse_uploads`` with their text."""
     rejected = records.where(F.col("reason").isNotNull())
-    warehouse.table(REJECTED_RECORDS).append_new(rejected, ["upload_id", "record_number"])
+    _store(rejected, warehouse.table(REJECTED_RECORDS), ["upload_id", "record_number"])
+
+
+def _store(rejected: DataFrame, table: Table, key: list[str]) -> None:
+    """Clean input writes nothing, or a stream would leave an empty file for each of its batches."""
+    if not rejected.isEmpty():
+        table.append_new(rejected, key)

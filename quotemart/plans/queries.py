@@ -12,6 +12,7 @@ from quotemart.plans import assets, currencies, daily, dimensions, facts, repair
 from quotemart.plans.backfill import backfill, catch_up
 from quotemart.plans.late_rows import merge_new_rows
 from quotemart.plans.quarantine import REJECTED_RECORDS, set_aside_records
+from quotemart.plans.series_table import store_series_by_asset
 from quotemart.schemas import MEASURES, SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_FACT
 from quotemart.sources.inputs import read_input, read_inputs
 from quotemart.sources.lake import publish_uploads, read_as_uploads
@@ -204,6 +205,12 @@ def asset_category_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.read_category_bridge(warehouse)
 
 
+def asset_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each asset's clean daily price, cap and volume in buckets by asset; the stored rows."""
+    table = f"{Warehouse.sandbox(spark).database}.asset_series"
+    return store_series_by_asset(read_input(spark, data_dir, "snapshot_fact"), table).drop("insert_ts")
+
+
 def _copy_of(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     warehouse = Warehouse.sandbox(spark)
     setup.import_rows({name: read_input(spark, data_dir, name) for name in tables}, warehouse)

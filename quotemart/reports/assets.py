@@ -7,7 +7,7 @@ from quotemart.functions.calendar import CALENDAR_COLUMNS, month_start, week_sta
 from quotemart.operators.joins import join_lookup
 from quotemart.operators.latest import first_per_key, nulls_last
 from quotemart.operators.ordering import top_per_group
-from quotemart.operators.series import daily_series, last_date_with
+from quotemart.operators.series import daily_series, last_date_with, period_prices
 from quotemart.schemas import MEASURES
 
 _ASSET_COLUMNS = ("asset_key", "coin_id", "symbol", "name", "category", "launch_date")
@@ -78,9 +78,8 @@ def weekly_movers(fact: DataFrame, n: int = 10) -> DataFrame:
     """Each week's ``n`` greatest gainers and losers, by the week's last price over its first."""
     growth = F.col("growth")
     moves = (
-        daily_series(fact, "price")
-        .groupBy("asset_key", week_start("snapshot_date").alias("week_start"))
-        .agg((F.max_by("price", "day") / F.min_by("price", "day")).alias("growth"))
+        period_prices(fact, week_start("snapshot_date").alias("week_start"))
+        .withColumn("growth", F.col("close") / F.col("open"))
         .where(growth != 1)
         .withColumn("side", F.when(growth > 1, "gainer").otherwise("loser"))
     )

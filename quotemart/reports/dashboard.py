@@ -75,22 +75,19 @@ def refresh_dashboard(
 def dashboard_panels(fact: DataFrame, asset_dim: DataFrame, date_dim: DataFrame, leaders: int = 10) -> DataFrame:
     """The extract's rows for the fact's dates. Facts whose dimension row is missing still count."""
     labels = asset_labels(asset_dim, "coin_id", "name", "category")
-    days = materialize(daily_series(fact, "price", "cap", "volume"))
-    totals = [F.count("*").alias("assets"), F.sum("cap").alias("total_cap"), F.sum("volume").alias("total_volume")]
+    measures = {"price": "price_usd", "cap": "total_cap", "volume": "total_volume"}
+    series = daily_series(fact, *measures).drop("day").withColumnsRenamed(measures)
+    days = materialize(series).withColumn("assets", F.lit(1))
+    totals = [F.sum(name).alias(name) for name in ("assets", "total_cap", "total_volume")]
 
-    market = days.groupBy("snapshot_date").agg(F.lit("all assets").alias("label"), *totals)
     category = F.coalesce(F.nullif("category", F.lit("")), F.lit(_NO_CATEGORY)).alias("label")
-    categories = days.join(labels, "asset_key", "left").groupBy("snapshot_date", category).agg(*totals)
-    largest = top_per_group(days.dropna(subset=["cap"]), ["snapshot_date"], [F.desc("cap"), "asset_key"], leaders)
-    leading = largest.join(labels, "asset_key", "left").select(
-        "snapshot_date",
-        F.coalesce("name", "coin_id", F.format_string("asset %d", "asset_key")).alias("label"),
-        "position",
-        F.lit(1).alias("assets"),
-        F.col("price").alias("price_usd"),
-        F.col("cap").alias("total_cap"),
-        F.col("volume").alias("total_volume"),
-    )
+    categories = materialize(days.join(labels, "asset_key", "left").groupBy("snapshot_date", category).agg(*totals))
+    market = categories.groupBy("snapshot_date").agg(F.lit("all assets").alias("label"), *totals)
+
+    capped = days.dropna(subset=["total_cap"])
+    largest = top_per_group(capped, ["snapshot_date"], [F.desc("total_cap"), "asset_key"], leaders)
+    best_name = F.coalesce("name", "coin_id", F.format_string("asset %d", "asset_key"))
+    leading = largest.join(labels, "asset_key", "left").withColumn("label", best_name)
 
     panels = {"market": market, "category": categories, "leader": leading}
     union = functools.partial(DataFrame.unionByName, allowMissingColumns=True)

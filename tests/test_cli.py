@@ -1,10 +1,12 @@
 """The command line, from landed listings to a report."""
 
+import shutil
+
 import pytest
 
 from quotemart.cli import main
 from quotemart.plans.facts import facts_by_coin
-from tests.support import asset, day, fact, lookup, payload, rows_of, write_tables
+from tests.support import asset, day, fact, lookup, payload, quote, rows_of, write_tables
 
 ITEMS = [{"id": "a", "current_price": 2, "market_cap": 20}, {"id": "b", "current_price": 3, "market_cap": 10}]
 
@@ -13,7 +15,8 @@ ITEMS = [{"id": "a", "current_price": 2, "market_cap": 20}, {"id": "b", "current
 def landed(tmp_path) -> str:
     return write_tables(
         tmp_path,
-        market_payloads=[payload(1, ITEMS)],
+        market_payloads=[payload(1, ITEMS), payload(1, [{"id": "b", "current_price": 2.5}], vs_currency="eur")],
+        raw_stage=[quote("a", on, float(on)) for on in (2, 3, 4)],
         coin_profiles=[lookup("a", {"categories": ["Games", "Art"]})],
         asset_dim=[asset(1, "a"), asset(2, "a")],
         snapshot_fact=[fact(1, 1, 1.0), fact(2, 1, 2.0)],
@@ -49,3 +52,18 @@ def test_the_check_fails_until_the_warehouse_is_repaired(warehouse, landed, run)
     assert run("setup", "--import-from", landed) == 0
     assert [run(command) for command in ("check", "repair", "check")] == [1, 0, 0]
     assert rows_of(warehouse.fact.read(), "asset_key", "price_usd") == [(1, 2.0)]
+
+
+def test_only_the_named_dates_are_loaded_from_the_stage_and_reach_the_dashboard(warehouse, landed, run, capsys):
+    assert run("setup", "--import-from", landed) == 0
+    assert run("backfill", "--start", "2024-01-04") == run("resume", "--run-dates", "2024-01-02") == 0
+    assert run("refresh-dashboard", "--start", "2024-01-02") == 0
+    assert set(warehouse.fact.partitions_of(warehouse.fact.read())) == {day(1), day(2), day(4)}
+    assert "2 dates refreshed" in capsys.readouterr().out
+
+
+def test_the_stream_loads_the_chosen_currency(warehouse, landed, run, tmp_path_factory):
+    landing = tmp_path_factory.mktemp("landing")
+    shutil.copy(f"{landed}/market_payloads.parquet", landing)
+    assert run("stream", "--payloads", str(landing), "--currency", "eur") == 0
+    assert rows_of(facts_by_coin(warehouse), "coin_id", "price_usd") == [("b", 2.5)]

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from quotemart.analytics import indicators
 from quotemart.analytics.queries import moving_averages, volume_spikes
+from quotemart.plans.series_table import store_series_by_asset
 from quotemart.reports.queries import star_read, top_n_by_cap
 from quotemart.sources.inputs import read_input
 from quotemart.sources.listings import has_coin, listing_items
 from quotemart.sources.uploads import latest_uploads, parse_uploads
-from tests.support import day, fact, frame, plan_of
+from tests.support import assert_same_rows, day, fact, frame, plan_of
 
 
 def test_reading_a_date_opens_only_its_partition(spark, warehouse):
@@ -41,6 +43,14 @@ def test_a_series_reads_few_columns_and_is_reduced_before_an_asset_meets_in_one_
     assert "market_cap" not in plan
 
 
+def test_indicators_shuffle_nothing_on_the_table_that_is_bucketed_by_asset(spark, warehouse, awkward_dir):
+    facts = read_input(spark, awkward_dir, "snapshot_fact")
+    series = store_series_by_asset(facts, f"{warehouse.database}.series", buckets=4)
+    for indicator in (indicators.price_averages, indicators.worst_drawdowns, indicators.trend_indicators):
+        assert "Exchange" not in plan_of(indicator(series))
+        assert_same_rows(indicator(series), indicator(facts).toArrow())
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(top_n_by_cap(spark, sample_dir)))
 
