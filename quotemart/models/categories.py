@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.operators.joins import join_lookup
-from quotemart.operators.ordering import number_all
 from quotemart.operators.panels import calendar_aligned, map_assets, pack_series
 from quotemart.operators.series import daily_returns
+from quotemart.operators.slices import number_all
 from quotemart.sources.profiles import asset_profiles
 from quotemart.storage.scratch import materialize
 

@@ -1,10 +1,10 @@
 """Numbering, ranking and running aggregates inside groups of any size.
 
 A window puts its whole group into one task, which fails for "all coins of a day" or "all quotes of the
-busiest coin". Here the rows are range-partitioned by group and order into slices of about equal size, each
-slice is worked on by itself, and a small table of per-slice totals links the slices of a group.
+busiest coin". So only groups that are small beside a task's share get a plain window here. The others are
+split over many tasks by ``slices``, with the same result.
 
-Group columns must not be null. End the order with a unique column: rows that tie share a slice.
+Group columns must not be null. End the order with a unique column: rows that tie cannot be split.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,51 +12,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemart.operators.joins import join_lookup
 from quotemart.operators.latest import Order
-from quotemart.operators.skew import shuffle_partitions
+from quotemart.operators.skew import hot_keys
+from quotemart.operators.slices import number_in_slices, preceding_in_slices, rank_in_slices
 from quotemart.storage.scratch import materialize
 
-_SLICE, _SEQUENCE, _CARRY = "_slice", "_sequence", "_carry"
-
-
-def number_all(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``position``, counting all rows from 1 without gaps. Only the size of each slice is collected."""
-    sliced = _sorted_slices(rows, [], order)
-    shifts, rows_before = {}, 0
-    for part in sorted(_slice_sizes(sliced, []).collect()):
-        shifts[part[_SLICE]] = rows_before + 1 - part.start
-        rows_before += part.rows
-    shift_of_slice = F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
-    return sliced.select(*rows.columns, (F.col(_SEQUENCE) + shift_of_slice[F.col(_SLICE)]).alias("position"))
-
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``position``, counting each group's rows from 1 without gaps, and ``group_size``."""
-    sliced = _sorted_slices(rows, group, order)
-    slices = Window.partitionBy(*group)
-    rows_before = F.sum("rows").over(slices.orderBy(_SLICE)) - F.col("rows")
-    shifts = _slice_sizes(sliced, group).select(
-        *group, _SLICE, (rows_before + 1 - F.col("start")).alias(_CARRY), F.sum("rows").over(slices).alias("group_size")
-    )
-    position = (F.col(_SEQUENCE) + F.col(_CARRY)).alias("position")
-    # Stored, the shifts have a known size, by which Spark decides whether to broadcast them.
-    return sliced.join(materialize(shifts), [*group, _SLICE]).select(*rows.columns, position, "group_size")
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {"position": F.row_number().over(in_order).cast("bigint"), "group_size": F.count("*").over(whole_group)}
+    return _window_or_slices(materialize(rows), group, numbers, lambda hot: number_in_slices(hot, group, order))
 
 
 def rank_descending(rows: DataFrame, group: Sequence[str], value: str, row_id: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of the group's rows with a greater value; null for a null value."""
-    numbered = number_rows(rows, group, [F.desc(value), row_id])
-    ties = (
-        numbered.where(F.col(value).isNotNull())
-        .groupBy(*group, value)
-        .agg(F.min("position").alias("tied_at"), F.count("*").alias("tied_rows"))
-        .where(F.col("tied_rows") > 1)
-        .drop("tied_rows")
-    )
-    rank = F.when(F.col(value).isNotNull(), F.coalesce("tied_at", "position"))
-    ranked = join_lookup(numbered, materialize(ties), [*group, value], "left")
-    return ranked.select(*rows.columns, rank.alias("rank"))
+    rank = {"rank": F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value))).cast("bigint")}
+    ranked = _window_or_slices(materialize(rows), group, rank, lambda hot: rank_in_slices(hot, group, value, row_id))
+    return ranked.withColumn("rank", F.when(F.col(value).isNotNull(), F.col("rank")))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -74,35 +48,20 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int) -
 
 
 def preceding_sum(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the group's earlier rows, 0 if there are none."""
+    """Add ``name`` to stored rows: the sum of ``value`` over the group's earlier rows, 0 if there are none."""
     return _preceding(rows, group, order, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
 def preceding_max(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add ``name``: the greatest non-null ``value`` of the group's earlier rows."""
+    """Add ``name`` to stored rows: the greatest non-null ``value`` of the group's earlier rows."""
     return _preceding(rows, group, order, value, name, F.max, F.greatest)
 
 
 def preceding_min(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add ``name``: the least non-null ``value`` of the group's earlier rows."""
+    """Add ``name`` to stored rows: the least non-null ``value`` of the group's earlier rows."""
     return _preceding(rows, group, order, value, name, F.min, F.least)
 
 
-def _range_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """The slice bounds come from a sample, so the result must be stored before it is read twice."""
-    return rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-
-
-def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """Stored slices in which ``_SEQUENCE`` goes up by one from row to row."""
-    in_order = _range_slices(rows, group, order).sortWithinPartitions(*group, *order)
-    return materialize(in_order.withColumn(_SEQUENCE, F.monotonically_increasing_id()))
-
-
-def _slice_sizes(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
-    return sliced.groupBy(*group, _SLICE).agg(F.count("*").alias("rows"), F.min(_SEQUENCE).alias("start"))
-
-
 def _preceding(
     rows: DataFrame,
     group: Sequence[str],
@@ -112,20 +71,20 @@ def _preceding(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    sliced = materialize(_range_slices(rows, group, order))
-    earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*group, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first group can have begun in an earlier slice: at most one carry per slice.
-    carries = (
-        sliced.groupBy(*group, _SLICE)
-        .agg(aggregate(value).alias(_CARRY))
-        .withColumn(_CARRY, aggregate(F.col(_CARRY)).over(earlier_slices))
-        .where(F.col(_CARRY).isNotNull())
-    )
-    # Left to the window's own hashing, some tasks would get several slices and others none.
-    return (
-        sliced.repartitionById(shuffle_partitions(rows), _SLICE)
-        .withColumn(name, aggregate(value).over(earlier_rows))
-        .join(F.broadcast(carries), [*group, _SLICE], "left")
-        .select(*rows.columns, combine(F.col(name), F.col(_CARRY)).alias(name))
+    earlier_rows = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    running = {name: combine(aggregate(value).over(earlier_rows), F.lit(None))}
+    return _window_or_slices(
+        rows, group, running, lambda hot: preceding_in_slices(hot, group, order, value, name, aggregate, combine)
     )
+
+
+def _window_or_slices(
+    rows: DataFrame, group: Sequence[str], windows: dict[str, Column], in_slices: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the same columns by ``in_slices`` to hot groups and by ``windows`` to the rest. Rows are read thrice."""
+    group_hash = F.xxhash64(*group)
+    hot = list(hot_keys(rows, group_hash))
+    if not hot:
+        return rows.withColumns(windows)
+    is_hot = group_hash.isin(hot)
+    return rows.where(~is_hot).withColumns(windows).unionByName(in_slices(rows.where(is_hot)))

@@ -17,15 +17,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def hot_keys(rows: DataFrame, key: Column) -> dict[object, int]:
-    """The busiest values of ``key``, each with the number of parts to split its rows into.
+    """The values of ``key`` that would fill over a quarter of a task, each with how many parts to split it into.
 
-    At most four per shuffle partition are returned, so no other value can fill more than a quarter of a task.
+    There are thus fewer than four of them per shuffle partition.
     """
     shares = _SHARES_PER_TASK * shuffle_partitions(rows)
-    counts = rows.select(key.alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
-    busiest = counts.where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_SHARE).orderBy(F.desc("count")).take(shares)
-    total = sum(count for _, count in busiest)
-    return {value: math.ceil(shares * count / total) for value, count in busiest}
+    sample = rows.select(key.alias("key")).sample(SAMPLE_SHARE, seed=0)
+    counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
+    sizable = counts.where(F.col("rows") >= MIN_HOT_ROWS * SAMPLE_SHARE)
+    total, *busiest = sizable.orderBy(F.desc("is_total"), F.desc("rows")).take(shares) or [None]
+    hot = {value.key: value.rows for value in busiest if value.rows * shares > total.rows}
+    hot_rows = sum(hot.values())
+    return {value: math.ceil(shares * count / hot_rows) for value, count in hot.items()}
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from quotemart.functions.text import fold_label
 from quotemart.operators.joins import join_lookup
 from quotemart.operators.latest import QUOTE_ORDER, daily_quotes, last_per_key
-from quotemart.operators.ordering import number_all
+from quotemart.operators.slices import number_all
 from quotemart.plans.dimensions import add_members, greatest_key
 from quotemart.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, optional, required
 from quotemart.sources.profiles import current_profiles

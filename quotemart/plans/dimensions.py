@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from quotemart.concurrency import concurrently
 from quotemart.functions.calendar import CALENDAR_COLUMNS, calendar_attributes
 from quotemart.operators.latest import Order, first_per_key, nulls_last
-from quotemart.operators.ordering import number_all
 from quotemart.operators.series import number_dates
+from quotemart.operators.slices import number_all
 from quotemart.plans.quarantine import set_aside_null_keys
 from quotemart.storage.scratch import materialize
 from quotemart.storage.table import Table

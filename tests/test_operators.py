@@ -12,8 +12,9 @@ from quotemart.concurrency import concurrently
 from quotemart.operators import joins
 from quotemart.operators.as_of import join_earliest_after, join_latest_before
 from quotemart.operators.components import connected_components
-from quotemart.operators.ordering import number_all, number_rows, preceding_sum, rank_descending, top_per_group
+from quotemart.operators.ordering import number_rows, preceding_sum, rank_descending, top_per_group
 from quotemart.operators.skew import hot_keys, spread
+from quotemart.operators.slices import number_all
 from quotemart.sources.inputs import read_input
 from tests.support import plan_of, rows_of
 
@@ -25,7 +26,7 @@ def rows(spark):
     chance = random.Random(3)
     columns = {
         "id": range(600),
-        "key": [chance.choice(["hot"] * 5 + list("abcdefghij")) for _ in range(600)],
+        "key": [chance.choice(["hot"] * 20 + list("abc") * 7 + list("defghijklmnopqrstuv")) for _ in range(600)],
         "value": [chance.choice([None, 5, 5, 5, chance.randint(0, 20)]) for _ in range(600)],
     }
     return spark.createDataFrame(pa.table(columns))
