@@ -15,7 +15,7 @@ _SALT = "_salt"
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join to a table of flat columns, such as a dimension, that grows with the data.
+    """Inner, left, semi or anti join to a table of flat columns, such as a dimension, that grows with the data.
 
     The lookup is measured first. If it is small it is broadcast and the rows are not shuffled. If it is not,
     or the session has broadcasts turned off, the join is salted. Either side may be read twice, so
@@ -28,7 +28,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left shuffle join that spreads each hot key, null too, over tasks in proportion to its rows.
+    """A shuffle join that spreads each hot key, null too, over tasks in proportion to its rows.
 
     Adaptive skew handling does not do this when the lookup is an aggregate on the key. Only the lookup rows
     of hot keys are repeated. The salt includes the row's input partition, so identical rows are spread as

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotemart.operators.latest import Order
 from quotemart.operators.skew import hot_keys
-from quotemart.operators.slices import number_in_slices, preceding_in_slices, rank_in_slices
+from quotemart.operators.slices import add_sums, number_in_slices, preceding_in_slices, rank_in_slices
 from quotemart.storage.scratch import materialize
 
 
@@ -49,7 +49,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int) -
 
 def preceding_sum(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add ``name`` to stored rows: the sum of ``value`` over the group's earlier rows, 0 if there are none."""
-    return _preceding(rows, group, order, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return _preceding(rows, group, order, value, name, F.sum, add_sums)
 
 
 def preceding_max(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:

@@ -31,10 +31,19 @@ def hot_keys(rows: DataFrame, key: Column) -> dict[object, int]:
     return {value: math.ceil(shares * count / hot_rows) for value, count in hot.items()}
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of what the rows' sources hold. It is one number, however many files there are."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores if they come from fewer files than that, ahead of costly work per row.
+    """Deal the rows out to all cores if they are too few to give each a split, ahead of costly work per row.
 
     One row group of a file is read by one task, and can hold many thousands of documents to parse.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    split_bytes = rows.sparkSession._jconf.filesMaxPartitionBytes()
+    return rows if planned_bytes(rows) >= cores * split_bytes else rows.repartition(cores)

@@ -81,6 +81,16 @@ def preceding_in_slices(
     )
 
 
+def running_sum_in_slices(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's earlier rows, 0 if there are none."""
+    return preceding_in_slices(rows, group, order, value, name, F.sum, add_sums)
+
+
+def add_sums(first: Column, second: Column) -> Column:
+    """The total of two sums, either of which is null if it is over no rows."""
+    return F.zeroifnull(first) + F.zeroifnull(second)
+
+
 def _range_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """The slice bounds come from a sample, so the result must be stored before it is read twice."""
     return rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())

@@ -1,9 +1,9 @@
 """Intermediate tables in the folder that ``spark.checkpoint.dir`` names, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +56,10 @@ def scratch_scope() -> Iterator[None]:
         _open_scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``compute`` returns, and remove whatever it stored on the way there."""
+    caller = copy_context()
+    with scratch_scope():
+        return caller.run(materialize, compute())
