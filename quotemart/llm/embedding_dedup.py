@@ -4,7 +4,9 @@ In each pass a vector's key is the concatenated signs of its projections on rand
 tend to agree in a long prefix of it, so in the order of the keys each is compared only with a window of those that
 follow. The pairs whose cosine bears it out, from all passes together, form the components.
 
-A window sees only some of the links in a large component. They are then counted exactly, component by component.
+A component that fills whole windows shows only a part of itself in each, and keeps its neighbours apart. So the
+vectors that come close to it there are compared with all of it and with one another. The links are counted exactly
+afterwards, component by component.
 """
 
 import math
@@ -20,6 +22,7 @@ from quotemart.llm.linking import (
     LINK_SCHEMA,
     compare_in_tiles,
     exemptions,
+    local_roots,
     mark_copies,
     spanning_links,
     with_components,
@@ -59,7 +62,8 @@ def near_duplicate_vectors(
         originals = vectors.where(F.col("id") == F.col("original"))
         largest_space = originals.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 0
         passes = passes_needed(largest_space, min_cosine, window, miss_rate)
-        components = connected_components(_window_links(originals, passes, min_cosine, window, seed), "node", "root")
+        findings = materialize(_window_findings(originals, passes, min_cosine, window, seed))
+        components = _components(findings, originals, min_cosine, window)
         counted = join_lookup(vectors, _link_counts(originals, components, min_cosine), ["original"], "left")
         links = counted.select("id", (F.zeroifnull("links") + F.col("copies") - 1).alias("links"))
         linked = join_lookup(rows.select("id"), materialize(links.where("links > 0")), ["id"], "left")
@@ -90,8 +94,12 @@ def _usable_vectors(rows: DataFrame) -> DataFrame:
     return materialize(mark_copies(materialize(vectors.withColumns(digest)), list(digest)).drop(*digest))
 
 
-def _window_links(vectors: DataFrame, passes: int, min_cosine: float, window: int, seed: int) -> DataFrame:
-    """Links that connect all similar vectors which some pass puts at most ``window`` places apart."""
+def _window_findings(vectors: DataFrame, passes: int, min_cosine: float, window: int, seed: int) -> DataFrame:
+    """Pairs ``(node, root)`` of vectors that some pass puts at most ``window`` places apart.
+
+    Those that are ``linked`` connect all the similar ones. The others are near misses: a vector with its nearest
+    one that is not connected to it in that block, if the angle between them is within twice the allowed one.
+    """
     keys = vectors.select("id", *_SPACE, F.posexplode(_sort_keys(F.col("vector"), passes, seed)).alias("pass", "key"))
     places = number_all(materialize(keys), ["pass", *_SPACE, "key", "id"]).select("id", "pass", "position")
     # The order is cut into blocks, each of which also gets the first window of the next.
@@ -101,11 +109,44 @@ def _window_links(vectors: DataFrame, passes: int, min_cosine: float, window: in
 
     def compare(block: pa.Table) -> pa.Table:
         units, ids, positions = _unit_rows(block["vector"]), block["id"].to_numpy(), block["position"].to_numpy()
-        in_window = np.less.outer(positions, positions) & np.greater_equal.outer(positions + window, positions)
-        rows, columns = np.nonzero(in_window & (units @ units.T >= min_cosine))
-        return spanning_links(ids[rows], ids[columns])
-
-    return placed.groupBy("pass", *_SPACE, "block").applyInArrow(compare, LINK_SCHEMA)
+        cosines = units @ units.T
+        cosines[np.abs(np.subtract.outer(positions, positions)) > window] = -1
+        roots = local_roots(len(ids), *np.nonzero(cosines >= min_cosine))
+        cosines[np.equal.outer(roots, roots)] = -1
+        linked, close = roots != np.arange(len(ids)), cosines.max(axis=1) >= 2 * min_cosine**2 - 1
+        nodes = np.concatenate([ids[linked], ids[close]])
+        partners = ids[np.concatenate([roots[linked], cosines[close].argmax(axis=1)])]
+        return pa.table({"node": nodes, "root": partners, "linked": np.arange(len(nodes)) < linked.sum()})
+
+    return placed.groupBy("pass", *_SPACE, "block").applyInArrow(compare, f"{LINK_SCHEMA}, linked boolean")
+
+
+def _components(findings: DataFrame, vectors: DataFrame, min_cosine: float, window: int) -> DataFrame:
+    """The components of the links found, and of those that the near misses of a crowded component have."""
+    components = connected_components(findings.where("linked"), "node", "root")
+    crowded = materialize(components.groupBy("root").count().where(2 * F.col("count") >= window).select("root"))
+    if crowded.isEmpty():
+        return components
+    hosts = materialize(_membership(join_lookup(components, crowded, ["root"], "left_semi")))
+    missed = join_lookup(findings.where(~F.col("linked")), hosts.withColumnRenamed("id", "root"), ["root"])
+    guests = materialize(missed.select(F.col("node").alias("id"), "group").subtract(hosts))
+    if guests.isEmpty():
+        return components
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        rows, columns = np.nonzero(_similar(left, right, min_cosine))
+        return spanning_links(left["id"].to_numpy()[rows], right["id"].to_numpy()[columns])
+
+    members = hosts.withColumn("is_host", F.lit(True)).union(guests.withColumn("is_host", F.lit(False)))
+    members = members.select("group", "id", F.lit(1).alias("weight"), exemptions(F.col("is_host")))
+    links = compare_in_tiles(members, vectors.select("id", "vector"), _TILE_VECTORS, compare, LINK_SCHEMA)
+    return connected_components(links.union(components), "node", "root")
+
+
+def _membership(components: DataFrame) -> DataFrame:
+    """Every ``id`` in a component, the first one too, with the component as its ``group``."""
+    roots = components.select(F.col("root").alias("node"), "root").distinct()
+    return roots.unionByName(components).toDF("id", "group")
 
 
 def _sort_keys(vector: Column, passes: int, seed: int) -> Column:
@@ -128,20 +169,14 @@ def _link_counts(originals: DataFrame, components: DataFrame, min_cosine: float)
     Vectors within half the greatest angle of their component's first are all linked, and are counted unseen. The
     others are compared with their whole component, which is the one cost that grows faster than a component does.
     """
-    roots = components.select(F.col("root").alias("node"), "root").distinct()
-    membership = components.union(roots).toDF("id", "group")
-    payloads = materialize(originals.select("id", "copies", "vector").join(membership, "id"))
+    payloads = materialize(originals.select("id", "copies", "vector").join(_membership(components), "id"))
     firsts = payloads.where(F.col("id") == F.col("group")).select("group", F.col("vector").alias("first"))
     is_central = F.coalesce(_cosine("vector", "first").between(math.sqrt((1 + min_cosine) / 2) + 1e-9, 2), F.lit(False))
     members = salted_join(payloads, firsts, ["group"]).withColumn("weight", F.lit(1))
     members = materialize(members.select("group", "id", "copies", "weight", exemptions(is_central)))
 
     def count(left: pa.Table, right: pa.Table) -> pa.Table:
-        similar = np.zeros((len(left), len(right)), bool)
-        if similar.size:
-            similar = _unit_rows(left["vector"]) @ _unit_rows(right["vector"]).T >= min_cosine
-        if left is right:
-            similar = np.triu(similar, 1)
+        similar = _similar(left, right, min_cosine)
         links = np.concatenate([similar @ right["copies"].to_numpy(), left["copies"].to_numpy() @ similar])
         return pa.table({"id": np.concatenate([left["id"].to_numpy(), right["id"].to_numpy()]), "links": links})
 
@@ -161,6 +196,14 @@ def _cosine(left: str, right: str) -> Column:
     return F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
 
 
+def _similar(left: pa.Table, right: pa.Table, min_cosine: float) -> np.ndarray:
+    """Which vectors of two tiles are linked. Within one tile, each pair counts once."""
+    if not len(left) or not len(right):
+        return np.zeros((len(left), len(right)), bool)
+    similar = _unit_rows(left["vector"]) @ _unit_rows(right["vector"]).T >= min_cosine
+    return np.triu(similar, 1) if left is right else similar
+
+
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix of doubles, each scaled to length 1."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)

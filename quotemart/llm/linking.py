@@ -84,12 +84,17 @@ def compare_in_tiles(
 def spanning_links(left_ids: np.ndarray, right_ids: np.ndarray) -> pa.Table:
     """At most one link per id that connects the same ids as all the given pairs do."""
     ids, ends = np.unique(np.concatenate([left_ids, right_ids]), return_inverse=True)
-    left, right = ends.reshape(2, -1)
-    roots = np.arange(len(ids))
+    roots = local_roots(len(ids), *ends.reshape(2, -1))
+    linked = roots != np.arange(len(ids))
+    return pa.table({"node": ids[linked], "root": ids[roots[linked]]})
+
+
+def local_roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0, 1, 2, ... of a task, the smallest that the pairs connect it to."""
+    roots = np.arange(nodes)
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    linked = roots != np.arange(len(ids))
-    return pa.table({"node": ids[linked], "root": ids[roots[linked]]})
+    return roots
