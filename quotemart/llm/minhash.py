@@ -139,10 +139,15 @@ def _components(sketches: DataFrame, texts: DataFrame, scheme: MinMaxHash) -> Da
 
     links = _confirmed_links(stars, sets, scheme).union(marked.where(is_copy).select("id", "original"))
     components = connected_components(links, "node", "root")
-    doubtful = _doubtful_members(with_components(entries.where(~is_leader), components), sets, scheme)
-    if doubtful.isEmpty():
+    unsettled = _in_mixed_buckets(with_components(entries.where(~is_leader), components))
+    if unsettled.isEmpty():
         return components
-    return connected_components(_confirmed_links(doubtful, sets, scheme).union(components), "node", "root")
+    doubtful = _with_enough_in_common(unsettled, sets, scheme)
+    if doubtful.where(~F.col("needs_smaller")).isEmpty():
+        return components
+    exempt = exemptions(F.col("component_id") == F.col("group"), F.col("needs_smaller"))
+    further_links = _confirmed_links(doubtful.select("group", "id", "size", exempt), sets, scheme)
+    return connected_components(further_links.union(components), "node", "root")
 
 
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -153,8 +158,8 @@ def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
     return materialize(join_lookup(entries, shared, ["bucket"]))
 
 
-def _doubtful_members(entries: DataFrame, sets: DataFrame, scheme: MinMaxHash) -> DataFrame:
-    """The texts that may yet be similar to another component in one of their buckets.
+def _in_mixed_buckets(entries: DataFrame) -> DataFrame:
+    """The texts in buckets that have several components.
 
     Buckets with the same main component form one ``group``, so that a text is not sent once for each band.
     """
@@ -162,16 +167,20 @@ def _doubtful_members(entries: DataFrame, sets: DataFrame, scheme: MinMaxHash) -
     per_bucket = entries.groupBy("bucket", "component_id").count().groupBy("bucket")
     mixed = per_bucket.agg(main_component.alias("group"), F.count("*").alias("components")).where("components > 1")
     members = join_lookup(entries, materialize(mixed.drop("components")), ["bucket"])
-    members = materialize(members.select("group", "id", "size", "component_id").distinct())
-    if members.isEmpty():
-        return members
+    return materialize(members.select("group", "id", "size", "component_id").distinct())
+
 
-    # A link needs an overlap of at least t / (1 + t) of the two sizes together, and thus at least t of either.
+def _with_enough_in_common(members: DataFrame, sets: DataFrame, scheme: MinMaxHash) -> DataFrame:
+    """The members that share enough shingles with other components to be similar to a text of one.
+
+    At a threshold t, a link needs an overlap of t / (1 + t) of the two sizes together. That is at least t of either
+    size, and at least 2t / (1 + t) of the smaller. A text that shares less than the latter ``needs_smaller`` partners,
+    so two such texts are never linked.
+    """
     size, shared, percent = F.col("size"), F.col("shared"), scheme.min_percent
-    needs_a_smaller_text = (100 + percent) * shared < 2 * percent * size
-    exempt = exemptions(F.col("component_id") == F.col("group"), needs_a_smaller_text)
     counted = members.join(_shared_counts(members.select("id", "component_id").distinct(), sets), "id")
-    return materialize(counted.where(100 * shared >= percent * size).select("group", "id", "size", exempt))
+    possible = counted.where(100 * shared >= percent * size)
+    return materialize(possible.withColumn("needs_smaller", (100 + percent) * shared < 2 * percent * size))
 
 
 def _shared_counts(members: DataFrame, sets: DataFrame) -> DataFrame:
