@@ -4,6 +4,9 @@ Fields are declared as ``variant`` and converted one by one. A mistyped field th
 where a plain schema would turn the number 5 into the text "5" or give up the rest of the document.
 """
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +19,36 @@ _STRICT = {
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _TAG = "'"
+_VALUE_NAME, _CLOSING_NAME = secrets.token_hex(16), secrets.token_hex(16)
 
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add column ``name``: the text parsed as ``schema``, or null unless it is one whole value of that shape.
+    """Add column ``name``: the text parsed as ``schema``, or null unless it is one whole value of that shape."""
+    return rows.withColumn(name, once(_whole_value(text, schema)))
+
 
-    At the top level ``from_json`` takes an object for an array and ignores trailing text. It does neither
-    inside an envelope.
+def with_json_fields(rows: DataFrame, name: str, text: Column, fields: Sequence[str], in_array: bool) -> DataFrame:
+    """``with_json`` for an object, or an array of objects, of which the declared ``fields`` are read as variants.
+
+    A variant cannot hold an object that repeats a name, and one such field would cost the whole text. Text that
+    does not parse is therefore read once more with tags, which gives every nested object as an empty one.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, f"values array<{schema}>, complete boolean, unparsed string", _STRICT)
-    result = F.col(name)
-    is_whole = result["complete"] & result["unparsed"].isNull() & (F.size(result["values"]) == 1)
-    value = F.when(is_whole, F.get(result["values"], 0))
-    return rows.withColumn(name, once(parsed)).withColumn(name, value)
+
+    def schema(field_type: str, tag: str = "") -> str:
+        members = ", ".join(f"`{tag}{field}`: {field_type}" for field in fields)
+        return f"array<struct<{members}>>" if in_array else f"struct<{members}>"
+
+    def named(variants: Column) -> Column:
+        return F.struct(*(variants[place].alias(field) for place, field in enumerate(fields)))
+
+    def untagged(tagged: Column) -> Column:
+        variants = F.transform(F.array(*(tagged[_TAG + field] for field in fields)), _tagged_variant)
+        return F.when(tagged.isNotNull(), F.transform(F.array(variants), named)[0])
+
+    second_reading = _whole_value(tag_strings(text), schema("string", _TAG))
+    objects = F.transform(second_reading if in_array else F.array(second_reading), untagged)
+    value = F.coalesce(_whole_value(text, schema("variant")), objects if in_array else objects[0])
+    return rows.withColumn(name, once(value))
 
 
 def as_string(value: Column) -> Column:
@@ -82,3 +101,27 @@ def tagged_type(tagged: Column) -> Column:
         .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
+
+
+def _whole_value(text: Column, schema: str) -> Column:
+    """At the top level ``from_json`` takes an object for an array and ignores trailing text, but not in an envelope.
+
+    Text that breaks out of it adds a member or cuts off the last one, and cannot guess their names to hide that.
+    """
+    envelope = F.concat(F.lit(f'{{"members":{{"{_VALUE_NAME}":'), text, F.lit(f',"{_CLOSING_NAME}":null}}}}'))
+    parsed = F.from_json(envelope, f"members map<string, {schema}>, unparsed string", _STRICT)
+
+    def content(result: Column) -> Column:
+        is_whole = result["unparsed"].isNull() & (F.map_keys(result["members"]) == F.lit([_VALUE_NAME, _CLOSING_NAME]))
+        return F.when(is_whole, result["members"][_VALUE_NAME])
+
+    return F.transform(F.array(parsed), content)[0]
+
+
+def _tagged_variant(tagged: Column) -> Column:
+    def flat(value: Column) -> Column:
+        other = F.try_parse_json(F.when(F.substring(value, 1, 1).isin("{", "["), "{}").otherwise(value))
+        return F.when(value.startswith(_TAG), untag(value).cast("variant")).otherwise(other)
+
+    entries = F.transform(F.from_json(tagged, "array<string>"), flat)
+    return F.when(tagged.startswith("["), entries.cast("variant")).otherwise(flat(tagged))

@@ -5,8 +5,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.functions.json_values import as_integer, as_number, as_string, with_json
+from quotemart.functions.json_values import as_integer, as_number, as_string, with_json, with_json_fields
+from quotemart.operators.joins import join_lookup
 from quotemart.operators.latest import COIN_DAY, last_per_key
+from quotemart.storage.scratch import materialize
 
 DEFAULT_CURRENCY = "usd"
 FIRST_ERROR_STATUS = 400
@@ -32,19 +34,25 @@ def succeeded() -> Column:
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each response once; a redelivery repeats the whole row."""
-    return payloads.dropDuplicates(["payload_id"])
+    """Each response once; a redelivery repeats the whole row.
+
+    The redeliveries are found from the ids alone, so while they are few no other body is shuffled.
+    """
+    repeated = materialize(payloads.groupBy("payload_id").count().where(F.col("count") > 1).drop("count"))
+    single = join_lookup(payloads, repeated, ["payload_id"], "left_anti")
+    redelivered = join_lookup(payloads, repeated, ["payload_id"], "left_semi")
+    return single.unionByName(redelivered.dropDuplicates(["payload_id"]))
 
 
 def with_items(payloads: DataFrame, body: Column, item_schema: str) -> DataFrame:
     """Add ``items``: the parsed body if the fetch succeeded and the body is an array of objects, else null."""
-    parsed = with_json(payloads, "items", F.when(succeeded(), body), f"array<{item_schema}>")
-    return parsed.withColumn("items", F.when(F.forall("items", F.isnotnull), F.col("items")))
+    return _only_objects(with_json(payloads, "items", F.when(succeeded(), body), f"array<{item_schema}>"))
 
 
 def parse_responses(payloads: DataFrame, fields: Iterable[str] = ("id",)) -> DataFrame:
     """Add the fetch's ``outcome``, and its ``items`` with the declared ``fields``; all others are skipped."""
-    declared = ", ".join(f"`{field}`: variant" for field in dict.fromkeys(fields))
+    body = F.when(succeeded(), F.col("body"))
+    parsed = with_json_fields(payloads, "items", body, list(dict.fromkeys(fields)), in_array=True)
     outcome = (
         F.when(F.col("http_status").isNull(), "timeout")
         .when(~succeeded(), "http_error")
@@ -52,7 +60,7 @@ def parse_responses(payloads: DataFrame, fields: Iterable[str] = ("id",)) -> Dat
         .when(F.size("items") == 0, "empty")
         .otherwise("good")
     )
-    return with_items(payloads, F.col("body"), f"struct<{declared}>").withColumn("outcome", outcome)
+    return _only_objects(parsed).withColumn("outcome", outcome)
 
 
 def flatten_listings(payloads: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
@@ -96,3 +104,7 @@ def has_coin() -> Column:
 def latest_items(items: DataFrame, columns: Sequence[str], key: Sequence[str] = COIN_DAY) -> DataFrame:
     """Per coin and date, or per ``key``, the ``columns`` of the item that was fetched last."""
     return last_per_key(items.where(has_coin()), key, ITEM_ORDER, columns)
+
+
+def _only_objects(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("items", F.when(F.forall("items", F.isnotnull), F.col("items")))

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.functions.json_values import as_string, as_strings, is_absent, with_json
+from quotemart.functions.json_values import as_string, as_strings, is_absent, with_json_fields
 from quotemart.functions.text import parse_iso_date
+from quotemart.operators.joins import salted_join
 from quotemart.operators.latest import last_per_key
 from quotemart.operators.skew import spread
 from quotemart.sources.listings import succeeded
 
-_PROFILE_SCHEMA = "struct<categories: variant, genesis_date: variant>"
+_PROFILE_FIELDS = ("categories", "genesis_date")
 
 
 def parse_profiles(responses: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def parse_profiles(responses: DataFrame) -> DataFrame:
     field is no list. ``main_category`` is its first entry. ``categories_valid`` is false if the field holds
     anything but a list of strings. ``launch_date`` is null unless a real date is given.
     """
-    parsed = with_json(spread(responses.where(succeeded())), "profile", F.col("body"), _PROFILE_SCHEMA)
+    answers = spread(responses.where(succeeded()))
+    parsed = with_json_fields(answers, "profile", F.col("body"), _PROFILE_FIELDS, in_array=False)
     listed = F.col("profile.categories")
     only_strings = F.coalesce(F.forall("categories", F.isnotnull), F.lit(False))
     return (
@@ -47,4 +49,4 @@ def current_profiles(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
 def asset_profiles(asset_dim: DataFrame, responses: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``current_profiles`` by asset key. A key that was issued to several coins takes the smallest id."""
     coins = asset_dim.groupBy("asset_key").agg(F.min("coin_id").alias("coin_id"))
-    return coins.join(current_profiles(responses, columns), "coin_id").select("asset_key", *columns)
+    return salted_join(coins, current_profiles(responses, columns), ["coin_id"]).select("asset_key", *columns)
