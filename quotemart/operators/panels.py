@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,25 +34,37 @@ def map_assets(packed: DataFrame, compute: Callable[[pd.DataFrame], pd.DataFrame
     return packed.mapInPandas(lambda batches: map(compute, _chunks(batches)), schema)
 
 
-def gram_matrix(packed: DataFrame, width: int, rows_of: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
-    """``X.T @ X``, where ``rows_of`` gives each asset's row of ``width`` values in ``X``, and NaN counts as 0.
+def sum_over_assets(packed: DataFrame, term: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
+    """The total of the matrices that ``term`` gives for some assets at a time, as the ``sums`` of each ``row``.
 
     Each task sums up its own assets, and the tasks' sums are added row by row across the cluster.
     """
 
-    def partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partial = np.zeros((width, width))
-        for assets in _chunks(batches):
-            rows = np.nan_to_num(rows_of(assets))
-            partial += rows.T @ rows
-        if partial.any():
-            yield pd.DataFrame({"row": np.arange(width), "products": list(partial)})
-
-    partials = packed.mapInPandas(partial_gram, "row bigint, products array<double>")
-    gram = np.zeros((width, width))
-    for row, products in partials.groupBy("row").agg(Summarizer.sum(array_to_vector(F.col("products")))).collect():
-        gram[row] = products.toArray()
-    return gram
+    def partial_sum(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        partial = sum(map(term, _chunks(batches)))
+        if np.ndim(partial):
+            yield pd.DataFrame({"row": np.arange(len(partial)), "terms": list(partial)})
+
+    partials = packed.mapInPandas(partial_sum, "row int, terms array<double>")
+    return partials.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("terms")))).alias("sums"))
+
+
+def summed_matrix(packed: DataFrame, shape: tuple[int, int], term: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """``sum_over_assets`` as a local matrix of that shape."""
+    total = np.zeros(shape)
+    for row, sums in sum_over_assets(packed, term).collect():
+        total[row] = sums
+    return total
+
+
+def gram_matrix(packed: DataFrame, width: int, rows_of: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """``X.T @ X``, where ``rows_of`` gives each asset's row of ``width`` values in ``X``, and NaN counts as 0."""
+
+    def products(assets: pd.DataFrame) -> np.ndarray:
+        rows = np.nan_to_num(rows_of(assets))
+        return rows.T @ rows
+
+    return summed_matrix(packed, (width, width), products)
 
 
 def left_aligned(assets: pd.DataFrame) -> np.ndarray:

@@ -1,21 +1,20 @@
 """Finding the assets that move almost identically, without comparing all pairs.
 
 Two assets may share only a short part of their histories, so each history is cut into overlapping windows,
-and each window is hashed by its direction. Assets that meet in a bucket are screened with a few bit
-operations, and only those that pass have their correlation computed, exactly. The hash grows with the number
+and each window is hashed by its direction. Assets that meet in a bucket are screened by their correlation within
+that window, and only those that pass have it computed over their whole histories. The hash grows with the number
 of assets, so buckets stay small; one that does not is cut into tiles, and no member of it is left out.
 """
 
 import functools
-import operator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.operators.joins import join_lookup
-from quotemart.operators.panels import calendar_aligned, calendar_of, gram_matrix, map_assets, pack_series
+from quotemart.operators.panels import calendar_aligned, calendar_of, map_assets, pack_series, summed_matrix
 from quotemart.operators.series import daily_returns
 from quotemart.sketches.hashing import draw_axes, hash_codes
 from quotemart.storage.scratch import materialize
@@ -30,13 +29,14 @@ _WINDOW_COSINE, _WINDOW_MISS_RATE = 0.84, 0.15
 # Movements that many assets share are damped before hashing, but to no less than this part of their size.
 # Twins that make no other movement then still have about that cosine.
 _MIN_DAMPING = 0.5
-# The screen looks at this many 64-day words around the window. A move is clear beyond this many standard
-# deviations, and twins make clear moves in opposite directions on well under this share of days.
-_SCREEN_WORDS, _CLEAR_MOVE, _OPPOSITE_SHARE = 3, 0.3, 0.05
+# Twins correlate far better than this on the common dates of nearly every window.
+_SCREEN_CORRELATION = 0.8
+# A window with fewer returns than this is redundant if the next or previous one holds them all, and more.
+_SLIVER_DAYS = 8
 
 _BUCKET = ["window", "band", "code"]
-_MOVES = [f"{direction}_{word}" for direction in ("up", "down") for word in range(_SCREEN_WORDS)]
-_SIGNATURE_SCHEMA = ", ".join(f"{name} bigint" for name in ("asset_key", *_BUCKET, "first_day", "last_day", *_MOVES))
+_DETAILS = {"asset_key": "bigint", "first_day": "bigint", "last_day": "bigint", "scores": "binary"}
+_SIGNATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(_BUCKET, "bigint") | _DETAILS).items())
 _PAIR_SCHEMA = "asset_key_a bigint, asset_key_b bigint, shared_days bigint, correlation double"
 
 
@@ -48,10 +48,9 @@ def twin_assets(fact: DataFrame, tile_size: int = 2_000, seed: int = 0) -> DataF
     eligible = (F.size("values") >= MIN_SHARED_DAYS) & (F.array_min("values") < F.array_max("values"))
     assets = materialize(pack_series(daily_returns(fact), "log_return").where(eligible))
     calendar = calendar_of(assets)
-    gram = gram_matrix(assets, len(calendar), functools.partial(_standard_scores, calendar=calendar))
     axes = draw_axes(_WINDOW_DAYS, assets.count(), _WINDOW_COSINE, _WINDOW_MISS_RATE, seed)
 
-    sign = functools.partial(_signatures, calendar=calendar, dampers=_dampers(gram), axes=axes)
+    sign = functools.partial(_signatures, calendar=calendar, dampers=_dampers(assets, calendar), axes=axes)
     pairs = materialize(_screened_pairs(materialize(map_assets(assets, sign, _SIGNATURE_SCHEMA)), tile_size))
     for side in ("a", "b"):
         pairs = pairs.join(assets.toDF(*(f"{name}_{side}" for name in assets.columns)), f"asset_key_{side}")
@@ -59,19 +58,36 @@ def twin_assets(fact: DataFrame, tile_size: int = 2_000, seed: int = 0) -> DataF
     return measured.where((F.col("shared_days") >= MIN_SHARED_DAYS) & (F.col("correlation") >= MIN_CORRELATION))
 
 
-def _standard_scores(assets: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
-    returns = calendar_aligned(assets, calendar)
-    return (returns - np.nanmean(returns, axis=1, keepdims=True)) / np.nanstd(returns, axis=1, keepdims=True)
+def _standard_scores(returns: np.ndarray) -> np.ndarray:
+    """Each row less its mean and scaled to length 1. Missing values stay NaN, and a constant row becomes all NaN."""
+    # Measured from one of its own values, a constant row is exactly zero.
+    offsets = returns - np.fmin.reduce(returns, axis=-1, keepdims=True)
+    with np.errstate(invalid="ignore"):
+        offsets -= np.nansum(offsets, axis=-1, keepdims=True) / np.isfinite(offsets).sum(axis=-1, keepdims=True)
+        return offsets / np.sqrt(np.nansum(offsets**2, axis=-1, keepdims=True))
+
 
+def _correlation(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row: the number of common dates, and the correlation over them, which is 0 if a side is constant."""
+    shared = np.isfinite(first) & np.isfinite(second)
+    scores = _standard_scores(np.where(shared, [first, second], np.nan))
+    return shared.sum(axis=1), np.nansum(scores[0] * scores[1], axis=1)
 
-def _dampers(gram: np.ndarray) -> dict[int, np.ndarray]:
+
+def _dampers(assets: DataFrame, calendar: np.ndarray) -> dict[int, np.ndarray]:
     """By each window's start: a matrix that shrinks its common movements, lest a whole category share a bucket."""
-    last_start = len(gram) - _WINDOW_DAYS
+    last_start = len(calendar) - _WINDOW_DAYS
+    starts = [min(start, last_start) for start in range(0, last_start + _WINDOW_STEP, _WINDOW_STEP)]
+
+    def window_products(chunk: pd.DataFrame) -> np.ndarray:
+        returns = calendar_aligned(chunk, calendar)
+        windows = (np.nan_to_num(_standard_scores(returns[:, start : start + _WINDOW_DAYS])) for start in starts)
+        return np.stack([(window.T @ window).ravel() for window in windows])
+
     dampers = {}
-    for start in (min(start, last_start) for start in range(0, last_start + _WINDOW_STEP, _WINDOW_STEP)):
-        days = slice(start, start + _WINDOW_DAYS)
-        strengths, movements = np.linalg.eigh(gram[days, days])
-        damping = np.clip(strengths / strengths.mean(), 1, _MIN_DAMPING**-2) ** -0.5
+    for start, gram in zip(starts, summed_matrix(assets, (len(starts), _WINDOW_DAYS**2), window_products), strict=True):
+        strengths, movements = np.linalg.eigh(gram.reshape(_WINDOW_DAYS, -1))
+        damping = np.clip(strengths / (strengths.mean() or 1), 1, _MIN_DAMPING**-2) ** -0.5
         dampers[start] = movements * damping @ movements.T
     return dampers
 
@@ -79,40 +95,30 @@ def _dampers(gram: np.ndarray) -> dict[int, np.ndarray]:
 def _signatures(
     assets: pd.DataFrame, calendar: np.ndarray, dampers: dict[int, np.ndarray], axes: np.ndarray
 ) -> pd.DataFrame:
-    """One row per asset, well-filled window and band, with the hash code and the bit sets for the screen."""
-    scores = _standard_scores(assets, calendar)
-    screen_days = 64 * _SCREEN_WORDS
-    padded = np.pad(scores, ((0,), ((screen_days - _WINDOW_DAYS) // 2,)))
-    filled = {start: np.isfinite(scores[:, start : start + _WINDOW_DAYS]).sum(axis=1) for start in dampers}
-    fullest = np.max(list(filled.values()), axis=0)
+    """One row per asset, window and band, with the hash code and the window's ``scores`` for the screen."""
+    returns = calendar_aligned(assets, calendar)
     spans = assets[["asset_key"]].assign(first_day=assets["days"].str[0], last_day=assets["days"].str[-1])
 
+    def filled(start: int, end: int) -> np.ndarray:
+        return np.isfinite(returns[:, start:end]).sum(axis=1)
+
     def of_window(start: int) -> pd.DataFrame:
-        window = scores[:, start : start + _WINDOW_DAYS]
-        # Frozen prices say nothing about twins, and would all fall into one bucket.
-        moving = np.fmin.reduce(window, axis=1) < np.fmax.reduce(window, axis=1)
-        present = moving & (3 * filled[start] >= fullest)
-        codes = hash_codes(np.nan_to_num(window[present]) @ dampers[start], axes)
-        nearby = padded[present, start : start + screen_days]
-        moves = np.packbits(np.hstack([nearby > _CLEAR_MOVE, nearby < -_CLEAR_MOVE]), axis=1).view(np.int64)
-        members = spans[present].assign(window=start, **dict(zip(_MOVES, moves.T, strict=True)))
+        scores, own = _standard_scores(returns[:, start : start + _WINDOW_DAYS]), filled(start, start + _WINDOW_DAYS)
+        # Frozen prices have no direction. The first days of all assets listed together would have too few.
+        present = np.isfinite(scores).any(axis=1)
+        for other in (other for other in dampers if 0 < abs(other - start) <= _WINDOW_STEP):
+            contained = filled(max(start, other), min(start, other) + _WINDOW_DAYS) == own
+            present &= ~(contained & (own < np.minimum(filled(other, other + _WINDOW_DAYS), _SLIVER_DAYS)))
+        codes = hash_codes(np.nan_to_num(scores[present]) @ dampers[start], axes)
+        packed = np.array([row.tobytes() for row in scores[present].astype(np.float16)], object)
         member, band = np.indices(codes.shape).reshape(2, -1)
-        return members.iloc[member].assign(band=band, code=codes.ravel())
+        return spans[present].assign(window=start, scores=packed).iloc[member].assign(band=band, code=codes.ravel())
 
     return pd.concat(map(of_window, dampers), ignore_index=True)
 
 
 def _correlations(pairs: pd.DataFrame, calendar: np.ndarray) -> pd.DataFrame:
-    """Each pair's correlation over its common dates; null if either side is constant on them."""
-    returns = np.stack([calendar_aligned(pairs, calendar, suffix) for suffix in ("_a", "_b")])
-    shared = np.isfinite(returns).all(axis=0)
-    shared_days = shared.sum(axis=1)
-    # Measured from one of its own values, a constant side is exactly zero and so has no correlation.
-    origins = np.take_along_axis(returns, shared.argmax(axis=1)[None, :, None], axis=2)
-    offsets = np.where(shared, returns - origins, 0)
-    with np.errstate(invalid="ignore"):
-        a, b = np.where(shared, offsets - (offsets.sum(axis=2) / shared_days)[..., None], 0)
-        correlation = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+    shared_days, correlation = _correlation(*(calendar_aligned(pairs, calendar, suffix) for suffix in ("_a", "_b")))
     return pairs[["asset_key_a", "asset_key_b"]].assign(shared_days=shared_days, correlation=correlation)
 
 
@@ -126,21 +132,21 @@ def _screened_pairs(signatures: DataFrame, tile_size: int) -> DataFrame:
     )
 
     def side(suffix: str, own: str, other: str) -> DataFrame:
-        details = {name: f"{name}_{suffix}" for name in ("asset_key", "first_day", "last_day", *_MOVES)}
+        details = {name: f"{name}_{suffix}" for name in _DETAILS}
         return tiled.withColumnsRenamed({**details, "own": own, "other": other}).drop("blocks")
 
-    def days_with(move_a: str, move_b: str) -> Column:
-        words = (F.col(f"{move_a}_{word}_a").bitwiseAND(F.col(f"{move_b}_{word}_b")) for word in range(_SCREEN_WORDS))
-        return functools.reduce(operator.add, map(F.bit_count, words))
+    @F.pandas_udf("boolean")
+    def alike_in_window(scores_a: pd.Series, scores_b: pd.Series) -> pd.Series:
+        sides = (np.frombuffer(b"".join(scores), np.float16).astype(np.float32) for scores in (scores_a, scores_b))
+        _, correlation = _correlation(*(scores.reshape(-1, _WINDOW_DAYS) for scores in sides))
+        return pd.Series(correlation >= _SCREEN_CORRELATION)
 
-    alike = days_with("up", "up") + days_with("down", "down")
-    opposite = days_with("up", "down") + days_with("down", "up")
     overlap = F.least("last_day_a", "last_day_b") - F.greatest("first_day_a", "first_day_b") + 1
     return (
         side("a", "row", "column")
         .join(side("b", "column", "row").hint("merge"), [*_BUCKET, "row", "column"])
         .where((F.col("asset_key_a") < F.col("asset_key_b")) & (overlap >= MIN_SHARED_DAYS))
-        .where((opposite < alike) & (opposite <= 1 + _OPPOSITE_SHARE * alike))
+        .where(alike_in_window("scores_a", "scores_b"))
         .select("asset_key_a", "asset_key_b")
         .distinct()
     )

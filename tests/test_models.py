@@ -141,6 +141,19 @@ def test_pumps_are_told_from_a_bad_tick_and_a_lasting_rise(spark):
     assert rows_of(episodes, "rank", "asset_key", "peak_date") == [(1, 3, day(50)), (2, 8, day(90))]
 
 
+def test_a_one_day_spike_is_a_pump_on_heavy_volume_and_a_bad_tick_without(spark):
+    chance = np.random.default_rng(6)
+    prices = np.exp(chance.normal(0, 0.02, (30, 120)).cumsum(axis=1))
+    volumes = chance.lognormal(0, 0.2, prices.shape)
+    for key, height, surge in ((3, 3, 30), (4, 6, 30), (5, 6, 1), (6, 10, math.nan)):
+        prices[key, 50] *= height
+        volumes[key, 50] *= surge
+    prices[7, 49:52] *= [1.3, 2, 1.3]
+    volumes[7, 49:52] *= [8, math.nan, 8]
+    episodes = manipulation.pump_episodes(facts_of(spark, prices, volumes))
+    assert rows_of(episodes, "rank", "asset_key") == [(1, 4), (2, 3), (3, 7)]
+
+
 def test_regimes_follow_a_planted_storm(spark):
     chance = np.random.default_rng(3)
     stormy = (np.arange(150) >= 60) & (np.arange(150) < 100)

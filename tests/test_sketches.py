@@ -89,3 +89,25 @@ def test_twins_that_are_a_third_of_the_market(spark, tmp_path):
         rows += history(key, 0, own if key % 3 else market + 0.21 * own)
     data_dir = write_tables(tmp_path, snapshot_fact=rows)
     assert_most_twins_are_found(queries.approx_twin_assets(spark, data_dir), data_dir)
+
+
+@pytest.mark.parametrize("other_assets", [0, 1500])
+def test_twins_in_calm_spells_in_sparse_stretches_and_by_one_jump(spark, other_assets):
+    chance, rows = np.random.default_rng(6), []
+    for pair in range(40):
+        calming = chance.standard_normal(400) * np.where(np.arange(400) < 300, 2.7, 0.1)
+        rows += history(pair, 0, calming) + history(100 + pair, 300, calming[300:])
+
+        steady = chance.standard_normal(400)
+        for key, first_day in ((200 + pair, 0), (300 + pair, 60)):
+            priced = [row for on, row in enumerate(history(key, 0, steady)) if on < 60 or on % 5 < 2]
+            rows += priced[first_day:]
+
+        jump = 30 * (np.arange(400) == chance.integers(1, 400))
+        for key in (400 + pair, 500 + pair):
+            rows += history(key, 0, jump + 0.3 * chance.standard_normal(400))
+    for key in range(other_assets):
+        rows += history(1_000 + key, int(chance.integers(330)), chance.standard_normal(70))
+    found = set(rows_of(twins.twin_assets(frame(spark, "snapshot_fact", rows)), "asset_key_a", "asset_key_b"))
+    recalls = [np.mean([(key, key + 100) in found for key in range(first, first + 40)]) for first in (0, 200, 400)]
+    assert min(recalls) >= 0.9
