@@ -1,10 +1,14 @@
 """A daily quote table that is kept current by merging in whatever has newly reached the stage."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemart.functions.calendar import month_start, utc_date
+from quotemart.functions.calendar import is_among, month_start, utc_date
 from quotemart.operators.latest import COIN_DAY, QUOTE_ORDER, keyed_quotes
 from quotemart.schemas import BIGINT, DATE, MEASURE_FIELDS, MEASURES, STRING, TIMESTAMP, required
 from quotemart.storage.table import Table, TableSpec
@@ -22,6 +26,15 @@ DAILY_QUOTES = TableSpec(
 MERGE_PROGRESS = TableSpec("daily_quotes_progress", StructType(required(merged_through=TIMESTAMP, insert_ts=TIMESTAMP)))
 
 
+class Increment(NamedTuple):
+    """Stage ``rows`` that were loaded together, their snapshot ``dates``, and the time and UTC day of the last load."""
+
+    rows: DataFrame
+    dates: list[date | None]
+    loaded_through: Column
+    last_day: date
+
+
 def merge_new_rows(stage: DataFrame, warehouse: Warehouse) -> Table:
     """Merge the stage rows loaded since the last call, one UTC month of ``loaded_at`` at a time.
 
@@ -35,17 +48,25 @@ def merge_new_rows(stage: DataFrame, warehouse: Warehouse) -> Table:
     if reached is not None:
         pending = pending.where(loaded_at >= F.timestamp_micros(F.lit(reached)))
 
-    months = pending.groupBy(month_start(utc_date(loaded_at))).agg(
+    for increment in monthly_increments(pending):
+        quotes.overwrite(merge_increment(quotes.read(increment.dates), increment.rows))
+        progress.append(warehouse.spark.range(1).select(increment.loaded_through.alias("merged_through")))
+    return quotes
+
+
+def monthly_increments(stage: DataFrame) -> Iterator[Increment]:
+    """The rows of each UTC month of ``loaded_at``, oldest first. Each reads only the partitions of its own dates."""
+    loaded_at = F.col("loaded_at")
+    months = stage.groupBy(month_start(utc_date(loaded_at))).agg(
         F.unix_micros(F.min(loaded_at)).alias("first"),
         F.unix_micros(F.max(loaded_at)).alias("last"),
-        F.collect_set("snapshot_date").alias("dates"),
+        utc_date(F.max(loaded_at)).alias("last_day"),
+        F.collect_set(F.struct("snapshot_date"))["snapshot_date"].alias("dates"),
     )
     for month in sorted(months.collect()):
         first, last = F.timestamp_micros(F.lit(month.first)), F.timestamp_micros(F.lit(month.last))
-        with quotes.rewriting(month.dates) as stored:
-            quotes.overwrite(merge_increment(stored, pending.where(loaded_at.between(first, last))))
-        progress.append(warehouse.spark.range(1).select(last.alias("merged_through")))
-    return quotes
+        rows = stage.where(is_among("snapshot_date", month.dates) & loaded_at.between(first, last))
+        yield Increment(rows, month.dates, last, month.last_day)
 
 
 def merge_increment(stored: DataFrame, increment: DataFrame) -> DataFrame:

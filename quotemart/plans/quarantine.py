@@ -5,29 +5,33 @@ import operator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from quotemart.functions.calendar import month_start, utc_date
 from quotemart.schemas import BIGINT, DATE, RAW_STAGE, SNAPSHOT_COLUMNS, STRING, optional, required
 from quotemart.sources.listings import has_coin
 from quotemart.storage.table import Table, TableSpec
 from quotemart.storage.warehouse import Warehouse
 
-REJECTED_QUOTES = TableSpec("rejected_quotes", StructType(RAW_STAGE.fields + required(reason=STRING)))
-REJECTED_LISTINGS = TableSpec(
-    "rejected_listings",
-    StructType(
-        required(payload_id=BIGINT, position=BIGINT, snapshot_date=DATE, reason=STRING) + optional(raw_text=STRING)
-    ),
+
+def _by_month(name: str, fields: list[StructField]) -> TableSpec:
+    """Rejects are few, so they are partitioned by month. A load looks only at its own for those stored before."""
+    return TableSpec(name, StructType(fields + required(reason=STRING, month=DATE)), partition_by="month")
+
+
+REJECTED_QUOTES = _by_month("rejected_quotes", RAW_STAGE.fields)
+REJECTED_LISTINGS = _by_month(
+    "rejected_listings", required(payload_id=BIGINT, position=BIGINT, snapshot_date=DATE) + optional(raw_text=STRING)
 )
-REJECTED_RECORDS = TableSpec(
-    "rejected_records",
-    StructType(required(object_name=STRING, upload_id=BIGINT, record_number=BIGINT, reason=STRING, raw_text=STRING)),
+REJECTED_RECORDS = _by_month(
+    "rejected_records", required(object_name=STRING, upload_id=BIGINT, record_number=BIGINT, raw_text=STRING)
 )
 
 
 def set_aside_quotes(rejected: DataFrame, reason: Column, warehouse: Warehouse) -> None:
     """Store stage rows that a job cannot use, each with its ``reason``."""
-    _store(rejected.withColumn("reason", reason), warehouse.table(REJECTED_QUOTES), ["row_id", "reason"])
+    table = warehouse.table(REJECTED_QUOTES)
+    _store(rejected.withColumn("reason", reason), utc_date("fetched_at"), table, ["row_id", "reason"])
 
 
 def set_aside_null_keys(stage: DataFrame, warehouse: Warehouse, *keys: str) -> None:
@@ -47,16 +51,16 @@ def set_aside_listings(flattened: DataFrame, warehouse: Warehouse) -> None:
         F.when(is_item, "missing_id").otherwise(F.col("outcome")).alias("reason"),
         F.when(is_item, F.to_json(F.struct(*SNAPSHOT_COLUMNS))).otherwise(F.col("body")).alias("raw_text"),
     )
-    _store(rejected.distinct(), warehouse.table(REJECTED_LISTINGS), ["payload_id", "position"])
+    _store(rejected.distinct(), F.col("snapshot_date"), warehouse.table(REJECTED_LISTINGS), ["payload_id", "position"])
 
 
 def set_aside_records(records: DataFrame, warehouse: Warehouse) -> None:
     """Store the rejected files and records of ``parse_uploads`` with their text."""
     rejected = records.where(F.col("reason").isNotNull())
-    _store(rejected, warehouse.table(REJECTED_RECORDS), ["upload_id", "record_number"])
+    _store(rejected, utc_date("uploaded_at"), warehouse.table(REJECTED_RECORDS), ["upload_id", "record_number"])
 
 
-def _store(rejected: DataFrame, table: Table, key: list[str]) -> None:
+def _store(rejected: DataFrame, day: Column, table: Table, key: list[str]) -> None:
     """Clean input writes nothing, or a stream would leave an empty file for each of its batches."""
     if not rejected.isEmpty():
-        table.append_new(rejected, key)
+        table.append_new(rejected.withColumn("month", month_start(day)), key)

@@ -1,6 +1,6 @@
 """Undoing the damage of appending re-runs and overlapping runs.
 
-Every change is made under ``Table.rewriting``, so a repair that stops halfway loses no date.
+Only damaged dates are rewritten, and each is switched in whole, so a repair that stops halfway loses nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -39,9 +39,9 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     fact = warehouse.fact
     counts = fact.read().groupBy(*ASSET_DAY).agg(F.count("*").alias("copies"))
     multiplied = materialize(counts.where(F.col("copies") > 1))
-    with fact.rewriting(fact.partitions_of(multiplied)) as damaged:
-        columns = [name for name in damaged.columns if name not in ASSET_DAY]
-        fact.overwrite(last_per_key(damaged, ASSET_DAY, [*_SURVIVOR_ORDER, F.bitwise_not("date_key")], columns))
+    damaged = fact.read(fact.partitions_of(multiplied))
+    columns = [name for name in damaged.columns if name not in ASSET_DAY]
+    fact.overwrite(last_per_key(damaged, ASSET_DAY, [*_SURVIVOR_ORDER, F.bitwise_not("date_key")], columns))
     return multiplied
 
 
@@ -62,8 +62,11 @@ def merge_asset_keys(warehouse: Warehouse) -> None:
         retired = materialize(moves.where(F.col("asset_key") != F.col("surviving_key")).drop("coin_id"))
         warehouse.table(RETIRED_KEYS).append_new(retired, ["asset_key", "surviving_key"])
 
-        with fact.rewriting() as stored:
-            moved = join_lookup(stored, retired, ["asset_key"], "left")
+        # Identical rows are found by their hashes. A chance collision only rewrites a sound date.
+        hashes = fact.read().groupBy("snapshot_date", F.xxhash64(*fact.read().columns)).count()
+        outdated = join_lookup(fact.read(), retired, ["asset_key"], "left_semi").select("snapshot_date")
+        if dates := fact.partitions_of(outdated.union(hashes.where(F.col("count") > 1).select("snapshot_date"))):
+            moved = join_lookup(fact.read(dates), retired, ["asset_key"], "left")
             moved = moved.withColumn("asset_key", F.coalesce("surviving_key", "asset_key")).drop("surviving_key")
             fact.overwrite(moved.distinct())
         with assets.rewriting():
@@ -82,6 +85,6 @@ def repair_date_keys(warehouse: Warehouse) -> DataFrame:
     right_keys = date_keys(warehouse)
     wrong = join_calendar(used, right_keys).where(F.col("used_key") != F.col("date_key"))
     repaired = materialize(wrong.groupBy("snapshot_date").agg(F.sum("count").alias("repaired_rows")))
-    with fact.rewriting(fact.partitions_of(repaired)) as damaged:
-        fact.overwrite(join_calendar(damaged.drop("date_key"), right_keys), shuffle=False)
+    damaged = fact.read(fact.partitions_of(repaired))
+    fact.overwrite(join_calendar(damaged.drop("date_key"), right_keys), shuffle=False)
     return repaired

@@ -1,5 +1,6 @@
 """The few file operations that Spark has no DataFrame call for, on any file system the cluster can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.listStatus(resolved))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that fit a shell pattern."""
+    file_system, resolved = _resolve(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(resolved) or [])
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, and any above it that are missing."""
     file_system, resolved = _resolve(spark, path)

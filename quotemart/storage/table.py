@@ -1,6 +1,7 @@
 """A Parquet table in Spark's catalog, with the ways of writing that make a job safe to run again."""
 
 import json
+import posixpath
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quotemart.functions.calendar import is_among
 from quotemart.operators.joins import without
@@ -18,16 +19,30 @@ from quotemart.storage import files
 _LOAD_TIME_COLUMNS = ("insert_ts", "loaded_at")
 # Markers in the backup that a rewrite works from: it is complete; a later run has put its rows back.
 _COMPLETE, _RESTORED = "_COMPLETE", "_RESTORED"
+# The marker of a folder in which Spark has all the new partitions of an overwrite ready to move in.
+_STAGED = ".spark-staging-*/_SUCCESS"
+_KEY_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and layout. Partitions are dates; files are sorted so that readers can skip."""
+    """A table's name, columns and layout. Partitions are dates; files are sorted so that readers can skip.
+
+    ``split_by`` divides the table, or each date, into ``buckets`` partitions by the hash of a key, so that changing
+    a few keys rewrites only theirs. ``bucket_by`` is Spark's bucketing, which saves readers a shuffle on that key.
+    """
 
     name: str
     schema: StructType
     partition_by: str | None = None
     sort_by: str | None = None
+    split_by: str | None = None
+    bucket_by: str | None = None
+    buckets: int = 1
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [name for name in (self.partition_by, self.split_by and _KEY_BUCKET) if name]
 
 
 class Table:
@@ -51,11 +66,15 @@ class Table:
             return
         had_folder = files.exists(self.spark, self.location)
         files.make_folder(self.spark, self.location)
-        partition_by = self.spec.partition_by
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition_by})"
+        spec, layout = self.spec, ""
+        if spec.partition_columns:
+            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(spec.partition_columns)})"
+        if spec.bucket_by:
+            layout += f" CLUSTERED BY ({spec.bucket_by}) INTO {spec.buckets} BUCKETS"
+        fields = [*spec.schema, StructField(_KEY_BUCKET, IntegerType())] if spec.split_by else spec.schema
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_definitions(self.spec.schema)}) "
-            f"USING parquet {layout if partition_by else ''} LOCATION :location",
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_definitions(fields)}) "
+            f"USING parquet {layout} LOCATION :location",
             {"location": self.location},
         )
         if had_folder:
@@ -79,24 +98,38 @@ class Table:
             return None
         return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
 
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that overwriting a partitioned table by these rows would replace."""
+        partition = F.to_json(F.struct(*self.spec.partition_columns))
+        touched = self._conform(rows).select(partition, *self.spec.partition_columns).distinct().collect()
+        dates = {row[self.spec.partition_by] for row in touched} if self.spec.partition_by else None
+        return self.read(dates).where(partition.isin([row[0] for row in touched]))
+
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
         self._laid_out(rows).write.insertInto(self.name)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. Equal keys must belong in the same partition."""
-        self.append(without(rows, self.read(self.partitions_of(rows)), key))
+        """Add the rows whose key, which has no nulls, is not stored yet. Equal keys must share their partition."""
+        self.append(rows.join(self.read(self.partitions_of(rows)), list(key), "left_anti"))
 
     def overwrite(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Replace each partition that has any of the rows, or the whole table if it has no partitions.
 
-        Old files go before the new ones are in place, so use ``rewriting`` unless a later run can compute
-        the rows again. Rows that already lie together by partition need no ``shuffle``.
+        New partitions are written in full before they are switched in, so the rows may come from the old ones.
+        Without partitions the old files go first: use ``rewriting`` unless a later run can compute the rows again.
+        Rows that already lie together by partition need no ``shuffle``.
         """
-        if self.spec.partition_by and not self._overwrites_by_partition():
+        if self.spec.partition_columns and not self._overwrites_by_partition():
             raise RuntimeError(f"overwriting {self.name} needs spark.sql.sources.partitionOverwriteMode=dynamic")
         self._laid_out(rows, shuffle).write.insertInto(self.name, overwrite=True)
 
+    def replace_partitions(self, partitions: Collection, rows: DataFrame) -> None:
+        """Replace the partitions by the rows, and empty those of them that get no row."""
+        emptied = set(partitions) - set(self.partitions_of(rows))
+        self.overwrite(rows)
+        self.clear_partitions(emptied)
+
     def clear_partitions(self, partitions: Iterable) -> None:
         """Empty the partitions, which replacing them by no rows would not do."""
         column = self.spec.partition_by
@@ -134,9 +167,17 @@ class Table:
             self._is_rewriting = False
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows, dropping stored ones with the same key. Other partitions are left alone."""
-        with self.rewriting(self.partitions_of(rows)) as stored:
-            self.overwrite(without(stored, rows, key).unionByName(self._conform(rows)))
+        """Add rows to a partitioned table, dropping stored ones with the same key. Other partitions stay untouched."""
+        self.overwrite(without(self.beside(rows), rows, key).unionByName(self._conform(rows)))
+
+    def finish_overwrite(self) -> None:
+        """Complete an overwrite whose application died while it was switching the new partitions in."""
+        for marker in files.matching(self.spark, self.location, _STAGED):
+            staged = posixpath.dirname(marker)
+            if not files.exists(self.spark, f"{staged}/{_RESTORED}"):
+                self.spark.catalog.recoverPartitions(self.name)
+                self.overwrite(self._read_backup(staged))
+                files.touch(self.spark, f"{staged}/{_RESTORED}")
 
     def restore(self) -> None:
         """Undo a rewrite that was cut short. Its backup stays behind, marked as restored."""
@@ -153,13 +194,15 @@ class Table:
 
     def _adopt_files(self) -> None:
         """Tell a catalog that has forgotten the table about its partitions and any columns added to it."""
-        if self.spec.partition_by:
+        if self.spec.partition_columns:
             self.spark.catalog.recoverPartitions(self.name)
         if not self.read().isEmpty():
             self.add_columns(self.spark.read.parquet(self.location, mergeSchema=True).schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the stored columns in stored order, since ``insertInto`` goes by position."""
+        if self.spec.split_by:
+            rows = rows.withColumn(_KEY_BUCKET, F.pmod(F.xxhash64(self.spec.split_by), self.spec.buckets))
         given = set(rows.columns)
         required = {field.name for field in self.spec.schema if not field.nullable}
 
@@ -174,9 +217,11 @@ class Table:
 
     def _laid_out(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
         """The rows as evenly sized files: rebalancing splits a large partition and packs small ones together."""
-        partition = [self.spec.partition_by] if self.spec.partition_by else []
+        partition = self.spec.partition_columns
         rows = self._conform(rows)
-        if shuffle:
+        if self.spec.bucket_by:
+            rows = rows.repartition(self.spec.buckets, self.spec.bucket_by)
+        elif shuffle:
             rows = rows.hint("rebalance", *partition)
         return rows.sortWithinPartitions(*partition, self.spec.sort_by) if self.spec.sort_by else rows
 

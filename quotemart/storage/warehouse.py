@@ -44,10 +44,11 @@ class Warehouse:
         return cls(spark, f"quotemart_{uuid.uuid4().hex}", fresh_folder(spark, "sandbox"))
 
     def table(self, spec: TableSpec) -> Table:
-        """The table, ready for a job: created if absent, and with any interrupted rewrite undone."""
+        """The table, ready for a job: created if absent, and with any interrupted write finished or undone."""
         if spec.name not in self._tables:
             table = Table(self.spark, self.database, self.location, spec)
             table.create_if_absent()
+            table.finish_overwrite()
             self._tables[spec.name] = table
         self._tables[spec.name].restore()
         return self._tables[spec.name]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemart.concurrency import concurrently
+from quotemart.functions.calendar import is_among
 from quotemart.operators.latest import last_per_key
 from quotemart.operators.series import ASSET_DAY
 from quotemart.plans.dimensions import add_assets_and_dates
@@ -13,6 +14,7 @@ from quotemart.plans.quarantine import set_aside_listings
 from quotemart.plans.staging import load_uploads, stage_for_uploads
 from quotemart.schemas import BIGINT, MEASURES, TIMESTAMP, optional
 from quotemart.sources.listings import DEFAULT_CURRENCY, ITEM_ORDER, flatten_listings, has_coin, latest_items
+from quotemart.storage.scratch import materialize
 from quotemart.storage.warehouse import Warehouse
 from quotemart.streaming.batches import AVAILABLE_NOW, Trigger, start_sink
 
@@ -30,7 +32,11 @@ def start_star_load(
 
 
 def merge_listings(flattened: DataFrame, warehouse: Warehouse) -> None:
-    """Merge one batch of ``flatten_listings`` into the star. A date keeps the coins of its earlier pages."""
+    """Merge one batch of ``flatten_listings`` into the star. A date keeps the coins of its earlier pages.
+
+    Pages of further coins are appended, and those that bring nothing newer write nothing. A date is rewritten
+    only if one of its facts is displaced.
+    """
     fact = warehouse.fact
     items = flattened.where(has_coin())
     dates, *_ = concurrently(
@@ -39,13 +45,18 @@ def merge_listings(flattened: DataFrame, warehouse: Warehouse) -> None:
         lambda: add_assets_and_dates(items, warehouse),
         lambda: set_aside_listings(flattened, warehouse),
     )
-    quotes = latest_items(items, [*MEASURES, *ITEM_ORDER])
-    arriving = with_surrogate_keys(quotes, warehouse).withColumn("insert_ts", F.current_timestamp())
-    # Of two copies of one item the stored one stays, with its insert time.
-    order = [*ITEM_ORDER, -F.unix_micros("insert_ts")]
-    with fact.rewriting(dates) as stored:
-        columns = [name for name in stored.columns if name not in ASSET_DAY]
-        fact.overwrite(last_per_key(stored.unionByName(arriving, allowMissingColumns=True), ASSET_DAY, order, columns))
+    columns = ["date_key", *MEASURES, *ITEM_ORDER]
+    keyed = with_surrogate_keys(latest_items(items, [*MEASURES, *ITEM_ORDER]), warehouse)
+    item, stored_item = F.struct(*ITEM_ORDER), F.col("stored_item")
+    stored_items = fact.read(dates).groupBy(*ASSET_DAY).agg(F.max(item).alias("stored_item"))
+    compared = last_per_key(keyed, ASSET_DAY, ITEM_ORDER, columns).join(stored_items, list(ASSET_DAY), "left")
+    newer = materialize(compared.where(stored_item.isNull() | (item > stored_item)))
+
+    displaced = dict(newer.groupBy("snapshot_date").agg(F.count(stored_item)).collect())
+    if extended := [day for day, rows in displaced.items() if not rows]:
+        fact.append(newer.where(is_among("snapshot_date", extended)))
+    if revised := [day for day, rows in displaced.items() if rows]:
+        fact.upsert(newer.where(is_among("snapshot_date", revised)), ASSET_DAY)
 
 
 def start_stage_load(

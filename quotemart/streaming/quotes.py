@@ -19,6 +19,11 @@ from quotemart.storage.table import TableSpec
 from quotemart.storage.warehouse import Warehouse
 from quotemart.streaming.batches import AVAILABLE_NOW, Trigger, start_sink
 
+# A batch rewrites only the buckets of its own coins.
+_COIN_BUCKETS, _COIN_BUCKETS_PER_DAY = 32, 4
+# A watermark starts in 1970 and drops what is older, so it runs on a clock that is ahead by whole hours.
+_WATERMARK_LEAD = timedelta(days=1_000_000) // timedelta(microseconds=1)
+
 DISTINCT_QUOTES = TableSpec(
     "distinct_quotes",
     StructType(SNAPSHOT.fields + required(fetched_at=TIMESTAMP)),
@@ -33,6 +38,8 @@ LATEST_QUOTES = TableSpec(
         + required(price_usd=DOUBLE, high_price=DOUBLE, low_price=DOUBLE, quotes=BIGINT)
     ),
     sort_by="coin_id",
+    split_by="coin_id",
+    buckets=_COIN_BUCKETS,
 )
 HOURLY_CANDLES = TableSpec(
     "hourly_candles",
@@ -43,6 +50,8 @@ HOURLY_CANDLES = TableSpec(
     ),
     partition_by="fetch_date",
     sort_by="coin_id",
+    split_by="coin_id",
+    buckets=_COIN_BUCKETS_PER_DAY,
 )
 PRICE_ALERTS = TableSpec(
     "price_alerts",
@@ -55,6 +64,8 @@ PRICE_ALERTS = TableSpec(
 LAST_ACCEPTED = TableSpec(
     "last_accepted_quotes",
     StructType(required(coin_id=STRING, fetched_at=TIMESTAMP, loaded_at=TIMESTAMP, row_id=BIGINT, price_usd=DOUBLE)),
+    split_by="coin_id",
+    buckets=_COIN_BUCKETS,
 )
 
 
@@ -114,14 +125,16 @@ def start_hourly_candles(
     candles = (
         _priced(quotes)
         .where(fault.isNull())
-        .withWatermark("fetched_at", f"{max_delay.total_seconds()} seconds")
-        .groupBy("coin_id", F.window("fetched_at", "1 hour"))
+        .withColumn("clock", F.timestamp_micros(F.unix_micros("fetched_at") + _WATERMARK_LEAD))
+        .withWatermark("clock", f"{max_delay.total_seconds()} seconds")
+        .groupBy("coin_id", F.window("clock", "1 hour"))
         .agg(
             F.min(quote)["price_usd"].alias("open_price"),
             F.max(quote)["price_usd"].alias("close_price"),
             *_range_and_count(),
         )
-        .withColumns({"hour_start": F.col("window.start"), "fetch_date": utc_date("window.start")})
+        .withColumn("hour_start", F.timestamp_micros(F.unix_micros("window.start") - _WATERMARK_LEAD))
+        .withColumn("fetch_date", utc_date("hour_start"))
         .drop("window")
     )
     mistimed = _priced(quotes).where(fault.isNotNull())
@@ -159,20 +172,20 @@ def raise_alerts(arrivals: DataFrame, warehouse: Warehouse, low: float, high: fl
     """
     accepted = warehouse.table(LAST_ACCEPTED)
     newness = ["fetched_at", -F.unix_micros("loaded_at"), F.bitwise_not("row_id")]
-    with accepted.rewriting() as stored:
-        timeline = stored.unionByName(arrivals.withColumn("in_batch", F.lit(True)), allowMissingColumns=True)
-        arrival = [F.asc_nulls_first("in_batch"), "loaded_at", "row_id"]
-        alerts = (
-            preceding_max(timeline, ["coin_id"], arrival, F.struct(*newness, "price_usd"), "last")
-            .where(F.col("fetched_at") > F.col("last.fetched_at"))
-            .withColumn("previous_price", F.col("last.price_usd"))
-            .withColumn("ratio", F.col("price_usd") / F.col("previous_price"))
-            .where(~F.col("ratio").between(low, high))
-            .withColumn("fetch_month", month_start(utc_date("fetched_at")))
-        )
-        warehouse.table(PRICE_ALERTS).append_new(materialize(alerts.drop("last")), ["row_id"])
-        columns = [name for name in stored.columns if name != "coin_id"]
-        accepted.overwrite(last_per_key(timeline, ["coin_id"], newness, columns))
+    stored = accepted.beside(arrivals).select(*arrivals.columns)
+    timeline = stored.unionByName(arrivals.withColumn("in_batch", F.lit(True)), allowMissingColumns=True)
+    arrival = [F.asc_nulls_first("in_batch"), "loaded_at", "row_id"]
+    alerts = (
+        preceding_max(timeline, ["coin_id"], arrival, F.struct(*newness, "price_usd"), "last")
+        .where(F.col("fetched_at") > F.col("last.fetched_at"))
+        .withColumn("previous_price", F.col("last.price_usd"))
+        .withColumn("ratio", F.col("price_usd") / F.col("previous_price"))
+        .where(~F.col("ratio").between(low, high))
+        .withColumn("fetch_month", month_start(utc_date("fetched_at")))
+    )
+    warehouse.table(PRICE_ALERTS).append_new(materialize(alerts.drop("last")), ["row_id"])
+    columns = [name for name in stored.columns if name != "coin_id"]
+    accepted.overwrite(last_per_key(timeline, ["coin_id"], newness, columns))
 
 
 def _priced(quotes: DataFrame) -> DataFrame:

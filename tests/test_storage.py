@@ -84,6 +84,17 @@ def test_a_rewrite_that_dies_is_undone_once_by_the_next_run(spark, warehouse, fa
     assert rows_of(Warehouse(spark, warehouse.database).fact.read(), "price_usd") == [(1.0,), (3.0,)]
 
 
+def test_an_overwrite_that_dies_while_switching_partitions_is_finished_once(spark, warehouse, facts):
+    staged = frame(spark, "snapshot_fact", [fact(1, 2, 5.0), fact(1, 3, 6.0)])
+    staged.write.partitionBy("snapshot_date").parquet(f"{facts.location}/.spark-staging-interrupted")
+    facts.clear_partitions([day(2)])
+    reopened = Warehouse(spark, warehouse.database)
+    assert rows_of(reopened.fact.read(), "price_usd") == [(1.0,), (5.0,), (6.0,)]
+
+    reopened.fact.overwrite(frame(spark, "snapshot_fact", [fact(1, 2, 3.0)]))
+    assert rows_of(Warehouse(spark, warehouse.database).fact.read(), "price_usd") == [(1.0,), (3.0,), (6.0,)]
+
+
 def test_tables_come_back_from_their_folder_with_added_columns(spark, warehouse, facts):
     facts.add_columns(optional(supply=DOUBLE))
     facts.append(frame(spark, "snapshot_fact", [fact(1, 3, 3.0)]).withColumn("supply", F.lit(21.0)))

@@ -1,6 +1,7 @@
 """The streams give the same tables whatever the arrival order, and when a batch is handled twice."""
 
 import random
+from datetime import UTC, datetime
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from quotemart.plans.quarantine import REJECTED_QUOTES
 from quotemart.schemas import MEASURES, SNAPSHOT_COLUMNS
 from quotemart.sources.inputs import INPUT_SCHEMAS
 from quotemart.storage.files import OwnedFolder
+from quotemart.storage.table import Table
 from quotemart.streaming import loads, queries, quotes, retries
 from quotemart.streaming.batches import await_all
 from tests.support import arrow_table, assert_same_rows, frame, moment, payload, quote, read_rows, rows_of, run_sql
@@ -83,6 +85,39 @@ def test_a_stream_that_stops_between_its_write_and_its_commit_counts_no_quote_tw
     assert rows_of(latest, "coin_id", "price_usd", "high_price", "quotes") == [("a", 5.0, 9.0, 2), ("b", 1.0, 1.0, 1)]
 
 
+@pytest.mark.parametrize(
+    ("start", "spec"),
+    [
+        (quotes.start_latest_quotes, quotes.LATEST_QUOTES),
+        (quotes.start_hourly_candles, quotes.HOURLY_CANDLES),
+        (quotes.start_price_alerts, quotes.LAST_ACCEPTED),
+    ],
+)
+def test_a_batch_of_one_coin_rewrites_one_bucket_and_backs_nothing_up(warehouse, deliver, start, spec):
+    deliver(start, "raw_stage", [quote(f"coin-{number}", 1) for number in range(20)])
+    before = set(warehouse.table(spec).read().inputFiles())
+    with patch.object(Table, "rewriting", side_effect=AssertionError):
+        deliver(start, "raw_stage", [quote("coin-0", 1, 2.0, fetched_at=moment(1, minutes=61))])
+    stored = warehouse.table(spec).read()
+    assert len(before - set(stored.inputFiles())) == 1 < len(before)
+    assert stored.count() == 20
+
+
+def test_a_late_page_is_appended_and_a_repeated_one_writes_nothing(warehouse, deliver):
+    pages, files = [payload(1, [{"id": coin}]) for coin in "ab"], []
+    for page in (*pages, pages[0]):
+        deliver(loads.start_star_load, "market_payloads", [page])
+        files.append(set(warehouse.fact.read().inputFiles()))
+    assert files[0] < files[1] == files[2]
+
+
+def test_quotes_from_before_1970_get_their_candles(warehouse, deliver):
+    hours = [datetime(year, 1, 1, tzinfo=UTC) for year in (1950, 1969, 1970)]
+    for hour in hours:
+        deliver(quotes.start_hourly_candles, "raw_stage", [quote("a", 1, fetched_at=hour)])
+    assert rows_of(warehouse.table(quotes.HOURLY_CANDLES).read(), "hour_start") == [(hour,) for hour in hours]
+
+
 def test_a_quote_that_is_just_in_time_joins_its_candle_and_later_ones_are_set_aside(warehouse, deliver):
     def fetched(price, at, loaded_at):
         return quote("a", 1, price, fetched_at=at, loaded_at=loaded_at)
