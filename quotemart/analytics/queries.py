@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemart.analytics import cohorts, comovement, fx, identity, indexes, indicators
+from quotemart.analytics import attribution, cohorts, comovement, fx, identity, indexes, indicators, risk
 from quotemart.sources.inputs import read_input, read_inputs
 
 
@@ -99,3 +99,13 @@ def implied_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def dollar_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's daily quote in dollars, converted from another currency where no dollar quote was landed."""
     return fx.quotes_in_dollars(read_input(spark, data_dir, "market_payloads"))
+
+
+def market_cap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's change in total market cap, split into exits, price moves, supply changes and entries."""
+    return attribution.cap_bridge(read_input(spark, data_dir, "snapshot_fact"))
+
+
+def market_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's 95% value at risk and expected shortfall of the whole market, beside the loss that followed."""
+    return risk.value_at_risk(read_input(spark, data_dir, "snapshot_fact"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemart.quality import backlog, landing, prices, stage, star
+from quotemart.quality import backlog, landing, prices, restatements, stage, star
 from quotemart.sources.inputs import read_input, read_inputs
 
 
@@ -85,3 +85,8 @@ def hop_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quoted coins whose profile is missing or outdated."""
     return backlog.lookups_due(*read_inputs(spark, data_dir, "raw_stage", "coin_profiles"))
+
+
+def fact_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's total market cap as it stood after every load of that day."""
+    return restatements.cap_revisions(read_input(spark, data_dir, "snapshot_fact"))
