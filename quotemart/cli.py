@@ -3,19 +3,21 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart import schemas
+from quotemart.analytics import indicators
 from quotemart.catalog import all_queries
-from quotemart.plans import assets, backfill, daily, dimensions, facts, repair, resume, setup, staging
+from quotemart.plans import archive, assets, backfill, daily, dimensions, facts, repair, resume, setup, staging, tasks
+from quotemart.plans.series_table import DEFAULT_BUCKETS, refresh_series
 from quotemart.quality.star import null_counts, repeated_keys
 from quotemart.reports.dashboard import refresh_dashboard
 from quotemart.session import cluster_session, local_session
+from quotemart.sources.exports import DEFAULT_DESTINATION, publish_files, read_files
 from quotemart.sources.inputs import read_input
-from quotemart.sources.lake import publish_uploads, read_as_uploads
 from quotemart.sources.listings import DEFAULT_CURRENCY
 from quotemart.storage.warehouse import Warehouse
 from quotemart.streaming.batches import AVAILABLE_NOW, await_all
@@ -30,20 +32,44 @@ _OPTIONS = {
     "import-from": {"help": "a folder with existing stage, dimension and fact tables"},
     "payloads": {"required": True, "help": "the landed listing responses, as Parquet"},
     "profiles": {"required": True, "help": "the landed per-coin responses, as Parquet"},
-    "files": {"required": True, "help": "a CSV file, or a folder or pattern of them"},
+    "files": {"required": True, "help": "a CSV file or a folder; a file is known by its path below that folder"},
+    "pattern": {"default": "*", "help": "take only the files whose path below the folder fits this shell pattern"},
+    "destination": {
+        "default": DEFAULT_DESTINATION,
+        "help": "the object name for one file, or a prefix that ends in a slash (default: %(default)s)",
+    },
     "lake": {"required": True, "help": "the folder to store the files in"},
     "raw-folder": {"required": True, "help": "the folder of daily CSV snapshots"},
     "table": {"default": "raw_stage", "help": "the staging table (default: %(default)s)"},
     "currency": {"default": DEFAULT_CURRENCY, "help": "the listings' fiat currency (default: %(default)s)"},
     "top": {"type": int, "help": "keep only so many coins a day, the largest by market cap"},
     "run-dates": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "as YYYY-MM-DD"},
+    "dates": {"type": date.fromisoformat, "nargs": "+", "help": "only these run dates, as YYYY-MM-DD"},
+    "run-date": {"type": date.fromisoformat, "required": True, "help": "as YYYY-MM-DD"},
+    "keep-days": {"type": int, "default": 3, "help": "the earlier days that stay in the stage (default: %(default)s)"},
+    "retries": {"type": int, "default": 1, "help": "how often to try a failed step again (default: %(default)s)"},
+    "retry-delay": {
+        "type": lambda seconds: timedelta(seconds=float(seconds)),
+        "default": tasks.DEFAULT_RETRY_DELAY,
+        "help": "the seconds to wait before that (default: %(default)s)",
+    },
+    "buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "the series table's buckets (default: %(default)s)"},
     "start": {"type": date.fromisoformat, "help": "the first date, as YYYY-MM-DD"},
     "end": {"type": date.fromisoformat, "help": "the last date, as YYYY-MM-DD"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
-    "full": {"action": "store_true", "help": "extract unchanged dates too, as after a change to a dimension"},
+    "full": {"action": "store_true", "help": "extract unchanged dates too"},
     "data": {"required": True, "help": "a folder of input tables, or a warehouse's folder"},
     "out": {"help": "a new folder for the result as Parquet; without it the first rows are shown"},
 }
+_INDICATORS = {
+    "filled-prices": indicators.filled_prices,
+    "returns": indicators.returns_over,
+    "averages": indicators.price_averages,
+    "volatility": indicators.annualised_volatility,
+    "drawdowns": indicators.worst_drawdowns,
+    "volume-spikes": indicators.unusual_volumes,
+    "trend": indicators.trend_indicators,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -66,21 +92,25 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", **_OPTIONS[option])
         return added
 
-    warehouse = ("database", "location")
+    warehouse, retrying = ("database", "location"), ("retries", "retry-delay")
     add("setup", _set_up, *warehouse, "import-from")
     add("daily", _run_daily, *warehouse, "payloads", "raw-folder", "run-dates", "currency", "top")
-    add("fetch", _fetch, "payloads", "raw-folder", "currency", "top").set_defaults(top=daily.DEFAULT_TOP_N)
-    add("publish", _publish, "files", "lake")
-    add("load-stage", _load_stage, *warehouse, "files", "table")
+    add("daily-tasks", _run_tasks, *warehouse, "payloads", "lake", "run-dates", "currency", "top", *retrying)
+    add("fetch", _fetch, "payloads", "raw-folder", "dates", "currency", "top").set_defaults(top=daily.DEFAULT_TOP_N)
+    add("publish", _publish, "files", "pattern", "dates", "lake", "destination")
+    add("load-stage", _load_stage, *warehouse, "files", "pattern", "dates", "table")
+    add("archive", _archive, *warehouse, "run-date", "keep-days")
     add("upsert-assets", _upsert_assets, *warehouse)
     add("upsert-dates", _upsert_dates, *warehouse)
     add("load-facts", _load_facts, *warehouse, "run-dates")
     add("backfill", _backfill, *warehouse, "start", "end")
-    add("resume", _resume, *warehouse, "run-dates")
+    add("resume", _resume, *warehouse, "run-dates", *retrying)
     add("enrich", _enrich, *warehouse, "profiles")
     add("check", _check, *warehouse)
     add("repair", _repair, *warehouse)
     add("refresh-dashboard", _refresh_dashboard, *warehouse, "start", "full")
+    add("refresh-series", _refresh_series, *warehouse, "buckets", "start")
+    add("indicator", _indicator, *warehouse, "buckets", "start", "out").add_argument("name", choices=_INDICATORS)
     add("stream", _stream, *warehouse, "payloads", "currency", "every")
     add("query", _query, "data", "out").add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     return parser
@@ -106,24 +136,40 @@ def _run_daily(spark: SparkSession, options: argparse.Namespace) -> bool:
     return bool(run.failed_dates)
 
 
+def _run_tasks(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Take the run dates through the lake to the fact, retrying failed tasks and skipping finished ones."""
+    payloads = spark.read.schema(schemas.MARKET_PAYLOADS).parquet(options.payloads)
+    job = tasks.DailyJob(payloads, _open(spark, options), options.lake, options.currency, options.top)
+    failed_dates = tasks.run_with_retries(job, options.run_dates, options.retries, options.retry_delay)
+    print(f"{len(set(options.run_dates)) - len(failed_dates)} dates loaded, {len(failed_dates)} failed")
+    return bool(failed_dates)
+
+
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write each landed day's largest coins, by default ten, as a CSV snapshot."""
+    """Write the largest coins of each landed day, by default ten, as CSV files named by their date."""
     payloads = spark.read.schema(schemas.MARKET_PAYLOADS).parquet(options.payloads)
-    print(f"{daily.fetch_snapshots(payloads, options.raw_folder, options.top, options.currency)} rows written")
+    written = daily.fetch_snapshots(payloads, options.raw_folder, options.top, options.currency, options.dates)
+    print(f"{sum(written.values())} rows written")
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store files in the raw lake under their file names, replacing older versions."""
-    uploads = read_as_uploads(spark, options.files).withColumn("object_name", F.substring_index("object_name", "/", -1))
-    print(f"{publish_uploads(uploads, options.lake).count()} objects stored")
+    """Store files in the raw lake, replacing older versions and retiring a day's surplus shards."""
+    stored = publish_files(spark, options.files, options.lake, options.destination, options.pattern, options.dates)
+    print(f"{stored.count()} objects stored")
 
 
 def _load_stage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load headed CSV snapshots into the stage, and set bad files and records aside."""
-    stage = staging.load_uploads(read_as_uploads(spark, options.files), _open(spark, options), options.table)
+    uploads = read_files(spark, options.files, options.pattern, options.dates)
+    stage = staging.load_uploads(uploads, _open(spark, options), options.table)
     print(f"{stage.read().count()} rows in {options.table}")
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the stage's older days to its archive."""
+    print(f"{len(archive.archive_stage(_open(spark, options), options.run_date, options.keep_days))} dates archived")
+
+
 def _upsert_assets(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the stage's unseen coins to the asset dimension."""
     warehouse = _open(spark, options)
@@ -153,12 +199,14 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the run dates from the stage, skipping the steps that an earlier call finished."""
     warehouse = _open(spark, options)
-    resume.load_resumably(warehouse.stage.read(), warehouse, options.run_dates)
+    resume.load_resumably(warehouse.stage.read(), warehouse, options.run_dates, options.retries, options.retry_delay)
 
 
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fill the assets' categories and launch dates from the landed per-coin lookups."""
-    assets.enrich_assets(spark.read.schema(schemas.COIN_PROFILES).parquet(options.profiles), _open(spark, options))
+    """Fill the assets' categories and launch dates, and the category bridge, from the landed per-coin lookups."""
+    responses, warehouse = spark.read.schema(schemas.COIN_PROFILES).parquet(options.profiles), _open(spark, options)
+    assets.enrich_assets(responses, warehouse)
+    assets.rebuild_category_bridge(responses, warehouse)
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -187,6 +235,21 @@ def _refresh_dashboard(spark: SparkSession, options: argparse.Namespace) -> None
     print(f"{len(refresh_dashboard(*star, warehouse, options.start, options.full))} dates refreshed")
 
 
+def _refresh_series(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the table of clean daily series, which is bucketed by asset, level with the fact."""
+    print(f"{_current_series(spark, options).count()} rows in the series table")
+
+
+def _indicator(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compute an indicator for every asset from the series table, after refreshing that."""
+    _deliver(_INDICATORS[options.name](_current_series(spark, options)), options)
+
+
+def _current_series(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = _open(spark, options)
+    return refresh_series(warehouse.fact.read(), warehouse, options.buckets, options.start).read()
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the listings that have landed in a folder since the last call into the star schema."""
     payloads = spark.readStream.schema(schemas.MARKET_PAYLOADS).parquet(options.payloads)
@@ -196,7 +259,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query. It changes none of the tables that it reads."""
-    result = all_queries()[options.name](spark, options.data)
+    _deliver(all_queries()[options.name](spark, options.data), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.out:
         result.write.parquet(options.out)
     else:

@@ -33,8 +33,8 @@ CATEGORY_BRIDGE = TableSpec(
     sort_by="coin_id",
 )
 
+CATEGORY_SEPARATOR = ", "
 _SPELLING = ("symbol", "name")
-_CATEGORY_SEPARATOR = ", "
 
 
 def enrich_assets(responses: DataFrame, warehouse: Warehouse) -> None:
@@ -44,7 +44,7 @@ def enrich_assets(responses: DataFrame, warehouse: Warehouse) -> None:
     """
     profiles = current_profiles(responses, ["categories", "categories_valid", "launch_date"])
     details = profiles.where("categories_valid").select(
-        "coin_id", F.array_join("categories", _CATEGORY_SEPARATOR).alias("category"), "launch_date"
+        "coin_id", F.array_join("categories", CATEGORY_SEPARATOR).alias("category"), "launch_date"
     )
     assets = warehouse.asset_dim
     with scratch_scope(), assets.rewriting() as stored:

@@ -21,6 +21,7 @@ from quotemart.plans.dimensions import add_assets_and_dates
 from quotemart.plans.facts import FACT_REPORT_COLUMNS, with_surrogate_keys
 from quotemart.plans.quarantine import set_aside_listings
 from quotemart.schemas import MEASURES
+from quotemart.sources.exports import export_snapshots
 from quotemart.sources.listings import DEFAULT_CURRENCY, flatten_listings, has_coin, latest_items, listing_items
 from quotemart.sources.snapshots import read_snapshots, write_snapshots
 from quotemart.storage.scratch import materialize, scratch_scope
@@ -41,15 +42,21 @@ class DailyRun:
 
 
 def fetch_snapshots(
-    payloads: DataFrame, folder: str, top_n: int | None = DEFAULT_TOP_N, currency: str = DEFAULT_CURRENCY
-) -> int:
-    """Write each run date's ``top_n`` coins by market cap as a CSV snapshot, and return the number of rows."""
-    items = listing_items(spread(payloads.where(F.col("vs_currency") == currency)))
+    payloads: DataFrame,
+    folder: str,
+    top_n: int | None = DEFAULT_TOP_N,
+    currency: str = DEFAULT_CURRENCY,
+    run_dates: Collection[date] | None = None,
+) -> dict[date, int]:
+    """Export the ``top_n`` coins by market cap of ``run_dates``, by default of every run date landed.
+
+    Returns the number of rows written for each date. A date without any usable item keeps its earlier snapshot.
+    """
+    wanted = payloads if run_dates is None else payloads.where(is_among("run_date", run_dates))
+    items = listing_items(spread(wanted.where(F.col("vs_currency") == currency)))
     with scratch_scope():
-        quotes = materialize(_daily_snapshots(items, top_n))
-        write_snapshots(quotes, folder)
-        rows_written = quotes.count()
-    _log.info("%d snapshot rows are in %s", rows_written, folder)
+        rows_written = export_snapshots(_daily_snapshots(items, top_n), folder)
+    _log.info("%d snapshot rows are in %s", sum(rows_written.values()), folder)
     return rows_written
 
 

@@ -3,20 +3,23 @@
 The job reads the input tables in ``data_dir``, writes to a sandbox, and returns what it stored there.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.operators.latest import COIN_DAY, keyed_quotes
 from quotemart.operators.series import ASSET_DAY
-from quotemart.plans import assets, currencies, daily, dimensions, facts, repair, resume, setup, staging
+from quotemart.plans import archive, assets, currencies, daily, dimensions, facts, repair, resume, setup, staging, tasks
 from quotemart.plans.backfill import backfill, catch_up
-from quotemart.plans.late_rows import merge_new_rows
+from quotemart.plans.late_rows import merge_new_rows, monthly_increments
 from quotemart.plans.quarantine import REJECTED_RECORDS, set_aside_records
-from quotemart.plans.series_table import store_series_by_asset
-from quotemart.schemas import MEASURES, SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_FACT
+from quotemart.plans.series_table import refresh_series
+from quotemart.schemas import MEASURES, RAW_STAGE, SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_FACT
+from quotemart.sources.exports import publish_files, read_files
 from quotemart.sources.inputs import read_input, read_inputs
 from quotemart.sources.lake import publish_uploads, read_as_uploads
-from quotemart.sources.listings import DEFAULT_CURRENCY
+from quotemart.sources.listings import DEFAULT_CURRENCY, has_coin, listing_items
 from quotemart.sources.snapshots import read_snapshots
 from quotemart.sources.uploads import latest_uploads, parse_uploads
 from quotemart.storage.scratch import fresh_folder
@@ -39,6 +42,43 @@ def fetch_top_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshots(spark, folder)
 
 
+def fetch_publish_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export, publish and load all listings twice, and then the latest day's ten largest coins; the stage."""
+    payloads, warehouse = read_input(spark, data_dir, "market_payloads"), Warehouse.sandbox(spark)
+    exports, lake = fresh_folder(spark, "raw"), fresh_folder(spark, "lake")
+
+    def run_chain(top_n: int | None = None, run_dates: list[date] | None = None) -> list[date]:
+        exported = daily.fetch_snapshots(payloads, exports, top_n, run_dates=run_dates)
+        publish_files(spark, exports, lake, dates=run_dates)
+        staging.load_uploads(read_files(spark, lake, dates=run_dates), warehouse)
+        return sorted(exported)
+
+    run_chain()
+    dates = run_chain()
+    run_chain(daily.DEFAULT_TOP_N, dates[-1:])
+    return warehouse.stage.read().select(*SNAPSHOT_COLUMNS, "object_name")
+
+
+def daily_task_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: run the daily tasks, breaking each once on another day; how every task of every day ended."""
+    payloads = read_input(spark, data_dir, "market_payloads")
+    job = tasks.DailyJob(payloads, Warehouse.sandbox(spark), fresh_folder(spark, "lake"))
+    run_dates = [row.run_date for row in payloads.select("run_date").distinct().collect()]
+    coins = listing_items(payloads.where(F.col("vs_currency") == job.currency)).where(has_coin())
+    breaks = list(zip(tasks.TASKS, sorted(job.warehouse.stage.partitions_of(coins)), strict=False))
+    tasks.run_with_retries(job, run_dates, retry_delay=timedelta(0), on_written=tasks.break_once(breaks))
+    return tasks.task_report(job)
+
+
+def stage_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the stage month by month, archiving all but the last three days each time; archive and stage as one."""
+    warehouse = Warehouse.sandbox(spark)
+    for increment in monthly_increments(read_input(spark, data_dir, "raw_stage")):
+        warehouse.stage.append(increment.rows)
+        archive.archive_stage(warehouse, increment.last_day)
+    return archive.stage_history(warehouse).select(*RAW_STAGE.fieldNames(), "archived_on")
+
+
 def csv_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded CSV files into an empty stage; its rows."""
     stage = staging.load_uploads(read_input(spark, data_dir, "snapshot_files"), Warehouse.sandbox(spark))
@@ -206,9 +246,11 @@ def asset_category_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each asset's clean daily price, cap and volume in buckets by asset; the stored rows."""
-    table = f"{Warehouse.sandbox(spark).database}.asset_series"
-    return store_series_by_asset(read_input(spark, data_dir, "snapshot_fact"), table).drop("insert_ts")
+    """Store the clean daily series in buckets by asset, and refresh it after the latest load; the stored rows."""
+    fact, warehouse = read_input(spark, data_dir, "snapshot_fact"), Warehouse.sandbox(spark)
+    latest_load = fact.agg(F.unix_micros(F.max("insert_ts"))).first()[0]
+    refresh_series(fact.where(F.unix_micros("insert_ts") < F.lit(latest_load)), warehouse)
+    return refresh_series(fact, warehouse).read().drop("insert_ts", "period")
 
 
 def _copy_of(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:

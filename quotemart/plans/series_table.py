@@ -1,29 +1,44 @@
-"""A copy of the daily series that is laid out by asset, for running many analyses over one state of the fact.
+"""A copy of the daily series that is laid out by asset, and follows the fact month by month.
 
 The fact is laid out by date, so each analysis of the assets' histories first has to clean and regroup it.
 This table pays for both once. It has the fact's column names and can be passed in its place to whatever
 starts from ``daily_series``. Windows and aggregates per asset then read their bucket and shuffle nothing.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quotemart.functions.calendar import is_among, month_start
 from quotemart.operators.series import ASSET_DAY, SOURCE_COLUMNS, daily_series
-from quotemart.operators.skew import shuffle_partitions
+from quotemart.plans.freshness import refreshing
+from quotemart.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, optional, required
+from quotemart.storage.table import Table, TableSpec
+from quotemart.storage.warehouse import Warehouse
+
+DEFAULT_BUCKETS = 8
+
+_SERIES = StructType(
+    required(asset_key=BIGINT, snapshot_date=DATE)
+    + optional(**dict.fromkeys(SOURCE_COLUMNS.values(), DOUBLE))
+    + required(insert_ts=TIMESTAMP, period=DATE)
+)
 
 
-def store_series_by_asset(fact: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
-    """Create the catalog ``table`` with one row per asset and day, and return its rows.
+def refresh_series(
+    fact: DataFrame, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS, since: date | None = None
+) -> Table:
+    """Bring the table ``asset_series_<buckets>`` level with the fact, rewriting only the months that changed.
 
-    Repeats are gone before the rows are bucketed, so the busiest asset weighs no more than any other.
+    One task reads a bucket, so choose ``buckets`` for the cluster. Repeats are gone before the rows are bucketed,
+    and the busiest asset weighs no more than any other. ``since`` limits the search for changes to later dates.
     """
-    buckets = buckets or shuffle_partitions(fact)
-    series = daily_series(fact, *SOURCE_COLUMNS).drop("day").withColumnsRenamed(SOURCE_COLUMNS)
-    (
-        series.withColumn("insert_ts", F.current_timestamp())
-        .repartition(buckets, "asset_key")
-        .write.bucketBy(buckets, "asset_key")
-        .sortBy(*ASSET_DAY)
-        .saveAsTable(table, format="parquet")
-    )
-    return fact.sparkSession.table(table)
+    spec = TableSpec(f"asset_series_{buckets}", _SERIES, "period", "asset_key", bucket_by="asset_key", buckets=buckets)
+    table, period = warehouse.table(spec), month_start("snapshot_date")
+    with refreshing(fact.select(*ASSET_DAY, "insert_ts"), warehouse, f"{spec.name}_sources", since) as dates:
+        if months := {day.replace(day=1) for day in dates}:
+            changed = fact.withColumn("period", period).where(is_among("period", months))
+            series = daily_series(changed, *SOURCE_COLUMNS).withColumnsRenamed(SOURCE_COLUMNS)
+            table.replace_partitions(months, series.withColumn("period", period))
+    return table

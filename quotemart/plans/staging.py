@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from quotemart.concurrency import concurrently
+from quotemart.functions.calendar import month_start
+from quotemart.operators.joins import join_lookup
 from quotemart.operators.latest import last_per_key
 from quotemart.plans.quarantine import set_aside_records
 from quotemart.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, optional, required
 from quotemart.sources.listings import distinct_payloads, listing_items
-from quotemart.sources.uploads import UPLOAD_ORDER, latest_uploads, parse_uploads
+from quotemart.sources.uploads import UPLOAD_ORDER, date_in_name, latest_uploads, parse_uploads
 from quotemart.storage.scratch import materialize, scratch_scope
 from quotemart.storage.table import Table, TableSpec
 from quotemart.storage.warehouse import STAGE, Warehouse
 
 # Where a stage row came from; with it a row is loaded only once, and can be taken back.
 _UPLOAD_LINEAGE = optional(object_name=STRING, upload_id=BIGINT, record_number=BIGINT)
-_UPLOAD_LOG = StructType(required(object_name=STRING, upload_id=BIGINT, uploaded_at=TIMESTAMP, dates=ArrayType(DATE)))
-_STAGED_PAYLOADS = TableSpec("staged_payloads", StructType(required(payload_id=BIGINT)))
+_ITEM_LINEAGE = optional(payload_id=BIGINT, position=BIGINT)
+# All versions of an object lie in the partition of the month that its name has, if any.
+_UPLOAD_LOG = StructType(
+    required(object_name=STRING, upload_id=BIGINT, uploaded_at=TIMESTAMP, dates=ArrayType(DATE))
+    + optional(named_month=DATE)
+)
 
 
 def load_uploads(uploads: DataFrame, warehouse: Warehouse, table: str = STAGE.name) -> Table:
@@ -31,7 +37,7 @@ def load_uploads(uploads: DataFrame, warehouse: Warehouse, table: str = STAGE.na
     logged with its dates before the stage is touched, so a later one knows which partitions to correct.
     """
     stage = stage_for_uploads(warehouse, table)
-    log = warehouse.table(TableSpec(f"{table}_uploads", _UPLOAD_LOG))
+    log = warehouse.table(TableSpec(f"{table}_uploads", _UPLOAD_LOG, partition_by="named_month"))
     with scratch_scope():
         records = materialize(parse_uploads(latest_uploads(uploads)))
         concurrently(
@@ -51,21 +57,24 @@ def load_with_metrics(payloads: DataFrame, warehouse: Warehouse, metrics: Sequen
     """Widen the stage by the numeric item fields ``metrics`` where needed, and append the payloads' items.
 
     Old files stay as they are and read null in the new columns. Repeated coins and items without id are
-    kept. A payload that an earlier call has finished loading is skipped.
+    kept. Each row names its payload and position, so no item is staged twice, wherever an earlier call stopped.
     """
-    stage, log = warehouse.stage, warehouse.table(_STAGED_PAYLOADS)
-    stage.add_columns(optional(**dict.fromkeys(metrics, DOUBLE)))
-    unseen = distinct_payloads(payloads).join(log.read(), "payload_id", "left_anti")
-    stage.append(listing_items(unseen, metrics).withColumn("row_id", F.xxhash64("payload_id", "position")))
-    log.append(unseen)
+    stage = warehouse.stage
+    stage.add_columns(optional(**dict.fromkeys(metrics, DOUBLE)) + _ITEM_LINEAGE)
+    with scratch_scope():
+        items = materialize(listing_items(distinct_payloads(payloads), metrics))
+        stage.append_new(items.withColumn("row_id", F.xxhash64("payload_id", "position")), ["payload_id", "position"])
 
 
 def _stage_records(records: DataFrame, stage: Table, log: Table) -> None:
     loadable = F.col("reason").isNull()
     dates = F.collect_set(F.when(loadable, F.col("snapshot_date"))).alias("dates")
-    log.append_new(records.groupBy("object_name", *UPLOAD_ORDER).agg(dates), ["upload_id"])
+    arrived = records.groupBy("object_name", *UPLOAD_ORDER).agg(dates)
+    arrived = arrived.withColumn("named_month", month_start(date_in_name()))
+    months = log.partitions_of(arrived)
+    log.append(arrived.join(log.read(months), "upload_id", "left_anti"))
 
-    versions = log.read().join(records.select("object_name").distinct(), "object_name", "left_semi")
+    versions = log.read(months).join(records.select("object_name").distinct(), "object_name", "left_semi")
     current = last_per_key(versions, ["object_name"], UPLOAD_ORDER, ["upload_id"])
     replaced = materialize(versions.join(current, "upload_id", "left_anti").select("upload_id", "dates"))
     _remove_uploads(replaced, stage)
@@ -79,7 +88,7 @@ def _remove_uploads(replaced: DataFrame, stage: Table) -> None:
     dates = stage.partitions_of(replaced.select(F.explode("dates").alias("snapshot_date")))
     if not dates:
         return
-    with stage.rewriting(dates) as stored:
-        kept = stored.join(replaced, "upload_id", "left_anti")
-        stage.overwrite(kept)
-        stage.clear_partitions(set(dates) - set(stage.partitions_of(kept)))
+    # Most of them were taken back by earlier loads, and their dates need no further write.
+    ids = replaced.select("upload_id")
+    if dates := stage.partitions_of(join_lookup(stage.read(dates), ids, ["upload_id"], "left_semi")):
+        stage.replace_partitions(dates, join_lookup(stage.read(dates), ids, ["upload_id"], "left_anti"))

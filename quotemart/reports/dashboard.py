@@ -1,6 +1,6 @@
 """The extract behind the market dashboard: a few rows per day, so that viewers never query the fact.
 
-It has three panels. ``market`` is the day's total, ``category`` splits it by the assets' category, and
+It has three panels. ``market`` is the day's total, ``category`` splits it by the assets' main category, and
 ``leader`` lists the largest assets. Each asset counts once a day, however often re-runs have stored it.
 """
 
@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemart.functions.calendar import CALENDAR_COLUMNS, calendar_attributes, is_among
-from quotemart.operators.joins import join_calendar
+from quotemart.functions.text import fold_label
+from quotemart.operators.joins import join_calendar, join_lookup
 from quotemart.operators.latest import first_per_key
 from quotemart.operators.ordering import top_per_group
-from quotemart.operators.series import daily_series
+from quotemart.operators.series import ASSET_DAY, daily_series
+from quotemart.plans.assets import CATEGORY_SEPARATOR, read_category_bridge
+from quotemart.plans.freshness import refreshing
 from quotemart.reports.assets import asset_labels
 from quotemart.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, optional, required
 from quotemart.storage.scratch import materialize, scratch_scope
@@ -32,13 +35,8 @@ DASHBOARD = TableSpec(
     ),
     sort_by="snapshot_date",
 )
-# The state of each fact date when it was last extracted.
-EXTRACTED_DATES = TableSpec(
-    "dashboard_sources", StructType(required(snapshot_date=DATE, fact_rows=BIGINT, checksum=BIGINT))
-)
 
 _NO_CATEGORY = "(none)"
-_CHECKSUM_RANGE = 2**20
 
 
 def refresh_dashboard(
@@ -49,38 +47,43 @@ def refresh_dashboard(
     since: date | None = None,
     full: bool = False,
 ) -> list[date]:
-    """Extract the dates whose facts were added, changed or removed since the last refresh, and return them.
+    """Extract the dates whose facts, or whose assets' labels or calendar, have changed, and return them.
 
     Finding them reads two columns of the fact, and with ``since`` only the partitions from that date on.
-    After changing a dimension, pass ``full`` to extract unchanged dates too.
+    ``full`` extracts unchanged dates too. The warehouse's category bridge is used where it has the coin.
     """
-    extract, sources = warehouse.table(DASHBOARD), warehouse.table(EXTRACTED_DATES)
-    examined = F.lit(True) if since is None else F.col("snapshot_date") >= since
-    checksum = F.sum(F.pmod(F.xxhash64("asset_key", "insert_ts"), _CHECKSUM_RANGE)).alias("checksum")
+    extract = warehouse.table(DASHBOARD)
     with scratch_scope():
-        now = materialize(fact.where(examined).groupBy("snapshot_date").agg(F.count("*").alias("fact_rows"), checksum))
-        then = sources.read().where(examined)
-        changed = now.union(then) if full else now.exceptAll(then).union(then.exceptAll(now))
-        dates = sorted({row.snapshot_date for row in changed.collect()})
-        if not dates:
-            return dates
-        outdated = is_among("snapshot_date", dates)
-        panels = dashboard_panels(fact.where(outdated), asset_dim, date_dim)
-        for table, fresh in ((extract, panels), (sources, now.where(outdated))):
-            with table.rewriting() as stored:
-                table.overwrite(stored.where(~outdated).unionByName(fresh))
+        labels = materialize(dashboard_labels(asset_dim, read_category_bridge(warehouse)))
+        labelled = join_lookup(fact.select(*ASSET_DAY, "insert_ts"), labels, ["asset_key"], "left")
+        with refreshing(_with_calendar(labelled, date_dim), warehouse, "dashboard_sources", since, full) as dates:
+            if dates:
+                outdated = is_among("snapshot_date", dates)
+                panels = dashboard_panels(fact.where(outdated), labels, date_dim)
+                with extract.rewriting() as stored:
+                    extract.overwrite(stored.where(~outdated).unionByName(panels))
     return dates
 
 
-def dashboard_panels(fact: DataFrame, asset_dim: DataFrame, date_dim: DataFrame, leaders: int = 10) -> DataFrame:
-    """The extract's rows for the fact's dates. Facts whose dimension row is missing still count."""
-    labels = asset_labels(asset_dim, "coin_id", "name", "category")
+def dashboard_labels(asset_dim: DataFrame, bridge: DataFrame | None = None) -> DataFrame:
+    """Per asset key: its coin, name and main category, which is the first in the bridge or else in the dimension."""
+    first_listed = fold_label(F.substring_index("category", CATEGORY_SEPARATOR, 1))
+    labels = asset_labels(asset_dim, "coin_id", "name", "category").withColumn("category", first_listed)
+    if bridge is None:
+        return labels
+    main = materialize(bridge.groupBy("coin_id").agg(F.min_by("category", "position").alias("main")))
+    linked = join_lookup(labels, main, ["coin_id"], "left")
+    return linked.withColumn("category", F.coalesce("main", "category")).drop("main")
+
+
+def dashboard_panels(fact: DataFrame, labels: DataFrame, date_dim: DataFrame, leaders: int = 10) -> DataFrame:
+    """The extract's rows for the fact's dates. Facts without ``dashboard_labels`` or a calendar row still count."""
     measures = {"price": "price_usd", "cap": "total_cap", "volume": "total_volume"}
     series = daily_series(fact, *measures).drop("day").withColumnsRenamed(measures)
     days = materialize(series).withColumn("assets", F.lit(1))
     totals = [F.sum(name).alias(name) for name in ("assets", "total_cap", "total_volume")]
 
-    category = F.coalesce(F.nullif("category", F.lit("")), F.lit(_NO_CATEGORY)).alias("label")
+    category = F.coalesce("category", F.lit(_NO_CATEGORY)).alias("label")
     categories = materialize(days.join(labels, "asset_key", "left").groupBy("snapshot_date", category).agg(*totals))
     market = categories.groupBy("snapshot_date").agg(F.lit("all assets").alias("label"), *totals)
 

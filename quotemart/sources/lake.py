@@ -1,6 +1,7 @@
 """The raw lake: uploaded files stored byte for byte under their object names.
 
-Spark's writers choose file names and add line ends, so the tasks write through Arrow's file systems.
+Spark's writers choose file names and add line ends, and its readers pass over empty files. So the tasks write,
+list and read through Arrow's file systems.
 """
 
 import hashlib
@@ -8,6 +9,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from urllib.parse import quote
 
 import pandas as pd
@@ -16,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.sources.uploads import latest_uploads
-from quotemart.storage.files import make_folder, qualify
+from quotemart.storage.files import exists, make_folder, qualify
 from quotemart.storage.scratch import materialize
 
 # Names that can be paths as they are. Folders have no dot and files have one, so the two never collide.
-_PLAIN_NAME = re.compile(r"(?:[A-Za-z0-9][\w-]*/)*[A-Za-z0-9][\w-]*(?:\.[\w-]+)+", re.ASCII)
+_PLAIN_NAME = re.compile(r"(?:[A-Za-z0-9][\w=-]*/)*[A-Za-z0-9][\w-]*(?:\.[\w-]+)+", re.ASCII)
 _MAX_PLAIN_LENGTH = 200
 _HASHED_FOLDER = "~hashed"
+_BYTES_PER_BATCH = 16 * 1024**2
+_LISTING_SCHEMA = "path string, object_name string, modified_micros bigint"
 
 
 def publish_uploads(uploads: DataFrame, lake: str) -> DataFrame:
@@ -31,35 +35,82 @@ def publish_uploads(uploads: DataFrame, lake: str) -> DataFrame:
     Returns one row per object: the stored ``upload_id``, how many ``uploads`` had that name, and the
     ``size_bytes`` and ``sha256`` of the file as read back. Content is not validated.
     """
-    root = qualify(uploads.sparkSession, lake)
-    make_folder(uploads.sparkSession, root)
-    data = F.col("content").cast("binary").alias("data")
-    current = latest_uploads(uploads).select("object_name", "upload_id", "uploads", data)
+    return store_objects(latest_uploads(uploads).select("object_name", "upload_id", "uploads", "content"), lake)
+
+
+def store_objects(objects: DataFrame, lake: str) -> DataFrame:
+    """Store each row's ``content`` under its distinct ``object_name``. A file that has those bytes is not touched.
+
+    Returns the rows with the stored file's ``size_bytes`` and ``sha256`` in place of the content.
+    """
+    root = qualify(objects.sparkSession, lake)
+    make_folder(objects.sparkSession, root)
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, folder = _open(root)
         for batch in batches:
-            stored = [
-                _put(file_system, f"{folder}/{object_path(name)}", data)
-                for name, data in zip(batch["object_name"], batch.pop("data"), strict=True)
-            ]
+            contents = zip(batch["object_name"], batch.pop("content"), strict=True)
+            stored = [_store(file_system, folder, name, data) for name, data in contents]
             yield batch.join(pd.DataFrame(stored, columns=["size_bytes", "sha256"], index=batch.index))
 
-    schema = "object_name string, upload_id bigint, uploads bigint, size_bytes bigint, sha256 string"
-    return materialize(current.mapInPandas(store, schema))
+    schema = f"{objects.drop('content').schema.toDDL()}, size_bytes bigint, sha256 string"
+    return materialize(objects.withColumn("content", F.col("content").cast("binary")).mapInPandas(store, schema))
+
+
+def list_objects(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """A file, or the files under a folder whose object names fit the shell ``pattern``, empty ones included.
 
+    An ``object_name`` is the path below the folder, or the name that a hashed file was stored under. Files and
+    folders that begin with a dot or an underscore are no objects. Subfolders are listed by separate tasks.
+    """
+    root = qualify(spark, path)
+    if not exists(spark, root):
+        raise FileNotFoundError(root)
+
+    def list_folders(entries: DataFrame, recursive: bool) -> DataFrame:
+        def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            file_system, top = _open(root)
+            for batch in batches:
+                is_folder = batch["object_name"].isna()
+                yield batch[~is_folder]
+                for folder in batch["path"][is_folder]:
+                    yield pd.DataFrame(_entries(file_system, top, folder, recursive, pattern), columns=batch.columns)
+
+        return entries.mapInPandas(expand, _LISTING_SCHEMA)
 
-def read_as_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """A file, or all files under a folder or pattern, as rows of an upload log, ready to be loaded.
+    start = spark.sql("SELECT '' AS path, string(NULL) AS object_name, 0L AS modified_micros")
+    top_level = list_folders(start, recursive=False).repartition(spark.sparkContext.defaultParallelism, "path")
+    return materialize(list_folders(top_level, recursive=True))
 
-    A file that has changed counts as a later upload of the same object. Spark passes over files of no bytes.
+
+def read_as_uploads(spark: SparkSession, path: str, listing: DataFrame | None = None) -> DataFrame:
+    """The objects at the path, or those of a part of its listing, as rows of an upload log, ready to be loaded.
+
+    A file that has changed counts as a later upload of the same object.
     """
-    stored = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return stored.select(
-        F.xxhash64("path", "modificationTime", "length").alias("upload_id"),
-        F.col("path").alias("object_name"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").cast("string").alias("content"),
+    root = qualify(spark, path)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        file_system, _ = _open(root)
+        for batch in batches:
+            contents, size = [], 0
+            for end, file in enumerate(batch["path"], 1):
+                contents.append(_get(file_system, file))
+                size += len(contents[-1])
+                if size >= _BYTES_PER_BATCH or end == len(batch):
+                    yield batch.iloc[end - len(contents) : end].assign(content=contents)
+                    contents, size = [], 0
+
+    listing = list_objects(spark, path) if listing is None else listing
+    dealt = listing.repartition(spark.sparkContext.defaultParallelism, "path")
+    stored = dealt.mapInPandas(read, f"{_LISTING_SCHEMA}, content binary")
+    return materialize(
+        stored.select(
+            F.xxhash64("object_name", "modified_micros", "content").alias("upload_id"),
+            "object_name",
+            F.timestamp_micros("modified_micros").alias("uploaded_at"),
+            F.col("content").cast("string").alias("content"),
+        )
     )
 
 
@@ -70,22 +121,58 @@ def fetch_object(spark: SparkSession, lake: str, object_name: str) -> bytes:
 
 
 def object_path(object_name: str) -> str:
-    """Where an object lies in the lake. A name that is no safe path, such as ``../x``, goes by its hash."""
+    """Where an object lies in the lake.
+
+    A name that is no safe path, such as ``../x``, goes by its hash, and is kept in a hidden file beside the object.
+    """
     if len(object_name) <= _MAX_PLAIN_LENGTH and _PLAIN_NAME.fullmatch(object_name):
         return object_name
     return f"{_HASHED_FOLDER}/{hashlib.sha256(object_name.encode()).hexdigest()}"
 
 
+def _name_file(path: str) -> str:
+    return "{}/.{}.name".format(*posixpath.split(path))
+
+
 def _open(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", root), safe=":/@"))
 
 
+def _entries(file_system: fs.FileSystem, top: str, folder: str, recursive: bool, pattern: str) -> Iterator[tuple]:
+    """Rows of a listing for one folder, by default ``top``. A folder that is still to be listed has no name."""
+    found = [file_system.get_file_info(folder or top)]
+    if not found[0].is_file:
+        found = file_system.get_file_info(fs.FileSelector(folder or top, recursive=recursive))
+    for entry in found:
+        name = entry.path[len(top) :].lstrip("/") or entry.base_name
+        if any(part.startswith((".", "_")) for part in name.split("/")):
+            continue
+        if entry.is_file:
+            if name.startswith(f"{_HASHED_FOLDER}/"):
+                name = _get(file_system, _name_file(entry.path)).decode()
+            if fnmatchcase(name, pattern):
+                yield entry.path, name, entry.mtime_ns // 1000
+        elif not recursive:
+            yield entry.path, None, 0
+
+
 def _get(file_system: fs.FileSystem, path: str) -> bytes:
     with file_system.open_input_stream(path, compression=None) as stream:
         return stream.read()
 
 
-def _put(file_system: fs.FileSystem, path: str, data: bytes) -> tuple[int, str]:
+def _store(file_system: fs.FileSystem, lake: str, object_name: str, data: bytes) -> tuple[int, str]:
+    path = f"{lake}/{object_path(object_name)}"
+    stored = _get(file_system, path) if file_system.get_file_info(path).size == len(data) else None
+    if stored != data:
+        if path.startswith(f"{lake}/{_HASHED_FOLDER}/"):
+            _put(file_system, _name_file(path), object_name.encode())
+        _put(file_system, path, data)
+        stored = _get(file_system, path)
+    return len(stored), hashlib.sha256(stored).hexdigest()
+
+
+def _put(file_system: fs.FileSystem, path: str, data: bytes) -> None:
     """Write under a hidden name and move into place, so that a lost or doubled task leaves no half file."""
     folder = posixpath.dirname(path)
     partial = f"{folder}/.{uuid.uuid4().hex}.partial"
@@ -93,5 +180,3 @@ def _put(file_system: fs.FileSystem, path: str, data: bytes) -> tuple[int, str]:
     with file_system.open_output_stream(partial, compression=None) as stream:
         stream.write(data)
     file_system.move(partial, path)
-    stored = _get(file_system, path)
-    return len(stored), hashlib.sha256(stored).hexdigest()

@@ -3,10 +3,10 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
+from quotemart.schemas import DOUBLE, SNAPSHOT, SNAPSHOT_COLUMNS
 
 # Quotes are doubled, and a fixed line end keeps the reader from changing line breaks inside cells.
 _DIALECT = {
@@ -34,6 +34,16 @@ def write_snapshots(quotes: DataFrame, folder: str) -> None:
     )
 
 
+def snapshot_record() -> Column:
+    """A quote as one record of a snapshot. An infinite number is written as a decimal that reads back as one."""
+
+    def number(name: str) -> Column:
+        return F.regexp_replace(F.col(name).cast("string"), "Infinity", "1e999")
+
+    cells = [number(field.name) if field.dataType == DOUBLE else field.name for field in SNAPSHOT]
+    return F.to_csv(F.struct(*cells), {name: str(value) for name, value in _DIALECT.items()} | {"emptyValue": ""})
+
+
 def read_snapshots(spark: SparkSession, folder: str, dates: Collection[date] | None = None) -> DataFrame:
     """Read all snapshots, or those of the given dates. A missing one, a wrong header or a bad record is an error.
 

@@ -41,6 +41,11 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def date_in_name() -> Column:
+    """The first ISO date in ``object_name``, if there is one."""
+    return parse_iso_date(F.regexp_extract("object_name", r"\d{4}-\d\d-\d\d", 0))
+
+
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per record, typed by the snapshot schema; ``reason`` is null if the record can be loaded.
 

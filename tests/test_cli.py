@@ -1,12 +1,16 @@
 """The command line, from landed listings to a report."""
 
 import shutil
+from unittest.mock import patch
 
 import pytest
 
 from quotemart.cli import main
+from quotemart.definitions import statement
 from quotemart.plans.facts import facts_by_coin
-from tests.support import asset, day, fact, lookup, payload, quote, rows_of, write_tables
+from quotemart.schemas import SNAPSHOT_COLUMNS
+from quotemart.sources import exports
+from tests.support import assert_same_rows, asset, day, fact, lookup, payload, quote, rows_of, run_sql, write_tables
 
 ITEMS = [{"id": "a", "current_price": 2, "market_cap": 20}, {"id": "b", "current_price": 3, "market_cap": 10}]
 
@@ -40,6 +44,26 @@ def test_the_single_steps_load_a_day(spark, warehouse, landed, run, capsys):
     assert "2024-01-01: 1 stage rows, 0 without a dimension row" in capsys.readouterr().out
 
 
+def test_the_single_steps_lose_no_day_and_double_none(spark, warehouse, sample_dir, run, tmp_path):
+    payloads, lake = f"{sample_dir}/market_payloads.parquet", str(tmp_path / "lake")
+    for top, shard_bytes in (("30", 1000), ("10", exports.SHARD_BYTES)):
+        raw = str(tmp_path / f"top {top}")
+        with patch.object(exports, "SHARD_BYTES", shard_bytes):
+            assert main(["fetch", "--payloads", payloads, "--raw-folder", raw, "--top", top], spark) == 0
+        assert main(["publish", "--files", raw, "--lake", lake], spark) == run("load-stage", "--files", lake) == 0
+    expected = run_sql(sample_dir, statement("fetch_top_snapshot"))
+    assert_same_rows(warehouse.stage.read().select(*SNAPSHOT_COLUMNS), expected)
+
+
+def test_the_tasks_load_a_day_for_the_indicators_and_the_archive(spark, warehouse, landed, run):
+    sources = ["--payloads", f"{landed}/market_payloads.parquet", "--lake", f"{landed}/lake"]
+    assert run("daily-tasks", *sources, "--run-dates", "2024-01-01", "2024-01-02", "--retry-delay", "0") == 1
+    assert run("indicator", "averages", "--out", f"{landed}/averages") == run("refresh-series") == 0
+    assert rows_of(spark.read.parquet(f"{landed}/averages"), "asset_key") == [(1,), (2,)]
+    assert run("archive", "--run-date", "2024-01-02", "--keep-days", "0") == 0
+    assert warehouse.stage.read().isEmpty()
+
+
 def test_the_daily_command_fails_for_a_day_without_items_but_loads_the_others(spark, warehouse, landed, run):
     sources = ["--payloads", f"{landed}/market_payloads.parquet", "--raw-folder", f"{landed}/raw"]
     assert run("daily", *sources, "--run-dates", "2024-01-01", "2024-01-02") == 1

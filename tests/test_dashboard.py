@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from quotemart.definitions import statement
-from quotemart.reports.dashboard import DASHBOARD, dashboard_panels, refresh_dashboard
+from quotemart.plans.assets import rebuild_category_bridge
+from quotemart.reports.dashboard import DASHBOARD, dashboard_labels, dashboard_panels, refresh_dashboard
 from quotemart.reports.queries import dashboard_refresh
-from tests.support import assert_same_rows, asset, calendar_day, day, fact, frame, moment, run_sql
+from tests.support import assert_same_rows, asset, calendar_day, day, fact, frame, lookup, moment, rows_of, run_sql
 
 
 def test_panels_add_up_to_the_market_and_list_its_leaders(spark, any_dir):
@@ -28,4 +29,20 @@ def test_a_refresh_follows_added_reloaded_and_removed_dates(spark, warehouse):
     assert refresh_dashboard(later, *dimensions, warehouse, since=day(3)) == [day(3), day(4)]
     assert refresh_dashboard(later, *dimensions, warehouse) == [day(2)]
     assert refresh_dashboard(later, *dimensions, warehouse) == []
-    assert_same_rows(warehouse.table(DASHBOARD).read(), dashboard_panels(later, *dimensions).toArrow())
+    rebuilt = dashboard_panels(later, dashboard_labels(dimensions[0]), dimensions[1])
+    assert_same_rows(warehouse.table(DASHBOARD).read(), rebuilt.toArrow())
+
+
+def test_a_refresh_follows_the_main_category_in_the_dimension_and_then_in_the_bridge(spark, warehouse):
+    facts, dates = frame(spark, "snapshot_fact", [fact(1, 1), fact(2, 2)]), frame(spark, "date_dim", [])
+
+    def refresh(category: str) -> tuple:
+        assets = frame(spark, "asset_dim", [asset(1, "a", category=category), asset(2, "b")])
+        refreshed = refresh_dashboard(facts, assets, dates, warehouse)
+        panel = warehouse.table(DASHBOARD).read().where("panel = 'category'")
+        return refreshed, [label for _, label in rows_of(panel, "snapshot_date", "label")]
+
+    assert refresh("") == ([day(1), day(2)], ["(none)", "(none)"])
+    assert refresh("Games, Art") == ([day(1)], ["games", "(none)"])
+    rebuild_category_bridge(frame(spark, "coin_profiles", [lookup("b", {"categories": ["Oil, Gas", "AI"]})]), warehouse)
+    assert refresh("Games, Art") == ([day(2)], ["games", "oil, gas"])

@@ -1,10 +1,13 @@
 """What the load jobs leave in the warehouse, above all when they are run again or stopped halfway."""
 
-from unittest.mock import Mock
+from datetime import timedelta
+from unittest.mock import Mock, patch
 
 import pytest
 
-from quotemart.plans import assets, repair, resume
+from quotemart.definitions import statement
+from quotemart.plans import assets, repair, resume, tasks
+from quotemart.plans.archive import archive_stage, stage_history
 from quotemart.plans.backfill import backfill
 from quotemart.plans.currencies import load_currency_facts, read_currency_facts
 from quotemart.plans.daily import run_daily
@@ -12,10 +15,28 @@ from quotemart.plans.dimensions import upsert_assets, upsert_dates
 from quotemart.plans.facts import FactLoad, facts_by_coin, load_fact_day
 from quotemart.plans.late_rows import merge_new_rows
 from quotemart.plans.quarantine import REJECTED_LISTINGS, REJECTED_QUOTES, REJECTED_RECORDS
+from quotemart.plans.series_table import refresh_series
 from quotemart.plans.setup import import_rows
 from quotemart.plans.staging import load_uploads, load_with_metrics
+from quotemart.sources.inputs import read_input
+from quotemart.sources.lake import publish_uploads, read_as_uploads
+from quotemart.storage.table import Table
 from quotemart.storage.warehouse import Warehouse
-from tests.support import asset, calendar_day, csv_file, day, fact, frame, moment, payload, quote, rows_of, upload
+from tests.support import (
+    assert_same_rows,
+    asset,
+    calendar_day,
+    csv_file,
+    day,
+    fact,
+    frame,
+    moment,
+    payload,
+    quote,
+    rows_of,
+    run_sql,
+    upload,
+)
 
 KEYED_PRICES = ("coin_id", "name", "snapshot_date", "asset_key", "date_key", "price_usd")
 EXPECTED_STAR = [
@@ -58,6 +79,35 @@ def test_a_daily_run_can_be_repeated_and_a_failed_day_keeps_its_facts(spark, war
     assert rows_of(warehouse.table(REJECTED_LISTINGS).read(), "reason") == [("http_error",), ("missing_id",)]
 
 
+def test_the_daily_run_stores_the_facts_that_it_reports(spark, warehouse, sample_dir, tmp_path):
+    import_rows({name: read_input(spark, sample_dir, name) for name in ("asset_dim", "date_dim")}, warehouse)
+    run_daily(read_input(spark, sample_dir, "market_payloads"), warehouse, str(tmp_path))
+    expected = run_sql(sample_dir, statement("daily_run")).drop_columns("coin_id")
+    assert_same_rows(warehouse.fact.read().select(*expected.column_names), expected)
+
+
+def test_a_lasting_failure_stops_only_its_day_and_a_later_run_finishes_it(spark, warehouse, tmp_path):
+    payloads = frame(spark, "market_payloads", [payload(on, [{"id": "a", "current_price": on}]) for on in (1, 2)])
+    job, dates, listener = tasks.DailyJob(payloads, warehouse, str(tmp_path)), [day(1), day(2)], Mock()
+    upsert = job.upsert_dimensions
+
+    def refuse_first_day(open_dates):
+        if day(1) in open_dates:
+            raise OSError("unreadable")
+        return upsert(open_dates)
+
+    with patch.object(tasks.DailyJob, "upsert_dimensions", side_effect=refuse_first_day):
+        assert tasks.run_with_retries(job, dates, retry_delay=timedelta(0)) == [day(1)]
+    assert rows_of(warehouse.fact.read(), "price_usd") == [(2.0,)]
+
+    assert tasks.run_with_retries(job, dates, on_written=listener) == []
+    assert [call.args for call in listener.call_args_list] == [(task, day(1)) for task in tasks.TASKS[2:]]
+    assert rows_of(warehouse.fact.read(), "price_usd") == [(1.0,), (2.0,)]
+    assert rows_of(warehouse.table(tasks.FAILURE_NOTICES).read(), "run_date", "task", "attempt", "error") == [
+        (day(1), "upsert_dimensions", 2, "OSError: unreadable")
+    ]
+
+
 def test_a_backfill_equals_loading_day_by_day(spark, warehouse, stage):
     day_by_day = Warehouse.sandbox(spark)
     backfill(stage, warehouse)
@@ -123,10 +173,46 @@ def test_a_later_upload_takes_back_the_rows_of_an_earlier_one_for_good(spark, wa
     assert rows_of(warehouse.table(REJECTED_RECORDS).read(), "reason", "raw_text") == [("cell_count", "too,short")]
 
 
+def test_a_file_that_comes_again_empty_is_set_aside_and_takes_back_its_rows(spark, warehouse, tmp_path):
+    for content, staged in ((csv_file("a,,,,,,,,2024-01-01"), 1), ("", 0)):
+        publish_uploads(frame(spark, "snapshot_files", [upload("raw/a.csv", content)]), str(tmp_path))
+        assert load_uploads(read_as_uploads(spark, str(tmp_path)), warehouse).read().count() == staged
+    assert rows_of(warehouse.table(REJECTED_RECORDS).read(), "object_name", "raw_text") == [("raw/a.csv", "")]
+
+
+def test_archiving_that_stops_before_it_empties_the_stage_doubles_no_row(warehouse):
+    fill(warehouse, raw_stage=[quote("old", 1), quote("recent", 2), quote("undated", None)])
+    kept_files = files_of(warehouse.stage, day(2), None)
+    history = [("old", day(5)), ("recent", None), ("undated", None)]
+    with patch.object(Table, "clear_partitions", side_effect=OSError), pytest.raises(OSError):
+        archive_stage(warehouse, day(5))
+    assert rows_of(stage_history(warehouse), "coin_id", "archived_on") == history
+    assert [archive_stage(warehouse, day(5)) for _ in range(2)] == [[day(1)], []]
+    assert rows_of(stage_history(warehouse), "coin_id", "archived_on") == history
+    assert files_of(warehouse.stage, day(2), None) == kept_files
+
+
+def test_the_series_table_follows_the_fact_and_rewrites_only_changed_months(spark, warehouse):
+    rows = [fact(1, 1, 1.0), fact(1, 40, 2.0), fact(1, 70, 3.0)]
+    january = files_of(refresh_series(frame(spark, "snapshot_fact", rows), warehouse), day(1))
+    rows = [*rows[:2], fact(1, 40, 4.0, insert_ts=moment(99)), fact(2, 100, 5.0)]
+    series = refresh_series(frame(spark, "snapshot_fact", rows), warehouse)
+    assert rows_of(series.read(), "snapshot_date", "price_usd") == [(day(1), 1.0), (day(40), 4.0), (day(100), 5.0)]
+    assert files_of(series, day(1)) == january
+
+
 def test_further_metrics_leave_old_files_alone_and_are_loaded_once(spark, warehouse):
     fill(warehouse, raw_stage=[quote("a", 1)])
     old_files = files_of(warehouse.stage)
     payloads = frame(spark, "market_payloads", [payload(1, [{"id": "b", "ath": 7}])])
+    append = Table.append
+
+    def append_and_stop(table, rows):
+        append(table, rows)
+        raise InterruptedError
+
+    with patch.object(Table, "append", append_and_stop), pytest.raises(InterruptedError):
+        load_with_metrics(payloads, warehouse, ["ath"])
     for _ in range(2):
         load_with_metrics(payloads, warehouse, ["ath"])
     assert rows_of(warehouse.stage.read(), "coin_id", "ath") == [("a", None), ("b", 7.0)]
@@ -172,3 +258,14 @@ def test_merged_keys_leave_one_dimension_row_and_a_record_of_the_move(warehouse)
         repair.merge_asset_keys(warehouse)
     assert rows_of(facts_by_coin(warehouse), "asset_key", "coin_id") == [(1, "a")]
     assert rows_of(warehouse.table(repair.RETIRED_KEYS).read(), "asset_key", "surviving_key") == [(2, 1)]
+
+
+def test_merging_keys_rewrites_only_the_dates_that_need_it_and_only_once(warehouse):
+    facts = [fact(1, 1), fact(2, 2), fact(1, 3), fact(1, 3)]
+    fill(warehouse, asset_dim=[asset(1, "a"), asset(2, "a")], snapshot_fact=facts)
+    before = files_of(warehouse.fact)
+    repair.merge_asset_keys(warehouse)
+    repaired = files_of(warehouse.fact)
+    assert before & repaired == files_of(warehouse.fact, day(1))
+    repair.merge_asset_keys(warehouse)
+    assert files_of(warehouse.fact) == repaired

@@ -6,12 +6,13 @@ import pytest
 
 from quotemart.analytics import indicators
 from quotemart.analytics.queries import moving_averages, volume_spikes
-from quotemart.plans.series_table import store_series_by_asset
+from quotemart.plans.late_rows import monthly_increments
+from quotemart.plans.series_table import refresh_series
 from quotemart.reports.queries import star_read, top_n_by_cap
 from quotemart.sources.inputs import read_input
-from quotemart.sources.listings import has_coin, listing_items
+from quotemart.sources.listings import distinct_payloads, has_coin, listing_items
 from quotemart.sources.uploads import latest_uploads, parse_uploads
-from tests.support import assert_same_rows, day, fact, frame, plan_of
+from tests.support import assert_same_rows, day, fact, frame, plan_of, quote
 
 
 def test_reading_a_date_opens_only_its_partition(spark, warehouse):
@@ -45,7 +46,7 @@ def test_a_series_reads_few_columns_and_is_reduced_before_an_asset_meets_in_one_
 
 def test_indicators_shuffle_nothing_on_the_table_that_is_bucketed_by_asset(spark, warehouse, awkward_dir):
     facts = read_input(spark, awkward_dir, "snapshot_fact")
-    series = store_series_by_asset(facts, f"{warehouse.database}.series", buckets=4)
+    series = refresh_series(facts, warehouse, buckets=4).read()
     for indicator in (indicators.price_averages, indicators.worst_drawdowns, indicators.trend_indicators):
         assert "Exchange" not in plan_of(indicator(series))
         assert_same_rows(indicator(series), indicator(facts).toArrow())
@@ -57,7 +58,8 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, sample_dir):
 
 def test_a_listing_is_parsed_once_whatever_is_filtered_afterwards(spark, sample_dir):
     plan = plan_of(listing_items(read_input(spark, sample_dir, "market_payloads")).where(has_coin()))
-    assert plan.count("from_json") == 1
+    (parsing_step,) = (step for step in plan.splitlines() if "from_json" in step)
+    assert len(re.findall(r"from_json\([^ ]*VariantType", parsing_step)) == 1
     assert "LessThan(http_status,400)" in plan
 
 
@@ -69,3 +71,15 @@ def test_a_filter_repeats_neither_the_split_of_a_record_nor_the_sort_for_a_media
 
 def test_choosing_the_latest_uploads_shuffles_no_content(spark, sample_dir):
     assert "hashpartitioning" not in plan_of(latest_uploads(read_input(spark, sample_dir, "snapshot_files")))
+
+
+def test_only_redelivered_bodies_are_shuffled_to_remove_repeats(spark, sample_dir):
+    _, below_the_shuffle = plan_of(distinct_payloads(read_input(spark, sample_dir, "market_payloads"))).split(
+        "Exchange hashpartitioning"
+    )
+    assert re.findall(r"BroadcastHashJoin .*(Left\w+)", below_the_shuffle) == ["LeftSemi"]
+
+
+def test_an_increment_of_the_stage_reads_only_its_own_dates(spark, warehouse):
+    warehouse.stage.append(frame(spark, "raw_stage", [quote("a", on) for on in (1, 2, None, 40)]))
+    assert [len(month.rows.inputFiles()) for month in monthly_increments(warehouse.stage.read())] == [3, 1]

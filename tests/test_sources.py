@@ -2,23 +2,27 @@
 
 import itertools
 import math
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from quotemart.schemas import SNAPSHOT_COLUMNS
-from quotemart.sources.lake import fetch_object, publish_uploads
-from quotemart.sources.listings import listing_items
+from quotemart.sources import exports
+from quotemart.sources.lake import fetch_object, publish_uploads, read_as_uploads
+from quotemart.sources.listings import listing_items, parse_responses
+from quotemart.sources.profiles import parse_profiles
 from quotemart.sources.snapshots import read_snapshots, write_snapshots
-from tests.support import HEADER, day, frame, payload, quote, rows_of, upload
+from tests.support import HEADER, day, frame, lookup, payload, quote, rows_of, upload
 
 
-def test_any_text_and_number_survives_a_snapshot(spark, tmp_path):
+@pytest.mark.parametrize("write", [write_snapshots, exports.export_snapshots])
+def test_any_text_and_number_survives_a_snapshot(spark, tmp_path, write):
     characters = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "﻿", " ", "😀"]
     texts = {"".join(parts) for parts in itertools.product(characters, repeat=3)} - {""} | {"null", "x" * 300_000}
     numbers = itertools.cycle([None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, math.inf, -math.inf, math.nan])
     stage = frame(spark, "raw_stage", [quote(text, 1, next(numbers), name=text, symbol=None) for text in texts])
-    write_snapshots(stage, str(tmp_path))
+    write(stage, str(tmp_path))
     restored = rows_of(read_snapshots(spark, str(tmp_path)))
     assert list(map(repr, restored)) == list(map(repr, rows_of(stage, *SNAPSHOT_COLUMNS)))
 
@@ -61,9 +65,38 @@ def test_the_lake_holds_each_objects_latest_bytes(spark, tmp_path):
 def test_no_object_name_leads_out_of_the_lake_or_onto_another_object(spark, tmp_path):
     lake = tmp_path / "lake"
     names = ["../up.csv", f"{tmp_path}/absolute.csv", "raw", "raw/a.csv", "raw//a.csv", "raw/a.csv/b", "", "x" * 999]
+    names += ["date=2024-01-01/a.csv", "a b.csv", "é.csv", "_a.csv", "~hashed/a"]
     publish_uploads(frame(spark, "snapshot_files", [upload(name, name) for name in names]), str(lake))
     assert list(tmp_path.iterdir()) == [lake]
     assert [fetch_object(spark, str(lake), name).decode() for name in names] == names
+    assert rows_of(read_as_uploads(spark, str(lake)), "object_name", "content") == [(n, n) for n in sorted(names)]
+
+
+def test_equal_exports_touch_no_file_and_a_smaller_one_retires_its_surplus_shards(spark, tmp_path):
+    def export(rows: list[dict]) -> dict[str, tuple]:
+        with patch.object(exports, "SHARD_BYTES", 400):
+            exports.export_snapshots(frame(spark, "raw_stage", rows), str(tmp_path))
+        return {file.name: (file.read_text(), file.stat().st_mtime_ns) for file in sorted(tmp_path.iterdir())}
+
+    rows = [quote("other", 1), *(quote(f"coin-{number}", 2) for number in range(30))]
+    first = export(rows)
+    shards = ["01_00000", "02_00000", "02_00001", "02_00002"]
+    assert list(first) == [f"crypto_snapshot_2024-01-{shard}.csv" for shard in shards]
+    assert export(rows[::-1]) == first
+    other_day, only_shard, *retired = export([quote("a", 2)]).values()
+    assert (other_day, only_shard[0]) == (next(iter(first.values())), f"{HEADER}\na,sym,Name,1.0,,,,,2024-01-02\n")
+    assert [content for content, _ in retired] == [f"{HEADER}\n"] * 2
+
+
+def test_files_keep_their_folders_and_one_destination_takes_only_one(spark, tmp_path):
+    source, lake = str(tmp_path / "source"), str(tmp_path / "lake")
+    write_snapshots(frame(spark, "raw_stage", [quote("a", 1), quote("b", 2)]), source)
+    with pytest.raises(ValueError, match="several files"):
+        exports.publish_files(spark, source, lake, "one.csv")
+    assert exports.publish_files(spark, source, lake).count() == 2
+    exports.publish_files(spark, source, lake, "one.csv", dates=[day(2)])
+    assert fetch_object(spark, lake, "one.csv").endswith(b"2024-01-02\n")
+    assert rows_of(exports.read_files(spark, f"{lake}/one.csv"), "object_name") == [("one.csv",)]
 
 
 def test_a_mistyped_field_spoils_neither_its_item_nor_the_next(spark):
@@ -74,3 +107,26 @@ def test_a_mistyped_field_spoils_neither_its_item_nor_the_next(spark):
         (2, "b", None, 1.5, None),
         (3, None, None, None, None),
     ]
+
+
+def test_text_that_is_more_than_one_json_value_is_malformed(spark):
+    # All bodies are corrupted on purpose.
+    tails = ['],"x":[1', ',"x":[]', ',"value":[]', "}}", '},"members":{"value":[]', ",[]", " x"]
+    payloads = frame(spark, "market_payloads", [payload(1, '[{"id":"x"}]' + tail) for tail in tails])
+    assert rows_of(parse_responses(payloads), "outcome") == [("malformed",)] * len(tails)
+    lookups = frame(spark, "coin_profiles", [lookup("a", '{"categories":["bad"]}' + tail) for tail in tails])
+    assert parse_profiles(lookups).isEmpty()
+
+
+def test_an_object_that_repeats_a_name_spoils_only_its_own_field(spark):
+    twice = '{"x":1,"x":2}'
+    body = f'[{{"id":"a","current_price":{twice},"market_cap_rank":3}},{{"id":"b","name":"2","current_price":2.5}}]'
+    items = listing_items(frame(spark, "market_payloads", [payload(1, body)]))
+    assert rows_of(items, "coin_id", "name", "price_usd", "market_cap_rank") == [
+        ("a", None, None, 3),
+        ("b", "2", 2.5, None),
+    ]
+    profile = lookup("a", f'{{"categories":["Art",{twice},["x"],1],"genesis_date":"2024-01-02"}}')
+    assert rows_of(parse_profiles(frame(spark, "coin_profiles", [profile])), "categories", "launch_date") == [
+        (["Art", None, None, None], day(2))
+    ]
