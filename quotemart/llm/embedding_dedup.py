@@ -64,11 +64,17 @@ def near_duplicate_vectors(
         passes = passes_needed(largest_space, min_cosine, window, miss_rate)
         findings = materialize(_window_findings(originals, passes, min_cosine, window, seed))
         components = _components(findings, originals, min_cosine, window)
-        counted = join_lookup(vectors, _link_counts(originals, components, min_cosine), ["original"], "left")
-        links = counted.select("id", (F.zeroifnull("links") + F.col("copies") - 1).alias("links"))
-        linked = join_lookup(rows.select("id"), materialize(links.where("links > 0")), ["id"], "left")
-        return with_components(linked, components).select(
-            F.col("id").alias("vec_id"), F.zeroifnull("links").alias("n_links"), "component_id", "kept"
+        link_counts = _link_counts(originals, components, min_cosine)
+
+        # A copy shares its original's component and links, and is linked with the other copies too.
+        by_original = vectors.select(F.col("id").alias("vec_id"), F.col("original").alias("id"), "copies")
+        counted = with_components(join_lookup(by_original, link_counts, ["id"], "left"), components)
+        n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+        linked = materialize(counted.select("vec_id", n_links, "component_id").where("n_links > 0"))
+        return (
+            join_lookup(rows.select(F.col("id").alias("vec_id")), linked, ["vec_id"], "left")
+            .withColumns({"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", "vec_id")})
+            .withColumn("kept", F.equal_null("vec_id", "component_id"))
         )
 
     return materialize_result(compute)
@@ -164,7 +170,7 @@ def _sort_keys(vector: Column, passes: int, seed: int) -> Column:
 
 
 def _link_counts(originals: DataFrame, components: DataFrame, min_cosine: float) -> DataFrame:
-    """For each ``original`` in a component, the ``links`` to vectors other than its own copies.
+    """For each original in a component, by ``id``: its ``links`` to vectors other than its own copies.
 
     Vectors within half the greatest angle of their component's first are all linked, and are counted unseen. The
     others are compared with their whole component, which is the one cost that grows faster than a component does.
@@ -184,8 +190,7 @@ def _link_counts(originals: DataFrame, components: DataFrame, min_cosine: float)
     central = members.where(F.col("exempt") > 0)
     centres = materialize(central.groupBy("group").agg(F.sum("copies").alias("central")))
     unseen = join_lookup(central, centres, ["group"]).select("id", F.col("central") - F.col("copies"))
-    totals = compared.union(unseen).groupBy(F.col("id").alias("original")).agg(F.sum("links").alias("links"))
-    return materialize(totals)
+    return materialize(compared.union(unseen).groupBy("id").agg(F.sum("links").alias("links")))
 
 
 def _cosine(left: str, right: str) -> Column:

@@ -46,10 +46,12 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(odd * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1), (None, [1.0, 2.0], 1)]
     rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e-30, 2e-30], 1), (32, [1e38, 2e38], 1)]
+    rows += [(40, [2.0, 1.0], 1), (41, [2.0, 1.0], 1)]
     assert rows_of(near_duplicate_vectors(with_clashing_columns(table(spark, "embeddings", rows)))) == [
         (None, 0, None, True),
         *((number, 0, number, True) for number in (*range(12), 20, 21, 22)),
         *((number, 2, 30, number == 30) for number in (30, 30, 31, 32)),
+        *((number, 1, 40, number == 40) for number in (40, 41)),
     ]
 
 
