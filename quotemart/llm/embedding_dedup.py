@@ -14,6 +14,8 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from quotemart.storage.scratch import materialize, materialize_result
 _KEY_BITS = 64
 _TILE_VECTORS = 1024
 _WINDOWS_PER_BLOCK = 4
+_ROUNDING_MARGIN = 1e-9
 # Only vectors that agree in these are compared.
 _SPACE = ("label", "dimensions")
 
@@ -172,13 +175,14 @@ def _sort_keys(vector: Column, passes: int, seed: int) -> Column:
 def _link_counts(originals: DataFrame, components: DataFrame, min_cosine: float) -> DataFrame:
     """For each original in a component, by ``id``: its ``links`` to vectors other than its own copies.
 
-    Vectors within half the greatest angle of their component's first are all linked, and are counted unseen. The
+    Vectors within half the allowed angle of their component's centre are all linked, and are counted unseen. The
     others are compared with their whole component, which is the one cost that grows faster than a component does.
     """
     payloads = materialize(originals.select("id", "copies", "vector").join(_membership(components), "id"))
-    firsts = payloads.where(F.col("id") == F.col("group")).select("group", F.col("vector").alias("first"))
-    is_central = F.coalesce(_cosine("vector", "first").between(math.sqrt((1 + min_cosine) / 2) + 1e-9, 2), F.lit(False))
-    members = salted_join(payloads, firsts, ["group"]).withColumn("weight", F.lit(1))
+    centre = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector")))).alias("centre")
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    is_central = F.nanvl(F.zeroifnull(_cosine("vector", "centre")), F.lit(0.0)) >= half_angle_cosine
+    members = salted_join(payloads, payloads.groupBy("group").agg(centre), ["group"]).withColumn("weight", F.lit(1))
     members = materialize(members.select("group", "id", "copies", "weight", exemptions(is_central)))
 
     def count(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -188,8 +192,8 @@ def _link_counts(originals: DataFrame, components: DataFrame, min_cosine: float)
 
     compared = compare_in_tiles(members, payloads.drop("group"), _TILE_VECTORS, count, "id bigint, links bigint")
     central = members.where(F.col("exempt") > 0)
-    centres = materialize(central.groupBy("group").agg(F.sum("copies").alias("central")))
-    unseen = join_lookup(central, centres, ["group"]).select("id", F.col("central") - F.col("copies"))
+    central_counts = materialize(central.groupBy("group").agg(F.sum("copies").alias("central")))
+    unseen = join_lookup(central, central_counts, ["group"]).select("id", F.col("central") - F.col("copies"))
     return materialize(compared.union(unseen).groupBy("id").agg(F.sum("links").alias("links")))
 
 
