@@ -45,3 +45,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     added = rows.select("*", F.inline(F.array(struct)))
     names = {name.lower() for name in added.columns[len(rows.columns) :]}
     return added.drop(*(rows[name] for name in rows.columns if name.lower() in names))
+
+
+def wrapped() -> Column:
+    """All columns as the struct ``row``, in which no name of a caller's can clash with an operator's own."""
+    return F.struct("*").alias("row")
+
+
+def unwrap(rows: DataFrame, **added: Column) -> DataFrame:
+    """The columns that were ``wrapped``, and the ``added`` ones, which replace any of the same names."""
+    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    return rows.select(
+        *(F.col("row")[name].alias(name) for name in names), *(value.alias(name) for name, value in added.items())
+    )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
-from quotemart.llm.expressions import with_fields
+from quotemart.llm.expressions import unwrap, with_fields, wrapped
 from quotemart.llm.linking import (
     LINK_SCHEMA,
     compare_in_tiles,
@@ -91,10 +91,10 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinMaxHash = MinMaxHash()) ->
     """The documents that ``near_duplicates`` keeps, with all their columns; of rows equal in id and text, one."""
     verdicts = near_duplicates(docs, scheme).groupBy("doc_id", "kept").count()
     exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = docs.select("doc_id", wrapped())
     singles = join_lookup(rows, exceptions.select("doc_id"), ["doc_id"], "left_anti")
     repeated = join_lookup(rows, exceptions.where("kept").select("doc_id"), ["doc_id"], "left_semi")
-    return singles.select("row.*").union(repeated.select("row.*").dropDuplicates(["doc_id", "text"]))
+    return unwrap(singles).union(unwrap(repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def min_max_signature(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemart.llm.expressions import let, quotient, quotient_up
+from quotemart.llm.expressions import let, quotient, quotient_up, unwrap, wrapped
 from quotemart.operators.slices import running_sum_in_slices
 from quotemart.storage.scratch import materialize
 
@@ -122,8 +122,8 @@ def mixed_corpus(docs: DataFrame, mixture: Mixture, size: Column | None = None,
     key = F.struct("doc_id", "source").alias("key")
     units = docs.groupBy("doc_id", "source").agg(F.sum(_counted(size)).alias("size"))
     places = schedule(units, mixture, F.col("size"), seed).where("selected").select(key, "position")
-    placed = docs.select(key, F.struct("*").alias("row")).join(materialize(places), "key")
-    return placed.orderBy("position").select("row.*")
+    placed = docs.select(key, wrapped()).join(materialize(places), "key")
+    return unwrap(placed.orderBy("position"))
 
 
 def _counted(size: Column | None) -> Column:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.llm.expressions import quotient
+from quotemart.llm.expressions import quotient, unwrap, wrapped
 from quotemart.llm.linear_grouping import Pattern, plan_bins
 from quotemart.operators.ordering import number_rows
 
@@ -34,14 +34,16 @@ def pack(
         raise ValueError(f"capacity must be from 1 to {MAX_CAPACITY}, and size_groups at least 1")
     length = F.col("length").cast("bigint")
     checked = F.when(length.between(1, capacity), length).otherwise(0).alias("length")
-    rows = pieces.select(F.struct("*").alias("row"), checked, F.struct(*order).alias("order"))
+    rows = pieces.select(wrapped(), checked, F.struct(*order).alias("order"))
     ranked = number_rows(rows, ["length"], ["order"]).withColumn("rank", F.col("position") - 1)
     plan = plan_bins(dict(ranked.groupBy("length").count().collect()), capacity, size_groups)
 
     per_sequence, place = F.col("per_sequence"), F.col("rank") - F.col("first_rank")
-    row = F.col("row").withField("sequence_id", F.col("first_sequence") + quotient(place, per_sequence))
-    row = row.withField("offset", F.col("first_offset") + place % per_sequence * length)
-    return _join_runs(ranked, plan).select(F.inline(F.array(row)))
+    return unwrap(
+        _join_runs(ranked, plan),
+        sequence_id=F.col("first_sequence") + quotient(place, per_sequence),
+        offset=F.col("first_offset") + place % per_sequence * length,
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

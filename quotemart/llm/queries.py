@@ -59,8 +59,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
-    judged = judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(read_corpus(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.evaluation import once
-from quotemart.llm.expressions import last_at_most, last_true, let, quotient
+from quotemart.llm.expressions import last_at_most, last_true, let, quotient, unwrap, wrapped
 from quotemart.operators.slices import number_all, running_sum_in_slices
 from quotemart.storage.scratch import materialize, scratch_scope
 
@@ -39,16 +39,13 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, row_order: Colum
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")
     counted_size = F.greatest(size.cast("bigint"), F.lit(0)).alias("size")
-    items = materialize(
-        rows.select(F.struct("*").alias("row"), group.alias("group"), row_order.alias("order"), counted_size)
-    )
+    items = materialize(rows.select(wrapped(), group.alias("group"), row_order.alias("order"), counted_size))
     with scratch_scope():
         shard_rows = _rows_per_shard(items, shards)
     starts = F.lit([0, *itertools.accumulate(shard_rows[:-1])])
     rows_before = F.col("position") - 1
     placed = number_all(items, ["group", "order"]).withColumn("shard", last_at_most(starts, rows_before))
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", rows_before - starts[F.col("shard")])
-    return placed.select(F.inline(F.array(row)))
+    return unwrap(placed, shard=F.col("shard"), slot=rows_before - starts[F.col("shard")])
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

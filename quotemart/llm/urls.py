@@ -2,6 +2,7 @@
 
 The list becomes a trie whose edges are the labels of a host from right to left, and then the segments of a path.
 It is broadcast, so a URL is judged where it lies, in time that depends on its length and not on that of the list.
+A list too large for one broadcast becomes several tries, which take one pass over the rows each.
 """
 
 from collections.abc import Iterable, Iterator
@@ -9,20 +10,27 @@ from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from quotemart.llm.expressions import with_fields
+from quotemart.llm.expressions import unwrap, wrapped
+from quotemart.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
-# Bounds on what is broadcast. A node takes about 250 bytes in each Python worker.
-MAX_TRIE_NODES = 2_000_000
-MAX_RULE_CHARS = 64_000_000
+# The most that is broadcast at once, by its estimated size in a Python worker.
+MAX_TRIE_BYTES = 128 * 1024**2
+_BYTES_PER_NODE = 250
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Keys of a node that no label or segment can equal: a host's trie of paths, and the rules that end at a node.
 _PATHS, _RULES = 0, 1
 
+# Of two matches the greater wins: by the length of the rule's host, then of its path, and then block over allow.
+Match = tuple[int, int, str, str]
+_MATCH_TYPE = pa.struct({"host": pa.int32(), "path": pa.int32(), "verdict": pa.string(), "rule": pa.string()})
+
 
 class UrlRule(NamedTuple):
     """Fits ``host`` and all its subdomains, where the URL's path starts with ``path``."""
@@ -42,43 +50,46 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW,
     verdicts blocks. Where no rule fits, ``rule`` is null and the verdict is ``default``. Every row is judged by
     itself, repeated ones too, and existing columns of these four names are replaced.
     """
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
-    result_type = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
-
-    @F.arrow_udf("struct<rule: string, verdict: string>")
-    def look_up(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        addresses = zip(hosts.to_pylist(), paths.to_pylist(), strict=True)
-        return pa.array([longest_match(trie.value, *address) or (None, default) for address in addresses], result_type)
-
     text = F.make_valid_utf8(F.coalesce(url, F.lit("")))
-    host = F.translate(F.regexp_extract(text, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
-    parsed = pages.withColumns({"host": host, "path": F.regexp_extract(text, _HOST_AND_PATH, 2)})
-    return with_fields(parsed, look_up("host", "path"))
-
-
-def build_trie(rules: Iterable[UrlRule]) -> dict:
-    """The rules as nested dictionaries. A list beyond the bounds for a broadcast is refused, not cut."""
-    trie, nodes, chars = {}, 0, 0
+    judged = pages.select(
+        wrapped(),
+        F.translate(F.regexp_extract(text, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase).alias("host"),
+        F.regexp_extract(text, _HOST_AND_PATH, 2).alias("path"),
+        F.lit(None).alias("match"),
+    )
+    shared = None
+    for trie in build_tries(rules):
+        if shared:
+            judged = materialize(judged)
+            shared.unpersist()
+        shared = pages.sparkSession.sparkContext.broadcast(trie)
+        judged = judged.withColumn("match", F.greatest("match", _look_up(shared)))
+    verdict = F.coalesce("match.verdict", F.lit(default))
+    return unwrap(judged, host=F.col("host"), path=F.col("path"), rule=F.col("match.rule"), verdict=verdict)
+
+
+def build_tries(rules: Iterable[UrlRule]) -> Iterator[dict]:
+    """The rules as nested dictionaries: one trie, or as many as it takes to keep each within ``MAX_TRIE_BYTES``."""
+    trie, size = {}, 0
     for verdict, host, path in rules:
         if verdict not in (ALLOW, BLOCK) or not host or path is None:
             raise ValueError(f"not a URL rule: {(verdict, host, path)}")
+        if size >= MAX_TRIE_BYTES:
+            yield trie
+            trie, size = {}, 0
         host = host.encode().lower().decode()
         *segments, tail = path.split("/")
         node = trie
         for edge in [*reversed(host.split(".")), _PATHS, *segments, _RULES, len(tail)]:
-            nodes += edge not in node
+            size += 0 if edge in node else _BYTES_PER_NODE
             node = node.setdefault(edge, {})
-        if verdict == BLOCK or tail not in node:
-            nodes += tail not in node
-            node[tail] = (host + path, verdict)
-        chars += len(host) + len(path)
-        if nodes > MAX_TRIE_NODES or chars > MAX_RULE_CHARS:
-            raise ValueError(f"the rules need over {MAX_TRIE_NODES} nodes or {MAX_RULE_CHARS} characters")
-    return trie
+        node[tail] = max(node.get(tail, ()), (len(host), len(path), verdict, host + path))
+        size += _BYTES_PER_NODE + 2 * len((host + path).encode())
+    yield trie
 
 
-def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
-    """The rule that decides on this address, and its verdict."""
+def longest_match(trie: dict, host: str, path: str) -> Match | None:
+    """The rule of the trie that decides on this address."""
     segments = path.split("/")
     for host_node in reversed(list(_descend(trie, reversed(host.split("."))))):
         path_nodes = _descend(host_node.get(_PATHS, {}), segments)
@@ -90,6 +101,15 @@ def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
     return None
 
 
+def _look_up(trie: Broadcast) -> Column:
+    @F.arrow_udf(from_arrow_type(_MATCH_TYPE))
+    def matches(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        addresses = zip(hosts.to_pylist(), paths.to_pylist(), strict=True)
+        return pa.array([longest_match(trie.value, *address) for address in addresses], _MATCH_TYPE)
+
+    return matches("host", "path")
+
+
 def _descend(node: dict, edges: Iterable[str]) -> Iterator[dict]:
     """The node and those below it, as far as the edges lead."""
     yield node

@@ -4,12 +4,10 @@ import itertools
 import random
 from unittest.mock import patch
 
-import pytest
-
 from quotemart.definitions import definition_of
 from quotemart.llm import queries, urls
 from quotemart.llm.tables import read_corpus
-from quotemart.llm.urls import ALLOW, BLOCK, UrlRule, build_trie, judge_urls, longest_match
+from quotemart.llm.urls import ALLOW, BLOCK, UrlRule, build_tries, judge_urls, longest_match
 from tests.llm.support import run_sql_over, table, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -34,11 +32,12 @@ def test_the_longest_match_among_random_rules():
     paths = ["".join(parts) for count in range(5) for parts in itertools.product("/xy", repeat=count)]
     for _ in range(20):
         rules = [UrlRule(*map(chance.choice, ([ALLOW, BLOCK], hosts, paths[:40]))) for _ in range(60)]
-        trie = build_trie(rules)
+        (trie,) = build_tries(rules)
         for host, path in itertools.product(hosts, paths):
             fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
             best = max(fitting, key=lambda rule: (len(rule.host), len(rule.path), rule.verdict == BLOCK), default=None)
-            assert longest_match(trie, host, path) == (best and (best.host + best.path, best.verdict))
+            match = longest_match(trie, host, path)
+            assert (match and match[2:]) == (best and (best.verdict, best.host + best.path))
 
 
 def test_repeated_rows_clashing_columns_and_another_default(spark):
@@ -48,6 +47,10 @@ def test_repeated_rows_clashing_columns_and_another_default(spark):
     assert judge_urls(pages.limit(0), []).isEmpty()
 
 
-def test_a_list_too_large_to_broadcast_is_refused():
-    with patch.object(urls, "MAX_TRIE_NODES", 100), pytest.raises(ValueError, match="nodes"):
-        build_trie(UrlRule(BLOCK, f"host{number}.org") for number in itertools.count())
+def test_a_list_too_large_for_one_broadcast_gives_the_same_verdicts(spark):
+    pages = table(spark, "pages", enumerate(ODD_URLS))
+    rules = [UrlRule(BLOCK, "com", "/"), *reversed(queries.URL_RULES)]
+    with patch.object(urls, "MAX_TRIE_BYTES", 3000):
+        assert len(list(build_tries(rules))) > 2
+        in_passes = judge_urls(pages, rules)
+    assert rows_of(in_passes) == rows_of(judge_urls(pages, rules))
