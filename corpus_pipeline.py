@@ -5,11 +5,13 @@ return those of their documents that go on, with unchanged columns. What a stage
 empty input is what its operator's docstring says; no documents give no rows.
 """
 
+import argparse
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemart.llm.expressions import unwrap, wrapped
 from quotemart.llm.language import identify_language, learn_dictionaries
 from quotemart.llm.minhash import drop_near_duplicates
 from quotemart.llm.mixing import even_mixture, mixed_corpus
@@ -18,19 +20,20 @@ from quotemart.llm.quality_classifier import learn_quality, score_quality
 from quotemart.llm.queries import SEQUENCE_TOKENS, sequence_pieces
 from quotemart.llm.tables import read_corpus
 from quotemart.operators.skew import spread
+from quotemart.session import cluster_session
 from quotemart.storage.scratch import materialize_result
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without a letter, and those that no language of the corpus compresses clearly best."""
     identified = identify_language(_texts_with_rows(docs), learn_dictionaries(docs))
-    return identified.where(~F.col("rejected")).select("row.*")
+    return unwrap(identified.where(~F.col("rejected")))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the labelled ones, takes for poor. Without labels all stay."""
     weights = learn_quality(docs, read_corpus(spark, sf_dir, "labels"))
-    return score_quality(_texts_with_rows(docs), weights).where(F.col("predicted") == 1).select("row.*")
+    return unwrap(score_quality(_texts_with_rows(docs), weights).where(F.col("predicted") == 1))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +61,34 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, storing each one's result as Parquet in ``spark.checkpoint.dir``."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(functools.partial(stage, spark, docs, sf_dir))
-    return docs
+    """Take ``documents`` through all stages. Each result is stored as Parquet in ``spark.checkpoint.dir``.
+
+    Only the last one is left there, until the application ends.
+    """
+    *earlier_stages, last_stage = (stage for _, stage in STAGES)
+
+    def through_all_stages() -> DataFrame:
+        docs = read_corpus(spark, sf_dir, "documents")
+        for stage in earlier_stages:
+            docs = materialize_result(functools.partial(stage, spark, docs, sf_dir))
+        return last_stage(spark, docs, sf_dir)
+
+    return materialize_result(through_all_stages)
+
+
+def main() -> None:
+    """Run the pipeline under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    run(cluster_session(), options.data).write.parquet(options.out)
 
 
 def _texts_with_rows(docs: DataFrame) -> DataFrame:
     """The whole row rides along as a struct, out of reach of the columns that a classifier adds."""
-    return spread(docs).select("text", F.struct("*").alias("row"))
+    return spread(docs).select("text", wrapped())
+
+
+if __name__ == "__main__":
+    main()
