@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemart.plans.assets import rebuild_category_bridge
 from quotemart.reports import assets, dashboard, market, quotes
 from quotemart.sources.inputs import read_input, read_inputs
 from quotemart.storage.warehouse import Warehouse
@@ -63,7 +64,8 @@ def category_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the dashboard's extract in a sandbox; the stored extract."""
+    """Link the coins to their categories and refresh the dashboard's extract in a sandbox; the stored extract."""
     warehouse = Warehouse.sandbox(spark)
+    rebuild_category_bridge(read_input(spark, data_dir, "coin_profiles"), warehouse)
     dashboard.refresh_dashboard(*read_inputs(spark, data_dir, "snapshot_fact", "asset_dim", "date_dim"), warehouse)
     return warehouse.table(dashboard.DASHBOARD).read()

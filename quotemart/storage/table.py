@@ -111,7 +111,9 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key, which has no nulls, is not stored yet. Equal keys must share their partition."""
-        self.append(rows.join(self.read(self.partitions_of(rows)), list(key), "left_anti"))
+        partitions = self.partitions_of(rows)
+        if partitions != []:
+            self.append(rows.join(self.read(partitions), list(key), "left_anti"))
 
     def overwrite(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Replace each partition that has any of the rows, or the whole table if it has no partitions.
