@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.numbers import is_positive
 from quotemart.operators.joins import join_calendar
 from quotemart.operators.latest import last_per_key
-from quotemart.operators.series import ASSET_DAY, history, number_dates, previous_day
+from quotemart.operators.series import ASSET_DAY, number_dates, previous_day
 
 
 def cap_bridge(fact: DataFrame) -> DataFrame:
