@@ -4,7 +4,6 @@ A label says that a document is poor, not where. The network learns from such la
 so one bad stretch can decide on a long document that a mean over its passages would pass.
 """
 
-import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

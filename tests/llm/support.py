@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from quotemart.llm.tables import CORPUS_SCHEMAS
 
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "7", "é", "ÉΣ İ\u00a0x\u2003y\x1cz", "😀 \0 😀", "a\r\nb\r\n\r\nb\r\n", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "7", "é", "ÉΣ İ\u00a0x\u2003y\x1cz", "😀 \0 😀"]
+ODD_TEXTS += ["a\r\nb\r\n\r\nb\r\n", "x" * 70_000]
 # Names that the operators use inside, or add.
 CLASHING_NAMES = (
     *("id", "row", "size", "group", "order", "start", "end", "position", "count", "rank", "key", "weight", "_slice"),
