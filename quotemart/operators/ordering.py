@@ -4,7 +4,7 @@ A window puts its whole group into one task, which fails for "all coins of a day
 busiest coin". So only groups that are small beside a task's share get a plain window here. The others are
 split over many tasks by ``slices``, with the same result.
 
-Group columns must not be null. End the order with a unique column: rows that tie cannot be split.
+Only the running aggregates take null groups. End the order with a unique column: rows that tie cannot be split.
 """
 
 from collections.abc import Callable, Sequence

@@ -38,12 +38,12 @@ def planned_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores if they are too few to give each a split, ahead of costly work per row.
+    """Deal a small input out to all cores if it has fewer files than that, ahead of costly work per row.
 
-    One row group of a file is read by one task, and can hold many thousands of documents to parse.
+    One row group of a file is read by one task, and can hold many thousands of documents to parse. A large input
+    has a split for every core anyway, so its files are not even counted.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    split_bytes = rows.sparkSession._jconf.filesMaxPartitionBytes()
-    return rows if planned_bytes(rows) >= cores * split_bytes else rows.repartition(cores)
+    if rows.isStreaming or planned_bytes(rows) >= cores * rows.sparkSession._jconf.filesMaxPartitionBytes():
+        return rows
+    return rows if len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores)

@@ -15,7 +15,7 @@ from quotemart.operators.latest import Order
 from quotemart.operators.skew import shuffle_partitions
 from quotemart.storage.scratch import materialize
 
-_SLICE, _SEQUENCE, _CARRY = "_slice", "_sequence", "_carry"
+_SLICE, _PART, _SEQUENCE, _CARRY = "_slice", "_part", "_sequence", "_carry"
 
 
 def number_all(rows: DataFrame, order: Order) -> DataFrame:
@@ -67,16 +67,18 @@ def preceding_in_slices(
     sliced = materialize(_range_slices(rows, group, order))
     earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*group, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # Inside a struct, a null group equals itself.
+    part = F.struct(*group, _SLICE)
     carries = (
         sliced.groupBy(*group, _SLICE)
         .agg(aggregate(value).alias(_CARRY))
-        .withColumn(_CARRY, aggregate(F.col(_CARRY)).over(earlier_slices))
+        .select(part.alias(_PART), aggregate(F.col(_CARRY)).over(earlier_slices).alias(_CARRY))
     )
     # Left to the window's own hashing, some tasks would get several slices and others none.
     return (
         sliced.repartitionById(shuffle_partitions(rows), _SLICE)
         .withColumn(name, aggregate(value).over(earlier_rows))
-        .join(F.broadcast(carries), [*group, _SLICE], "left")
+        .join(F.broadcast(carries), part == F.col(_PART), "left")
         .select(*rows.columns, combine(F.col(name), F.col(_CARRY)).alias(name))
     )
 
