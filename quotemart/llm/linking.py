@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.llm.expressions import quotient, quotient_up
+from quotemart.llm.expressions import quotient_up
 from quotemart.operators.joins import join_lookup
 from quotemart.storage.scratch import materialize
 
@@ -59,14 +59,15 @@ def compare_in_tiles(
     layout = members.groupBy("group").agg(*(count.alias(name) for name, count in tiles_by_kind.items()))
     tiles = F.array(*tiles_by_kind)
 
-    def must_meet(other: Column) -> Column:
-        return (other.bitwiseAND(exempt) == 0) & (quotient(other, _KINDS) < tiles[other % _KINDS])
+    def tiles_to_meet(kind: int) -> Column:
+        numbers = F.sequence(F.lit(kind), (tiles[kind] - 1) * _KINDS + kind, F.lit(_KINDS))
+        return F.when((exempt.bitwiseAND(kind) == 0) & (tiles[kind] > 0), numbers).otherwise(F.array())
 
     seated = join_lookup(members, materialize(layout), ["group"]).select(
         "group",
         "id",
         (F.pmod(F.xxhash64("id"), tiles[exempt]) * _KINDS + exempt).alias("tile"),
-        F.filter(F.sequence(F.lit(0), F.array_max(tiles) * _KINDS - 1), must_meet).alias("others"),
+        F.concat(*map(tiles_to_meet, range(_KINDS))).alias("others"),
     )
     meetings = seated.join(payloads, "id").withColumn("other", F.explode("others"))
     meetings = meetings.select(

@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.llm.expressions import quotient, unwrap, wrapped
@@ -55,17 +55,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     sequences = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("held")
     )
-
-    def append(ids: Column, more: Column) -> Column:
-        return F.concat(ids, more)
-
     return sequences.select(
         "sequence_id",
         "n_tokens",
         F.col("held.doc_id").alias("doc_ids"),
         F.col("held.piece").alias("pieces"),
         F.col("held.offset").alias("offsets"),
-        F.aggregate("held.ids", F.lit(b""), append).alias("ids"),
+        F.aggregate("held.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
     )
 
 

@@ -7,7 +7,8 @@ capacity is found by binary search.
 The greedy check only ever looks at the ends next to its reaches, so the search need not hold them all. It runs on
 an excerpt that is complete next to the expected reaches and thins out with distance, and is repeated with a
 refined excerpt until every reach that decided it has been looked up in the whole table. The optimum is thus exact,
-while the excerpt grows with the number of shards and only with the logarithm of the data.
+while the excerpt grows with the number of shards and only with the logarithm of the data. One task searches it,
+which suits up to some thousands of shards; a shard may consist of any number of files.
 
 Only built-in functions are used.
 """
@@ -95,7 +96,8 @@ def _search(excerpt: DataFrame, shards: int) -> DataFrame:
     ends, capacity = F.col("ends"), F.col("capacity")
 
     def falls_short(tried: Column) -> Column:
-        return F.element_at(_greedy_cuts(ends, tried, shards), -1) < F.size(ends) - 1
+        last_cut = F.aggregate(_steps(shards), F.lit(0), lambda cut, _: _next_cut(ends, cut, tried))
+        return last_cut < F.size(ends) - 1
 
     too_little = last_true(F.lit(-1), F.element_at(ends, -1), falls_short, halvings=62)
     one_less = F.greatest(capacity - 1, F.lit(0))
@@ -109,13 +111,20 @@ def _search(excerpt: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def _greedy_cuts(ends: Column, capacity: Column, shards: int) -> Column:
-    """Indexes into ``ends``: 0, and where each shard ends if it takes all that fits."""
+def _steps(count: int) -> Column:
+    return F.array_repeat(F.lit(0), count)
+
+
+def _next_cut(ends: Column, cut: Column, capacity: Column) -> Column:
+    """Cuts are indexes into ``ends``. This is where a shard that begins at ``cut`` ends if it takes all that fits."""
+    return last_at_most(ends, ends[cut] + capacity)
 
+
+def _greedy_cuts(ends: Column, capacity: Column, shards: int) -> Column:
     def extend(cuts: Column, _: Column) -> Column:
-        return F.array_append(cuts, last_at_most(ends, ends[F.element_at(cuts, -1)] + capacity))
+        return F.array_append(cuts, _next_cut(ends, F.element_at(cuts, -1), capacity))
 
-    return F.aggregate(F.array_repeat(F.lit(0), shards), F.lit([0]), extend)
+    return F.aggregate(_steps(shards), F.lit([0]), extend)
 
 
 def _even_cuts(ends: Column, capacity: Column, shards: int) -> Column:
@@ -136,7 +145,7 @@ def _even_cuts(ends: Column, capacity: Column, shards: int) -> Column:
             lambda below: F.when(F.get(ends, below + 1) - aim < aim - ends[below], below + 1).otherwise(below),
         )
         wanted = F.greatest(F.least(nearest, F.size(ends) - shards_left), previous + 1, earliest)
-        return F.array_append(cuts, F.least(wanted, last_at_most(ends, ends[previous] + capacity)))
+        return F.array_append(cuts, F.least(wanted, _next_cut(ends, previous, capacity)))
 
-    earliest_cuts = F.aggregate(F.array_repeat(F.lit(0), shards - 1), F.array(F.size(ends) - 1), extend_backwards)
+    earliest_cuts = F.aggregate(_steps(shards - 1), F.array(F.size(ends) - 1), extend_backwards)
     return F.aggregate(earliest_cuts, F.lit([0]), extend)
