@@ -1,9 +1,11 @@
 """Work on single texts inside tasks. A word is a run of anything but ASCII white space."""
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -11,10 +13,12 @@ from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
 WHITE_SPACE = b" \t\n\v\f\r"
+_BYTES_PER_RUN = 2 * 1024**2
 # The odd 64-bit integer nearest to 2**64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 TextFunction = Callable[[bytes], object]
+RunFunction = Callable[[pa.Array], pa.Array]
 
 
 def per_text(text: Column, result_type: str, function: TextFunction) -> Column:
@@ -24,16 +28,31 @@ def per_text(text: Column, result_type: str, function: TextFunction) -> Column:
 
 def per_text_with_setup(text: Column, result_type: str, set_up: Callable[[], TextFunction]) -> Column:
     """Like ``per_text``, for a function that each task builds once by calling ``set_up``."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    @F.arrow_udf(spark_type)
-    def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def set_up_for_runs() -> RunFunction:
+        function = set_up()
+        return lambda run: pa.array([function(value.as_py()) for value in run], arrow_type)
+
+    return per_run(F.coalesce(text.cast("binary"), F.lit(b"")), result_type, set_up_for_runs)
+
+
+def per_run(text: Column, result_type: str, set_up: Callable[[], RunFunction]) -> Column:
+    """Apply the function that ``set_up`` builds in each task to non-null texts, a few megabytes of them at a time.
+
+    Spark's own batches can be many times that size, and a worker keeps the memory that it has once needed.
+    """
+
+    @F.arrow_udf(result_type)
+    def each_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = set_up()
         for batch in batches:
-            yield pa.array([function(value.as_py() or b"") for value in batch], arrow_type)
+            run_of = np.cumsum(pc.binary_length(batch).to_numpy()) // _BYTES_PER_RUN
+            for start, end in itertools.pairwise([0, *(np.flatnonzero(np.diff(run_of)) + 1), len(batch)]):
+                yield function(batch[start:end])
+                pa.default_memory_pool().release_unused()
 
-    return each_text(text.cast("binary"))
+    return each_run(text)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:

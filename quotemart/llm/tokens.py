@@ -1,9 +1,7 @@
 """Turning documents into token ids, held as binary values of little-endian unsigned 32-bit integers."""
 
-import itertools
 import json
-import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -15,10 +13,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotemart.llm.expressions import quotient
+from quotemart.llm.texts import per_run
 
 ID_TYPE = np.dtype("<u4")
-_BYTES_AT_ONCE = 6 * 1024**2
-_REMEMBERED_STRINGS = 500_000
+_REMEMBERED_STRINGS = 300_000
 
 # The steps by which a lower-casing word tokenizer cuts a text into the parts that its vocabulary is applied to.
 _PART_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -45,15 +43,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder_class = _WordEncoder if _works_word_by_word(json.loads(definition)) else _TextEncoder
 
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = encoder_class(definition)
-        for texts in batches:
-            yield pa.concat_arrays([encoder.encode(run) for run in _runs(texts.cast(pa.string()))])
-
-    ids = F.concat(encode(F.make_valid_utf8(F.coalesce("text", F.lit("")))), F.lit(np.array(end_id, ID_TYPE).tobytes()))
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    text_ids = per_run(text, "binary", lambda: encoder_class(definition).encode)
+    ids = F.concat(text_ids, F.lit(np.array(end_id, ID_TYPE).tobytes()))
     start, tokens = F.col("start"), quotient(F.octet_length("ids"), ID_TYPE.itemsize)
     starts = F.sequence(F.lit(0), tokens - 1, F.lit(max_tokens))
     pieces = docs.select("doc_id", ids.alias("ids")).select("*", F.posexplode_outer(starts).alias("piece", "start"))
@@ -71,13 +63,6 @@ def _works_word_by_word(definition: dict) -> bool:
     )
 
 
-def _runs(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in runs of a few megabytes, which bounds the memory that their words take."""
-    run_of = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
-    cuts = [0, *(np.flatnonzero(np.diff(run_of)) + 1), len(texts)]
-    return (texts[start:end] for start, end in itertools.pairwise(cuts))
-
-
 def _as_binary(id_lists: list[list[int]]) -> pa.Array:
     lists = pa.array(id_lists, pa.list_(pa.uint32()))
     offsets, ids = lists.offsets.to_numpy() * ID_TYPE.itemsize, lists.values.to_numpy().astype(ID_TYPE)
@@ -92,12 +77,18 @@ class _Memo:
 
     def joined_ids(self, texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """For each text, the ids of its blank-separated strings. ``encode`` gets each unknown string once."""
-        split, known = pc.ascii_split_whitespace(texts), len(self._strings)
-        numbered = pa.concat_arrays([self._strings, split.values]).dictionary_encode()
-        unknown = numbered.dictionary[known:]
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        numbered = split.values.dictionary_encode()
+        # The many remembered strings are looked up among the few at hand, which keeps the hash table small.
+        at_hand = pc.index_in(self._strings, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1, np.int32)
+        places[at_hand[at_hand >= 0]] = np.flatnonzero(at_hand >= 0)
+        unknown = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._strings) + np.arange(len(unknown))
         ids = pa.concat_arrays([self._ids, encode(unknown)]) if len(unknown) else self._ids
-        self._strings, self._ids = numbered.dictionary[:_REMEMBERED_STRINGS], ids[:_REMEMBERED_STRINGS]
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(numbered.indices[known:])), b"")
+        if len(self._strings) < _REMEMBERED_STRINGS:
+            self._strings, self._ids = pa.concat_arrays([self._strings, unknown]), ids
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(places).take(numbered.indices)), b"")
 
 
 class _TextEncoder:
