@@ -85,7 +85,9 @@ def _facts(chance: random.Random) -> list[dict]:
                 inserted = moment(on, hours=chance.choice([1, 1, 2]))
                 rows.append(fact(asset_key, on, date_key=date_key, insert_ts=inserted, **values))
     doubled = [row | {"asset_key": 16} for row in rows if row["asset_key"] == 2]
-    return _with_copies(rows + doubled, chance) + [fact(17, 1), fact(18, 2, None), fact(18, 70, -1.0)]
+    a_year_earlier = [fact(3, on, 2 + math.sin(on), market_cap_usd=5.0) for on in range(-375, -325)]
+    strays = [fact(17, 1), fact(18, 2, None), fact(18, 70, -1.0)]
+    return _with_copies(rows + doubled, chance) + a_year_earlier + strays
 
 
 def _assets(chance: random.Random) -> list[dict]:
