@@ -19,7 +19,6 @@ from quotemart.operators.ordering import top_per_group
 UNDETERMINED = "und"
 # With the size of a sample, this bounds the model that goes to every task.
 MAX_LANGUAGES = 256
-_EXCERPT_CHARS = 400
 # A long text would soon be its own best dictionary, so all of it is compressed in segments of this many bytes.
 _SEGMENT_BYTES = 2048
 _LEVEL, _SHORTEST_MATCH = 6, 4
@@ -30,23 +29,26 @@ _TO_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 _ASCII_NOISE = bytes(code for code in range(128) if not chr(code).isalpha() and code not in WHITE_SPACE)
 
 
-def learn_dictionaries(docs: DataFrame, sample_documents: int = 800) -> dict[str, bytes]:
-    """A dictionary for each ``lang`` of the documents, from excerpts of at most ``sample_documents`` of its texts.
+def learn_dictionaries(docs: DataFrame, sample_documents: int = 800, excerpt_chars: int = 400) -> dict[str, bytes]:
+    """A dictionary for each ``lang`` of the documents: ``excerpt_chars`` each of at most ``sample_documents`` texts.
 
     The sample is chosen by a hash of id and text, so it does not depend on how the rows are partitioned, and equal
     excerpts count once. Rows without a language or without a letter teach nothing. Languages with the most
     documents come first.
     """
-    labelled = docs.where(F.col("lang").isNotNull())
-    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    lots = usable.select("lang", "text", (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("lot"))
+    counts = lots.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("lot").alias("lots"))
+    languages = counts.orderBy(F.desc("rows"), "lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"at most {MAX_LANGUAGES} languages can be learned")
+    # Only about twice the sample leaves the scan, however many documents and tasks there are.
+    names = F.lit([row.lang for row in languages]).cast("array<string>")
+    last_lots = F.map_from_arrays(names, F.lit([(2 * sample_documents + 20) / row.lots for row in languages]))
     # The middle of a text is the part least likely to be boilerplate.
-    middle = F.greatest((F.length("text") - _EXCERPT_CHARS) / 2, F.lit(1)).cast("int")
-    excerpts = labelled.where(F.col("text").rlike(r"\p{L}")).select(
-        "lang",
-        F.xxhash64("doc_id", "text").alias("lot"),
-        F.substring("text", middle, _EXCERPT_CHARS).cast("binary").alias("excerpt"),
+    middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(1)).cast("int")
+    excerpts = lots.where(F.col("lot") <= last_lots[F.col("lang")]).select(
+        "lang", "lot", F.substring("text", middle, excerpt_chars).cast("binary").alias("excerpt")
     )
     sample = top_per_group(excerpts, ["lang"], ["lot"], sample_documents)
     samples = {row.lang: {} for row in languages}
