@@ -67,13 +67,13 @@ def chat_windows(
     gathered = (
         _measured_turns(turns, count_tokens)
         .withColumn("section", F.explode(sections))
-        .groupBy("conversation", "section")
+        .groupBy("conv_id", "section")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.max("system").alias("system"))
     )
     windows = _windows(F.col("turns"), F.col("system"), F.col("section") * section_tokens, budget, history)
     held, first_token = F.col("held"), F.col("first_token")
     n_tokens = F.aggregate(held, F.lit(0).cast("bigint"), lambda total, turn: total + turn.end - turn.start)
-    return gathered.select("conversation.conv_id", F.inline(windows)).select(
+    return gathered.select("conv_id", F.inline(windows)).select(
         "conv_id",
         "first_token",
         F.array_join(held.rendered, "").alias("text"),
@@ -127,11 +127,11 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 
 
 def _measured_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each ``turn`` rendered, with the tokens it spans in its ``conversation``, beside the opening ``system`` turn."""
+    """Each ``turn`` rendered, with the tokens it spans in its conversation, beside the opening ``system`` turn."""
     role, text, start = escape(F.col("role")), escape(F.col("text")), F.col("start")
-    rows = turns.select(F.struct("conv_id").alias("conversation"), "turn", "role", "text").fillna("", ["role", "text"])
+    rows = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     rows = rows.withColumn("tokens", (count_tokens(role) + count_tokens(text) + _MARKER_TOKENS).cast("bigint"))
-    rows = preceding_sum(rows, ["conversation"], [*nulls_last("turn"), "role", "text"], F.col("tokens"), "start")
+    rows = preceding_sum(rows, ["conv_id"], [*nulls_last("turn"), "role", "text"], F.col("tokens"), "start")
     turn = F.struct(
         start,
         (start + F.col("tokens")).alias("end"),
@@ -139,10 +139,10 @@ def _measured_turns(turns: DataFrame, count_tokens: Callable[[Column], Column])
         F.when(F.col("role") == "assistant", F.length(text)).otherwise(0).alias("target_chars"),
     )
     opens = (start == 0) & (F.col("role") == "system")
-    rows = rows.select("conversation", "start", turn.alias("turn"), opens.alias("opens"))
+    rows = rows.select("conv_id", "start", turn.alias("turn"), opens.alias("opens"))
     opening_turn = F.when(F.col("opens"), F.col("turn"))
-    rows = preceding_max(rows, ["conversation"], ["start"], opening_turn, "system")
-    return rows.select("conversation", "turn", F.coalesce("system", opening_turn).alias("system"))
+    rows = preceding_max(rows, ["conv_id"], ["start"], opening_turn, "system")
+    return rows.select("conv_id", "turn", F.coalesce("system", opening_turn).alias("system"))
 
 
 def _windows(turns: Column, system: Column, section_start: Column, budget: int, history: int) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemart.llm import chat
+from quotemart.llm.tables import read_corpus
 from tests.llm.support import ODD_TEXTS, prose, table, with_clashing_columns
 from tests.support import plan_of, rows_of
 
@@ -57,7 +58,7 @@ def test_a_conversation_with_most_of_the_rows_is_split_and_stays_within_budget(s
     talk = [("system", "be brief")]
     talk += [(role, prose(chance, chance.randint(0, 30))) for role in ["user", "assistant"] * 400]
     talk[300] = ("assistant", prose(chance, 500))
-    talks = {1: talk, 2: talk[1:6], 3: talk[:1]}
+    talks = {None: talk[:200], 1: talk, 2: talk[1:6], 3: talk[:1]}
     rows = [(conv_id, number, *turn) for conv_id, turns in talks.items() for number, turn in enumerate(turns)]
     with patch.object(chat, "_BUDGETS_PER_SECTION", 3):
         windows = chat.chat_windows(table(spark, "conversations", rows), budget=100, history=40, count_tokens=words)
@@ -83,6 +84,6 @@ def test_no_conversations(spark):
 
 
 def test_ordinary_conversations_are_shuffled_once_and_need_no_python(spark, sample_dir):
-    plan = plan_of(chat.chat_windows(spark.read.parquet(f"{sample_dir}/conversations.parquet")))
+    plan = plan_of(chat.conversation_digests(chat.chat_windows(read_corpus(spark, sample_dir, "conversations"))))
     assert plan.count("Exchange") == 1
     assert "Python" not in plan
