@@ -182,7 +182,8 @@ def _link_counts(originals: DataFrame, components: DataFrame, min_cosine: float)
     centre = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector")))).alias("centre")
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
     is_central = F.nanvl(F.zeroifnull(_cosine("vector", "centre")), F.lit(0.0)) >= half_angle_cosine
-    members = salted_join(payloads, payloads.groupBy("group").agg(centre), ["group"]).withColumn("weight", F.lit(1))
+    centres = materialize(payloads.groupBy("group").agg(centre))
+    members = salted_join(payloads, centres, ["group"]).withColumn("weight", F.lit(1))
     members = materialize(members.select("group", "id", "copies", "weight", exemptions(is_central)))
 
     def count(left: pa.Table, right: pa.Table) -> pa.Table:
