@@ -4,6 +4,9 @@ In each pass a vector's key is the concatenated signs of its projections on rand
 tend to agree in a long prefix of it, so in the order of the keys each is compared only with a window of those that
 follow. The pairs whose cosine bears it out, from all passes together, form the components.
 
+The passes carry one byte per component, and the angle by which that rounding turned the vector. This settles nearly
+every pair for certain. The few that lie within the rounding of the threshold are settled on the full vectors.
+
 A component that fills whole windows shows only a part of itself in each, and keeps its neighbours apart. So the
 vectors that come close to it there are compared with all of it and with one another. The links are counted exactly
 afterwards, component by component.
@@ -19,7 +22,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.llm.expressions import quotient
+from quotemart.llm.expressions import quotient, with_fields
 from quotemart.llm.linking import (
     LINK_SCHEMA,
     compare_in_tiles,
@@ -38,7 +41,8 @@ from quotemart.storage.scratch import materialize, materialize_result
 _KEY_BITS = 64
 _TILE_VECTORS = 1024
 _WINDOWS_PER_BLOCK = 4
-_ROUNDING_MARGIN = 1e-9
+# Angles that decide a pair unseen keep this distance from their bound, which is far beyond any floating-point error.
+_ANGLE_MARGIN = 1e-6
 # Only vectors that agree in these are compared.
 _SPACE = ("label", "dimensions")
 
@@ -104,40 +108,61 @@ def _usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _window_findings(vectors: DataFrame, passes: int, min_cosine: float, window: int, seed: int) -> DataFrame:
-    """Pairs ``(node, root)`` of vectors that some pass puts at most ``window`` places apart.
+    """Pairs ``(node, root)`` of vectors that some pass puts at most ``window`` places apart, of three kinds.
 
-    Those that are ``linked`` connect all the similar ones. The others are near misses: a vector with its nearest
-    one that is not connected to it in that block, if the angle between them is within twice the allowed one.
+    The ``linked`` ones connect all that are certainly similar. Between vectors that these leave apart in a block,
+    every pair that may be similar is ``undecided``. A ``near_miss`` is a vector with the nearest one that is left
+    apart from it, if their angle is within twice the allowed one.
     """
-    keys = vectors.select("id", *_SPACE, F.posexplode(_sort_keys(F.col("vector"), passes, seed)).alias("pass", "key"))
-    places = number_all(materialize(keys), ["pass", *_SPACE, "key", "id"]).select("id", "pass", "position")
+    sketches = materialize(with_fields(vectors, _sketch(F.col("vector"), passes, seed)).drop("vector"))
+    keys = sketches.select("id", *_SPACE, F.posexplode("keys").alias("pass", "key"))
+    places = number_all(keys, ["pass", *_SPACE, "key", "id"]).select("id", "pass", "position")
     # The order is cut into blocks, each of which also gets the first window of the next.
     position, block_size = F.col("position"), _WINDOWS_PER_BLOCK * window
     blocks = F.sequence(quotient(F.greatest(position - window, F.lit(0)), block_size), quotient(position, block_size))
-    placed = places.join(vectors.select("id", *_SPACE, "vector"), "id").withColumn("block", F.explode(blocks))
+    placed = places.join(sketches.select("id", *_SPACE, "code", "error"), "id").withColumn("block", F.explode(blocks))
+    allowed = math.acos(min_cosine)
 
     def compare(block: pa.Table) -> pa.Table:
-        units, ids, positions = _unit_rows(block["vector"]), block["id"].to_numpy(), block["position"].to_numpy()
+        ids, positions, rows = block["id"].to_numpy(), block["position"].to_numpy(), np.arange(len(block))
+        units = _decoded(np.frombuffer(b"".join(block["code"].to_pylist()), np.int8).reshape(len(block), -1))
+        rounding = 2 * pc.max(block["error"]).as_py() + _ANGLE_MARGIN
         cosines = units @ units.T
         cosines[np.abs(np.subtract.outer(positions, positions)) > window] = -1
-        roots = local_roots(len(ids), *np.nonzero(cosines >= min_cosine))
+        certain = math.cos(allowed - rounding) if rounding < allowed else math.inf
+        roots = local_roots(len(block), *np.nonzero(cosines >= certain))
         cosines[np.equal.outer(roots, roots)] = -1
-        linked, close = roots != np.arange(len(ids)), cosines.max(axis=1) >= 2 * min_cosine**2 - 1
-        nodes = np.concatenate([ids[linked], ids[close]])
-        partners = ids[np.concatenate([roots[linked], cosines[close].argmax(axis=1)])]
-        return pa.table({"node": nodes, "root": partners, "linked": np.arange(len(nodes)) < linked.sum()})
+        close = cosines.max(axis=1) >= math.cos(2 * allowed)
+        pairs = {
+            "linked": (rows[roots != rows], roots[roots != rows]),
+            "undecided": np.nonzero((cosines >= math.cos(allowed + rounding)) & np.greater.outer(ids, ids)),
+            "near_miss": (rows[close], cosines[close].argmax(axis=1)),
+        }
+        return pa.concat_tables(
+            pa.table({"node": ids[left], "root": ids[right], "kind": pa.repeat(kind, len(left))})
+            for kind, (left, right) in pairs.items()
+        )
+
+    return placed.groupBy("pass", *_SPACE, "block").applyInArrow(compare, f"{LINK_SCHEMA}, kind string")
 
-    return placed.groupBy("pass", *_SPACE, "block").applyInArrow(compare, f"{LINK_SCHEMA}, linked boolean")
+
+def _verified_links(findings: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    pairs = findings.where(F.col("kind") == "undecided")
+    needed = pairs.select(F.explode(F.array("node", "root")).alias("id"))
+    full = materialize(join_lookup(vectors.select("id", "vector"), needed, ["id"], "left_semi"))
+    measured = pairs.distinct().join(full.toDF("node", "left"), "node").join(full.toDF("root", "right"), "root")
+    similar = measured.where(_cosine("left", "right") >= min_cosine).select("node", "root")
+    return findings.where(F.col("kind") == "linked").select("node", "root").union(similar)
 
 
 def _components(findings: DataFrame, vectors: DataFrame, min_cosine: float, window: int) -> DataFrame:
     """The components of the links found, and of those that the near misses of a crowded component have."""
-    components = connected_components(findings.where("linked"), "node", "root")
+    components = connected_components(_verified_links(findings, vectors, min_cosine), "node", "root")
     crowded = materialize(components.groupBy("root").count().where(2 * F.col("count") >= window).select("root"))
     if crowded.isEmpty():
         return components
     hosts = materialize(_membership(join_lookup(components, crowded, ["root"], "left_semi")))
-    missed = join_lookup(findings.where(~F.col("linked")), hosts.withColumnRenamed("id", "root"), ["root"])
+    missed = join_lookup(findings.where(F.col("kind") == "near_miss"), hosts.withColumnRenamed("id", "root"), ["root"])
     guests = materialize(missed.select(F.col("node").alias("id"), "group").subtract(hosts))
     if guests.isEmpty():
         return components
@@ -158,18 +183,37 @@ def _membership(components: DataFrame) -> DataFrame:
     return roots.unionByName(components).toDF("id", "group")
 
 
-def _sort_keys(vector: Column, passes: int, seed: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def signs(vectors: pa.Array) -> pa.Array:
-        keys, lengths = np.zeros((len(vectors), passes), np.int64), pc.list_value_length(vectors).to_numpy()
+def _sketch(vector: Column, passes: int, seed: int) -> Column:
+    """A vector's sort ``keys``, its ``code`` of one byte per component, and the code's ``error`` as an angle."""
+
+    @F.arrow_udf("struct<keys: array<bigint>, code: binary, error: double>")
+    def sketches(vectors: pa.Array) -> pa.Array:
+        count, lengths = len(vectors), pc.list_value_length(vectors).to_numpy()
+        keys, codes, errors = np.zeros((count, passes), np.int64), np.empty(count, object), np.zeros(count)
         for length in np.unique(lengths):
-            units = _unit_rows(vectors.filter(lengths == length))
+            chosen = lengths == length
+            units = _unit_rows(vectors.filter(chosen))
             for number in range(passes):
                 directions = np.random.default_rng([seed, number]).standard_normal((length, _KEY_BITS))
-                keys[lengths == length, number] = np.packbits(units @ directions > 0).view(">i8")
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * passes, keys.ravel())
+                keys[chosen, number] = np.packbits(units @ directions > 0).view(">i8")
+            rounded = _encoded(units)
+            codes[chosen] = np.fromiter((row.tobytes() for row in rounded), object)
+            errors[chosen] = 2 * np.arcsin(np.linalg.norm(_decoded(rounded) - units, axis=1) / 2)
+        key_lists = pa.ListArray.from_arrays(np.arange(count + 1) * passes, keys.ravel())
+        return pa.StructArray.from_arrays([key_lists, pa.array(codes, pa.binary()), errors], ["keys", "code", "error"])
 
-    return signs(vector)
+    return sketches(vector)
+
+
+def _encoded(units: np.ndarray) -> np.ndarray:
+    """Square roots give the small components their share of the 8 bits, even beside a dominant one."""
+    magnitudes = np.sqrt(np.abs(units))
+    return np.rint(np.copysign(127 * magnitudes / magnitudes.max(axis=1, keepdims=True), units)).astype(np.int8)
+
+
+def _decoded(codes: np.ndarray) -> np.ndarray:
+    matrix = codes * np.abs(codes.astype(np.float64))
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _link_counts(originals: DataFrame, components: DataFrame, min_cosine: float) -> DataFrame:
@@ -180,7 +224,7 @@ def _link_counts(originals: DataFrame, components: DataFrame, min_cosine: float)
     """
     payloads = materialize(originals.select("id", "copies", "vector").join(_membership(components), "id"))
     centre = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector")))).alias("centre")
-    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    half_angle_cosine = math.cos(math.acos(min_cosine) / 2 - _ANGLE_MARGIN)
     is_central = F.nanvl(F.zeroifnull(_cosine("vector", "centre")), F.lit(0.0)) >= half_angle_cosine
     centres = materialize(payloads.groupBy("group").agg(centre))
     members = salted_join(payloads, centres, ["group"]).withColumn("weight", F.lit(1))
