@@ -67,12 +67,11 @@ def load_with_metrics(payloads: DataFrame, warehouse: Warehouse, metrics: Sequen
 
 
 def _stage_records(records: DataFrame, stage: Table, log: Table) -> None:
-    loadable = F.col("reason").isNull()
+    loadable, named_month = F.col("reason").isNull(), month_start(date_in_name()).alias("named_month")
     dates = F.collect_set(F.when(loadable, F.col("snapshot_date"))).alias("dates")
-    arrived = records.groupBy("object_name", *UPLOAD_ORDER).agg(dates)
-    arrived = arrived.withColumn("named_month", month_start(date_in_name()))
-    months = log.partitions_of(arrived)
-    log.append(arrived.join(log.read(months), "upload_id", "left_anti"))
+    all_dates, months = records.agg(dates, F.collect_set(F.struct(named_month))["named_month"]).first()
+    arrived = records.groupBy("object_name", *UPLOAD_ORDER).agg(dates).select("*", named_month)
+    log.append_new(arrived, ["upload_id"], months)
 
     versions = log.read(months).join(records.select("object_name").distinct(), "object_name", "left_semi")
     current = last_per_key(versions, ["object_name"], UPLOAD_ORDER, ["upload_id"])
@@ -81,7 +80,7 @@ def _stage_records(records: DataFrame, stage: Table, log: Table) -> None:
 
     stamps = {"row_id": F.xxhash64("upload_id", "record_number"), "fetched_at": F.col("uploaded_at")}
     quotes = records.where(loadable).join(replaced, "upload_id", "left_anti").withColumns(stamps)
-    stage.append_new(quotes, ["upload_id", "record_number"])
+    stage.append_new(quotes, ["upload_id", "record_number"], all_dates)
 
 
 def _remove_uploads(replaced: DataFrame, stage: Table) -> None:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.functions.calendar import is_among
-from quotemart.operators.joins import join_calendar
 from quotemart.schemas import SNAPSHOT_COLUMNS
 from quotemart.sources.lake import list_objects, read_as_uploads, store_objects
 from quotemart.sources.snapshots import snapshot_record
@@ -33,13 +32,14 @@ def export_snapshots(quotes: DataFrame, folder: str) -> dict[date, int]:
     """Write quotes, one per coin and date, in place of their dates' snapshots; returns the rows of each date."""
     line = F.concat(snapshot_record(), F.lit("\n")).alias("line")
     lines = materialize(quotes.select("snapshot_date", "coin_id", line))
-    shards = F.ceil(F.sum(F.octet_length("line")) / SHARD_BYTES).alias("shards")
-    days = lines.groupBy("snapshot_date").agg(F.count("*").alias("rows"), shards)
-    name = F.format_string(_NAME_FORMAT, F.col("snapshot_date").cast("string"), F.pmod(F.xxhash64("coin_id"), "shards"))
+    sizes = F.count("*").alias("rows"), F.ceil(F.sum(F.octet_length("line")) / SHARD_BYTES).alias("shards")
+    days = lines.groupBy("snapshot_date").agg(*sizes).collect()
+    dates = F.lit([day.snapshot_date for day in days]).cast("array<date>")
+    shards = F.map_from_arrays(dates, F.lit([day.shards for day in days]))[F.col("snapshot_date")]
+    name = F.format_string(_NAME_FORMAT, F.col("snapshot_date").cast("string"), F.pmod(F.xxhash64("coin_id"), shards))
     content = F.concat(F.lit(_HEADER_LINE), F.array_join(F.sort_array(F.collect_list("line")), ""))
-    objects = join_calendar(lines, days).groupBy(name.alias("object_name")).agg(content.alias("content"))
-    _replace_snapshots(objects, folder)
-    return dict(days.drop("shards").collect())
+    _replace_snapshots(lines.groupBy(name.alias("object_name")).agg(content.alias("content")), folder)
+    return {day.snapshot_date: day.rows for day in days}
 
 
 def publish_files(

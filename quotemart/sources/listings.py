@@ -38,10 +38,9 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
     The redeliveries are found from the ids alone, so while they are few no other body is shuffled.
     """
-    repeated = materialize(payloads.groupBy("payload_id").count().where(F.col("count") > 1).drop("count"))
-    single = join_lookup(payloads, repeated, ["payload_id"], "left_anti")
-    redelivered = join_lookup(payloads, repeated, ["payload_id"], "left_semi")
-    return single.unionByName(redelivered.dropDuplicates(["payload_id"]))
+    repeated = materialize(payloads.groupBy("payload_id").count().where(F.col("count") > 1))
+    counted, is_single = join_lookup(payloads, repeated, ["payload_id"], "left"), F.col("count").isNull()
+    return counted.where(is_single).unionByName(counted.where(~is_single).dropDuplicates(["payload_id"])).drop("count")
 
 
 def with_items(payloads: DataFrame, body: Column, item_schema: str) -> DataFrame:

@@ -109,9 +109,12 @@ class Table:
         """Add the rows."""
         self._laid_out(rows).write.insertInto(self.name)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key, which has no nulls, is not stored yet. Equal keys must share their partition."""
-        partitions = self.partitions_of(rows)
+    def append_new(self, rows: DataFrame, key: Sequence[str], partitions: list | None = None) -> None:
+        """Add the rows whose key, which has no nulls, is not stored yet.
+
+        Equal keys must belong in the same partition. Naming the rows' ``partitions`` saves a pass over them.
+        """
+        partitions = self.partitions_of(rows) if partitions is None else partitions
         if partitions != []:
             self.append(rows.join(self.read(partitions), list(key), "left_anti"))
 
@@ -168,9 +171,10 @@ class Table:
         finally:
             self._is_rewriting = False
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], partitions: list | None = None) -> None:
         """Add rows to a partitioned table, dropping stored ones with the same key. Other partitions stay untouched."""
-        self.overwrite(without(self.beside(rows), rows, key).unionByName(self._conform(rows)))
+        stored = self.beside(rows) if partitions is None else self.read(partitions)
+        self.overwrite(without(stored, rows, key).unionByName(self._conform(rows)))
 
     def finish_overwrite(self) -> None:
         """Complete an overwrite whose application died while it was switching the new partitions in."""

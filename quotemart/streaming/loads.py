@@ -56,7 +56,7 @@ def merge_listings(flattened: DataFrame, warehouse: Warehouse) -> None:
     if extended := [day for day, rows in displaced.items() if not rows]:
         fact.append(newer.where(is_among("snapshot_date", extended)))
     if revised := [day for day, rows in displaced.items() if rows]:
-        fact.upsert(newer.where(is_among("snapshot_date", revised)), ASSET_DAY)
+        fact.upsert(newer.where(is_among("snapshot_date", revised)), ASSET_DAY, revised)
 
 
 def start_stage_load(

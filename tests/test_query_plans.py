@@ -77,7 +77,7 @@ def test_only_redelivered_bodies_are_shuffled_to_remove_repeats(spark, sample_di
     _, below_the_shuffle = plan_of(distinct_payloads(read_input(spark, sample_dir, "market_payloads"))).split(
         "Exchange hashpartitioning"
     )
-    assert re.findall(r"BroadcastHashJoin .*(Left\w+)", below_the_shuffle) == ["LeftSemi"]
+    assert re.findall(r"BroadcastHashJoin .*, (\w+), BuildRight", below_the_shuffle) == ["Inner"]
 
 
 def test_an_increment_of_the_stage_reads_only_its_own_dates(spark, warehouse):
