@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.json_values import as_integer, as_number, as_string, with_json, with_json_fields
 from quotemart.operators.joins import join_lookup
 from quotemart.operators.latest import COIN_DAY, last_per_key
+from quotemart.operators.skew import spread
 from quotemart.storage.scratch import materialize
 
 DEFAULT_CURRENCY = "usd"
@@ -15,6 +16,7 @@ FIRST_ERROR_STATUS = 400
 # The order of listing items from oldest to newest quote.
 ITEM_ORDER = ("fetched_at", "payload_id", "position")
 
+_MAX_LISTED_IDS = 10_000
 # Snapshot column -> the item field that fills it, and the JSON type which that field must have.
 _ITEM_FIELDS = {
     "coin_id": ("id", as_string),
@@ -36,11 +38,19 @@ def succeeded() -> Column:
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """Each response once; a redelivery repeats the whole row.
 
-    The redeliveries are found from the ids alone, so while they are few no other body is shuffled.
+    The redeliveries are found from the ids alone, and only their bodies are shuffled to drop the repeats. A few
+    of them are picked out by a filter, and many by a join.
     """
-    repeated = materialize(payloads.groupBy("payload_id").count().where(F.col("count") > 1))
-    counted, is_single = join_lookup(payloads, repeated, ["payload_id"], "left"), F.col("count").isNull()
-    return counted.where(is_single).unionByName(counted.where(~is_single).dropDuplicates(["payload_id"])).drop("count")
+    repeated = payloads.groupBy("payload_id").agg((F.count("*") > 1).alias("repeated")).where("repeated")
+    ids = [str(row.payload_id) for row in repeated.limit(_MAX_LISTED_IDS + 1).collect()]
+    if not ids:
+        return spread(payloads)
+    if len(ids) <= _MAX_LISTED_IDS:
+        marked = payloads.withColumn("repeated", F.expr(f"payload_id IN ({', '.join(ids)})"))
+    else:
+        marked = join_lookup(payloads, materialize(repeated), ["payload_id"], "left").fillna(False, ["repeated"])
+    redelivered = marked.where("repeated").dropDuplicates(["payload_id"])
+    return spread(marked.where(~F.col("repeated"))).unionByName(redelivered).drop("repeated")
 
 
 def with_items(payloads: DataFrame, body: Column, item_schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small tables would not miss, but large ones depend on."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -9,8 +10,9 @@ from quotemart.analytics.queries import moving_averages, volume_spikes
 from quotemart.plans.late_rows import monthly_increments
 from quotemart.plans.series_table import refresh_series
 from quotemart.reports.queries import star_read, top_n_by_cap
+from quotemart.sources import listings
 from quotemart.sources.inputs import read_input
-from quotemart.sources.listings import distinct_payloads, has_coin, listing_items
+from quotemart.sources.listings import has_coin, listing_items
 from quotemart.sources.uploads import latest_uploads, parse_uploads
 from tests.support import assert_same_rows, day, fact, frame, plan_of, quote
 
@@ -73,11 +75,14 @@ def test_choosing_the_latest_uploads_shuffles_no_content(spark, sample_dir):
     assert "hashpartitioning" not in plan_of(latest_uploads(read_input(spark, sample_dir, "snapshot_files")))
 
 
-def test_only_redelivered_bodies_are_shuffled_to_remove_repeats(spark, sample_dir):
-    _, below_the_shuffle = plan_of(distinct_payloads(read_input(spark, sample_dir, "market_payloads"))).split(
-        "Exchange hashpartitioning"
-    )
-    assert re.findall(r"BroadcastHashJoin .*, (\w+), BuildRight", below_the_shuffle) == ["Inner"]
+@pytest.mark.parametrize(("listed_ids", "choice"), [(10_000, r"Filter payload_id#\w+ IN"), (1, r"Filter .*repeated#")])
+def test_only_redelivered_bodies_are_shuffled_to_remove_repeats(spark, sample_dir, listed_ids, choice):
+    payloads = read_input(spark, sample_dir, "market_payloads")
+    with patch.object(listings, "_MAX_LISTED_IDS", listed_ids):
+        distinct = listings.distinct_payloads(payloads)
+    _, below_the_shuffle = plan_of(distinct).split("Exchange hashpartitioning")
+    assert re.search(choice, below_the_shuffle)
+    assert_same_rows(distinct, payloads.distinct().toArrow())
 
 
 def test_an_increment_of_the_stage_reads_only_its_own_dates(spark, warehouse):
