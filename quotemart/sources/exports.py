@@ -16,7 +16,7 @@ from quotemart.schemas import SNAPSHOT_COLUMNS
 from quotemart.sources.lake import list_objects, read_as_uploads, store_objects
 from quotemart.sources.snapshots import snapshot_record
 from quotemart.sources.uploads import date_in_name
-from quotemart.storage.files import exists
+from quotemart.storage.files import exists, is_folder
 from quotemart.storage.scratch import materialize, materialize_result
 
 DEFAULT_DESTINATION = "raw/"
@@ -54,15 +54,20 @@ def publish_files(
 
     A ``destination`` that is empty or ends in a slash goes in front of each file's path below ``source``. Any other
     is the name for a single file; several files for that one name are refused before anything is written.
+
+    A folder holds whole days, so the lake's other shards of those days are retired. Single files, named or picked
+    by a ``pattern``, retire nothing.
     """
 
     def publish() -> DataFrame:
         files = read_files(spark, source, pattern, dates)
-        is_folder = destination.endswith("/") or not destination
-        if not is_folder and files.count() > 1:
+        is_prefix = destination.endswith("/") or not destination
+        if not is_prefix and files.count() > 1:
             raise ValueError(f"several files in {source} would all be stored as {destination}")
-        name = F.concat(F.lit(destination), "object_name") if is_folder else F.lit(destination)
-        return _replace_snapshots(files.select(name.alias("object_name"), "content"), lake)
+        name = F.concat(F.lit(destination), "object_name") if is_prefix else F.lit(destination)
+        has_whole_days = is_prefix and pattern == "*" and is_folder(spark, source)
+        store = _replace_snapshots if has_whole_days else store_objects
+        return store(files.select(name.alias("object_name"), "content"), lake)
 
     return materialize_result(publish)
 

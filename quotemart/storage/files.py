@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which must exist, is a folder."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getFileStatus(resolved).isDirectory()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside a folder; none if it does not exist."""
     file_system, resolved = _resolve(spark, folder)

@@ -88,6 +88,17 @@ def test_equal_exports_touch_no_file_and_a_smaller_one_retires_its_surplus_shard
     assert [content for content, _ in retired] == [f"{HEADER}\n"] * 2
 
 
+def test_publishing_a_single_shard_leaves_the_others_of_its_day(spark, tmp_path):
+    source, lake = tmp_path / "source", tmp_path / "lake"
+    source.mkdir()
+    for shard in (0, 1):
+        (source / f"crypto_snapshot_2024-01-01_{shard}.csv").write_text(str(shard))
+    exports.publish_files(spark, str(source), str(lake), pattern="*_0.csv")
+    exports.publish_files(spark, str(source / "crypto_snapshot_2024-01-01_1.csv"), str(lake))
+    exports.publish_files(spark, str(source), str(lake), pattern="*_0.csv")
+    assert sorted(file.read_text() for file in (lake / "raw").iterdir()) == ["0", "1"]
+
+
 def test_files_keep_their_folders_and_one_destination_takes_only_one(spark, tmp_path):
     source, lake = str(tmp_path / "source"), str(tmp_path / "lake")
     write_snapshots(frame(spark, "raw_stage", [quote("a", 1), quote("b", 2)]), source)
