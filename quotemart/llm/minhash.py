@@ -88,7 +88,10 @@ def near_duplicates(docs: DataFrame, scheme: MinMaxHash = MinMaxHash()) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinMaxHash = MinMaxHash()) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, with all their columns; of rows equal in id and text, one."""
+    """The documents that ``near_duplicates`` keeps, with all their columns.
+
+    Of rows that are equal in id and text, one stays. Rows without an id all stay.
+    """
     verdicts = near_duplicates(docs, scheme).groupBy("doc_id", "kept").count()
     exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     rows = docs.select("doc_id", wrapped())
