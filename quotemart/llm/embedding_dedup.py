@@ -45,6 +45,7 @@ _WINDOWS_PER_BLOCK = 4
 _ANGLE_MARGIN = 1e-6
 # Only vectors that agree in these are compared.
 _SPACE = ("label", "dimensions")
+_DIGEST = ("digest_0", "digest_1")
 
 
 def near_duplicate_vectors(
@@ -66,15 +67,17 @@ def near_duplicate_vectors(
 
     def compute() -> DataFrame:
         vectors = _usable_vectors(rows)
-        originals = vectors.where(F.col("id") == F.col("original"))
+        marked = mark_copies(vectors, _DIGEST)
+        originals = marked.where(F.col("id") == F.col("original"))
         largest_space = originals.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 0
         passes = passes_needed(largest_space, min_cosine, window, miss_rate)
-        findings = materialize(_window_findings(originals, passes, min_cosine, window, seed))
-        components = _components(findings, originals, min_cosine, window)
-        link_counts = _link_counts(originals, components, min_cosine)
+        findings = materialize_result(lambda: _window_findings(originals, passes, min_cosine, window, seed))
+        components = _components(findings, vectors, min_cosine, window)
+        members = originals.select("id", "copies").join(_membership(components), "id")
+        link_counts = _link_counts(members, vectors, min_cosine)
 
         # A copy shares its original's component and links, and is linked with the other copies too.
-        by_original = vectors.select(F.col("id").alias("vec_id"), F.col("original").alias("id"), "copies")
+        by_original = marked.select(F.col("id").alias("vec_id"), F.col("original").alias("id"), "copies")
         counted = with_components(join_lookup(by_original, link_counts, ["id"], "left"), components)
         n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
         linked = materialize(counted.select("vec_id", n_links, "component_id").where("n_links > 0"))
@@ -98,13 +101,15 @@ def passes_needed(vectors: int, min_cosine: float, window: int, miss_rate: float
 
 
 def _usable_vectors(rows: DataFrame) -> DataFrame:
-    """One vector per id, with the ``original`` of which it is an exact copy."""
+    """One stored vector per id, with a digest that exact copies share. Only those of repeated ids are shuffled."""
     vector = F.col("vector")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = rows.dropna().where(is_finite & F.exists(vector, lambda value: value != 0))
-    digest = {f"digest_{half}": F.xxhash64(F.lit(half), "label", vector) for half in range(2)}
-    vectors = first_per_key(usable, ["id"], [], ["label", "vector"]).withColumn("dimensions", F.size(vector))
-    return materialize(mark_copies(materialize(vectors.withColumns(digest)), list(digest)).drop(*digest))
+    repeated = materialize(rows.groupBy("id").count().where("count > 1").select("id"))
+    singles = join_lookup(usable, repeated, ["id"], "left_anti")
+    least = first_per_key(join_lookup(usable, repeated, ["id"], "left_semi"), ["id"], [], ["label", "vector"])
+    digest = {name: F.xxhash64(F.lit(half), "label", vector) for half, name in enumerate(_DIGEST)}
+    return materialize(singles.unionByName(least).withColumns({"dimensions": F.size(vector), **digest}))
 
 
 def _window_findings(vectors: DataFrame, passes: int, min_cosine: float, window: int, seed: int) -> DataFrame:
@@ -216,13 +221,13 @@ def _decoded(codes: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _link_counts(originals: DataFrame, components: DataFrame, min_cosine: float) -> DataFrame:
-    """For each original in a component, by ``id``: its ``links`` to vectors other than its own copies.
+def _link_counts(originals: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """For each original ``(id, copies, group)`` in a component: its ``links`` to vectors other than its own copies.
 
     Vectors within half the allowed angle of their component's centre are all linked, and are counted unseen. The
     others are compared with their whole component, which is the one cost that grows faster than a component does.
     """
-    payloads = materialize(originals.select("id", "copies", "vector").join(_membership(components), "id"))
+    payloads = materialize(originals.join(vectors.select("id", "vector"), "id"))
     centre = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector")))).alias("centre")
     half_angle_cosine = math.cos(math.acos(min_cosine) / 2 - _ANGLE_MARGIN)
     is_central = F.nanvl(F.zeroifnull(_cosine("vector", "centre")), F.lit(0.0)) >= half_angle_cosine
