@@ -5,14 +5,15 @@ a share w, its block i is released at slot floor(i / w) and due before slot ceil
 the released block with the earliest deadline, which keeps each source less than one block from w times the slots.
 
 With whole weights the schedule repeats after as many slots as they sum to. Only that cycle is scheduled step by
-step; a row then finds its slot by arithmetic, whatever the size of its source. Only built-in functions are used.
+step; a row then finds its slot by arithmetic, whatever the size of its source. Sources without a weight of their
+own wait in one common queue, so a corpus may have any number of them. Only built-in functions are used.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.llm.expressions import let, quotient, quotient_up, unwrap, wrapped
@@ -22,50 +23,66 @@ from quotemart.storage.scratch import materialize
 # Bounds on the cycle, which is scheduled in one task and broadcast.
 MAX_SOURCES = 4096
 MAX_CYCLE_SLOTS = 4 * MAX_SOURCES
+# An even mixture names a source only if rounding to a whole weight cannot cost it more than this share of its quota.
+_MAX_ROUNDING_LOSS = 1 / 16
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Whole ``weights`` by source (None for the null source), the size of a block, and the length in ``slots``.
 
-    Without a length, the stream ends at the first slot that its source cannot fill.
+    Without a length, the stream ends at the first slot that its source cannot fill. All sources that are not named
+    are drawn from as if they were one, with the weight ``others``.
     """
 
     weights: Mapping[str | None, int]
     block_size: int = 1
     slots: int | None = None
+    others: int = 0
 
     def __post_init__(self):
-        if self.block_size < 1 or any(weight < 1 or weight % 1 for weight in self.weights.values()):
+        if self.block_size < 1 or any(weight < 1 or weight % 1 for weight in self.queue_weights):
             raise ValueError("the block size and the weights must be whole numbers from 1")
         if len(self.weights) > MAX_SOURCES or self.cycle_slots > MAX_CYCLE_SLOTS:
-            raise ValueError(f"at most {MAX_SOURCES} sources can be mixed, with weights that sum to {MAX_CYCLE_SLOTS}")
+            raise ValueError(f"at most {MAX_SOURCES} sources can be named, with weights that sum to {MAX_CYCLE_SLOTS}")
+
+    @property
+    def queue_weights(self) -> list[int]:
+        """The weights of the named sources, and then that of the others if they have one."""
+        return [*self.weights.values(), *([self.others] if self.others else [])]
 
     @property
     def cycle_slots(self) -> int:
-        return sum(self.weights.values())
+        return sum(self.queue_weights)
 
 
 def even_mixture(docs: DataFrame, budget: float = 0.8, block_size: int = 4, size: Column | None = None) -> Mixture:
     """The mixture that draws a share ``budget`` of the corpus as evenly from its sources as they allow.
 
     Small sources are used up and large ones are cut to one common level, as in UniMax (Chung et al., 2023) with a
-    single epoch. ``size`` is as for ``schedule``.
+    single epoch. Those too small or too many for weights of their own pool their quotas as the mixture's
+    ``others``. ``size`` is as for ``schedule``.
     """
     if not 0 < budget <= 1:
         raise ValueError(f"budget must be above 0 and at most 1, not {budget}")
-    supplies = docs.groupBy("source").agg(quotient_up(F.sum(_counted(size)), block_size).alias("blocks"))
-    # One source more than allowed is enough for the mixture to refuse them all.
-    supplies = supplies.limit(MAX_SOURCES + 1)
-    all_sources, smallest_first = Window.partitionBy(), Window.orderBy("blocks", "source")
-    in_smaller_sources = F.sum("blocks").over(smallest_first) - F.col("blocks")
-    sources_left = F.count("*").over(all_sources) - F.row_number().over(smallest_first) + 1
-    level = (budget * F.sum("blocks").over(all_sources) - in_smaller_sources) / sources_left
-    quota = F.least("blocks", F.ceil(F.max("level").over(all_sources)))
-    quotas = dict(supplies.withColumn("level", level).select("source", quota).orderBy("source").collect())
-    cycles = max(math.ceil(sum(quotas.values()) / MAX_SOURCES), 1)
-    weights = {source: max(blocks // cycles, 1) for source, blocks in quotas.items()}
-    return Mixture(weights, block_size, slots=cycles * sum(weights.values()))
+    supplies = materialize(docs.groupBy("source").agg(F.sum(_counted(size)).alias("supply")))
+    largest = dict(supplies.orderBy(F.desc("supply"), "source").take(MAX_SOURCES))
+    sources, total = supplies.agg(F.count("*"), F.zeroifnull(F.sum("supply"))).first()
+    tail_sources, tail_supply = sources - len(largest), total - sum(largest.values())
+    smallest_first = [(tail_sources, tail_supply), *((1, supply) for supply in reversed(largest.values()))]
+    level = _common_level(smallest_first, budget * total)
+
+    cycles = max(math.ceil(budget * total / block_size / MAX_SOURCES), 1)
+    weights, pooled = {}, min(tail_supply, tail_sources * level)
+    for source, supply in largest.items():
+        quota = min(supply, level)
+        blocks = math.ceil(quota / block_size)
+        if cycles - 1 <= _MAX_ROUNDING_LOSS * blocks:
+            weights[source] = blocks // cycles
+        else:
+            pooled += quota
+    others = max(math.ceil(pooled / block_size) // cycles, 1) if pooled else 0
+    return Mixture(weights, block_size, slots=cycles * (sum(weights.values()) + others), others=others)
 
 
 def schedule(docs: DataFrame, mixture: Mixture, size: Column | None = None, seed: int = 0) -> DataFrame:
@@ -76,34 +93,35 @@ def schedule(docs: DataFrame, mixture: Mixture, size: Column | None = None, seed
     are those of the block, ``target_share`` that of the source, and ``position`` orders all documents.
 
     A document is ``selected`` if its slot lies within the mixture's length. Should a source run out before that,
-    its slots stay empty and the others keep their proportions. A null source is a source like any other. One
-    without a weight is not selected and has nulls for its place. Null and repeated ids are scheduled like others,
-    equal deadlines go to the source named first, and other columns are ignored.
+    its slots stay empty and the others keep their proportions. A null source is a source like any other. Sources
+    that are not named share their blocks and their ``target_share``; if they have no weight, they are not selected
+    and have no slot. Null and repeated ids are scheduled like others, equal deadlines go to the source named first,
+    no rows give no rows, and other columns are ignored.
     """
     cycle = materialize(_cycle(docs.sparkSession, mixture))
-    sources = cycle.select("source", "weight").distinct()
-    rows = docs.select("doc_id", F.struct(F.col("source").alias("name")).alias("source"), _counted(size).alias("size"))
-    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    queued = running_sum_in_slices(rows, ["source"], order, F.col("size"), "start")
+    queues = cycle.select("queue", "weight").distinct()
+    rows = _with_queue(docs.select("doc_id", "source", _counted(size).alias("size")), mixture)
+    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source"]
+    queued = running_sum_in_slices(rows, ["queue"], order, F.col("size"), "start")
     block, weight, cycle_slots = F.col("block"), F.col("weight"), mixture.cycle_slots
 
     def with_slot(blocks: DataFrame) -> DataFrame:
         return (
             blocks.withColumn("turn", block % weight)
-            .join(F.broadcast(cycle.drop("weight")), ["source", "turn"], "left")
+            .join(F.broadcast(cycle.drop("weight")), ["queue", "turn"], "left")
             .withColumn("slot", quotient(block, weight) * cycle_slots + F.col("slot_in_cycle"))
         )
 
     slots = mixture.slots
     if slots is None:
-        supplies = rows.groupBy("source").agg(quotient_up(F.sum("size"), mixture.block_size).alias("block"))
-        first_missing = sources.join(supplies, "source", "left").fillna({"block": 0})
+        supplies = rows.groupBy("queue").agg(quotient_up(F.sum("size"), mixture.block_size).alias("block"))
+        first_missing = queues.join(supplies, "queue", "left").fillna({"block": 0})
         slots = with_slot(first_missing).agg(F.min("slot")).first()[0] or 0
 
     blocks = queued.withColumn("block", quotient(F.col("start"), mixture.block_size))
-    return with_slot(blocks.join(F.broadcast(sources), "source", "left")).select(
+    return with_slot(blocks.join(F.broadcast(queues), "queue", "left")).select(
         "doc_id",
-        F.col("source.name").alias("source"),
+        "source",
         F.try_divide(weight, F.lit(cycle_slots)).alias("target_share"),
         "block",
         quotient(block * cycle_slots, weight).alias("release"),
@@ -130,31 +148,46 @@ def _counted(size: Column | None) -> Column:
     return F.greatest(F.lit(size), F.lit(1)).cast("bigint")
 
 
-def _cycle(spark: SparkSession, mixture: Mixture) -> DataFrame:
-    """One row per slot of the cycle: the ``source`` that gets it, its ``weight``, and which ``turn`` of it this is."""
+def _common_level(smallest_first: Sequence[tuple[int, int]], wanted: float) -> int:
+    """The least level at which sources yield what is wanted. Each entry is a number of sources and their supply."""
+    sources_left = sum(sources for sources, _ in smallest_first)
+    for sources, supply in smallest_first:
+        if sources and supply * sources_left >= wanted * sources:
+            return math.ceil(wanted / sources_left)
+        sources_left, wanted = sources_left - sources, wanted - supply
+    return 0
+
+
+def _with_queue(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add ``queue``: the place of the row's source among the named ones, or the next number for all others."""
     names = F.lit(list(mixture.weights)).cast("array<string>")
-    weights = F.lit(list(mixture.weights.values())).cast("array<bigint>")
+    named = rows.sparkSession.range(0, 1, numPartitions=1).select(F.posexplode(names).alias("queue", "name"))
+    joined = rows.join(F.broadcast(named), F.equal_null("source", "name"), "left")
+    return joined.drop("name").fillna({"queue": len(mixture.weights)})
+
+
+def _cycle(spark: SparkSession, mixture: Mixture) -> DataFrame:
+    """One row per slot of the cycle: the ``queue`` that gets it, its ``weight``, and which ``turn`` of it this is."""
+    weights = F.lit(mixture.queue_weights).cast("array<bigint>")
     cycle_slots = mixture.cycle_slots
 
     def give_slot(state: Column, slot: Column) -> Column:
-        def claim(block: Column, source: Column) -> Column:
-            deadline = quotient_up((block + 1) * cycle_slots, weights[source])
-            next_block = F.struct(deadline.alias("deadline"), source.alias("source"), block.alias("turn"))
-            return F.when(quotient(block * cycle_slots, weights[source]) <= slot, next_block)
+        def claim(block: Column, queue: Column) -> Column:
+            deadline = quotient_up((block + 1) * cycle_slots, weights[queue])
+            next_block = F.struct(deadline.alias("deadline"), queue.alias("queue"), block.alias("turn"))
+            return F.when(quotient(block * cycle_slots, weights[queue]) <= slot, next_block)
 
         def grant(winner: Column) -> Column:
-            served = F.transform(state.served, lambda count, source: count + (source == winner.source).cast("int"))
+            served = F.transform(state.served, lambda count, queue: count + (queue == winner.queue).cast("int"))
             return F.struct(served.alias("served"), F.array_append(state.winners, winner).alias("winners"))
 
         return let(F.array_min(F.transform(state.served, claim)), grant)
 
     nothing_served = F.struct(
         F.transform(weights, lambda weight: weight * 0).alias("served"),
-        F.array().cast("array<struct<deadline: bigint, source: int, turn: bigint>>").alias("winners"),
+        F.array().cast("array<struct<deadline: bigint, queue: int, turn: bigint>>").alias("winners"),
     )
     all_slots = F.slice(F.sequence(F.lit(0), F.lit(cycle_slots)), 1, cycle_slots)
     winners = F.aggregate(all_slots, nothing_served, give_slot).winners
     slots = spark.range(0, 1, numPartitions=1).select(F.posexplode(winners).alias("slot_in_cycle", "winner"))
-    source = F.col("winner.source")
-    name = F.struct(names[source].alias("name"))
-    return slots.select(name.alias("source"), weights[source].alias("weight"), "winner.turn", "slot_in_cycle")
+    return slots.select("winner.queue", weights[F.col("winner.queue")].alias("weight"), "winner.turn", "slot_in_cycle")

@@ -4,10 +4,12 @@ import itertools
 import math
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from quotemart.llm import mixing
 from quotemart.llm.mixing import Mixture, even_mixture, mixed_corpus, schedule
 from tests.llm.support import table, with_clashing_columns
 from tests.support import plan_of, rows_of
@@ -60,6 +62,25 @@ def test_an_even_mixture_uses_small_sources_up_and_cuts_large_ones(spark):
     assert sources == [source for _, source, _ in itertools.islice(earliest_deadline_first(mixture.weights), 600)]
 
 
+def test_sources_that_are_not_named_share_one_weight(spark):
+    docs = corpus(spark, {"hot": 300, None: 1, **{f"site {number}": 2 for number in range(50)}})
+    stream = mixed_corpus(docs, Mixture({"hot": 5}, others=2)).collect()
+    expected = itertools.takewhile(lambda step: step[1:] != (False, 101), earliest_deadline_first({True: 5, False: 2}))
+    assert [row.source == "hot" for row in stream] == [is_hot for _, is_hot, _ in expected]
+
+
+@pytest.mark.parametrize("site_documents", [1, 3])
+def test_a_long_tail_of_sources_keeps_the_budget_and_leaves_no_slot_empty(spark, site_documents):
+    sites = {f"site {number}": site_documents for number in range(900 // site_documents)}
+    docs = corpus(spark, {"hot": 2000, "middle": 1100, **sites})
+    with patch.object(mixing, "MAX_SOURCES", 100):
+        mixture = even_mixture(docs, budget=0.5, block_size=2)
+    assert mixture == Mixture({"hot": 27, "middle": 27}, block_size=2, slots=990, others=45)
+    stream = schedule(docs, mixture).where("selected").collect()
+    assert sorted(row.position for row in stream) == list(range(1980))
+    assert Counter(row.source for row in stream) == {"hot": 540, "middle": 540, **sites}
+
+
 def test_null_and_repeated_ids_are_neither_lost_nor_multiplied(spark):
     docs = with_clashing_columns(table(spark, "documents", [(None,), (1, "x", "en", "a")] * 2))
     assert rows_of(mixed_corpus(docs, even_mixture(docs, budget=1))) == rows_of(docs)
