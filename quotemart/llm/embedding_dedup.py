@@ -22,7 +22,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.llm.expressions import quotient, with_fields
+from quotemart.llm.expressions import with_fields
 from quotemart.llm.linking import (
     LINK_SCHEMA,
     compare_in_tiles,
@@ -32,15 +32,14 @@ from quotemart.llm.linking import (
     spanning_links,
     with_components,
 )
+from quotemart.llm.neighbours import compare_neighbours
 from quotemart.operators.components import connected_components
 from quotemart.operators.joins import join_lookup, salted_join
 from quotemart.operators.latest import first_per_key
-from quotemart.operators.slices import number_all
 from quotemart.storage.scratch import materialize, materialize_result
 
 _KEY_BITS = 64
 _TILE_VECTORS = 1024
-_WINDOWS_PER_BLOCK = 4
 # Angles that decide a pair unseen keep this distance from their bound, which is far beyond any floating-point error.
 _ANGLE_MARGIN = 1e-6
 # Only vectors that agree in these are compared.
@@ -120,35 +119,39 @@ def _window_findings(vectors: DataFrame, passes: int, min_cosine: float, window:
     apart from it, if their angle is within twice the allowed one.
     """
     sketches = materialize(with_fields(vectors, _sketch(F.col("vector"), passes, seed)).drop("vector"))
-    keys = sketches.select("id", *_SPACE, F.posexplode("keys").alias("pass", "key"))
-    places = number_all(keys, ["pass", *_SPACE, "key", "id"]).select("id", "pass", "position")
-    # The order is cut into blocks, each of which also gets the first window of the next.
-    position, block_size = F.col("position"), _WINDOWS_PER_BLOCK * window
-    blocks = F.sequence(quotient(F.greatest(position - window, F.lit(0)), block_size), quotient(position, block_size))
-    placed = places.join(sketches.select("id", *_SPACE, "code", "error"), "id").withColumn("block", F.explode(blocks))
-    allowed = math.acos(min_cosine)
+    entries = sketches.select("id", *_SPACE, "code", "error", F.posexplode("keys").alias("pass", "key"))
 
     def compare(block: pa.Table) -> pa.Table:
-        ids, positions, rows = block["id"].to_numpy(), block["position"].to_numpy(), np.arange(len(block))
-        units = _decoded(np.frombuffer(b"".join(block["code"].to_pylist()), np.int8).reshape(len(block), -1))
-        rounding = 2 * pc.max(block["error"]).as_py() + _ANGLE_MARGIN
-        cosines = units @ units.T
-        cosines[np.abs(np.subtract.outer(positions, positions)) > window] = -1
-        certain = math.cos(allowed - rounding) if rounding < allowed else math.inf
-        roots = local_roots(len(block), *np.nonzero(cosines >= certain))
-        cosines[np.equal.outer(roots, roots)] = -1
-        close = cosines.max(axis=1) >= math.cos(2 * allowed)
-        pairs = {
-            "linked": (rows[roots != rows], roots[roots != rows]),
-            "undecided": np.nonzero((cosines >= math.cos(allowed + rounding)) & np.greater.outer(ids, ids)),
-            "near_miss": (rows[close], cosines[close].argmax(axis=1)),
-        }
-        return pa.concat_tables(
-            pa.table({"node": ids[left], "root": ids[right], "kind": pa.repeat(kind, len(left))})
-            for kind, (left, right) in pairs.items()
-        )
-
-    return placed.groupBy("pass", *_SPACE, "block").applyInArrow(compare, f"{LINK_SCHEMA}, kind string")
+        return _block_findings(block, math.acos(min_cosine), window)
+
+    return compare_neighbours(entries, ["pass", *_SPACE], ["key", "id"], window, compare, f"{LINK_SCHEMA}, kind string")
+
+
+def _block_findings(block: pa.Table, allowed: float, window: int) -> pa.Table:
+    """The findings among one block's sketches, for an ``allowed`` angle."""
+    ids, positions, rows = block["id"].to_numpy(), block["position"].to_numpy(), np.arange(len(block))
+    units = _decoded(np.frombuffer(b"".join(block["code"].to_numpy()), np.int8).reshape(len(block), -1))
+    rounding = 2 * pc.max(block["error"]).as_py() + _ANGLE_MARGIN
+    cosines = units @ units.T
+    left, right = np.nonzero(cosines >= math.cos(allowed + max(allowed, rounding)))
+    in_window = np.abs(positions[left] - positions[right]) <= window
+    certain = in_window & (cosines[left, right] >= (math.cos(allowed - rounding) if rounding < allowed else math.inf))
+    roots = local_roots(len(block), left[certain], right[certain])
+
+    apart = in_window & (roots[left] != roots[right])
+    left, right = left[apart], right[apart]
+    undecided = (cosines[left, right] >= math.cos(allowed + rounding)) & (ids[left] > ids[right])
+    nearest_first = np.argsort(-cosines[left, right], kind="stable")
+    nearest = nearest_first[np.unique(left[nearest_first], return_index=True)[1]]
+    pairs = {
+        "linked": (rows[roots != rows], roots[roots != rows]),
+        "undecided": (left[undecided], right[undecided]),
+        "near_miss": (left[nearest], right[nearest]),
+    }
+    return pa.concat_tables(
+        pa.table({"node": ids[nodes], "root": ids[partners], "kind": pa.repeat(kind, len(nodes))})
+        for kind, (nodes, partners) in pairs.items()
+    )
 
 
 def _verified_links(findings: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
@@ -191,10 +194,10 @@ def _membership(components: DataFrame) -> DataFrame:
 def _sketch(vector: Column, passes: int, seed: int) -> Column:
     """A vector's sort ``keys``, its ``code`` of one byte per component, and the code's ``error`` as an angle."""
 
-    @F.arrow_udf("struct<keys: array<bigint>, code: binary, error: double>")
+    @F.arrow_udf("struct<keys: array<bigint>, code: binary, error: float>")
     def sketches(vectors: pa.Array) -> pa.Array:
         count, lengths = len(vectors), pc.list_value_length(vectors).to_numpy()
-        keys, codes, errors = np.zeros((count, passes), np.int64), np.empty(count, object), np.zeros(count)
+        keys, codes, errors = np.zeros((count, passes), np.int64), np.empty(count, object), np.zeros(count, np.float32)
         for length in np.unique(lengths):
             chosen = lengths == length
             units = _unit_rows(vectors.filter(chosen))
