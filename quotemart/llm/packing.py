@@ -4,11 +4,13 @@ Only the histogram of lengths leaves the cluster, and it has at most one entry p
 made from it says where the n-th piece of each length goes, so every piece finds its own place by its rank.
 """
 
+import itertools
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.llm.expressions import quotient, unwrap, wrapped
@@ -18,6 +20,7 @@ from quotemart.operators.ordering import number_rows
 # The plan has a few entries for each token of the capacity, so this bounds what is broadcast.
 MAX_CAPACITY = 65_536
 _RUN_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
 
 def pack(
@@ -29,6 +32,9 @@ def pack(
     ``size_groups`` waste less by rounding and take longer to plan. Pieces of equal length are placed by ``order``;
     those that tie or have nulls there still get places of their own. A null or impossible length is an error, no
     rows give no rows, and existing columns of the two names are replaced.
+
+    Any long stretch of consecutive ids holds all kinds of sequences in about their overall proportions. Training
+    in that order thus keeps the mixture of sources, even where these differ in length.
     """
     if not 1 <= capacity <= MAX_CAPACITY or size_groups < 1:
         raise ValueError(f"capacity must be from 1 to {MAX_CAPACITY}, and size_groups at least 1")
@@ -39,9 +45,10 @@ def pack(
     plan = plan_bins(dict(ranked.groupBy("length").count().collect()), capacity, size_groups)
 
     per_sequence, place = F.col("per_sequence"), F.col("rank") - F.col("first_rank")
+    planned_number = F.col("first_sequence") + quotient(place, per_sequence)
     return unwrap(
         _join_runs(ranked, plan),
-        sequence_id=F.col("first_sequence") + quotient(place, per_sequence),
+        sequence_id=_dispersed(planned_number, max(sum(plan.values()), 1)),
         offset=F.col("first_offset") + place % per_sequence * length,
     )
 
@@ -65,6 +72,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _dispersed(number: Column, count: int) -> Column:
+    """Renumber 0 to ``count`` - 1 in the order of a walk round them by golden-ratio strides, which spreads evenly."""
+    stride = next(tried for tried in itertools.count(round(count / _GOLDEN_RATIO)) if math.gcd(tried, count) == 1)
+    return (number.cast("decimal(18, 0)") * pow(stride, -1, count) % count).cast("bigint")
+
+
 def _runs(plan: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:
     """The plan as runs: a range of one length's ranks, dealt over consecutive sequences at the same offset."""
     next_rank, sequence = Counter(), 0

@@ -115,3 +115,14 @@ def test_identical_pieces_without_ids_and_no_pieces(spark):
     assert pack(pieces.limit(0), 10).isEmpty()
     with pytest.raises(ValueError, match="lengths"):
         pack(pieces, 2)
+
+
+def test_every_stretch_of_sequences_keeps_the_mixture_of_long_and_short_sources(spark):
+    is_book = F.col("id") < 1000
+    length = F.when(is_book, 90 + F.col("id") % 11).otherwise(20 + F.col("id") % 31)
+    pieces = spark.range(9000).select("id", is_book.alias("is_book"), length.alias("length"))
+    packed = pack(pieces, 100, order=["id"])
+    book_share = F.sum(F.col("is_book").cast("int") * F.col("length")) / F.sum("length")
+    stretches = packed.where("sequence_id < 3600").groupBy(F.floor(F.col("sequence_id") / 200)).agg(book_share)
+    overall = packed.agg(book_share).first()[0]
+    assert [share for _, share in stretches.collect()] == [pytest.approx(overall, abs=0.03)] * 18
