@@ -4,27 +4,53 @@ This is proportionate-fair scheduling (Baruah et al., 1996) on one processor. Ea
 a share w, its block i is released at slot floor(i / w) and due before slot ceil((i + 1) / w). Every slot goes to
 the released block with the earliest deadline, which keeps each source less than one block from w times the slots.
 
-With whole weights the schedule repeats after as many slots as they sum to. Only that cycle is scheduled step by
-step; a row then finds its slot by arithmetic, whatever the size of its source. Sources without a weight of their
-own wait in one common queue, so a corpus may have any number of them. Only built-in functions are used.
+With whole weights the schedule repeats after as many slots as they sum to. Only that cycle is scheduled; a row then
+finds its slot from its place within its source. In an even mixture a weight is the source's whole quota of blocks,
+so the cycle is the whole stream, however many sources and documents there are. Only built-in functions are used.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.llm.expressions import let, quotient, quotient_up, unwrap, wrapped
-from quotemart.operators.slices import running_sum_in_slices
+from quotemart.llm.expressions import quotient, quotient_up, unwrap, wrapped
+from quotemart.llm.pfair import cycle_schedule
+from quotemart.operators.joins import join_lookup
+from quotemart.operators.ordering import preceding_sum
+from quotemart.operators.slices import number_in_slices
 from quotemart.storage.scratch import materialize
 
-# Bounds on the cycle, which is scheduled in one task and broadcast.
+# Bounds on weights that are written out by hand. ``Quotas`` have none.
 MAX_SOURCES = 4096
 MAX_CYCLE_SLOTS = 4 * MAX_SOURCES
-# An even mixture names a source only if rounding to a whole weight cannot cost it more than this share of its quota.
-_MAX_ROUNDING_LOSS = 1 / 16
+
+
+@dataclass(eq=False)
+class Quotas(Mapping):
+    """Weights in a stored ``table`` of ``(source, quota, weight)``, with their ``total``.
+
+    No source gives more than its ``quota``. Scheduling joins the table; only reading it as a mapping collects it.
+    """
+
+    table: DataFrame
+    total: int
+
+    @cached_property
+    def _weights(self) -> dict[str | None, int]:
+        return dict(self.table.orderBy(F.desc("weight"), "source").select("source", "weight").collect())
+
+    def __getitem__(self, source: str | None) -> int:
+        return self._weights[source]
+
+    def __iter__(self) -> Iterator[str | None]:
+        return iter(self._weights)
+
+    def __len__(self) -> int:
+        return self.table.count()
 
 
 @dataclass(frozen=True)
@@ -41,9 +67,14 @@ class Mixture:
     others: int = 0
 
     def __post_init__(self):
-        if self.block_size < 1 or any(weight < 1 or weight % 1 for weight in self.queue_weights):
-            raise ValueError("the block size and the weights must be whole numbers from 1")
-        if len(self.weights) > MAX_SOURCES or self.cycle_slots > MAX_CYCLE_SLOTS:
+        if self.block_size < 1:
+            raise ValueError("the block size must be a whole number from 1")
+        if isinstance(self.weights, Quotas):
+            if self.others:
+                raise ValueError("quotas leave no weight for other sources")
+        elif any(weight < 1 or weight % 1 for weight in self.queue_weights):
+            raise ValueError("the weights must be whole numbers from 1")
+        elif len(self.weights) > MAX_SOURCES or self.cycle_slots > MAX_CYCLE_SLOTS:
             raise ValueError(f"at most {MAX_SOURCES} sources can be named, with weights that sum to {MAX_CYCLE_SLOTS}")
 
     @property
@@ -53,36 +84,30 @@ class Mixture:
 
     @property
     def cycle_slots(self) -> int:
-        return sum(self.queue_weights)
+        return self.weights.total if isinstance(self.weights, Quotas) else sum(self.queue_weights)
 
 
 def even_mixture(docs: DataFrame, budget: float = 0.8, block_size: int = 4, size: Column | None = None) -> Mixture:
     """The mixture that draws a share ``budget`` of the corpus as evenly from its sources as they allow.
 
     Small sources are used up and large ones are cut to one common level, as in UniMax (Chung et al., 2023) with a
-    single epoch. Those too small or too many for weights of their own pool their quotas as the mixture's
-    ``others``. ``size`` is as for ``schedule``.
+    single epoch. Every source has its own quota, and the blocks that hold it are its weight; the last of them may
+    be short. ``size`` is as for ``schedule``.
     """
     if not 0 < budget <= 1:
         raise ValueError(f"budget must be above 0 and at most 1, not {budget}")
+    if block_size < 1:
+        raise ValueError("the block size must be a whole number from 1")
     supplies = materialize(docs.groupBy("source").agg(F.sum(_counted(size)).alias("supply")))
-    largest = dict(supplies.orderBy(F.desc("supply"), "source").take(MAX_SOURCES))
-    sources, total = supplies.agg(F.count("*"), F.zeroifnull(F.sum("supply"))).first()
-    tail_sources, tail_supply = sources - len(largest), total - sum(largest.values())
-    smallest_first = [(tail_sources, tail_supply), *((1, supply) for supply in reversed(largest.values()))]
-    level = _common_level(smallest_first, budget * total)
-
-    cycles = max(math.ceil(budget * total / block_size / MAX_SOURCES), 1)
-    weights, pooled = {}, min(tail_supply, tail_sources * level)
-    for source, supply in largest.items():
-        quota = min(supply, level)
-        blocks = math.ceil(quota / block_size)
-        if cycles - 1 <= _MAX_ROUNDING_LOSS * blocks:
-            weights[source] = blocks // cycles
-        else:
-            pooled += quota
-    others = max(math.ceil(pooled / block_size) // cycles, 1) if pooled else 0
-    return Mixture(weights, block_size, slots=cycles * (sum(weights.values()) + others), others=others)
+    # A corpus of size n has under sqrt(2 n) different supplies.
+    histogram = sorted(supplies.groupBy("supply").count().collect())
+    total = sum(supply * sources for supply, sources in histogram)
+    level = _common_level([(sources, supply * sources) for supply, sources in histogram], budget * total)
+
+    quota = F.least("supply", F.lit(level))
+    quotas = supplies.select("source", quota.alias("quota"), quotient_up(quota, block_size).alias("weight"))
+    slots = sum(sources * math.ceil(min(supply, level) / block_size) for supply, sources in histogram)
+    return Mixture(Quotas(quotas, slots), block_size, slots)
 
 
 def schedule(docs: DataFrame, mixture: Mixture, size: Column | None = None, seed: int = 0) -> DataFrame:
@@ -92,34 +117,34 @@ def schedule(docs: DataFrame, mixture: Mixture, size: Column | None = None, seed
     and 1 if none is given) and belongs to the ``block`` in which it starts. ``release``, ``deadline`` and ``slot``
     are those of the block, ``target_share`` that of the source, and ``position`` orders all documents.
 
-    A document is ``selected`` if its slot lies within the mixture's length. Should a source run out before that,
-    its slots stay empty and the others keep their proportions. A null source is a source like any other. Sources
-    that are not named share their blocks and their ``target_share``; if they have no weight, they are not selected
-    and have no slot. Null and repeated ids are scheduled like others, equal deadlines go to the source named first,
-    no rows give no rows, and other columns are ignored.
+    A document is ``selected`` if its slot lies within the mixture's length and it starts within its source's quota,
+    if there is one. Should a source run out before that, its slots stay empty and the others keep their
+    proportions. A null source is a source like any other. Sources that are not named share their blocks and their
+    ``target_share``; if they have no weight, they are not selected and have no slot. Null and repeated ids are
+    scheduled like others, equal deadlines go to the source named first, no rows give no rows, and other columns are
+    ignored.
     """
-    cycle = materialize(_cycle(docs.sparkSession, mixture))
-    queues = cycle.select("queue", "weight").distinct()
-    rows = _with_queue(docs.select("doc_id", "source", _counted(size).alias("size")), mixture)
-    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source"]
-    queued = running_sum_in_slices(rows, ["queue"], order, F.col("size"), "start")
+    rows, queues = _queued(docs.select("doc_id", "source", _counted(size).alias("size")), mixture)
     block, weight, cycle_slots = F.col("block"), F.col("weight"), mixture.cycle_slots
+    cohorts = materialize(queues.select("cohort", "weight", "members").distinct())
+    cycle = materialize(cycle_schedule(cohorts, int(cycle_slots)))
+    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source"]
+    queued = preceding_sum(rows, ["queue"], order, F.col("size"), "start")
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        return (
-            blocks.withColumn("turn", block % weight)
-            .join(F.broadcast(cycle.drop("weight")), ["queue", "turn"], "left")
-            .withColumn("slot", quotient(block, weight) * cycle_slots + F.col("slot_in_cycle"))
-        )
+        turns = blocks.withColumn("turn", block % weight * F.col("members") + F.col("member"))
+        slot = quotient(block, weight) * cycle_slots + F.col("slot_in_cycle")
+        return join_lookup(turns, cycle, ["cohort", "turn"], "left").withColumn("slot", slot)
 
     slots = mixture.slots
     if slots is None:
-        supplies = rows.groupBy("queue").agg(quotient_up(F.sum("size"), mixture.block_size).alias("block"))
-        first_missing = queues.join(supplies, "queue", "left").fillna({"block": 0})
-        slots = with_slot(first_missing).agg(F.min("slot")).first()[0] or 0
+        supplies = queues.join(rows.groupBy("queue").agg(F.sum("size").alias("supply")), "queue", "left")
+        first_missing = quotient_up(F.least(F.zeroifnull("supply"), "quota"), mixture.block_size)
+        slots = with_slot(supplies.withColumn("block", first_missing)).agg(F.min("slot")).first()[0] or 0
 
     blocks = queued.withColumn("block", quotient(F.col("start"), mixture.block_size))
-    return with_slot(blocks.join(F.broadcast(queues), "queue", "left")).select(
+    within_quota = F.col("quota").isNull() | (F.col("start") < F.col("quota"))
+    return with_slot(join_lookup(blocks, queues, ["queue"], "left")).select(
         "doc_id",
         "source",
         F.try_divide(weight, F.lit(cycle_slots)).alias("target_share"),
@@ -128,7 +153,7 @@ def schedule(docs: DataFrame, mixture: Mixture, size: Column | None = None, seed
         quotient_up((block + 1) * cycle_slots, weight).alias("deadline"),
         "slot",
         (F.col("slot") * mixture.block_size + F.col("start") % mixture.block_size).alias("position"),
-        F.coalesce(F.col("slot") < slots, F.lit(False)).alias("selected"),
+        F.coalesce((F.col("slot") < slots) & within_quota, F.lit(False)).alias("selected"),
     )
 
 
@@ -158,36 +183,29 @@ def _common_level(smallest_first: Sequence[tuple[int, int]], wanted: float) -> i
     return 0
 
 
-def _with_queue(rows: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add ``queue``: the place of the row's source among the named ones, or the next number for all others."""
-    names = F.lit(list(mixture.weights)).cast("array<string>")
-    named = rows.sparkSession.range(0, 1, numPartitions=1).select(F.posexplode(names).alias("queue", "name"))
-    joined = rows.join(F.broadcast(named), F.equal_null("source", "name"), "left")
-    return joined.drop("name").fillna({"queue": len(mixture.weights)})
-
-
-def _cycle(spark: SparkSession, mixture: Mixture) -> DataFrame:
-    """One row per slot of the cycle: the ``queue`` that gets it, its ``weight``, and which ``turn`` of it this is."""
-    weights = F.lit(mixture.queue_weights).cast("array<bigint>")
-    cycle_slots = mixture.cycle_slots
+def _queued(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ``queue`` of their source, and the queues that have a weight, both stored.
 
-    def give_slot(state: Column, slot: Column) -> Column:
-        def claim(block: Column, queue: Column) -> Column:
-            deadline = quotient_up((block + 1) * cycle_slots, weights[queue])
-            next_block = F.struct(deadline.alias("deadline"), queue.alias("queue"), block.alias("turn"))
-            return F.when(quotient(block * cycle_slots, weights[queue]) <= slot, next_block)
-
-        def grant(winner: Column) -> Column:
-            served = F.transform(state.served, lambda count, queue: count + (queue == winner.queue).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state.winners, winner).alias("winners"))
-
-        return let(F.array_min(F.transform(state.served, claim)), grant)
-
-    nothing_served = F.struct(
-        F.transform(weights, lambda weight: weight * 0).alias("served"),
-        F.array().cast("array<struct<deadline: bigint, queue: int, turn: bigint>>").alias("winners"),
+    A queue has its ``weight`` and ``quota``, and is a ``member``, counted from 0, of a ``cohort`` of ``members``.
+    """
+    if isinstance(mixture.weights, Quotas):
+        numbered = number_in_slices(mixture.weights.table, ["weight"], ["source"])
+        named = queues = materialize(numbered.withColumn("queue", F.monotonically_increasing_id()))
+        other_queue = -1
+        place = [F.col("quota"), -F.col("weight"), F.col("position") - 1, F.col("group_size")]
+    else:
+        one_row = rows.sparkSession.range(0, 1, numPartitions=1)
+        names, weights = F.lit(list(mixture.weights)), F.lit(mixture.queue_weights)
+        named = one_row.select(F.posexplode(names.cast("array<string>")).alias("queue", "source"))
+        queues = materialize(one_row.select(F.posexplode(weights.cast("array<bigint>")).alias("queue", "weight")))
+        other_queue = len(mixture.weights)
+        place = [F.lit(None), F.col("queue"), F.lit(0), F.lit(1)]
+    queues = queues.select("queue", "weight", *(column.cast("bigint") for column in place))
+
+    # The prefix leaves the empty name to the null source, which thus equals itself.
+    name = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("name")
+    joined = join_lookup(rows.select("*", name), named.select(name, "queue"), ["name"], "left")
+    return (
+        materialize(joined.drop("name").fillna({"queue": other_queue})),
+        queues.toDF("queue", "weight", "quota", "cohort", "member", "members"),
     )
-    all_slots = F.slice(F.sequence(F.lit(0), F.lit(cycle_slots)), 1, cycle_slots)
-    winners = F.aggregate(all_slots, nothing_served, give_slot).winners
-    slots = spark.range(0, 1, numPartitions=1).select(F.posexplode(winners).alias("slot_in_cycle", "winner"))
-    return slots.select("winner.queue", weights[F.col("winner.queue")].alias("weight"), "winner.turn", "slot_in_cycle")

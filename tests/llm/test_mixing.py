@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from quotemart.llm import mixing
+from quotemart.llm import mixing, pfair
 from quotemart.llm.mixing import Mixture, even_mixture, mixed_corpus, schedule
 from tests.llm.support import table, with_clashing_columns
 from tests.support import plan_of, rows_of
@@ -75,10 +75,34 @@ def test_a_long_tail_of_sources_keeps_the_budget_and_leaves_no_slot_empty(spark,
     docs = corpus(spark, {"hot": 2000, "middle": 1100, **sites})
     with patch.object(mixing, "MAX_SOURCES", 100):
         mixture = even_mixture(docs, budget=0.5, block_size=2)
-    assert mixture == Mixture({"hot": 27, "middle": 27}, block_size=2, slots=990, others=45)
+    weights = {"hot": 275, "middle": 275, **dict.fromkeys(sites, math.ceil(site_documents / 2))}
+    assert mixture == Mixture(weights, block_size=2, slots=sum(weights.values()))
     stream = schedule(docs, mixture).where("selected").collect()
-    assert sorted(row.position for row in stream) == list(range(1980))
-    assert Counter(row.source for row in stream) == {"hot": 540, "middle": 540, **sites}
+    assert {row.slot for row in stream} == set(range(mixture.slots))
+    assert len({row.position for row in stream}) == 2000
+    filled = Counter(row.slot for row in stream)
+    assert {row.position for row in stream} == {2 * slot + n for slot, count in filled.items() for n in range(count)}
+    assert Counter(row.source for row in stream) == {"hot": 550, "middle": 550, **sites}
+
+
+@pytest.mark.parametrize("site_documents", [8, 48])
+def test_each_of_many_sources_keeps_its_own_share_at_any_size(spark, site_documents):
+    sites = {f"site {number}": site_documents for number in range(400)}
+    docs = corpus(spark, {"hot": 100 * site_documents, **sites})
+    stream = schedule(docs, even_mixture(docs)).where("selected").collect()
+    assert Counter(row.source for row in stream) == {"hot": site_documents, **sites}
+    assert {row.target_share for row in stream} == {1 / 401}
+    assert sorted(row.position for row in stream) == list(range(401 * site_documents))
+    assert all(401 * row.block == row.release <= row.slot < row.deadline == 401 * (row.block + 1) for row in stream)
+
+
+def test_segments_join_up_to_the_schedule_of_a_single_pass(spark):
+    sizes = [700, 331, 331, 90, 57, 57, 57, *range(1, 25), *[1, 2, 3] * 9]
+    docs = corpus(spark, {None: 5, "": 6, **{f"site {number}": size for number, size in enumerate(sizes)}})
+    mixture = even_mixture(docs, budget=1, block_size=1)
+    with patch.object(pfair, "_SEGMENT_SLOTS", 7):
+        placed = rows_of(schedule(docs, mixture).where("selected"), "slot", "source", "block")
+    assert placed == list(itertools.islice(earliest_deadline_first(mixture.weights), sum(sizes) + 11))
 
 
 def test_null_and_repeated_ids_are_neither_lost_nor_multiplied(spark):
