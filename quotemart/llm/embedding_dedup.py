@@ -7,6 +7,10 @@ follow. The pairs whose cosine bears it out, from all passes together, form the
 The passes carry one byte per component, and the angle by which that rounding turned the vector. This settles nearly
 every pair for certain. The few that lie within the rounding of the threshold are settled on the full vectors.
 
+Where more vectors share a prefix than a window holds, as in a cloud around one direction, they are all compared with
+one another in tiles. So the chance to miss a pair depends on its angle alone, and not on the vectors around it. The
+vectors are not centred, since that would widen the very angles for which the passes are planned.
+
 A component that fills whole windows shows only a part of itself in each, and keeps its neighbours apart. So the
 vectors that come close to it there are compared with all of it and with one another. The links are counted exactly
 afterwards, component by component.
@@ -53,7 +57,7 @@ def near_duplicate_vectors(
     """One row per row ``(vec_id, embedding, label)``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors of equal label and length are linked if their cosine, in double precision, is at least ``min_cosine``.
-    There are as many passes as it takes to miss a pair at that very cosine with a chance of about ``miss_rate``.
+    There are as many passes as it takes to miss a pair at that very cosine with a chance of at most ``miss_rate``.
     The component is named by the smallest id that links lead to, and that vector is kept.
 
     A vector that is null, zero or has a null or non-finite component is linked with nothing, as is one with a null
@@ -70,8 +74,11 @@ def near_duplicate_vectors(
         originals = marked.where(F.col("id") == F.col("original"))
         largest_space = originals.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 0
         passes = passes_needed(largest_space, min_cosine, window, miss_rate)
-        findings = materialize_result(lambda: _window_findings(originals, passes, min_cosine, window, seed))
+        sketches = materialize(with_fields(originals, _sketch(F.col("vector"), passes, seed)).drop("vector"))
+        findings = materialize_result(lambda: _window_findings(sketches, min_cosine, window))
         components = _components(findings, vectors, min_cosine, window)
+        crowds = materialize_result(lambda: _crowds(sketches, _prefix_bits(largest_space, window), window))
+        components = _joined_within_crowds(components, crowds, vectors, min_cosine)
         members = originals.select("id", "copies").join(_membership(components), "id")
         link_counts = _link_counts(members, vectors, min_cosine)
 
@@ -90,15 +97,16 @@ def near_duplicate_vectors(
 
 
 def passes_needed(vectors: int, min_cosine: float, window: int, miss_rate: float) -> int:
-    """The passes after which a pair at ``min_cosine`` has been within one window, but for ``miss_rate``.
-
-    It is when both agree in a prefix so long that evenly spread vectors would fill half a window with it.
-    """
-    prefix_bits = max(math.log2(max(vectors, 1) / window), 0) + 1
-    found_per_pass = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits
+    """The passes after which a pair at ``min_cosine`` has agreed in a whole prefix, but for ``miss_rate``."""
+    found_per_pass = (1 - math.acos(min_cosine) / math.pi) ** _prefix_bits(vectors, window)
     return math.ceil(math.log(miss_rate) / math.log1p(-found_per_pass))
 
 
+def _prefix_bits(vectors: int, window: int) -> int:
+    """The length of a prefix with which evenly spread vectors would fill at most half a window."""
+    return math.ceil(max(math.log2(max(vectors, 1) / window), 0)) + 1
+
+
 def _usable_vectors(rows: DataFrame) -> DataFrame:
     """One stored vector per id, with a digest that exact copies share. Only those of repeated ids are shuffled."""
     vector = F.col("vector")
@@ -111,14 +119,13 @@ def _usable_vectors(rows: DataFrame) -> DataFrame:
     return materialize(singles.unionByName(least).withColumns({"dimensions": F.size(vector), **digest}))
 
 
-def _window_findings(vectors: DataFrame, passes: int, min_cosine: float, window: int, seed: int) -> DataFrame:
+def _window_findings(sketches: DataFrame, min_cosine: float, window: int) -> DataFrame:
     """Pairs ``(node, root)`` of vectors that some pass puts at most ``window`` places apart, of three kinds.
 
     The ``linked`` ones connect all that are certainly similar. Between vectors that these leave apart in a block,
     every pair that may be similar is ``undecided``. A ``near_miss`` is a vector with the nearest one that is left
     apart from it, if their angle is within twice the allowed one.
     """
-    sketches = materialize(with_fields(vectors, _sketch(F.col("vector"), passes, seed)).drop("vector"))
     entries = sketches.select("id", *_SPACE, "code", "error", F.posexplode("keys").alias("pass", "key"))
 
     def compare(block: pa.Table) -> pa.Table:
@@ -174,12 +181,45 @@ def _components(findings: DataFrame, vectors: DataFrame, min_cosine: float, wind
     guests = materialize(missed.select(F.col("node").alias("id"), "group").subtract(hosts))
     if guests.isEmpty():
         return components
+    members = hosts.withColumn("is_host", F.lit(True)).union(guests.withColumn("is_host", F.lit(False)))
+    return _joined_in_tiles(components, members, vectors, min_cosine)
+
+
+def _crowds(sketches: DataFrame, prefix_bits: int, window: int) -> DataFrame:
+    """Rows ``(group, id)`` in which every two vectors share a group if they share a prefix that overfills a window.
+
+    Each such run is a group. The passes meet a dense cloud again and again, though, so all the runs of a space are
+    one group if that makes fewer pairs.
+    """
+    prefixes = F.transform("keys", lambda key: F.shiftrightunsigned(key, _KEY_BITS - prefix_bits))
+    entries = sketches.select("id", *_SPACE, F.posexplode(prefixes).alias("pass", "prefix"))
+    run = [*_SPACE, "pass", "prefix"]
+    long_runs = entries.groupBy(*run).count().where(F.col("count") > window + 1)
+    numbered = materialize(long_runs.withColumn("run", F.monotonically_increasing_id()))
+    seats = materialize(join_lookup(entries, numbered, run))
+    merged = F.when(F.pow(F.count_distinct("id"), 2) <= F.sum("count"), F.min("run")).alias("merged")
+    spaces = materialize(seats.groupBy(*_SPACE).agg(merged))
+    return join_lookup(seats, spaces, _SPACE).select(F.coalesce("merged", "run").alias("group"), "id").distinct()
+
+
+def _joined_within_crowds(components: DataFrame, crowds: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """The components with every link inside a crowd. A crowd's largest component is not compared with itself."""
+    if crowds.isEmpty():
+        return components
+    members = materialize(with_components(crowds, components))
+    sizes = members.groupBy("group", "component_id").count()
+    hosts = materialize(sizes.groupBy("group").agg(F.max(F.struct("count", "component_id")).component_id.alias("host")))
+    members = join_lookup(members, hosts, ["group"]).withColumn("is_host", F.col("component_id") == F.col("host"))
+    return _joined_in_tiles(components, members, vectors, min_cosine)
+
+
+def _joined_in_tiles(components: DataFrame, members: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """The components with all links within each group of ``(group, id, is_host)``, whose hosts are connected."""
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         rows, columns = np.nonzero(_similar(left, right, min_cosine))
         return spanning_links(left["id"].to_numpy()[rows], right["id"].to_numpy()[columns])
 
-    members = hosts.withColumn("is_host", F.lit(True)).union(guests.withColumn("is_host", F.lit(False)))
     members = members.select("group", "id", F.lit(1).alias("weight"), exemptions(F.col("is_host")))
     links = compare_in_tiles(members, vectors.select("id", "vector"), _TILE_VECTORS, compare, LINK_SCHEMA)
     return connected_components(links.union(components), "node", "root")

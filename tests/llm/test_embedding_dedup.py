@@ -41,6 +41,24 @@ def test_clusters_far_larger_than_a_window_and_a_tile(spark):
         assert rows_of(near_duplicate_vectors(embeddings, window=8)) == brute_force(vectors, labels)
 
 
+@pytest.mark.parametrize("cloud_cosine", [0.9, 0.96])
+def test_pairs_are_found_in_a_cloud_of_unlinked_vectors(spark, cloud_cosine):
+    chance = np.random.default_rng(2)
+
+    def turned(units: np.ndarray, cosine: float) -> np.ndarray:
+        aside = chance.standard_normal(units.shape)
+        aside -= (aside * units).sum(axis=1, keepdims=True) * units
+        return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+    cloud = turned(np.full((3000, 256), 1 / 16), math.sqrt(cloud_cosine))
+    vectors = np.concatenate([cloud, turned(cloud[:300], 0.9805)]).astype(np.float32)
+    labels = np.zeros(len(vectors), int)
+    embeddings = table(spark, "embeddings", zip(range(len(labels)), vectors, labels, strict=True))
+    found = rows_of(near_duplicate_vectors(embeddings, window=8))
+    assert sum(not kept for *_, kept in found) == 300
+    assert found == brute_force(vectors, labels)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(odd * 2)]
