@@ -96,6 +96,12 @@ def test_each_of_many_sources_keeps_its_own_share_at_any_size(spark, site_docume
     assert all(401 * row.block == row.release <= row.slot < row.deadline == 401 * (row.block + 1) for row in stream)
 
 
+def test_a_small_source_is_used_up_in_a_large_corpus(spark):
+    docs = corpus(spark, {"hot": 21_932, "small": 68})
+    drawn = schedule(docs, even_mixture(docs)).where("selected").groupBy("source").count()
+    assert rows_of(drawn) == [("hot", 17_532), ("small", 68)]
+
+
 def test_segments_join_up_to_the_schedule_of_a_single_pass(spark):
     sizes = [700, 331, 331, 90, 57, 57, 57, *range(1, 25), *[1, 2, 3] * 9]
     docs = corpus(spark, {None: 5, "": 6, **{f"site {number}": size for number, size in enumerate(sizes)}})
