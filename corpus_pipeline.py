@@ -42,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the documents, as evenly from the sources as they allow, in interleaved order."""
+    """Interleave the sources as evenly as four fifths of the documents allow, and drop only each one's surplus."""
     return mixed_corpus(docs, even_mixture(docs))
 
 

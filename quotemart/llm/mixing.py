@@ -88,11 +88,14 @@ class Mixture:
 
 
 def even_mixture(docs: DataFrame, budget: float = 0.8, block_size: int = 4, size: Column | None = None) -> Mixture:
-    """The mixture that draws a share ``budget`` of the corpus as evenly from its sources as they allow.
+    """The mixture that draws at least a share ``budget`` of the corpus as evenly from its sources as they allow.
 
     Small sources are used up and large ones are cut to one common level, as in UniMax (Chung et al., 2023) with a
     single epoch. Every source has its own quota, and the blocks that hold it are its weight; the last of them may
     be short. ``size`` is as for ``schedule``.
+
+    The budget only sets the proportions. The stream is the longest that they allow: it goes on until a source is
+    used up, so a single source, or sources that are already even, lose nothing.
     """
     if not 0 < budget <= 1:
         raise ValueError(f"budget must be above 0 and at most 1, not {budget}")
@@ -103,6 +106,8 @@ def even_mixture(docs: DataFrame, budget: float = 0.8, block_size: int = 4, size
     histogram = sorted(supplies.groupBy("supply").count().collect())
     total = sum(supply * sources for supply, sources in histogram)
     level = _common_level([(sources, supply * sources) for supply, sources in histogram], budget * total)
+    # Up to the smallest supply, every level gives the same equal shares.
+    level = max(level, histogram[0].supply if histogram else 0)
 
     quota = F.least("supply", F.lit(level))
     quotas = supplies.select("source", quota.alias("quota"), quotient_up(quota, block_size).alias("weight"))

@@ -63,7 +63,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in a stream that draws four fifths of the corpus as evenly as its sources allow."""
+    """Each document's place in a stream of at least four fifths of the corpus, as even as its sources allow."""
     docs = read_corpus(spark, data_dir, "documents")
     return schedule(docs, even_mixture(docs))
 

@@ -102,6 +102,13 @@ def test_a_small_source_is_used_up_in_a_large_corpus(spark):
     assert rows_of(drawn) == [("hot", 17_532), ("small", 68)]
 
 
+@pytest.mark.parametrize("supplies", [{"only": 101}, {"a": 110, "b": 90}])
+def test_only_a_surplus_over_the_even_share_is_dropped(spark, supplies):
+    docs = corpus(spark, supplies)
+    stream = mixed_corpus(docs, even_mixture(docs)).collect()
+    assert Counter(row.source for row in stream) == dict.fromkeys(supplies, min(supplies.values()))
+
+
 def test_segments_join_up_to_the_schedule_of_a_single_pass(spark):
     sizes = [700, 331, 331, 90, 57, 57, 57, *range(1, 25), *[1, 2, 3] * 9]
     docs = corpus(spark, {None: 5, "": 6, **{f"site {number}": size for number, size in enumerate(sizes)}})
