@@ -32,12 +32,15 @@ _ASCII_NOISE = bytes(code for code in range(128) if not chr(code).isalpha() and
 def learn_dictionaries(docs: DataFrame, sample_documents: int = 800, excerpt_chars: int = 400) -> dict[str, bytes]:
     """A dictionary for each ``lang`` of the documents: ``excerpt_chars`` each of at most ``sample_documents`` texts.
 
-    The sample is chosen by a hash of id and text, so it does not depend on how the rows are partitioned, and equal
-    excerpts count once. Rows without a language or without a letter teach nothing. Languages with the most
-    documents come first.
+    The sample is chosen by a hash of each excerpt's letters, so it does not depend on how the rows are partitioned,
+    and copies take only one place in it. Rows without a language or without a letter teach nothing. Languages with
+    the most documents come first.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    lots = usable.select("lang", "text", (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("lot"))
+    # The middle of a text is the part least likely to be boilerplate.
+    middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(1)).cast("int")
+    excerpts = usable.select("lang", F.substring("text", middle, excerpt_chars).alias("excerpt"))
+    lots = excerpts.withColumn("lot", F.xxhash64(F.regexp_replace(F.lower("excerpt"), r"\P{L}+", "")) / 2.0**64 + 0.5)
     counts = lots.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("lot").alias("lots"))
     languages = counts.orderBy(F.desc("rows"), "lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
@@ -45,12 +48,9 @@ def learn_dictionaries(docs: DataFrame, sample_documents: int = 800, excerpt_cha
     # Only about twice the sample leaves the scan, however many documents and tasks there are.
     names = F.lit([row.lang for row in languages]).cast("array<string>")
     last_lots = F.map_from_arrays(names, F.lit([(2 * sample_documents + 20) / row.lots for row in languages]))
-    # The middle of a text is the part least likely to be boilerplate.
-    middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(1)).cast("int")
-    excerpts = lots.where(F.col("lot") <= last_lots[F.col("lang")]).select(
-        "lang", "lot", F.substring("text", middle, excerpt_chars).cast("binary").alias("excerpt")
-    )
-    sample = top_per_group(excerpts, ["lang"], ["lot"], sample_documents)
+    drawn = lots.where(F.col("lot") <= last_lots[F.col("lang")])
+    distinct = drawn.groupBy("lang", "lot").agg(F.min("excerpt").cast("binary").alias("excerpt"))
+    sample = top_per_group(distinct, ["lang"], ["lot"], sample_documents)
     samples = {row.lang: {} for row in languages}
     for row in sorted(sample.collect()):
         samples[row.lang][_letters(bytes(row.excerpt).decode(errors="ignore"))] = None

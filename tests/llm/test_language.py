@@ -36,6 +36,19 @@ def test_the_sample_is_bounded_and_independent_of_the_partitions(training):
     assert dictionaries == learn_dictionaries(training.repartition(5), sample_documents=5)
 
 
+def test_copies_do_not_use_up_the_sample(spark):
+    chance = random.Random(3)
+    texts = [prose(chance, 120) for _ in range(60)]
+
+    def learned(texts: list[str]) -> bytes:
+        docs = table(spark, "documents", [(number, text, "north") for number, text in enumerate(texts)])
+        return learn_dictionaries(docs, sample_documents=20)["north"]
+
+    with_copies = learned(texts + texts[:1] * 2000)
+    assert len(with_copies) == 20 * 401 - 1
+    assert with_copies == learned(texts)
+
+
 def test_whole_texts_count_and_narrow_margins_are_rejected(spark, training):
     chance = random.Random(2)
     north, south = (prose(chance, words, SYLLABLES[lang]) for lang, words in (("north", 2000), ("south", 30_000)))
