@@ -9,17 +9,20 @@ import numpy as np
 
 _BUCKET_SIZE = 4
 _MIN_BITS, _MAX_BITS_PER_PART = 6, 9
+# Longer codes need more bands, and each band files every vector again. So at this length the buckets fill up first.
+_STEADY_BITS, _FULL_BUCKET_SIZE = 12, 512
 _TRIAL_PAIRS = 4_000
 
 
 def draw_axes(dimensions: int, population: int, cosine: float, miss_rate: float, seed: int) -> np.ndarray:
     """Random unit axes by dimension, band, part of the code and axis.
 
-    There are enough axes for ``population`` unrelated vectors to fall into small buckets, and enough bands
-    for a pair at that ``cosine`` to meet in none of them with a chance of only ``miss_rate``.
+    There are enough axes for ``population`` unrelated vectors to fall into buckets of a few hundred at most, and
+    enough bands for a pair at that ``cosine`` to meet in none of them with a chance of only ``miss_rate``.
     """
     chance = np.random.default_rng(seed)
-    bits = max(_MIN_BITS, (population // _BUCKET_SIZE).bit_length())
+    roomy, needed = ((population // size).bit_length() for size in (_BUCKET_SIZE, _FULL_BUCKET_SIZE))
+    bits = max(_MIN_BITS, min(roomy, _STEADY_BITS), needed)
     parts = math.ceil(bits / _MAX_BITS_PER_PART)
 
     def draw(bands: int) -> np.ndarray:

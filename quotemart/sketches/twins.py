@@ -1,12 +1,14 @@
 """Finding the assets that move almost identically, without comparing all pairs.
 
 Two assets may share only a short part of their histories, so each history is cut into overlapping windows,
-and each window is hashed by its direction. Assets that meet in a bucket are screened by their correlation within
-that window, and only those that pass have it computed over their whole histories. The hash grows with the number
-of assets, so buckets stay small; one that does not is cut into tiles, and no member of it is left out.
+and each window is hashed by its direction. A fixed share of all pairs look alike in some window, far too many to
+shuffle. So a window takes its context into its buckets: the returns around it, rounded to a byte each. Assets are
+screened by these where they meet, and only those that pass have their correlation computed over their whole, exact
+histories. A crowded bucket is cut into tiles, and no member of it is left out.
 """
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,15 +31,23 @@ _WINDOW_COSINE, _WINDOW_MISS_RATE = 0.84, 0.15
 # Movements that many assets share are damped before hashing, but to no less than this part of their size.
 # Twins that make no other movement then still have about that cosine.
 _MIN_DAMPING = 0.5
-# Twins correlate far better than this on the common dates of nearly every window.
-_SCREEN_CORRELATION = 0.8
+# The dates of a context: the window and those around it, or all of a shorter calendar.
+_CONTEXT_DAYS = 480
+# Twins correlate better than this on the common dates of a context, with room for the rounding.
+_SCREEN_CORRELATION = 0.9
+# A context's levels lie a ninth apart, and reach from far below its window's largest move to far above it.
+_LEVEL_STEP, _WINDOW_PEAK, _TOP_LEVEL, _NO_LEVEL = 0.11, 2_000, 127, -128
+# The size of each level. Those of negative levels are counted from the end.
+_LEVEL_SIZES = np.sinh(np.r_[0 : _TOP_LEVEL + 1, _NO_LEVEL:0] * _LEVEL_STEP).astype(np.float32)
 # A window with fewer returns than this is redundant if the next or previous one holds them all, and more.
 _SLIVER_DAYS = 8
+_ROWS_PER_PRODUCT = 64
 
 _BUCKET = ["window", "band", "code"]
-_DETAILS = {"asset_key": "bigint", "first_day": "bigint", "last_day": "bigint", "scores": "binary"}
-_SIGNATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(_BUCKET, "bigint") | _DETAILS).items())
-_PAIR_SCHEMA = "asset_key_a bigint, asset_key_b bigint, shared_days bigint, correlation double"
+_TILE = [*_BUCKET, "row", "column"]
+_SIGNATURE_SCHEMA = "asset_key bigint, window int, codes array<bigint>, context binary, earlier int, later int"
+_CANDIDATE_SCHEMA = "asset_key_a bigint, asset_key_b bigint"
+_PAIR_SCHEMA = f"{_CANDIDATE_SCHEMA}, shared_days bigint, correlation double"
 
 
 def twin_assets(fact: DataFrame, tile_size: int = 2_000, seed: int = 0) -> DataFrame:
@@ -95,9 +105,8 @@ def _dampers(assets: DataFrame, calendar: np.ndarray) -> dict[int, np.ndarray]:
 def _signatures(
     assets: pd.DataFrame, calendar: np.ndarray, dampers: dict[int, np.ndarray], axes: np.ndarray
 ) -> pd.DataFrame:
-    """One row per asset, window and band, with the hash code and the window's ``scores`` for the screen."""
+    """One row per asset and window, with its hash code in each band and its context for the screen."""
     returns = calendar_aligned(assets, calendar)
-    spans = assets[["asset_key"]].assign(first_day=assets["days"].str[0], last_day=assets["days"].str[-1])
 
     def filled(start: int, end: int) -> np.ndarray:
         return np.isfinite(returns[:, start:end]).sum(axis=1)
@@ -110,43 +119,106 @@ def _signatures(
             contained = filled(max(start, other), min(start, other) + _WINDOW_DAYS) == own
             present &= ~(contained & (own < np.minimum(filled(other, other + _WINDOW_DAYS), _SLIVER_DAYS)))
         codes = hash_codes(np.nan_to_num(scores[present]) @ dampers[start], axes)
-        packed = np.array([row.tobytes() for row in scores[present].astype(np.float16)], object)
-        member, band = np.indices(codes.shape).reshape(2, -1)
-        return spans[present].assign(window=start, scores=packed).iloc[member].assign(band=band, code=codes.ravel())
+        keys = assets["asset_key"].to_numpy()[present]
+        return _contexts(returns[present], start).assign(
+            asset_key=keys, window=start, codes=pd.Series(list(codes), dtype=object)
+        )
 
     return pd.concat(map(of_window, dampers), ignore_index=True)
 
 
+def _contexts(returns: np.ndarray, start: int) -> pd.DataFrame:
+    """Row by row: the ``context`` of the window at ``start``, and how many returns are ``earlier`` and ``later``.
+
+    Levels are logarithmic and measured from the window's median, so a calm spell beside a wild one keeps its shape.
+    """
+    first = max(0, min(start - (_CONTEXT_DAYS - _WINDOW_DAYS) // 2, returns.shape[1] - _CONTEXT_DAYS))
+    earlier, context, later = np.split(returns, [first, first + _CONTEXT_DAYS], axis=1)
+    window = returns[:, start : start + _WINDOW_DAYS]
+    median = np.nanmedian(window, axis=1, keepdims=True)
+    sizes = (context - median) / np.nanmax(np.abs(window - median), axis=1, keepdims=True) * _WINDOW_PEAK
+    levels = np.rint(np.arcsinh(sizes) / _LEVEL_STEP).clip(-_TOP_LEVEL, _TOP_LEVEL)
+    packed = pd.Series([row.tobytes() for row in np.nan_to_num(levels, nan=_NO_LEVEL).astype(np.int8)], dtype=object)
+    return pd.DataFrame(
+        {"context": packed, "earlier": np.isfinite(earlier).sum(axis=1), "later": np.isfinite(later).sum(axis=1)}
+    )
+
+
 def _correlations(pairs: pd.DataFrame, calendar: np.ndarray) -> pd.DataFrame:
     shared_days, correlation = _correlation(*(calendar_aligned(pairs, calendar, suffix) for suffix in ("_a", "_b")))
     return pairs[["asset_key_a", "asset_key_b"]].assign(shared_days=shared_days, correlation=correlation)
 
 
 def _screened_pairs(signatures: DataFrame, tile_size: int) -> DataFrame:
-    """The distinct pairs that share a bucket and pass the screen. No task compares more than two blocks."""
-    crowded = signatures.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
+    """The distinct pairs that share a bucket and pass the screen. No tile holds more than two blocks."""
+    filed = signatures.select("*", F.posexplode("codes").alias("band", "code")).drop("codes")
+    crowded = filed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
     crowded = materialize(crowded.where(F.col("blocks") > 1))
-    members = join_lookup(signatures, crowded, _BUCKET, "left").fillna(1, ["blocks"])
-    tiled = members.withColumn("own", F.pmod(F.xxhash64("asset_key"), "blocks")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-
-    def side(suffix: str, own: str, other: str) -> DataFrame:
-        details = {name: f"{name}_{suffix}" for name in _DETAILS}
-        return tiled.withColumnsRenamed({**details, "own": own, "other": other}).drop("blocks")
-
-    @F.pandas_udf("boolean")
-    def alike_in_window(scores_a: pd.Series, scores_b: pd.Series) -> pd.Series:
-        sides = (np.frombuffer(b"".join(scores), np.float16).astype(np.float32) for scores in (scores_a, scores_b))
-        _, correlation = _correlation(*(scores.reshape(-1, _WINDOW_DAYS) for scores in sides))
-        return pd.Series(correlation >= _SCREEN_CORRELATION)
-
-    overlap = F.least("last_day_a", "last_day_b") - F.greatest("first_day_a", "first_day_b") + 1
     return (
-        side("a", "row", "column")
-        .join(side("b", "column", "row").hint("merge"), [*_BUCKET, "row", "column"])
-        .where((F.col("asset_key_a") < F.col("asset_key_b")) & (overlap >= MIN_SHARED_DAYS))
-        .where(alike_in_window("scores_a", "scores_b"))
-        .select("asset_key_a", "asset_key_b")
+        join_lookup(filed, crowded, _BUCKET, "left")
+        .fillna(1, ["blocks"])
+        .withColumn("own", F.pmod(F.xxhash64("asset_key"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
+        .drop("blocks", "other")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "own")
+        .mapInPandas(_screen_tiles, _CANDIDATE_SCHEMA)
         .distinct()
     )
+
+
+def _screen_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Screen members that come sorted by tile and block. A batch's last tile waits, as it may go on in the next."""
+    waiting = None
+    for batch in batches:
+        members = pd.concat([waiting, batch], ignore_index=True)
+        in_last_tile = (members[_TILE] == members[_TILE].iloc[-1]).all(axis=1)
+        waiting = members[in_last_tile]
+        if not in_last_tile.all():
+            yield from _alike_pairs(members[~in_last_tile])
+    if waiting is not None:
+        yield from _alike_pairs(waiting)
+
+
+def _alike_pairs(members: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The pairs within whole, sorted tiles whose contexts correlate, and who may have enough dates in common."""
+    keys, earlier, later = (members[name].to_numpy() for name in ("asset_key", "earlier", "later"))
+    levels = np.frombuffer(b"".join(members["context"]), np.int8).reshape(len(members), -1)
+    known = (levels != _NO_LEVEL).astype(np.float32)
+    sizes = _LEVEL_SIZES[levels] * known
+    powers = (known, sizes, sizes**2)
+
+    first, end = _partner_ranges(members)
+    seeking = np.flatnonzero(first < end)
+    for start in range(0, len(seeking), _ROWS_PER_PRODUCT):
+        rows = seeking[start : start + _ROWS_PER_PRODUCT]
+        partners = slice(first[rows[0]], end[rows[-1]])
+        shared, correlation = _cross_correlation(*([power[side] for power in powers] for side in (rows, partners)))
+        row, partner = np.nonzero(correlation >= _SCREEN_CORRELATION)
+        a, b = rows[row], partners.start + partner
+        most_shared = shared[row, partner] + np.minimum(earlier[a], earlier[b]) + np.minimum(later[a], later[b])
+        alike = (first[a] <= b) & (b < end[a]) & (most_shared >= MIN_SHARED_DAYS)
+        if alike.any():
+            low, high = np.sort([keys[a[alike]], keys[b[alike]]], axis=0)
+            yield pd.DataFrame({"asset_key_a": low, "asset_key_b": high})
+
+
+def _partner_ranges(members: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Where each member's partners start and end: the rest of a tile of one block, or else the block after its own."""
+    tiles, blocks = (members.groupby(key, sort=False).ngroup().to_numpy() for key in (_TILE, [*_TILE, "own"]))
+    following = np.arange(1, len(members) + 1)
+    first = np.where(members["row"] == members["column"], following, blocks.searchsorted(blocks, "right"))
+    return first, tiles.searchsorted(tiles, "right")
+
+
+def _cross_correlation(first: list[np.ndarray], second: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each row of one side with each of the other: the number of common dates, and the correlation over them.
+
+    A side is given as its values to the powers 0, 1 and 2, all of which are 0 where a value is missing.
+    """
+    (known_a, a, squares_a), (known_b, b, squares_b) = first, second
+    shared, sum_a, sum_b = known_a @ known_b.T, a @ known_b.T, known_a @ b.T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scatter_a, scatter_b = squares_a @ known_b.T - sum_a**2 / shared, known_a @ squares_b.T - sum_b**2 / shared
+        return shared, (a @ b.T - sum_a * sum_b / shared) / np.sqrt(scatter_a * scatter_b)

@@ -1,10 +1,13 @@
 """Every estimate lies within its bound of the exact answer, which is found by brute force."""
 
+import itertools
+
 import numpy as np
 import pytest
 
 from quotemart.definitions import statement
 from quotemart.sketches import queries, summaries, twins
+from quotemart.sketches.hashing import draw_axes
 from quotemart.sources.inputs import read_input
 from tests.support import day, fact, frame, quote, rows_of, run_sql, write_tables
 
@@ -111,3 +114,52 @@ def test_twins_in_calm_spells_in_sparse_stretches_and_by_one_jump(spark, other_a
     found = set(rows_of(twins.twin_assets(frame(spark, "snapshot_fact", rows)), "asset_key_a", "asset_key_b"))
     recalls = [np.mean([(key, key + 100) in found for key in range(first, first + 40)]) for first in (0, 200, 400)]
     assert min(recalls) >= 0.9
+
+
+def test_assets_that_move_alike_only_for_a_spell_are_not_joined_to_their_histories(spark, monkeypatch):
+    chance, rows, candidates = np.random.default_rng(7), [], []
+    spell = chance.standard_normal(50)
+    for key in range(40):
+        returns = np.concatenate([spell, chance.standard_normal(150)])
+        rows += history(key, 0, returns)
+    rows += history(40, 0, returns)
+    screen = twins._screened_pairs
+
+    def watched_screen(*arguments):
+        pairs = screen(*arguments)
+        candidates.extend(rows_of(pairs))
+        return pairs
+
+    monkeypatch.setattr(twins, "_screened_pairs", watched_screen)
+    found = twins.twin_assets(frame(spark, "snapshot_fact", rows))
+    assert candidates == rows_of(found, "asset_key_a", "asset_key_b") == [(39, 40)]
+
+
+def test_a_larger_market_is_filed_in_no_more_bands():
+    assert len({draw_axes(48, assets, 0.84, 0.15, 0).shape[1] for assets in (10_000, 100_000, 1_000_000)}) == 1
+
+
+def test_twins_on_a_calendar_of_years(spark, tmp_path):
+    chance, rows = np.random.default_rng(8), []
+    for pair in range(5):
+        returns, start = chance.standard_normal(1_500), 350 * pair
+        returns[start : start + 100] = 0.01 + 1e-7 * chance.standard_normal(100)
+        rows += history(pair, 0, returns) + history(100 + pair, start, returns[start : start + 100])
+
+        returns = chance.standard_normal(1_500)
+        rows += history(200 + pair, 0, returns)
+        rows += [row for on, row in enumerate(history(300 + pair, 0, returns)) if on % 480 < 49]
+    data_dir = write_tables(tmp_path, snapshot_fact=rows)
+    assert_most_twins_are_found(queries.approx_twin_assets(spark, data_dir), data_dir)
+
+
+@pytest.mark.parametrize("tile_size", [8, 2_000])
+def test_all_copies_are_paired_when_tiles_span_batches(spark, tile_size):
+    returns = np.random.default_rng(9).standard_normal(70)
+    copies = frame(spark, "snapshot_fact", [row for key in range(30) for row in history(key, 0, returns)])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = rows_of(twins.twin_assets(copies, tile_size), "asset_key_a", "asset_key_b")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == list(itertools.combinations(range(30), 2))
